@@ -1,0 +1,40 @@
+"""The invoices as they stand during a stream: an opening snapshot overlaid with the changes so far."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from channelwise.model.changes import INVOICE_KEY, newer_versions, opening_versions
+from channelwise.operators.joins import overlay, rows_with_keys
+from channelwise.sources.store import Store
+
+CHANGED_INVOICES = "changed_invoices"
+
+
+class StandingInvoices:
+    """Stores only the invoices that the feed has touched; the snapshot is read in place and must not change."""
+
+    def __init__(self, snapshot: DataFrame, store: Store) -> None:
+        self._opening = opening_versions(snapshot)
+        self._store = store
+
+    def accept(self, changes: DataFrame) -> DataFrame:
+        """Take in a batch, and return its versions that now stand, each with the invoice it ``replaced``."""
+        keys = changes.select(INVOICE_KEY)
+        held = rows_with_keys(self._opening, keys)
+        if CHANGED_INVOICES in self._store:
+            held = overlay(held, self._store.lookup(CHANGED_INVOICES, keys), INVOICE_KEY)
+        return self._store.upsert(CHANGED_INVOICES, newer_versions(changes, held), INVOICE_KEY)
+
+    def of_customers(self, customer_ids: DataFrame) -> DataFrame:
+        """The standing invoices of some customers, once a batch has been accepted."""
+        codes = customer_ids.toDF("cod_cliente")
+        changed = self._store[CHANGED_INVOICES]
+        unchanged = rows_with_keys(self._opening, codes).join(changed, INVOICE_KEY, "left_anti")
+        return unchanged.unionByName(rows_with_keys(changed.drop("replaced"), codes))
+
+
+def both_versions(accepted: DataFrame) -> DataFrame:
+    """Accepted changes as invoices with a ``sign``: 1 for the new version, -1 for the one it replaced."""
+    replaced = accepted.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign")
+    return accepted.selectExpr(*replaced.columns[:-1], "1 AS sign").union(replaced)
