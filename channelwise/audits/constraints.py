@@ -25,7 +25,7 @@ _OUT_OF_RANGE = {"int": f"{{}} NOT BETWEEN 0 AND {MAX_CODE}", "double": "abs({})
 
 
 class Rule(NamedTuple):
-    """A rule of a table. ``broken_if`` is a condition with ``{}`` for the column; without it, a unique key."""
+    """A rule of a table. ``broken_if`` is a condition with ``{}`` for the column; none means a key."""
 
     table: str
     name: str

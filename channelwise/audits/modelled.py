@@ -88,7 +88,7 @@ def reconcile(model: BusinessModel) -> DataFrame:
         users, ["customer_id", "branch_id"], "left_semi"
     )
     per_customer = dict.fromkeys(("dim_customer", "last_purchase", "customer_branch_bridge"), "count(*)")
-    revenue, channel_revenue = money("sum(cents)"), money("sum(channel_cents)")
+    revenue, by_channel = money("sum(cents)"), money("sum(channel_cents)")
 
     figures = append_all(
         [
@@ -104,9 +104,9 @@ def reconcile(model: BusinessModel) -> DataFrame:
             _figures(users, "actual", fact_opportunities="sum(users)"),
             _figures(_movements_left_over(model), "expected", fact_sales="sum(left_over)"),
             _figures(totals, "actual", fact_sales="sum(invoices)"),
-            _figures(totals, "expected", revenue_by_seller=revenue, portal_base_channel_revenue=channel_revenue),
+            _figures(totals, "expected", revenue_by_seller=revenue, portal_base_channel_revenue=by_channel),
             _figures(of_known_sellers, "actual", revenue_by_seller=revenue),
-            _figures(of_portal_base, "actual", portal_base_channel_revenue=channel_revenue),
+            _figures(of_portal_base, "actual", portal_base_channel_revenue=by_channel),
         ]
     )
     sides = {side: f"CAST(coalesce(max({side}), 0) AS decimal(18,2))" for side in ("expected", "actual")}

@@ -25,7 +25,7 @@ def movement_type_counts(movements: DataFrame) -> DataFrame:
 
 
 def discard_audit(type_counts: DataFrame) -> DataFrame:
-    """One row from ``movement_type_counts``. A movement counts under each cause, but once in the percentage."""
+    """One row over all types. A movement counts under each of its causes, but once in the percentage."""
     totals = type_counts.agg(*named(**{k: f"coalesce(sum({k}), 0)" for k in ("total", *MOVEMENT_KINDS)}))
     return totals.withColumn("discarded_pct", rounded_pct("total - valid", "total"))
 

@@ -13,7 +13,7 @@ from channelwise.functions.columns import first_match, named
 from channelwise.functions.tax_ids import check_digits, mask_tax_id
 from channelwise.model.sales import conform_movements
 from channelwise.operators.joins import append_all, lookup_join
-from channelwise.sources.schemas import ERP_TABLES
+from channelwise.sources.schemas import ERP_TABLES, Field
 from channelwise.sources.tables import Tables, small_table
 
 
@@ -58,7 +58,9 @@ def orphan_records(tables: Tables) -> DataFrame:
 
 def row_counts(tables: Tables, names: Iterable[str] = ERP_TABLES) -> DataFrame:
     """The ``row_count`` of each named table."""
-    return append_all(tables[name].agg(*named(table_name=F.lit(name), row_count="count(*)")) for name in names)
+    return append_all(
+        tables[name].agg(*named(table_name=F.lit(name), row_count="count(*)")) for name in names
+    )
 
 
 def key_length_profile(rows: DataFrame, column: str) -> DataFrame:
@@ -103,14 +105,13 @@ def column_profile(tables: Tables) -> DataFrame:
     columns = [(name, field) for name, table in ERP_TABLES.items() for field in table.fields]
     types = list(dict.fromkeys(field.type for _, field in columns))
 
+    def cell(number: int, field: Field) -> str:
+        slots = (f"{field.name if field.type == t else f'CAST(NULL AS {t})'} AS as_{t}" for t in types)
+        return f"struct({number} AS column_no, {', '.join(slots)})"
+
     def cells(table: str) -> DataFrame:
-        records = [
-            ", ".join([str(number), *(field.name if field.type == t else f"CAST(NULL AS {t})" for t in types)])
-            for number, (name, field) in enumerate(columns)
-            if name == table
-        ]
-        slots = ", ".join(f"as_{data_type}" for data_type in types)
-        return tables[table].selectExpr(f"stack({len(records)}, {', '.join(records)}) AS (column_no, {slots})")
+        own = (cell(number, field) for number, (name, field) in enumerate(columns) if name == table)
+        return tables[table].selectExpr(f"inline(array({', '.join(own)}))")
 
     all_cells = append_all(map(cells, ERP_TABLES))
     is_null = " AND ".join(f"as_{data_type} IS NULL" for data_type in types)

@@ -50,7 +50,7 @@ class Outlook:
 
     def train(self, model: BusinessModel, target: str) -> DataFrame:
         """Store a scorecard and its held-out quality; return each example's label and held-out score."""
-        examples = checkpoint(self.examples(model, year_before(model.pinned().anchor)))
+        examples = checkpoint(self.examples(model, year_before(model.anchor)))
         scorecard, scored = cross_fit(examples, "customer_id", self.label, self.features, _CATEGORIES)
         store = Store(examples.sparkSession, target)
         store.replace_all({SCORECARD: scorecard.to_table(store.spark), QUALITY: quality(scored, self.label)})

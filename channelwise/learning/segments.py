@@ -59,7 +59,7 @@ def learn_segments(profiles: DataFrame, target: str, segments: int = 5, seed: in
     scaling = [(name, *(round(x or 0.0, _DIGITS) for x in spread)) for name, spread in zip(FEATURES, spreads)]
 
     centres = [[0.0] * len(FEATURES)]
-    if buyers:
+    if any(deviation for _, _, deviation in scaling):
         # The starting centres are drawn per partition, so the layout must depend on the data alone.
         partitions = max(_MIN_PARTITIONS, buyers // _BUYERS_PER_PARTITION)
         laid_out = profiles.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")

@@ -62,8 +62,8 @@ def tax_id_holders(customers: DataFrame) -> DataFrame:
 def place_listings(listings: DataFrame, customers: DataFrame, adoption: DataFrame) -> DataFrame:
     """Listings with the customer and the ``funnel_state`` that they had on the day of their export."""
     holders = tax_id_holders(customers).join(adoption, "customer_id", "left")
-    held_then = "tax_id = held_tax_id AND held_from <= exported_on AND (exported_on >= held_until) IS NOT TRUE"
-    return listings.join(holders, F.expr(held_then), "left").select(
+    held_then = "held_from <= exported_on AND (held_until IS NULL OR exported_on < held_until)"
+    return listings.join(holders, F.expr(f"tax_id = held_tax_id AND {held_then}"), "left").select(
         *listings.columns,
         "customer_id",
         "customer_blocked",

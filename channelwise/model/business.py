@@ -6,11 +6,13 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from channelwise.functions.dates import local_time
+from channelwise.functions.dates import local_time, months_before
 from channelwise.model import dimensions, opportunities, purchases, sales
 from channelwise.rules import DEFAULT_RULES, Rules
-from channelwise.sources.tables import ParquetTables, Tables
+from channelwise.sources.catalog import open_tables, session_rules
+from channelwise.sources.tables import Tables
 
 VIEW_NAMES = ("fact_sales", "dim_customer", "dim_seller", "customer_branch_bridge", "last_purchase")
 
@@ -26,27 +28,33 @@ class BusinessModel:
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES, as_of: datetime | None = None) -> None:
         self.tables = tables
         self.rules = rules
-        self.as_of = as_of
+        self._as_of = as_of
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> BusinessModel:
-        """The model over the Parquet tables of a data folder."""
-        return cls(ParquetTables(spark, folder), rules)
-
-    def pinned(self) -> BusinessModel:
-        """This model with its anchor looked up now, so that all steps of a long job share one value."""
-        as_of = self.as_of or sales.latest_issue_time(self.movements).first()[0]
-        return BusinessModel(self.tables, self.rules, as_of)
+    def read(cls, spark: SparkSession, folder: str) -> BusinessModel:
+        """The model over the tables of a folder, under the session's rules."""
+        return cls(open_tables(spark, folder), session_rules(spark))
 
     def publish_views(self) -> None:
-        """Make the five business views available to SQL by name. They store nothing."""
-        for name in VIEW_NAMES:
+        """Make the five business views available to SQL by name.
+
+        They store nothing, and the sales view finds its anchor anew whenever it is queried.
+        """
+        latest = local_time(self._as_of) if self._as_of else F.max("issued_at")
+        start = self.movements.agg(months_before(latest, self.rules.window_months)).scalar()
+        sales.fact_sales(self._sales_since(start), self.rules).createOrReplaceTempView("fact_sales")
+        for name in VIEW_NAMES[1:]:
             getattr(self, name).createOrReplaceTempView(name)
 
+    @cached_property
+    def as_of(self) -> datetime | None:
+        """The moment that time windows count back from; null only if no movement has a date."""
+        return self._as_of or sales.latest_issue_time(self.movements)
+
     @cached_property
     def anchor(self) -> Column:
-        """The moment that time windows count back from."""
-        return local_time(self.as_of) if self.as_of else sales.latest_issue_time(self.movements).scalar()
+        """``as_of`` as a literal, which all tables share and which lets scans skip older files."""
+        return local_time(self.as_of)
 
     @cached_property
     def movements(self) -> DataFrame:
@@ -86,8 +94,7 @@ class BusinessModel:
     @cached_property
     def sales(self) -> DataFrame:
         """The valid sales within the window to registered customers: the rows of the sales fact."""
-        recent = sales.trailing_window(self.valid_sales, self.anchor, self.rules.window_months)
-        return sales.of_known_customers(recent, self.customers)
+        return self._sales_since(months_before(self.anchor, self.rules.window_months))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -156,3 +163,6 @@ class BusinessModel:
     def last_purchase(self) -> DataFrame:
         """Every customer's last sale, overall and through the channel."""
         return purchases.last_purchase(self.customers, purchases.latest_sales(self.valid_sales), self.rules)
+
+    def _sales_since(self, start: Column) -> DataFrame:
+        return sales.of_known_customers(sales.trailing_window(self.valid_sales, start), self.customers)

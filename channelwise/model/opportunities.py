@@ -56,7 +56,7 @@ def with_owners(customers: DataFrame, assignments: DataFrame, sellers: DataFrame
     """
     if sellers is not None:
         assignments = lookup_join(assignments, sellers, ["seller_id"], spread_by="customer_id")
-    details = ", ".join(column for column in assignments.columns if column not in ("customer_id", "branch_id"))
+    details = ", ".join(assignments.drop("customer_id", "branch_id").columns)
     owners = assignments.groupBy("customer_id").agg(
         *named(owners=f"map_from_entries(collect_list(struct(branch_id, struct({details}))))")
     )
@@ -84,8 +84,9 @@ def recommend_action(users: DataFrame) -> DataFrame:
     """Add ``action`` and ``priority``. Being blocked comes first, so no sales call goes to a debtor."""
 
     def advice(part: str) -> Column:
-        by_state = {state: getattr(advice, part) for state, advice in labels.STATE_ADVICE.items()}
-        return first_match({getattr(labels.BLOCKED_ADVICE, part): IS_BLOCKED}, decode("funnel_state", by_state))
+        if_blocked = getattr(labels.BLOCKED_ADVICE, part)
+        by_state = {state: getattr(given, part) for state, given in labels.STATE_ADVICE.items()}
+        return first_match({if_blocked: IS_BLOCKED}, decode("funnel_state", by_state))
 
     return users.withColumns({"action": advice("action"), "priority": advice("priority")})
 

@@ -7,13 +7,13 @@ the only place that says which movement is a sale and which sale came through th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelwise import labels
 from channelwise.functions.columns import decode, first_match, named, or_label
-from channelwise.functions.dates import months_before
 from channelwise.functions.money import exact_cents, money, rounded_cents
 from channelwise.operators.joins import lookup_join
 from channelwise.rules import DEFAULT_RULES, Rules
@@ -50,17 +50,17 @@ def valid_sales(movements: DataFrame) -> DataFrame:
     return movements.where("is_sale")
 
 
-def latest_issue_time(movements: DataFrame) -> DataFrame:
-    """One row with the time of the latest movement of any kind, which anchors every time window.
+def latest_issue_time(movements: DataFrame) -> datetime | None:
+    """The time of the latest movement of any kind, which anchors every time window.
 
     Anchoring in the data instead of the clock keeps reports from emptying when loads stop.
     """
-    return movements.selectExpr("max(issued_at)")
+    return movements.selectExpr("max(issued_at)").first()[0]
 
 
-def trailing_window(movements: DataFrame, anchor: Column, months: int) -> DataFrame:
-    """The movements issued at or after the anchor minus some months, time of day included."""
-    return movements.where(F.col("issued_at") >= months_before(anchor, months))
+def trailing_window(movements: DataFrame, start: Column) -> DataFrame:
+    """The movements issued at or after the window's start, time of day included. It has no end."""
+    return movements.where(F.col("issued_at") >= start)
 
 
 def of_known_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.model.business import BusinessModel
+from channelwise.model.dimensions import dim_branch, dim_calendar
 from channelwise.operators.joins import lookup_join
+from channelwise.rules import Rules
+from channelwise.sources.scratch import stage
 from channelwise.sources.tables import Tables
 
 DIMENSION_KEYS = {
@@ -44,7 +47,19 @@ class Slicer:
 
 def star_of(model: BusinessModel) -> Tables:
     """The star as plans over the source tables. A refreshed ``Store`` can stand in for it anywhere."""
-    return {name: getattr(model, name) for name in STAR_TABLES}
+    sale_days = stage(model.sales.select("issue_date", "branch_id").distinct())
+    return {**sourced_tables(model), **derived_tables(sale_days, model.users, model.rules)}
+
+
+def sourced_tables(model: BusinessModel) -> Tables:
+    """The two facts and the two dimensions that come straight from the sources."""
+    names = ("fact_sales", "fact_opportunities", "dim_customer", "dim_seller")
+    return {name: getattr(model, name) for name in names}
+
+
+def derived_tables(sales: DataFrame, users: DataFrame, rules: Rules) -> Tables:
+    """The two dimensions that follow from the days and branches in the facts."""
+    return {"dim_calendar": dim_calendar(sales, rules), "dim_branch": dim_branch(sales, users, rules)}
 
 
 def slice_fact(star: Tables, fact: str, slicers: Iterable[Slicer]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from channelwise.functions.columns import named
 from channelwise.operators.joins import append_all, lookup_join
-from channelwise.sources.scratch import checkpoint
+from channelwise.sources.scratch import checkpoint, stage
 
 # Once this few links are left (16 MB), one task finishes them faster than further passes would.
 SMALL_GRAPH_LINKS = 1_000_000
@@ -44,10 +44,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = checkpoint(links)
     while links.count() > SMALL_GRAPH_LINKS:
-        merges.append(checkpoint(_draw_merges(links, seed=len(merges))))
+        merges.append(stage(_draw_merges(links, seed=len(merges))))
         moved = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
         remaining = moved.where("a <> b").select(*named(a="least(a, b)", b="greatest(a, b)"))
-        links = checkpoint(remaining.distinct())
+        # A checkpoint would keep Spark's size estimate, which multiplies with every join of every pass.
+        links = stage(remaining.distinct())
 
     found = links.repartition(1).mapInArrow(_label_small_graph, "node bigint, into bigint")
     if not merges:
@@ -59,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for number, merge in reversed(list(enumerate(merges))):
         later = lookup_join(merge, labelled.withColumnRenamed("node", "into"), ["into"], spread_by="node")
         label = f"coalesce(label, struct({number} AS ended, into))"
-        labelled = checkpoint(later.select("node", *named(label=label)))
+        labelled = stage(later.select("node", *named(label=label)))
     lowest = labelled.groupBy("label").agg(*named(component="min(node)"))
     return lookup_join(labelled, lowest, ["label"], spread_by="node").select("node", "component")
 

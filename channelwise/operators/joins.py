@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelwise.session import shuffle_partitions
 from channelwise.sources.scratch import checkpoint
 
-# A key is spread when it holds this share of the rows, so at most 500 keys are. Lesser skew is left to
+# The least share of the rows for which a key is spread, so at most 500 keys are. Lesser skew is left to
 # adaptive execution.
 HOT_KEY_SHARE = 0.002
 
@@ -47,15 +48,14 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
 
     rows = checkpoint(rows) if costly else rows
+    salts = shuffle_partitions(rows.sparkSession)
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys))
-    hashes = rows.sample(HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    hot_hashes = hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+    hot_hashes = _hot_values(rows, key_hash, salts)
     if not hot_hashes:
         return rows.join(lookup, list(keys), how)
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
     place = f"xxhash64(`{spread_by}`)" if spread_by else "spark_partition_id()"
     spread = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod({place}, {salts})), 0)"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
@@ -87,6 +87,14 @@ def append_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def _hot_values(rows: DataFrame, value: str, partitions: int) -> list[int]:
+    """The values that would fill over half a shuffle partition by themselves, from a fixed-size sketch."""
+    most = round(1 / HOT_KEY_SHARE)
+    sample = rows.selectExpr(f"{value} AS value").sample(HOT_KEY_SAMPLE, seed=0).coalesce(partitions)
+    frequent, total = sample.selectExpr(f"approx_top_k(value, {most}, {4 * most})", "count(*)").first()
+    return [item for item, count in frequent if count > total * max(HOT_KEY_SHARE, 0.5 / partitions)]
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

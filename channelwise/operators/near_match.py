@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from channelwise.functions.columns import named
 from channelwise.operators.joins import lookup_join
+from channelwise.session import shuffle_partitions
 from channelwise.sources.scratch import stage
 
 MAX_EDITS = 2
@@ -76,8 +77,7 @@ def _blocks(texts: DataFrame, within: Sequence[str], probes: Sequence[_Probe]) -
     """Each distinct text once per probe: the hash of what lies outside the gaps, and the gaps' content."""
     usable = texts.select(*within, "text").dropna().where("text <> ''")
     # A fixed partition count keeps the small input from being merged into few tasks before it multiplies.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = usable.repartition(partitions, *within, "text").distinct()
+    distinct = usable.repartition(shuffle_partitions(texts.sparkSession), *within, "text").distinct()
 
     table = ", ".join(f"struct{tuple(probe)}" for probe in probes)
     probed = distinct.selectExpr("*", f"inline(array({table})) AS ({', '.join(_Probe._fields)})")

@@ -33,7 +33,8 @@ def number_rows(
     """Add ``position``, counting from 1 in each list; null is a list like any other.
 
     A plain window would sort each list in one task. Here all rows are range-partitioned, so that a long
-    list spans many partitions, and each partition continues from the totals of those before it.
+    list spans many partitions, and each partition continues from the totals of those before it. Rows
+    that are close in that order stay together in the result's partitions.
 
     Args:
         within: the columns that name a list; none for one list of all rows.
@@ -71,14 +72,14 @@ def number_pieces(
         "_stretch", F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carried")
     ).where("_carried.position IS NOT NULL")
 
-    so_far = Window.partitionBy("_stretch").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(piece, *within).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
     continued = {
         name: F.sum(F.expr(value)).over(so_far) + F.expr(f"coalesce(_carried.{name}, 0)")
         for name, value in totals.items()
     }
     # Only the first list of a piece can continue an earlier one: at most one broadcast row per piece.
-    joined = keyed.join(F.broadcast(carried), "_stretch", "left")
-    return joined.withColumns(continued).drop("_stretch", "_carried")
+    joined = keyed.join(F.broadcast(carried), "_stretch", "left").drop("_stretch")
+    return joined.repartition(piece).withColumns(continued).drop("_carried")
 
 
 def rank_by_count(rows: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:

@@ -44,7 +44,9 @@ def weighted_choice(key: str, weights: Mapping[object, float], seed: int) -> Col
     return first_match({category: chance < float(end) for (category, _), end in zip(leading, ends)}, last)
 
 
-def draw_from_pool(rows: DataFrame, key: str, pool: DataFrame, group: str, member: str, seed: int) -> DataFrame:
+def draw_from_pool(
+    rows: DataFrame, key: str, pool: DataFrame, group: str, member: str, seed: int
+) -> DataFrame:
     """Give each row a random ``member`` of its group's pool, and that ``pool_size``; null if it is empty.
 
     Members are numbered and each row draws a number, so a row meets one member rather than its whole pool.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.audits import modelled, movements, registers
-from channelwise.functions.dates import local_time
 from channelwise.model.business import BusinessModel
 from channelwise.operators.joins import append_all
 from channelwise.reports.periods import yearly_channel_summary
@@ -42,8 +41,7 @@ def audit_figures(model: BusinessModel) -> DataFrame:
 
 def write_audit_report(model: BusinessModel, target: str, measured_on: date) -> DataFrame:
     """Run all blocks against one anchor and store the report with that anchor and the measurement date."""
-    model = model.pinned()
-    stamps = {"measured_on": F.lit(measured_on), "anchor": local_time(model.as_of)}
+    stamps = {"measured_on": F.lit(measured_on), "anchor": model.anchor}
     figures = audit_figures(model).withColumns(stamps)
     store = Store(figures.sparkSession, target)
     report = store.replace(REPORT, figures.hint("rebalance"))

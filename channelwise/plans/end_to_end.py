@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,8 @@ from channelwise.plans.star_refresh import refresh_star
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.session import side_by_side
 from channelwise.sources.portal_folder import read_folder
-from channelwise.sources.schemas import PORTAL_HEADERS
+
+log = logging.getLogger(__name__)
 
 
 def run_from_files(
@@ -26,23 +27,20 @@ def run_from_files(
     output: str,
     loaded_at: datetime,
     rules: Rules = DEFAULT_RULES,
-    portal_headers: Mapping[str, str] = PORTAL_HEADERS,
 ) -> DataFrame:
-    """Fill ``erp``, ``portal``, ``star``, ``audit`` and ``action_plan`` under ``output``; return the plan.
+    """Fill ``sources``, ``star``, ``audit`` and ``action_plan`` under ``output``, and return the plan.
 
     Every stage replaces its whole output, so a run that stopped anywhere is simply started again. Nothing
-    downstream is touched unless the ERP files pass their checks.
+    is replaced unless the ERP files pass their checks.
     """
-    erp, portal = side_by_side(
-        spark,
-        lambda: reload_erp(spark, erp_folder, f"{output}/erp"),
-        lambda: load_portal_files(read_folder(spark, portal_folder), f"{output}/portal", portal_headers),
-    )
-    model = BusinessModel({**erp, **portal}, rules).pinned()
+    reload_erp(spark, erp_folder, f"{output}/sources")
+    sources = load_portal_files(read_folder(spark, portal_folder), f"{output}/sources", rules)
+    model = BusinessModel(sources, rules)
+    log.info("the sales window counts back from %s", model.as_of)
 
     def refresh_and_export() -> DataFrame:
         star = refresh_star(spark, model, f"{output}/star", loaded_at)
-        return export_action_plan(star["fact_opportunities"], output)
+        return export_action_plan(star["fact_opportunities"], f"{output}/action_plan")
 
     plan, _ = side_by_side(
         spark, refresh_and_export, lambda: write_audit_report(model, f"{output}/audit", loaded_at.date())

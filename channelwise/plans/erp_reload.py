@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from channelwise.audits.constraints import table_violations
 from channelwise.audits.registers import row_counts
+from channelwise.sources.editions import current_edition
 from channelwise.sources.erp_csv import read_control, read_erp_table
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.store import Store
@@ -25,7 +26,7 @@ def reload_erp(spark: SparkSession, source: str, target: str) -> Store:
     A malformed row fails the read. A broken not-null, width, range or key rule, or a row count that differs
     from the one the export recorded, raises ``LoadRefused``.
     """
-    store = Store(spark, target)
+    source, store = current_edition(spark, source), Store(spark, target)
     loaded = store.replace_all({name: read_erp_table(spark, source, name) for name in ERP_TABLES})
 
     problems = [

@@ -6,7 +6,6 @@ its cost follows the size of an export and not the length of the history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -52,13 +51,12 @@ def integration_periods(store: Store) -> DataFrame:
     return store[CLOSED].union(store[OPEN])
 
 
-def _continue_periods(open_periods: DataFrame | None, listings: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _continue_periods(open_periods: DataFrame | None, listings: DataFrame, dates: list[date]) -> DataFrame:
     """Extend, close and open periods. An open period stands for export 0, just before the new ones."""
     calendar = date_array(dates)
+    export_no = F.array_position(calendar, F.col("exported_on"))
     steps = listings.select(
-        "tax_id",
-        "is_integrated",
-        *named(valid_from="exported_on", exports="1", export_no=F.array_position(calendar, F.col("exported_on"))),
+        "tax_id", "is_integrated", *named(valid_from="exported_on", exports="1", export_no=export_no)
     )
     if open_periods is not None:
         steps = steps.unionByName(open_periods.drop("valid_to").withColumn("export_no", F.lit(0)))

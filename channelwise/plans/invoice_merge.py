@@ -64,7 +64,8 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
         starts = [months_before(local_time(moment), rules.window_months) for moment in (old_anchor, anchor)]
         passed_over = invoices.where(F.col("dat_emissao").between(F.least(*starts), F.greatest(*starts)))
         touched = overlay(passed_over, changed, INVOICE_KEY)
-        verdicts = touched.selectExpr(f"{INVOICE_KEY} AS invoice_id").join(fact_of(touched), "invoice_id", "left")
+        numbers = touched.selectExpr(f"{INVOICE_KEY} AS invoice_id")
+        verdicts = numbers.join(fact_of(touched), "invoice_id", "left")
         store.upsert(FACT, verdicts, "invoice_id", removed="issue_date IS NULL")
     else:
         store.replace(FACT, fact_of(invoices))

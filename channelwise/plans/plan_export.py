@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from channelwise.functions.columns import first_match, named, or_label
 from channelwise.reports.worklists import WHOLE_PLAN, PlanFilter, action_plan
 from channelwise.sources.csv_files import read_csv, write_csv
-
-PLAN_FOLDER = "action_plan"
+from channelwise.sources.editions import new_edition
 
 _LEADING = ("supervisor_id", "supervisor_name", "seller_id", "seller_name", "position", "priority", "action")
 
@@ -31,7 +30,8 @@ def export_action_plan(
     folders = {"team": team}
     if per_seller:
         folders["seller"] = or_label("string(seller_id)", "none")
-    # A range sort, unlike a shuffle by team, lets a large team's files be written by many tasks.
-    in_order = plan.select("*", *named(**folders)).orderBy(*folders, "seller_id", "position")
-    write_csv(in_order, f"{target}/{PLAN_FOLDER}", list(folders))
-    return read_csv(plan.sparkSession, f"{target}/{PLAN_FOLDER}", plan.schema)
+    # The plan already lies in ranges of teams: a task writes few files, and a large team has many tasks.
+    in_order = plan.select("*", *named(**folders)).sortWithinPartitions(*folders, "seller_id", "position")
+    with new_edition(plan.sparkSession, target) as edition:
+        write_csv(in_order, edition, split_by=list(folders))
+    return read_csv(plan.sparkSession, edition, plan.schema)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,25 +9,25 @@ from channelwise import labels
 from channelwise.functions.columns import first_match, named
 from channelwise.functions.tax_ids import mask_tax_id
 from channelwise.model.opportunities import match_customers
+from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.csv_files import read_csv, write_csv
+from channelwise.sources.editions import current_edition, new_edition
 from channelwise.sources.portal_folder import decode_files, export_rows, skipped_files
-from channelwise.sources.schemas import PORTAL_HEADERS, SCHEMAS
+from channelwise.sources.schemas import SCHEMAS
 from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
 
-REGIONS_FOLDER = "portal_regions"
-
 
-def load_portal_files(files: DataFrame, target: str, headers: Mapping[str, str] = PORTAL_HEADERS) -> Store:
+def load_portal_files(files: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> Store:
     """Decode every file once, and store ``portal_export`` and the list of ``skipped_files``."""
-    decoded = checkpoint(decode_files(files, headers=headers))
+    decoded = checkpoint(decode_files(files, rules))
     store = Store(files.sparkSession, target)
     store.replace_all({"portal_export": export_rows(decoded), "skipped_files": skipped_files(decoded)})
     store.commit()
     return store
 
 
-def export_regions(users: DataFrame, customers: DataFrame, target: str) -> None:
+def export_regions(users: DataFrame, customers: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the regional export: the users of each branch's state, in one CSV folder per state.
 
     Tasks write their own share of each state without a shuffle, so a large state is no bottleneck.
@@ -43,10 +41,12 @@ def export_regions(users: DataFrame, customers: DataFrame, target: str) -> None:
         "portal": F.lit(labels.YES),
         "integracao": first_match({labels.YES: "customer_id IS NOT NULL AND is_integrated = 1"}, labels.NO),
     }
-    headed = {PORTAL_HEADERS[column]: value for column, value in layout.items()}
-    write_csv(matched.select(*named(**headed, region="portal_state")), f"{target}/{REGIONS_FOLDER}", ["region"])
+    headed = {rules.portal_headers[column]: value for column, value in layout.items()}
+    rows = matched.select(*named(**headed, region="portal_state"))
+    with new_edition(rows.sparkSession, target) as folder:
+        write_csv(rows, folder, split_by=["region"])
 
 
 def read_regions(spark: SparkSession, target: str) -> DataFrame:
     """The rows of the regional export, read back from its files."""
-    return read_csv(spark, f"{target}/{REGIONS_FOLDER}", SCHEMAS["portal_export"])
+    return read_csv(spark, current_edition(spark, target), SCHEMAS["portal_export"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.functions.dates import local_time
 from channelwise.model.business import BusinessModel
-from channelwise.model.dimensions import dim_branch, dim_calendar
+from channelwise.model.star import derived_tables, sourced_tables
 from channelwise.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -24,15 +24,9 @@ def refresh_star(spark: SparkSession, model: BusinessModel, target: str, loaded_
     the last purchases would be a second path to what the opportunities already hold.
     """
     store = Store(spark, target)
-    from_sources = ("fact_sales", "fact_opportunities", "dim_customer", "dim_seller")
-    written = store.replace_all({name: getattr(model, name) for name in from_sources})
-    store.replace_all(
-        {
-            "dim_calendar": dim_calendar(written["fact_sales"], model.rules),
-            "dim_branch": dim_branch(written["fact_sales"], written["fact_opportunities"], model.rules),
-            STAMP: refresh_stamp(spark, loaded_at),
-        }
-    )
+    written = store.replace_all(sourced_tables(model))
+    derived = derived_tables(written["fact_sales"], written["fact_opportunities"], model.rules)
+    store.replace_all({**derived, STAMP: refresh_stamp(spark, loaded_at)})
     store.commit(loaded_at=loaded_at.isoformat())
     log.info("refreshed the star in %s as of %s", target, loaded_at)
     return store

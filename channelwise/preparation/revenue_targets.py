@@ -36,10 +36,11 @@ class RevenuePlan:
 def calibrate_revenue(movements: DataFrame, plan: RevenuePlan, as_of: date) -> DataFrame:
     """Scale the valid sales of two 365-day periods to the plan, and all else to the previous one's mean."""
     current_start, previous_start = fixed_year_starts(as_of)
-    issued_at = F.col("issued_at")
-    periods = {"rest": F.expr("NOT is_sale") | (issued_at < previous_start), "current": issued_at >= current_start}
-    grouped = movements.select(
-        "invoice_id", "raw_amount", *named(period=first_match(periods, "previous"), is_channel="int(by_channel)")
-    ).withColumn("target_group", F.expr("concat(period, '/', is_channel)"))
+    periods = {
+        period: F.col("is_sale") & (F.col("issued_at") >= start)
+        for period, start in (("current", current_start), ("previous", previous_start))
+    }
+    marked = movements.select("*", *named(period=first_match(periods, "rest"), is_channel="int(by_channel)"))
+    grouped = marked.withColumn("target_group", F.expr("concat(period, '/', is_channel)"))
     amount = calibrated(grouped, "raw_amount", "target_group", plan.targets(), ["previous/0", "previous/1"])
     return grouped.select("invoice_id", "period", "is_channel", amount.alias("calibrated_amount"))

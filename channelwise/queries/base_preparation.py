@@ -14,9 +14,9 @@ from channelwise.preparation.defects import STANDARD_DEFECTS, defect_hits, injec
 from channelwise.preparation.revenue_targets import RevenuePlan, calibrate_revenue
 from channelwise.queries.period_reports import CLOSING_DATE
 from channelwise.queries.sql_terms import with_terms
+from channelwise.sources.catalog import open_tables
 from channelwise.sources.scratch import new_folder
 from channelwise.sources.store import Store
-from channelwise.sources.tables import ParquetTables
 
 # The standard base: its seed, house seller, planned revenue, cohort shares and weights of customer groups.
 SEED = 42
@@ -29,7 +29,9 @@ GROUP_WEIGHTS = {10: 0.11, 20: 0.08, 30: 0.20, 40: 0.47, 50: 0.14}
 def invoice_attribution(spark: SparkSession, data_dir: str, default_seller: int = HOUSE_SELLER) -> DataFrame:
     """Every movement stamped with its customer's first assigned branch and seller."""
     model = BusinessModel.read(spark, data_dir)
-    return ownership.attribute_invoices(model.movements, model.customers, model.assignments, default_seller)
+    return ownership.attribute_invoices(
+        model.movements, model.customers, model.assignments, default_seller, model.rules
+    )
 
 
 INVOICE_ATTRIBUTION_SQL = f"""
@@ -111,14 +113,14 @@ def weighted_group_assignment(spark: SparkSession, data_dir: str, seed: int = SE
 def owner_assignment(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Every customer with a random unblocked seller of its own region."""
     model = BusinessModel.read(spark, data_dir)
-    return ownership.assign_owners(model.customers, model.sellers, model.assignments, seed)
+    return ownership.assign_owners(model.customers, model.sellers, model.assignments, seed, model.rules)
 
 
 def defect_injection(
     spark: SparkSession, data_dir: str, target: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Store damaged copies of customers, assignments and invoices, and list the records that were hit."""
-    sources = ParquetTables(spark, data_dir)
+    sources = open_tables(spark, data_dir)
     tables = {name: sources[name] for name in ("cadcli", "vinest", "movnfs")}
     store = Store(spark, target or new_folder(spark, "damaged"))
     store.replace_all(inject_defects(tables, STANDARD_DEFECTS, seed))

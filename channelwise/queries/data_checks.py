@@ -11,9 +11,9 @@ from channelwise.model.business import BusinessModel
 from channelwise.plans.audit_report import write_audit_report
 from channelwise.queries.period_reports import YEARLY_CHANNEL_SUMMARY_SQL
 from channelwise.queries.sql_terms import CHANNEL_REVENUE, REVENUE, share_sql, with_terms
+from channelwise.sources.catalog import open_tables
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.scratch import new_folder
-from channelwise.sources.tables import ParquetTables
 
 _ROW_COUNTS = " UNION ALL ".join(f"SELECT '{t}' AS item, count(*) AS rows FROM {t}" for t in ERP_TABLES)
 _MOVEMENT_TYPES = "SELECT tip_saida AS item, count(*) AS rows FROM movnfs GROUP BY tip_saida"
@@ -153,7 +153,7 @@ AUDIT_REPORT_SQL = " UNION ALL ".join(
 
 def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model against its sources and against known totals, to expose lost or multiplied rows."""
-    return modelled.reconcile(BusinessModel.read(spark, data_dir).pinned())
+    return modelled.reconcile(BusinessModel.read(spark, data_dir))
 
 
 MODEL_RECONCILIATION_SQL = with_terms(f"""
@@ -174,7 +174,7 @@ MODEL_RECONCILIATION_SQL = with_terms(f"""
 
 def load_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that follow a load: row counts, tax-id lengths, movement noise and gaps in the registers."""
-    return registers.load_check_report(ParquetTables(spark, data_dir))
+    return registers.load_check_report(open_tables(spark, data_dir))
 
 
 LOAD_CHECK_REPORT_SQL = f"""
@@ -193,7 +193,7 @@ LOAD_CHECK_REPORT_SQL = f"""
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose codes lead nowhere, since the ERP has no foreign keys."""
-    return registers.orphan_records(ParquetTables(spark, data_dir))
+    return registers.orphan_records(open_tables(spark, data_dir))
 
 
 ORPHAN_RECORDS_SQL = """

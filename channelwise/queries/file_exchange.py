@@ -11,10 +11,10 @@ from channelwise.model.business import BusinessModel
 from channelwise.plans.dump_load import line_outcomes, load_dump
 from channelwise.plans.portal_exchange import export_regions, load_portal_files, read_regions
 from channelwise.queries.sql_terms import with_terms
+from channelwise.sources.catalog import open_tables, session_rules
 from channelwise.sources.erp_csv import export_erp, read_exported_invoices
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.scratch import new_folder
-from channelwise.sources.tables import ParquetTables
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ _DUMP_TERMS = {
 
 def erp_dump_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load an unchecked dump under the ERP's rules, quarantine the bad lines, and list every outcome."""
-    lines = ParquetTables(spark, data_dir)["erp_csv"]
+    lines = open_tables(spark, data_dir)["erp_csv"]
     return line_outcomes(load_dump(lines, target or new_folder(spark, "dump")))
 
 
@@ -74,7 +74,7 @@ ERP_DUMP_LOAD_SQL = with_terms("SELECT line_id, erp_table, outcome FROM outcomes
 
 def invoice_csv_read(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The dump's invoice lines as typed rows; those that break the schema are set aside in quarantine."""
-    lines = ParquetTables(spark, data_dir)["erp_csv"]
+    lines = open_tables(spark, data_dir)["erp_csv"]
     invoices = load_dump(lines, target or new_folder(spark, "invoice-dump"), ["movnfs"])["movnfs"]
     key, *others = ERP_TABLES["movnfs"].columns
     return invoices.select(key, "line_id", *others)
@@ -93,7 +93,7 @@ INVOICE_CSV_READ_SQL = with_terms(
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of the dump break each of the ERP's declared rules."""
-    return dump_violations(ParquetTables(spark, data_dir)["erp_csv"])
+    return dump_violations(open_tables(spark, data_dir)["erp_csv"])
 
 
 CONSTRAINT_VIOLATIONS_SQL = with_terms(
@@ -117,7 +117,7 @@ CONSTRAINT_VIOLATIONS_SQL = with_terms(
 def erp_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the seven ERP tables as CSV for a bulk loader, and list the invoices in file order."""
     target = target or new_folder(spark, "erp-export")
-    written = export_erp(spark, ParquetTables(spark, data_dir), target)
+    written = export_erp(spark, open_tables(spark, data_dir), target)
     log.info("exported %s to %s", written, target)
     return read_exported_invoices(spark, target)
 
@@ -135,14 +135,14 @@ ERP_CSV_EXPORT_SQL = """
 
 def portal_folder_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the portal's regional files into one table with a clean tax id, listing the strays it skips."""
-    folder = ParquetTables(spark, data_dir)["portal_files"]
-    return load_portal_files(folder, target or new_folder(spark, "portal"))["portal_export"]
+    folder, target = open_tables(spark, data_dir)["portal_files"], target or new_folder(spark, "portal")
+    return load_portal_files(folder, target, session_rules(spark))["portal_export"]
 
 
 def portal_region_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the users out in the portal's own layout, one folder per region, and list the written rows."""
     model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "regions")
-    export_regions(model.users, model.customers, target)
+    export_regions(model.users, model.customers, target, model.rules)
     return read_regions(spark, target)
 
 

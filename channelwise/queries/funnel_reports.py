@@ -108,7 +108,9 @@ OPPORTUNITY_SIZING_SQL = with_terms(
 def reactivation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's lapsed customers to win back, the most valuable first."""
     model = BusinessModel.read(spark, data_dir)
-    return worklists.reactivation_queue(model.valid_sales, model.customers, model.assignments, model.anchor)
+    return worklists.reactivation_queue(
+        model.valid_sales, model.customers, model.assignments, model.anchor, model.rules
+    )
 
 
 REACTIVATION_QUEUE_SQL = with_terms(f"""

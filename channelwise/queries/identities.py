@@ -31,7 +31,7 @@ PORTAL_CUSTOMER_MATCH_SQL = with_terms("""
 def region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered users whose portal state differs from the ERP's, and those it leaves without an owner."""
     model = BusinessModel.read(spark, data_dir)
-    return by_tax_id.region_mismatch(model.users, model.customers, model.assignments)
+    return by_tax_id.region_mismatch(model.users, model.customers, model.assignments, model.rules)
 
 
 REGION_MISMATCH_SQL = with_terms("""

@@ -79,7 +79,8 @@ MONTHLY_CHANNEL_BUYERS_SQL = with_terms(
 
 def cycle_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each July to June cycle against the one before, per branch and overall."""
-    return periods.cycle_variation(BusinessModel.read(spark, data_dir).sales)
+    model = BusinessModel.read(spark, data_dir)
+    return periods.cycle_variation(model.sales, model.rules)
 
 
 CYCLE_VARIATION_SQL = with_terms(
@@ -118,8 +119,8 @@ SAME_MONTH_PRIOR_CYCLE_SQL = with_terms(
 
 def cycle_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue accumulated month by month within each cycle and calendar year, per seller and overall."""
-    months = periods.seller_months(BusinessModel.read(spark, data_dir).sales)
-    return periods.cycle_to_date(months, ["seller_id"])
+    model = BusinessModel.read(spark, data_dir)
+    return periods.cycle_to_date(periods.seller_months(model.sales), ["seller_id"], model.rules)
 
 
 CYCLE_TO_DATE_SQL = with_terms(
@@ -146,7 +147,8 @@ CYCLE_TO_DATE_SQL = with_terms(
 def channel_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of the monthly channel share, per seller and overall, extended six months."""
     model = BusinessModel.read(spark, data_dir)
-    return periods.channel_share_forecast(periods.seller_months(model.sales), ["seller_id"], model.anchor)
+    months = periods.seller_months(model.sales)
+    return periods.channel_share_forecast(months, ["seller_id"], model.anchor, model.rules)
 
 
 CHANNEL_SHARE_FORECAST_SQL = with_terms(

@@ -33,4 +33,4 @@ def channel_revenue_uplift(spark: SparkSession, data_dir: str, months: int = 6)
     """The extra revenue that adopting the channel brings, against similar customers who did not adopt."""
     model = BusinessModel.read(spark, data_dir)
     listings = account_listings(model.tables["portal_history"])
-    return uplift.channel_revenue_uplift(model.sales_history, listings, months)
+    return uplift.channel_revenue_uplift(model.sales_history, listings, months, model.rules)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,9 @@ from channelwise.queries.sql_terms import (
     with_terms,
 )
 from channelwise.reports import commercial, overview, sketches
-from channelwise.rules import Rules
+from channelwise.sources.catalog import open_tables, session_rules
 from channelwise.sources.scratch import new_folder
 from channelwise.sources.store import Store
-from channelwise.sources.tables import ParquetTables
 
 RUN_TIME = datetime(2026, 8, 15, 12)
 
@@ -61,7 +61,7 @@ SALES_TEAM_KPIS_SQL = with_terms(f"""
 def sales_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales measures under every combination of the cycle, branch and customer-group filters."""
     model = BusinessModel.read(spark, data_dir)
-    return commercial.kpi_cube(model.sales, model.dim_customer)
+    return commercial.kpi_cube(model.sales, model.dim_customer, model.rules)
 
 
 SALES_KPI_CUBE_SQL = with_terms(
@@ -80,8 +80,8 @@ def daily_sales_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, months: int = 12
 ) -> DataFrame:
     """Daily sales over a window that is tied to the run time instead of the data."""
-    model = BusinessModel(ParquetTables(spark, data_dir), Rules(window_months=months), as_of)
-    return commercial.daily_sales(model.sales)
+    rules = replace(session_rules(spark), window_months=months)
+    return commercial.daily_sales(BusinessModel(open_tables(spark, data_dir), rules, as_of).sales, rules)
 
 
 DAILY_SALES_AS_OF_SQL = with_terms(f"""
@@ -137,7 +137,8 @@ REVENUE_CONCENTRATION_SQL = with_terms(f"""
 
 def customers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per branch and overall, where the branches sum to more than the total."""
-    return commercial.customers_by_branch(BusinessModel.read(spark, data_dir).customer_branch_bridge)
+    model = BusinessModel.read(spark, data_dir)
+    return commercial.customers_by_branch(model.customer_branch_bridge, model.rules)
 
 
 CUSTOMERS_BY_BRANCH_SQL = with_terms(f"""
@@ -151,7 +152,7 @@ CUSTOMERS_BY_BRANCH_SQL = with_terms(f"""
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel and the portal base on one page, with one branch filter acting on both."""
     model = BusinessModel.read(spark, data_dir)
-    return overview.executive_overview(model.sales, model.placed_users)
+    return overview.executive_overview(model.sales, model.placed_users, model.rules)
 
 
 EXECUTIVE_OVERVIEW_SQL = with_terms(
@@ -185,13 +186,14 @@ SELLER_PORTFOLIO_SQL = with_terms(f"""
 
 def approx_buyer_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimated buyers for any mix of month, branch and channel, answered from small stored sketches."""
-    sales = BusinessModel.read(spark, data_dir).sales
+    model = BusinessModel.read(spark, data_dir)
     store = Store(spark, target or new_folder(spark, "buyer-sketches"))
-    stored = store.replace("buyer_sketches", sketches.buyer_sketches(sales))
+    stored = store.replace("buyer_sketches", sketches.buyer_sketches(model.sales, model.rules))
     store.commit()
     return sketches.approx_buyer_counts(stored)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-tailed ticket distribution per cycle, branch and channel, which the average hides."""
-    return sketches.ticket_quantiles(BusinessModel.read(spark, data_dir).sales)
+    model = BusinessModel.read(spark, data_dir)
+    return sketches.ticket_quantiles(model.sales, model.rules)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.audits.modelled import table_summary
 from channelwise.model.business import VIEW_NAMES, BusinessModel
-from channelwise.model.star import Slicer, star_of
+from channelwise.model.star import Slicer, sourced_tables, star_of
 from channelwise.operators.joins import append_all
 from channelwise.plans.report_pages import page_index, write_report_pages
 from channelwise.plans.star_refresh import STAMP, refresh_star
@@ -228,5 +228,5 @@ STAR_SLICE_SQL = with_terms(
 
 def report_page_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the tables behind all report pages for every slicer choice, and list them with their totals."""
-    star = star_of(BusinessModel.read(spark, data_dir))
-    return page_index(write_report_pages(star, target or new_folder(spark, "report-pages")))
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "report-pages")
+    return page_index(write_report_pages(sourced_tables(model), target, model.rules))

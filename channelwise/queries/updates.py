@@ -24,9 +24,10 @@ from channelwise.queries.sql_terms import (
     with_terms,
 )
 from channelwise.reports.measures import sales_kpis
+from channelwise.sources.catalog import open_tables
 from channelwise.sources.scratch import new_folder
 from channelwise.sources.store import Store
-from channelwise.sources.tables import ParquetTables
+from channelwise.sources.tables import stream_table
 from channelwise.streaming import activations, daily_revenue, feed_audit, last_purchases, portal_accounts
 
 RUN_DATES = (date(2026, 7, 31), date(2026, 8, 31), date(2026, 9, 30))
@@ -34,7 +35,7 @@ RUN_DATES = (date(2026, 7, 31), date(2026, 8, 31), date(2026, 9, 30))
 
 def invoice_feed_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert new, corrected and cancelled invoices into the stored movements, and return that table."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     target = target or new_folder(spark, "invoices")
     return merge_invoice_feed(tables["movnfs"], tables["movnfs_feed"], target)[INVOICES]
 
@@ -49,7 +50,7 @@ def incremental_refresh(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
     """Refresh a new stored sales fact for each run date in turn, and show its months after every run."""
-    tables, target = ParquetTables(spark, data_dir), new_folder(spark, "sales-refresh")
+    tables, target = open_tables(spark, data_dir), new_folder(spark, "sales-refresh")
     facts = append_all(
         refresh_sales(tables, target, run_date)[FACT].withColumn("run_date", F.lit(run_date))
         for run_date in sorted(run_dates)
@@ -77,7 +78,7 @@ INCREMENTAL_REFRESH_SQL = with_terms(
 
 def integration_history_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Catch the stored history up with the earlier exports, merge the latest, and return all periods."""
-    exports = ParquetTables(spark, data_dir)["portal_history"]
+    exports = open_tables(spark, data_dir)["portal_history"]
     target = target or new_folder(spark, "integration-history")
     merge_exports(exports.where(F.col("exported_on").isin(export_dates(exports)[:-1])), target)
     return integration_periods(merge_exports(exports, target))
@@ -98,9 +99,9 @@ INTEGRATION_HISTORY_MERGE_SQL = with_terms(
 
 def stream_daily_channel_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Daily revenue per branch once the feed has been streamed, with cancelled sales taken back."""
-    tables, target = ParquetTables(spark, data_dir), target or new_folder(spark, "daily-revenue")
-    feed = tables.stream("movnfs_feed")
-    daily_revenue.start_daily_revenue(feed, BusinessModel(tables), target).awaitTermination()
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "daily-revenue")
+    feed = stream_table(spark, data_dir, "movnfs_feed")
+    daily_revenue.start_daily_revenue(feed, model, target).awaitTermination()
     return daily_revenue.daily_revenue(Store(spark, target))
 
 
@@ -112,9 +113,9 @@ STREAM_DAILY_CHANNEL_REVENUE_SQL = with_terms(f"""
 
 def stream_last_purchase(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every customer's last purchase once the feed has been streamed."""
-    tables, target = ParquetTables(spark, data_dir), target or new_folder(spark, "last-purchases")
-    feed = tables.stream("movnfs_feed")
-    last_purchases.start_last_purchases(feed, BusinessModel(tables), target).awaitTermination()
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "last-purchases")
+    feed = stream_table(spark, data_dir, "movnfs_feed")
+    last_purchases.start_last_purchases(feed, model, target).awaitTermination()
     return Store(spark, target)[last_purchases.LAST_PURCHASE].select(
         "customer_id", "last_date", "last_invoice_id", "last_channel_date", "last_channel_invoice_id"
     )
@@ -130,9 +131,9 @@ STREAM_LAST_PURCHASE_SQL = with_terms("""
 
 def stream_channel_activations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The notices that tell sellers of their customers' first channel purchases in the feed."""
-    tables, target = ParquetTables(spark, data_dir), target or new_folder(spark, "activations")
-    feed = tables.stream("movnfs_feed")
-    activations.start_activations(feed, BusinessModel(tables), target).awaitTermination()
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "activations")
+    feed = stream_table(spark, data_dir, "movnfs_feed")
+    activations.start_activations(feed, model, target).awaitTermination()
     return Store(spark, target)[activations.NOTICES]
 
 
@@ -146,7 +147,7 @@ STREAM_CHANNEL_ACTIVATIONS_SQL = with_terms(f"""
 
 def stream_feed_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The feed's repeats, late arrivals and non-sales, day by day."""
-    feed = ParquetTables(spark, data_dir).stream("movnfs_feed")
+    feed = stream_table(spark, data_dir, "movnfs_feed")
     target = target or new_folder(spark, "feed-audit")
     feed_audit.start_feed_audit(feed, target).awaitTermination()
     return Store(spark, target)[feed_audit.DAILY_FIGURES]
@@ -166,9 +167,9 @@ STREAM_FEED_AUDIT_SQL = """
 
 def stream_portal_accounts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One current row per portal account, matched to the ERP, once the exports have been streamed."""
-    tables, target = ParquetTables(spark, data_dir), target or new_folder(spark, "portal-accounts")
-    exports = tables.stream("portal_history")
-    portal_accounts.start_portal_accounts(exports, BusinessModel(tables).customers, target).awaitTermination()
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "portal-accounts")
+    exports = stream_table(spark, data_dir, "portal_history")
+    portal_accounts.start_portal_accounts(exports, model.customers, target).awaitTermination()
     return Store(spark, target)[portal_accounts.ACCOUNTS]
 
 

@@ -36,11 +36,9 @@ def adoption_cohorts(sales_history: DataFrame, anchor: Column) -> DataFrame:
     months = sales_totals(sales_history, "customer_id", month_start("issue_date").alias("month"))
     adopters = _since_adoption(months, "month", "cohort_month").where("month >= cohort_month")
     # A cohort has one entry per calendar month.
-    cohorts = count_buyers(adopters, ["cohort_month", "month"]).groupBy("cohort_month").agg(
-        *named(
-            figures="map_from_entries(collect_list(struct(month, struct(channel_buyers, cents, channel_cents))))"
-        )
-    )
+    by_month = "map_from_entries(collect_list(struct(month, struct(channel_buyers, cents, channel_cents))))"
+    cohort_months = count_buyers(adopters, ["cohort_month", "month"])
+    cohorts = cohort_months.groupBy("cohort_month").agg(*named(figures=by_month))
     followed = cohorts.withColumn("last_day", anchor.cast("date")).selectExpr(
         "*", "posexplode(sequence(cohort_month, last_day, INTERVAL 1 MONTH)) AS (months_since, month)"
     )
@@ -75,7 +73,7 @@ def adoption_before_after(sales_history: DataFrame, movements: DataFrame, days:
         )
     )
     covered = movements.selectExpr("struct(date(min(issued_at)) AS start, date(max(issued_at)) AS stop)")
-    is_complete = F.expr(f"adopted_on - {days:d} >= covered.start AND adopted_on + {days - 1:d} <= covered.stop")
+    is_complete = F.expr(f"adopted_on BETWEEN covered.start + {days:d} AND covered.stop - {days - 1:d}")
     return totals.withColumn("covered", covered.scalar()).select(
         "customer_id",
         "adopted_on",

@@ -54,7 +54,8 @@ def kpi_cube(sales: DataFrame, dim_customer: DataFrame, rules: Rules = DEFAULT_R
     totals = (
         sales_totals(sales, "customer_id", "branch_id", cycle)
         .join(dim_customer.select("customer_id", "customer_group"), "customer_id")
-        .withColumns({"cycle_label": cycle_label("cycle_start_year"), "branch": branch_name("branch_id", rules)})
+        .withColumn("cycle_label", cycle_label("cycle_start_year"))
+        .withColumn("branch", branch_name("branch_id", rules))
     )
     cube = count_buyers(totals, levels=every_subset(*filters))
     return cube.select(*filters, *measures(*_HEADLINE, "channel_buyers")).fillna(labels.TOTAL, filters)

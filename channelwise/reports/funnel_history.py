@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelwise import labels
-from channelwise.functions.columns import first_match, named, or_label
+from channelwise.functions.columns import decode, first_match, named, or_label
 from channelwise.functions.money import money
 from channelwise.model.accounts import date_array
 from channelwise.model.opportunities import IS_BLOCKED, IS_BUYING
@@ -112,8 +112,8 @@ def channel_sales_by_integration(sales: DataFrame, listings: DataFrame, exports:
     )
     flags = listings.select("tax_id", "exported_on", "is_integrated")
     status = first_match(
-        {"no_export": "exported_on IS NULL", "absent": "is_integrated IS NULL", "integrated": "is_integrated = 1"},
-        "not_integrated",
+        {"no_export": "exported_on IS NULL"},
+        decode("is_integrated", {1: "integrated", 0: "not_integrated"}, "absent"),
     )
     return lookup_join(dated, flags, ["tax_id", "exported_on"], spread_by="invoice_id", costly=True).select(
         "invoice_id",

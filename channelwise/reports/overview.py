@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.functions.columns import named
-from channelwise.functions.dates import year_before
+from channelwise.functions.dates import local_time, year_before
 from channelwise.functions.ratios import share
 from channelwise.model.sales import sales_of_fact
 from channelwise.model.star import Slicer, mark_fact
@@ -27,10 +27,12 @@ from channelwise.sources.tables import Tables
 
 def executive_overview(sales: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The last twelve months of sales beside the portal base, for each named branch and in total."""
-    last_sale = sales.selectExpr("max(issue_date)").scalar()
-    recent = sales_totals(sales.where(F.col("issue_date") > year_before(last_sale)), "customer_id", "branch_id")
-    sold = count_buyers(roll_up(in_selections(recent, rules), ["selection", "customer_id"]), ["selection"])
-    base = in_selections(users, rules).groupBy("selection").agg(*user_counts("users", "open_users", "integrated"))
+    last_sale = sales.selectExpr("max(issue_date)").first()[0]
+    recent = sales.where(F.col("issue_date") > year_before(local_time(last_sale)))
+    buyers = in_selections(sales_totals(recent, "customer_id", "branch_id"), rules)
+    sold = count_buyers(roll_up(buyers, ["selection", "customer_id"]), ["selection"])
+    counts = user_counts("users", "open_users", "integrated")
+    base = in_selections(users, rules).groupBy("selection").agg(*counts)
     return for_every_selection(sold.join(base, "selection", "full"), rules).select(
         "selection",
         *measures("revenue", "channel_revenue", "channel_share", "channel_buyers"),

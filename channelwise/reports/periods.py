@@ -24,7 +24,7 @@ from channelwise.functions.dates import (
 )
 from channelwise.functions.money import money
 from channelwise.functions.ratios import change_pct, share
-from channelwise.model.sales import branch_name
+from channelwise.model.sales import branch_name, trailing_window
 from channelwise.operators.subtotals import rows_of
 from channelwise.reports.measures import count_buyers, measures, roll_up, sales_kpis, sales_totals
 from channelwise.rules import DEFAULT_RULES, Rules
@@ -53,7 +53,7 @@ def fixed_day_summary(valid_sales: DataFrame, as_of: date) -> DataFrame:
     sums = named(
         invoices="count(*)", revenue="sum(raw_amount)", channel_revenue="sum(if(by_channel, raw_amount, 0))"
     )
-    totals = valid_sales.where(F.col("issued_at") >= previous_start).groupBy(period.alias("period")).agg(*sums)
+    totals = trailing_window(valid_sales, previous_start).groupBy(period.alias("period")).agg(*sums)
     return totals.withColumn("channel_share", share("channel_revenue", "revenue"))
 
 
@@ -119,8 +119,8 @@ def cycle_to_date(months: DataFrame, by: list[str], rules: Rules = DEFAULT_RULES
         *named(totals="map_from_entries(collect_list(struct(month, struct(cents, channel_cents))))")
     )
     span = "sequence(min(array_min(map_keys(totals))), max(array_max(map_keys(totals))), INTERVAL 1 MONTH)"
-    grid = series.withColumn("span", series.selectExpr(span).scalar()).selectExpr("*", "explode(span) AS month")
-    filled = grid.select(
+    spanned = series.withColumn("span", series.selectExpr(span).scalar())
+    filled = spanned.withColumn("month", F.explode("span")).select(
         *by,
         "month",
         *named(

@@ -48,7 +48,8 @@ def action_plan(opportunities: DataFrame, only: PlanFilter = WHOLE_PLAN) -> Data
     rows = only.apply(opportunities).withColumn("portal_name", F.expr("nullif(portal_name, '')"))
     urgency = F.array_position(F.lit(list(labels.PRIORITIES)), F.col("priority"))
     order = [urgency, F.asc_nulls_last("tax_id"), "action", F.asc_nulls_last("portal_name")]
-    return number_rows(rows, order, within=["seller_id"])
+    # A seller has one supervisor, so naming it changes no list and only keeps each team's rows together.
+    return number_rows(rows, order, within=["supervisor_id", "seller_id"])
 
 
 def plan_workload(plan: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from channelwise.sources.schemas import PORTAL_HEADERS
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,8 @@ class Rules:
         window_months: how many months before the anchor the sales fact starts.
         cycle_start_month: the first month of the commercial year.
         branches: the branches that have a name and a region.
+        portal_sheet: the sheet that holds the users in the portal's workbooks.
+        portal_headers: the header of each export column in the portal's files.
     """
 
     channel_layout: str = "PORTAL"
@@ -31,6 +36,8 @@ class Rules:
     window_months: int = 24
     cycle_start_month: int = 7
     branches: tuple[Branch, ...] = (Branch(1, "Matriz", "MG"), Branch(2, "Filial", "GO"))
+    portal_sheet: str = "Relatorio"
+    portal_headers: Mapping[str, str] = field(default_factory=PORTAL_HEADERS.copy)
 
     def __post_init__(self) -> None:
         if self.window_months < 1:
@@ -40,6 +47,16 @@ class Rules:
         states = [branch.state for branch in self.branches]
         if not states or len(set(states)) < len(states):
             raise ValueError("there must be at least one branch, and only one per state")
+        if list(self.portal_headers) != list(PORTAL_HEADERS):
+            raise ValueError(f"portal_headers must name the columns {', '.join(PORTAL_HEADERS)}")
+
+    @classmethod
+    def from_dict(cls, settings: Mapping) -> Rules:
+        """Rules from parsed JSON. Whatever it leaves out, single headers included, keeps its default."""
+        given = {**settings, "portal_headers": {**PORTAL_HEADERS, **settings.get("portal_headers", {})}}
+        if "branches" in given:
+            given["branches"] = tuple(Branch(**branch) for branch in given["branches"])
+        return cls(**given)
 
     @property
     def branch_names(self) -> dict[int, str]:

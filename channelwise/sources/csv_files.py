@@ -13,15 +13,20 @@ from pyspark.sql.types import StructType
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 ANY_SECONDS = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(
     rows: DataFrame, folder: str, split_by: Sequence[str] = (), time_format: str = WHOLE_SECONDS
 ) -> None:
-    """Write rows as the new content of a folder, in one subfolder per value of ``split_by``."""
+    """Write rows to a new folder, in one subfolder per value of ``split_by``."""
     writer = rows.write.options(**_DIALECT, emptyValue="", lineSep="\n", timestampNTZFormat=time_format)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).csv(folder)
+    writer.partitionBy(*split_by).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType, multiline: bool = True) -> DataFrame:

@@ -10,6 +10,7 @@ from channelwise.operators.ranking import number_pieces
 from channelwise.session import for_each
 from channelwise.sources import files
 from channelwise.sources.csv_files import WHOLE_SECONDS, read_csv, write_csv
+from channelwise.sources.editions import current_edition, new_edition
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.tables import Tables
 
@@ -19,24 +20,20 @@ CONTROL_FILE = "_control.json"
 EXPORTED_AMOUNT = "decimal(18,4)"
 
 
-def export_erp(spark: SparkSession, tables: Tables, folder: str) -> dict[str, int]:
-    """Write the seven tables, each to its own subfolder, and return the rows written per table.
+def export_erp(spark: SparkSession, tables: Tables, target: str) -> dict[str, int]:
+    """Replace the export by a folder for each of the seven tables, and return the rows written per table.
 
     Invoices ascend by number within and across files, with amounts rounded half-even to four places.
     """
-
-    def export(name: str) -> int:
-        rows = tables[name]
-        if name == "movnfs":
-            amount = F.bround("vlr_totalnota", 4).cast(EXPORTED_AMOUNT)
-            rows = rows.orderBy("num_nota").withColumn("vlr_totalnota", amount)
-        return write_erp_table(rows, folder, name)
-
-    return for_each(spark, export, ERP_TABLES)
+    amount = F.bround("vlr_totalnota", 4).cast(EXPORTED_AMOUNT)
+    invoices = tables["movnfs"].orderBy("num_nota").withColumn("vlr_totalnota", amount)
+    exported = {name: tables[name] for name in ERP_TABLES} | {"movnfs": invoices}
+    with new_edition(spark, target) as folder:
+        return for_each(spark, lambda name: write_erp_table(exported[name], folder, name), exported)
 
 
 def write_erp_table(rows: DataFrame, folder: str, name: str, time_format: str = WHOLE_SECONDS) -> int:
-    """Replace one table's files, leaving out helper columns that start with ``_``; return the row count."""
+    """Write one table's files, leaving out helper columns that start with ``_``; return the row count."""
     columns = [(column, data_type) for column, data_type in rows.dtypes if not column.startswith("_")]
     breaks = [rf"`{column}` RLIKE '[\r\n]'" for column, data_type in columns if data_type == "string"]
     control = Observation()
@@ -65,10 +62,10 @@ def read_erp_table(spark: SparkSession, folder: str, name: str, schema: str | No
     return read_csv(spark, path, schema or ERP_TABLES[name].schema, multiline)
 
 
-def read_exported_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def read_exported_invoices(spark: SparkSession, target: str) -> DataFrame:
     """The exported invoices as a loader meets them: times as written, and ``position`` in file order."""
     schema = ERP_TABLES["movnfs"].schema.replace("timestamp_ntz", "string").replace("double", EXPORTED_AMOUNT)
-    invoices = read_erp_table(spark, folder, "movnfs", schema)
+    invoices = read_erp_table(spark, current_edition(spark, target), "movnfs", schema)
     return in_reading_order(invoices).select("position", *invoices.columns)
 
 

@@ -73,8 +73,9 @@ def _export_rows(name: str, content: bytes, sheet: str, headers: Mapping[str, st
     positions = {text: position for position, text in reversed(next(rows, {}).items())}
     if missing := [header for header in headers.values() if header not in positions]:
         raise NotAnExport(f"missing headers: {', '.join(missing)}")
+    columns = {column: positions[header] for column, header in headers.items()}
     return [
-        {"file_name": name} | {column: cells.get(positions[header]) or None for column, header in headers.items()}
+        {"file_name": name} | {column: cells.get(position) or None for column, position in columns.items()}
         for cells in rows
         if any(cells.values())
     ]
@@ -96,7 +97,8 @@ def _sheet_rows(content: bytes, sheet: str) -> Iterator[Cells]:
                         yield element
                         element.clear()
 
-        parts = {link.get("Id"): dict(link.attrib) for link in elements("_rels/workbook.xml.rels", "Relationship")}
+        links = elements("_rels/workbook.xml.rels", "Relationship")
+        parts = {link.get("Id"): dict(link.attrib) for link in links}
         sheets = {
             entry.get("name"): part_id
             for entry in elements("workbook.xml", "sheet")

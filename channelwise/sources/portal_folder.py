@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark import cloudpickle
@@ -10,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.functions.columns import named
 from channelwise.functions.tax_ids import normalize_tax_id
+from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources import export_decoding
-from channelwise.sources.schemas import PORTAL_HEADERS
-
-EXPORT_SHEET = "Relatorio"
 
 # Ship the decoder with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(export_decoding)
@@ -25,12 +22,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(*named(file_name="substring_index(path, '/', -1)", file_bytes="content"))
 
 
-def decode_files(
-    files: DataFrame, sheet: str = EXPORT_SHEET, headers: Mapping[str, str] = PORTAL_HEADERS
-) -> DataFrame:
+def decode_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of every export among the files, bound by header, and one row for each other file."""
+    headers = dict(rules.portal_headers)
     schema = ", ".join(f"{column} string" for column in ("file_name", *headers, "skip_reason"))
-    decode = partial(export_decoding.decode_batches, sheet=sheet, headers=dict(headers))
+    decode = partial(export_decoding.decode_batches, sheet=rules.portal_sheet, headers=headers)
     return files.select("file_name", "file_bytes").mapInArrow(decode, schema)
 
 

@@ -109,6 +109,10 @@ class Store(Tables):
         parts = (part for table in self._tables.values() for part in table.parts + table.change_sets)
         return [f"{self.folder}/{part}" for part in parts]
 
+    def unused_name(self) -> str:
+        """A subfolder name for the next commit that no other attempt at it will choose."""
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _current(self, table: _Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = pick(self._read(table.schema, table.parts))
         if not table.change_sets:
@@ -120,7 +124,7 @@ class Store(Tables):
         return changes.where("NOT _removed").drop("_change_set", "_removed").unionByName(untouched)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        part = f"{name}/{self.unused_name()}"
         rows.write.parquet(f"{self.folder}/{part}")
         return part
 

@@ -34,11 +34,14 @@ class ParquetTables(Tables):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """A table as a stream of the files that land in it."""
-        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        # As a glob, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """An input table as a stream of the files that land in it."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # Spark would otherwise ignore a file dated a week before the newest, as a late copy may well be.
+    reader = reader.option("maxFileAge", "36500d")
+    # As a glob, the path may be a single file as well as a folder.
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -52,7 +52,8 @@ def _apply_batch(store: Store, batch: DataFrame) -> None:
     new = changes
     if SEEN_CHANGES in store:
         # Ids rise over time, so this bound skips the stored ids of all but the recent batches.
-        recent = store[SEEN_CHANGES].where(F.col("change_id") >= changes.selectExpr("min(change_id)").scalar())
+        lowest = changes.selectExpr("min(change_id)").scalar()
+        recent = store[SEEN_CHANGES].where(F.col("change_id") >= lowest)
         new = checkpoint(changes.join(recent, "change_id", "left_anti"))
     store.append(SEEN_CHANGES, new.select("change_id"))
 

@@ -12,7 +12,7 @@ CHANGED_INVOICES = "changed_invoices"
 
 
 class StandingInvoices:
-    """Stores only the invoices that the feed has touched; the snapshot is read in place and must not change."""
+    """Stores only the invoices that the feed touched; the snapshot is read in place and must not change."""
 
     def __init__(self, snapshot: DataFrame, store: Store) -> None:
         self._opening = opening_versions(snapshot)
