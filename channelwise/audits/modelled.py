@@ -11,10 +11,10 @@ from channelwise.functions.columns import named
 from channelwise.functions.dates import months_before
 from channelwise.functions.money import money
 from channelwise.model.business import BusinessModel
-from channelwise.model.sales import sales_of_fact
+from channelwise.model.sales import Sales, layout_name
 from channelwise.operators.joins import append_all
 from channelwise.operators.subtotals import rows_of
-from channelwise.reports.measures import roll_up, sales_totals
+from channelwise.reports.measures import buyer_totals, roll_up
 from channelwise.sources.scratch import checkpoint_all
 
 
@@ -33,12 +33,13 @@ def bridge_grain_audit(bridge: DataFrame) -> DataFrame:
     )
 
 
-def labelled_gap_audit(dim_customer: DataFrame, dim_seller: DataFrame, fact_sales: DataFrame) -> DataFrame:
+def labelled_gap_audit(dim_customer: DataFrame, dim_seller: DataFrame, sales: Sales) -> DataFrame:
     """One row with the incomplete or blocked records that the model keeps under a label."""
 
     def labelled(column: str, label: str) -> Column:
         return F.count_if(F.col(column) == label)
 
+    without_layout = sales.where(layout_name() == labels.NO_LAYOUT).per_customer(sales="count(*)")
     counts = append_all(
         [
             dim_customer.agg(
@@ -50,7 +51,7 @@ def labelled_gap_audit(dim_customer: DataFrame, dim_seller: DataFrame, fact_sale
                 )
             ),
             dim_seller.agg(*named(no_supervisor=labelled("supervisor_name", labels.NO_SUPERVISOR))),
-            fact_sales.agg(*named(no_layout=labelled("order_layout", labels.NO_LAYOUT))),
+            without_layout.agg(*named(no_layout="coalesce(sum(sales), 0)")),
         ]
     )
     return counts.agg(*named(**{column: f"sum({column})" for column in counts.columns}))
@@ -80,7 +81,7 @@ def reconcile(model: BusinessModel) -> DataFrame:
     and channel sales that no portal user explains. They never exceed what is expected.
     """
     totals, users = checkpoint_all(
-        sales_totals(sales_of_fact(model.fact_sales), "customer_id", "branch_id", "seller_id"),
+        buyer_totals(Sales.of_fact(model.fact_sales), "branch_id", "seller_id"),
         model.fact_opportunities.groupBy("customer_id", "branch_id").agg(*named(users="count(*)")),
     )
     of_known_sellers = roll_up(totals, ["seller_id"]).join(model.dim_seller, "seller_id", "left_semi")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from channelwise.audits.movements import discard_audit, movement_type_counts
 from channelwise.functions.columns import first_match, named
-from channelwise.functions.tax_ids import check_digits, mask_tax_id
+from channelwise.functions.tax_ids import check_digits, mask_tax_id, tax_id_number
 from channelwise.model.sales import conform_movements
 from channelwise.operators.joins import append_all, lookup_join
-from channelwise.sources.schemas import ERP_TABLES, Field
+from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.tables import Tables, small_table
 
 
@@ -100,47 +100,39 @@ def load_check_report(tables: Tables) -> DataFrame:
 def column_profile(tables: Tables) -> DataFrame:
     """For every ERP column: its rows, nulls, exact distinct values and, for text, its characters.
 
-    All cells go through one aggregation by value, where a distinct count per column would need a pass each.
+    The cells of each type share one aggregation by value, so every column is read once.
     """
-    columns = [(name, field) for name, table in ERP_TABLES.items() for field in table.fields]
-    types = list(dict.fromkeys(field.type for _, field in columns))
-
-    def cell(number: int, field: Field) -> str:
-        slots = (f"{field.name if field.type == t else f'CAST(NULL AS {t})'} AS as_{t}" for t in types)
-        return f"struct({number} AS column_no, {', '.join(slots)})"
-
-    def cells(table: str) -> DataFrame:
-        own = (cell(number, field) for number, (name, field) in enumerate(columns) if name == table)
-        return tables[table].selectExpr(f"inline(array({', '.join(own)}))")
-
-    all_cells = append_all(map(cells, ERP_TABLES))
-    is_null = " AND ".join(f"as_{data_type} IS NULL" for data_type in types)
-    figures = (
-        all_cells.groupBy(all_cells.columns)
-        .agg(*named(cells="count(*)"))
-        .groupBy("column_no")
-        .agg(
-            *named(
-                row_count="sum(cells)",
-                null_count=f"sum(if({is_null}, cells, 0))",
-                distinct_count=f"count_if(NOT ({is_null}))",
-                text_chars="sum(cells * length(as_string))",
-            )
+    columns = [(name, field.name, field.type) for name, table in ERP_TABLES.items() for field in table.fields]
+
+    def profile(data_type: str) -> DataFrame:
+        cells = append_all(
+            tables[table].selectExpr(f"{number} AS column_no", f"{column} AS value")
+            for number, (table, column, column_type) in enumerate(columns)
+            if column_type == data_type
         )
-    )
+        figures = named(
+            row_count="sum(count)",
+            null_count="sum(if(value IS NULL, count, 0))",
+            distinct_count="count(value)",
+            text_chars="sum(count * length(value))" if data_type == "string" else "0L",
+        )
+        return cells.groupBy("column_no", "value").count().groupBy("column_no").agg(*figures)
+
+    found = append_all(map(profile, dict.fromkeys(data_type for _, _, data_type in columns)))
     declared = small_table(
-        all_cells.sparkSession,
-        [(number, name, field.name, field.type) for number, (name, field) in enumerate(columns)],
+        found.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
         "column_no int, table_name string, column_name string, data_type string",
     )
-    profile = declared.join(figures, "column_no", "left").fillna(0)
+    complete = declared.join(found, "column_no", "left").fillna(0)
     text_chars = F.expr("if(data_type = 'string', text_chars, NULL)")
-    return profile.withColumn("text_chars", text_chars).drop("column_no", "data_type")
+    return complete.withColumn("text_chars", text_chars).drop("column_no", "data_type")
 
 
 def tax_id_check_audit(customers: DataFrame) -> DataFrame:
     """Each customer's tax id as valid, malformed or with wrong check digits."""
-    checked = customers.select("customer_id", "tax_id", *named(expected_digits=check_digits("tax_id")))
+    numbers = customers.withColumn("number", tax_id_number("tax_id"))
+    checked = numbers.select("customer_id", "tax_id", *named(expected_digits=check_digits("number")))
     verdicts = {"malformed": "expected_digits IS NULL", "valid": "endswith(tax_id, expected_digits)"}
     return checked.select(
         "*",

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from functools import cache
+from string import punctuation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,5 +25,6 @@ def base_letters() -> dict[str, str]:
 def plain_name(name: str) -> Column:
     """Upper-case ASCII letters and digits only: accents, spaces and punctuation are dropped."""
     letters = base_letters()
-    unaccented = F.translate(F.expr(name), "".join(letters), "".join(letters.values()))
+    # Characters without a counterpart are dropped here, which leaves little for the slower pattern to do.
+    unaccented = F.translate(F.expr(name), "".join([*letters, *punctuation, " "]), "".join(letters.values()))
     return F.upper(F.regexp_replace(unaccented, _NOT_PLAIN, ""))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 TAX_ID_LENGTH = 14
 COMPANY_DIGITS = 8
-PLACEHOLDER_TAX_ID = "0" * TAX_ID_LENGTH
 
 # The official weights of the first and of the second check digit.
 FIRST_CHECK_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
@@ -21,31 +20,30 @@ def normalize_tax_id(text: str) -> Column:
     return F.expr(f"lpad({digits}, greatest(length({digits}), {TAX_ID_LENGTH}), '0')")
 
 
-def is_well_formed(tax_id: str) -> Column:
-    """Whether the value is exactly 14 ASCII digits."""
-    return F.expr(tax_id).rlike(rf"\A[0-9]{{{TAX_ID_LENGTH}}}\z")
-
-
 def mask_tax_id(tax_id: str) -> Column:
     """14 digits as ``NN.NNN.NNN/NNNN-NN``. Anything else stays as it is."""
     return F.regexp_replace(F.expr(tax_id), r"\A(\d{2})(\d{3})(\d{3})(\d{4})(\d{2})\z", "$1.$2.$3/$4-$5")
 
 
+def tax_id_number(tax_id: str) -> Column:
+    """The value of a well-formed tax id, which is exactly 14 ASCII digits; null for anything else."""
+    return F.expr(rf"bigint(if({tax_id} RLIKE r'\A[0-9]{{{TAX_ID_LENGTH}}}\z', {tax_id}, NULL))")
+
+
 def company_root(tax_id: str) -> Column:
     """The digits that all units of a company share; null for a malformed or all-zero tax id."""
-    value = F.expr(tax_id)
-    return F.when(is_well_formed(tax_id) & (value != PLACEHOLDER_TAX_ID), value.substr(1, COMPANY_DIGITS))
+    return F.when(tax_id_number(tax_id) > 0, F.expr(f"left({tax_id}, {COMPANY_DIGITS})"))
 
 
-def check_digits(tax_id: str) -> Column:
-    """The two check digits that the first twelve digits call for; null for a malformed tax id."""
+def check_digits(number: str) -> Column:
+    """The two check digits that the first twelve digits of a ``tax_id_number`` call for."""
 
     def check_digit(digits: list[str], weights: tuple[int, ...]) -> str:
         weighted = " + ".join(f"{digit} * {weight}" for digit, weight in zip(digits, weights, strict=True))
         # Equals 0 for a remainder below 2, and 11 minus the remainder otherwise.
         return f"(({weighted}) * 10 % 11 % 10)"
 
-    body = [f"(ascii(substr({tax_id}, {place}, 1)) - ascii('0'))" for place in range(1, TAX_ID_LENGTH - 1)]
+    body = [f"({number} div {10**power} % 10)" for power in range(TAX_ID_LENGTH - 1, 1, -1)]
     first = check_digit(body, FIRST_CHECK_WEIGHTS)
     second = check_digit([*body, first], SECOND_CHECK_WEIGHTS)
-    return F.when(is_well_formed(tax_id), F.expr(f"concat(string({first}), string({second}))"))
+    return F.expr(f"concat(string({first}), string({second}))")

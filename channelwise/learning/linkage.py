@@ -2,7 +2,8 @@
 
 Nobody has labelled such links. But users whose tax id does match are known links with the portal's true
 habits of spelling, so the model trains on those, with their tax ids hidden, mistyped or cut as the portal
-breaks them. Every other candidate of such a user is a known non-link.
+breaks them. Every other candidate of such a user is a known non-link. As most unmatched users are in truth
+strangers, it also trains on *decoys*: known users' names under a valid tax id and a city of their own.
 
 Candidates are the customers whose name or tax id is within two edits of the user's. Where many of them
 agree with a user in the same way, the lowest code stands for them and their number is a feature; a chain
@@ -15,9 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.functions.columns import flag, named
-from channelwise.functions.draws import draw
+from channelwise.functions.draws import draw, uniform_draw
 from channelwise.functions.names import plain_name
-from channelwise.functions.tax_ids import COMPANY_DIGITS, TAX_ID_LENGTH, check_digits, normalize_tax_id
+from channelwise.functions.tax_ids import (
+    COMPANY_DIGITS,
+    TAX_ID_LENGTH,
+    check_digits,
+    normalize_tax_id,
+    tax_id_number,
+)
 from channelwise.learning.scorecard import cross_fit
 from channelwise.operators.joins import lookup_join
 from channelwise.operators.near_match import MAX_EDITS, near_pairs
@@ -30,7 +37,7 @@ from channelwise.sources.store import Store
 SCORECARD = "scorecard"
 QUALITY = "held_out_quality"
 
-LINK_THRESHOLD = 0.5
+_IS_LINKED = "score > 0.5"
 
 # Brazilian legal forms, which people often leave off or shorten at the end of a name.
 _LEGAL_FORM = r"(?i)(\s+(LTDA|ME|EPP|EIRELI|SLU|S[/.]?A|CIA|&)\.?){1,3}\s*$"
@@ -38,6 +45,9 @@ _LEGAL_FORM = r"(?i)(\s+(LTDA|ME|EPP|EIRELI|SLU|S[/.]?A|CIA|&)\.?){1,3}\s*$"
 # How the tax ids of known links are broken for training, and how often.
 _DAMAGE = {"none": 0.4, "hidden": 0.25, "mistyped": 0.25, "cut": 0.1}
 
+# The share of known links that also lend their name to a decoy.
+_DECOY_SHARE = 0.2
+
 # The evidence about a pair, where ``u`` is the user's description and ``c`` the customer's.
 _EVIDENCE = {
     "name_likeness": "1 - try_divide(levenshtein(u.name, c.name), greatest(length(u.name), length(c.name)))",
@@ -68,19 +78,20 @@ def link_customers(users: DataFrame, customers: DataFrame, target: str, seed: in
     pairs = checkpoint(_compare(subjects, register))
 
     known = pairs.where("true_customer IS NOT NULL")
-    known = known.withColumn("is_true", flag("customer_id = true_customer"))
+    known = known.withColumn("is_true", flag("customer_id = true_customer AND NOT is_decoy"))
     scorecard, held_out = cross_fit(known, "true_customer", "is_true", list(_EVIDENCE))
     store = Store(users.sparkSession, target)
     store.replace_all({SCORECARD: scorecard.to_table(store.spark), QUALITY: _quality(subjects, held_out)})
     store.commit()
 
     unmatched = subjects.where("true_customer IS NULL").select("subject")
-    best = _best(scorecard.score(pairs.where("true_customer IS NULL")))
+    scored = scorecard.score(pairs.where("true_customer IS NULL"))
+    best = first_per_key(scored, ["subject"], [F.desc("score"), "customer_id"])
     return unmatched.join(best, "subject", "left").select(
         "subject.*",
         "customer_id",
         "legal_name",
-        *named(score="coalesce(score, 0)", is_linked=flag(f"score >= {LINK_THRESHOLD}")),
+        *named(score="coalesce(score, 0)", is_linked=flag(_IS_LINKED)),
     )
 
 
@@ -89,7 +100,7 @@ def _subjects(users: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
     holders = customers.groupBy("tax_id").agg(*named(holders="count(*)", true_customer="min(customer_id)"))
     matched = lookup_join(users, holders, ["tax_id"]).where("(holders > 1) IS NOT TRUE")
     listed = matched.selectExpr("struct(cnpj, nome, municipio, uf) AS subject", "tax_id", "true_customer")
-    drawn = listed.distinct().withColumns(
+    drawn = checkpoint(listed.distinct()).withColumns(
         {
             "damage": F.when(F.col("true_customer").isNotNull(), weighted_choice("subject", _DAMAGE, seed)),
             "place": (F.pmod(draw("subject", seed, "mistyped digit"), TAX_ID_LENGTH) + 1).cast("int"),
@@ -100,8 +111,20 @@ def _subjects(users: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
         WHEN 'mistyped' THEN overlay(tax_id, string((int(substr(tax_id, place, 1)) + 3) % 10), place)
         WHEN 'cut' THEN substr(tax_id, 4)
         ELSE tax_id END"""
-    described = _described(drawn, "u", shown, "subject.nome", "subject.uf", "subject.municipio")
-    return described.select("subject", "true_customer", "u")
+    real = drawn.selectExpr("subject", f"{shown} AS tax_id", "true_customer", "false AS is_decoy")
+    both = real.union(_decoys(drawn.where("true_customer IS NOT NULL"), seed))
+    described = _described(both, "u", "tax_id", "subject.nome", "subject.uf", "subject.municipio")
+    return described.select("subject", "true_customer", "is_decoy", "u")
+
+
+def _decoys(known: DataFrame, seed: int) -> DataFrame:
+    lenders = known.where(uniform_draw("subject", seed, "decoy") < _DECOY_SHARE)
+    drawn = lenders.withColumn("number", F.pmod(draw("subject", seed, "decoy tax id"), 10**TAX_ID_LENGTH))
+    valid = F.concat(F.expr("format_string('%012d', number div 100)"), check_digits("number"))
+    subject = "struct(tax_id AS cnpj, subject.nome, reverse(subject.municipio) AS municipio, subject.uf)"
+    return drawn.withColumn("tax_id", valid).selectExpr(
+        f"{subject} AS subject", "tax_id", "true_customer", "true AS is_decoy"
+    )
 
 
 def _described(rows: DataFrame, alias: str, tax_id: str, name: str, state: str, city: str) -> DataFrame:
@@ -109,12 +132,13 @@ def _described(rows: DataFrame, alias: str, tax_id: str, name: str, state: str,
     cleaned = rows.withColumn("_id", normalize_tax_id(tax_id)).withColumns(
         {
             "_id": F.expr("if(ltrim('0', _id) = '', NULL, _id)"),
+            "_number": tax_id_number("_id"),
             "_name": plain_name(f"regexp_replace({name}, r'{_LEGAL_FORM}', '')"),
         }
     )
     traits = named(
         id="_id",
-        id_is_valid=F.col("_id").endswith(check_digits("_id")),
+        id_is_valid=F.col("_id").endswith(check_digits("_number")),
         company=f"left(_id, {COMPANY_DIGITS})",
         name="nullif(_name, '')",
         state=f"upper(trim({state}))",
@@ -143,21 +167,25 @@ def _compare(subjects: DataFrame, register: DataFrame) -> DataFrame:
     )
     near = lookup_join(asked, near_pairs(asked, offered, within=["field"]), ["field", "text"], "inner")
     found = lookup_join(near.select("*", agreements("u")), stand_ins, keys, "inner", costly=True)
-    candidates = found.groupBy("subject", "true_customer", "u", "customer_id").agg(
+    candidates = found.groupBy("subject", "true_customer", "is_decoy", "u", "customer_id").agg(
         *named(lookalikes="min(lookalikes)")
     )
     return lookup_join(candidates, register, ["customer_id"], "inner", costly=True).select(
-        "subject", "true_customer", "customer_id", "legal_name", *named(**_EVIDENCE)
+        "subject", "true_customer", "is_decoy", "customer_id", "legal_name", *named(**_EVIDENCE)
     )
 
 
-def _best(scored: DataFrame) -> DataFrame:
-    return first_per_key(scored, ["subject"], [F.desc("score"), "customer_id"])
-
-
 def _quality(subjects: DataFrame, held_out: DataFrame) -> DataFrame:
-    links = _best(held_out).where(F.col("score") >= LINK_THRESHOLD)
-    counts = links.agg(*named(linked="count(*)", correct="count_if(is_true = 1)"))
-    return counts.withColumn("known_links", subjects.selectExpr("count(true_customer)").scalar()).select(
-        "*", *named(precision="try_divide(correct, linked)", recall="try_divide(correct, known_links)")
+    """``stranger_link_rate`` is how many known users would be linked if their true customer were absent."""
+    linked = held_out.where(f"{_IS_LINKED} AND NOT is_decoy").groupBy("subject")
+    verdicts = linked.agg(*named(won="min_by(is_true, struct(-score, customer_id))", sole="min(is_true)"))
+    counts = verdicts.agg(*named(linked="count(*)", correct="count_if(won = 1)", misled="count_if(sole = 0)"))
+    known_links = subjects.where("NOT is_decoy").selectExpr("count(true_customer)").scalar()
+    return counts.withColumn("known_links", known_links).select(
+        "known_links",
+        *named(
+            precision="try_divide(correct, linked)",
+            recall="try_divide(correct, known_links)",
+            stranger_link_rate="try_divide(misled, known_links)",
+        ),
     )

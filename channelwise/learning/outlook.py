@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from channelwise.functions.columns import flag, named
 from channelwise.functions.dates import year_before
 from channelwise.learning.scorecard import Scorecard, cross_fit, quality
-from channelwise.model.accounts import account_listings
+from channelwise.model.accounts import account_sightings
 from channelwise.model.business import BusinessModel
 from channelwise.operators.joins import lookup_join
 from channelwise.sources.scratch import checkpoint
@@ -86,9 +86,8 @@ def _behaviour(movements: DataFrame, customers: DataFrame, cutoff: Column) -> Da
 
 
 def _adoption_examples(model: BusinessModel, cutoff: Column) -> DataFrame:
-    listings = account_listings(model.tables["portal_history"].where(F.col("exported_on") <= cutoff))
-    standing = named(listed="1", integrated="max_by(is_integrated, exported_on)")
-    on_portal = listings.groupBy("tax_id").agg(*standing)
+    sightings = account_sightings(model.tables["portal_history"].where(F.col("exported_on") <= cutoff))
+    on_portal = sightings.selectExpr("tax_id", "1 AS listed", "is_integrated AS integrated")
     customers = lookup_join(model.customers, on_portal, ["tax_id"], spread_by="customer_id")
     buyers = _behaviour(model.movements, customers, cutoff).where("sales > 0 AND channel_sales = 0")
     adopted = flag("later_channel_sales > 0").alias("adopted")

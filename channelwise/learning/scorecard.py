@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +24,9 @@ FOLDS = 3
 # This many of a category's most common values get a weight of their own; rarer ones share the intercept.
 MAX_LEVELS = 16
 
-# The ridge penalty, in examples' worth of evidence, so that it steadies small fits and fades in large ones.
-RIDGE = 2.0
+# The ridge penalty is this over the number of examples: it steadies small fits and fades in large ones.
+RIDGE = 20.0
+MAX_PASSES = 10
 
 # Distributed sums differ in their last bits from run to run; rounding the weights makes reruns agree.
 WEIGHT_DIGITS = 6
@@ -92,7 +93,10 @@ def cross_fit(
         seen = [sum(n for fold, y, n in counts if fold != held_out and y == value) for value in (0, 1)]
         if not all(seen):
             return Scorecard(math.log((seen[1] + 1) / (seen[0] + 1)), dict.fromkeys(features, 0.0))
-        learner = LogisticRegression(regParam=RIDGE / sum(seen), tol=1e-4)
+        # With a few dozen features, Newton steps need a quarter of the passes that LogisticRegression takes.
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=RIDGE / sum(seen), maxIter=MAX_PASSES, tol=0.01
+        )
         fitted = learner.fit(vectors.where(F.col("_fold") != held_out))
         weights = (round(float(weight), WEIGHT_DIGITS) for weight in fitted.coefficients)
         return Scorecard(round(fitted.intercept, WEIGHT_DIGITS), dict(zip(features, weights)))

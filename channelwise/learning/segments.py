@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelwise.functions.columns import named
 from channelwise.functions.money import money
+from channelwise.model.sales import Sales
 from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
 from channelwise.sources.tables import small_table
@@ -35,16 +35,13 @@ _MIN_PARTITIONS = 8
 Scale = tuple[str, float, float]
 
 
-def buyer_profiles(sales: DataFrame, anchor: Column) -> DataFrame:
+def buyer_profiles(sales: Sales, anchor: Column) -> DataFrame:
     """Per buyer: the days since its last sale, its invoices, channel invoices and revenue."""
-    aged = sales.withColumn("age", F.datediff(anchor.cast("date"), "issue_date"))
-    return aged.groupBy("customer_id").agg(
-        *named(
-            recency_days="greatest(min(age), 0)",
-            invoices="count(*)",
-            channel_invoices="count_if(by_channel)",
-            revenue=money("sum(cents)"),
-        )
+    return sales.with_column("age", F.datediff(anchor.cast("date"), "issue_date")).per_customer(
+        recency_days="greatest(min(age), 0)",
+        invoices="count(*)",
+        channel_invoices="count_if(by_channel)",
+        revenue=money("sum(cents)"),
     )
 
 

@@ -1,8 +1,8 @@
 """How much extra revenue adopting the channel brings, by matched difference in differences.
 
 An adopter's change in revenue around the month of its first channel sale is set against the change of its
-*peers*: customers who also bought in that month, had bought about as much and as often before it, had the
-same standing on the portal, and stayed off the channel throughout. The month itself is left out, because
+*peers*: customers who also bought in that month, had bought about as much and as often before it, had come
+equally far on the portal, and stayed off the channel throughout. The month itself is left out, because
 both sides bought in it by construction.
 
 Peers are found by grouping on coarsened traits (Iacus, King and Porro, "Causal inference without balance
@@ -13,14 +13,16 @@ only as far as adopters would otherwise have moved like their peers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from channelwise import labels
 from channelwise.functions.columns import named, or_label
 from channelwise.functions.dates import cycle_label, cycle_start_year, month_number, month_start
+from channelwise.model.accounts import account_sightings
+from channelwise.model.business import BusinessModel
 from channelwise.operators.joins import lookup_join
 from channelwise.operators.subtotals import aggregate_levels
-from channelwise.reports.measures import sales_totals
-from channelwise.rules import DEFAULT_RULES, Rules
+from channelwise.reports.measures import buyer_totals
 from channelwise.sources.scratch import checkpoint
 
 _PEER_GROUP = ["month", "revenue_band", "frequency_band", "portal_standing"]
@@ -29,16 +31,14 @@ _PEER_GROUP = ["month", "revenue_band", "frequency_band", "portal_standing"]
 _Z = 1.96
 
 
-def channel_revenue_uplift(
-    sales_history: DataFrame, listings: DataFrame, months: int = 6, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def channel_revenue_uplift(model: BusinessModel, months: int = 6) -> DataFrame:
     """Per cycle of adoption and in total, the revenue that an adopter gained in the ``months`` after it.
 
     ``adopters`` counts those with that many months of data on both sides; the amounts are means over the
     ``matched_adopters`` among them, who have at least one peer. A customer can be a peer in many months, so
     the standard error is clustered by customer.
     """
-    units = checkpoint(_customer_months(sales_history, listings, months))
+    units = checkpoint(_customer_months(model, months))
     groups = units.groupBy(_PEER_GROUP).agg(
         *named(
             group_adopters="count_if(adopts)",
@@ -47,7 +47,7 @@ def channel_revenue_uplift(
         )
     )
     compared = lookup_join(units, groups.where("group_adopters > 0"), _PEER_GROUP, "inner", "customer_id")
-    marked = compared.withColumn("cycle", cycle_start_year("month", rules.cycle_start_month)).select(
+    marked = compared.withColumn("cycle", cycle_start_year("month", model.rules.cycle_start_month)).select(
         "*",
         *named(
             adoption_cycle=cycle_label("cycle"),
@@ -73,7 +73,7 @@ def channel_revenue_uplift(
     return _estimates(per_customer)
 
 
-def _customer_months(sales_history: DataFrame, listings: DataFrame, months: int) -> DataFrame:
+def _customer_months(model: BusinessModel, months: int) -> DataFrame:
     """Each month in which a customer either adopts or can serve as a peer, with its traits and outcomes."""
 
     def total(figure: str, frame: str) -> str:
@@ -81,13 +81,12 @@ def _customer_months(sales_history: DataFrame, listings: DataFrame, months: int)
         return f"coalesce(sum({figure}) OVER ({window}), 0)"
 
     earlier, later = f"{months:d} PRECEDING AND 1 PRECEDING", f"1 FOLLOWING AND {months:d} FOLLOWING"
-    totals = sales_totals(sales_history, "customer_id", "tax_id", month_start("issue_date").alias("month"))
-    totals = checkpoint(totals.withColumn("month_no", month_number("month")))
-    series = totals.select(
-        "customer_id",
-        "tax_id",
-        "month",
-        "month_no",
+    sightings = account_sightings(model.tables["portal_history"])
+    on_portal = lookup_join(model.customers, sightings, ["tax_id"], "inner", spread_by="customer_id")
+    totals = buyer_totals(model.sales_history, month_start("issue_date").alias("month"))
+    series = totals.join(on_portal, "customer_id", "left").withColumn("month_no", month_number("month"))
+    series = series.select(
+        "*",
         *named(
             before=total("cents", earlier),
             after=total("cents", later),
@@ -96,15 +95,11 @@ def _customer_months(sales_history: DataFrame, listings: DataFrame, months: int)
             adoption_no="min(if(channel_invoices > 0, month_no, NULL)) OVER (PARTITION BY customer_id)",
         ),
     )
-    span = totals.selectExpr("struct(min(month_no) AS start, max(month_no) AS stop)").scalar()
-    usable = series.withColumn("span", span).where(
-        f"""month_no BETWEEN span.start + {months:d} AND span.stop - {months:d}
-            AND (adoption_no IS NULL OR adoption_no = month_no OR adoption_no > month_no + {months:d})"""
-    )
-    standing = listings.groupBy("tax_id", month_start("add_months(exported_on, 1)").alias("month")).agg(
-        *named(is_integrated="max_by(is_integrated, exported_on)")
-    )
-    return lookup_join(usable, standing, ["tax_id", "month"], spread_by="customer_id", costly=True).select(
+    span = model.movements.selectExpr("struct(min(issue_date) AS start, max(issue_date) AS stop)").scalar()
+    is_covered = f"add_months(month, {-months:d}) >= trunc(span.start, 'month')"
+    is_covered += f" AND add_months(month, {months:d}) <= span.stop"
+    is_comparable = f"adoption_no IS NULL OR adoption_no = month_no OR adoption_no > month_no + {months:d}"
+    return series.withColumn("span", span).where(F.expr(is_covered) & F.expr(is_comparable)).select(
         "customer_id",
         "month",
         "before",
@@ -114,7 +109,7 @@ def _customer_months(sales_history: DataFrame, listings: DataFrame, months: int)
             adopts="adoption_no <=> month_no",
             revenue_band="floor(log2(1 + greatest(before, 0)))",
             frequency_band="floor(log2(invoices_so_far))",
-            portal_standing="coalesce(is_integrated, -1)",
+            portal_standing="if(first_integrated < month, 2, if(first_seen < month, 1, 0))",
         ),
     )
 

@@ -50,14 +50,15 @@ def region_mismatch(
 
     The owner is looked up at the branch of the portal's state, so a wrong state there can lose the owner.
     """
-    matched = match_customers(users, with_owners(customers, assignments)).where("customer_id IS NOT NULL")
-    owners = matched.withColumn("erp_branch_id", branch_of_state("state", rules)).select(
+    matched = match_customers(users, with_owners(customers, assignments, rules))
+    registered = matched.where("customer_id IS NOT NULL")
+    owners = registered.withColumn("erp_branch_id", branch_of_state("state", rules)).select(
         "customer_id",
         "portal_state",
         *named(
             erp_state="state",
-            seller_id="owners[branch_id].seller_id",
-            erp_seller_id="owners[erp_branch_id].seller_id",
+            seller_id="owners[branch_id]",
+            erp_seller_id="owners[erp_branch_id]",
             is_mismatch=flag("NOT portal_state <=> state"),
         ),
     )

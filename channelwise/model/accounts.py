@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelwise.functions.columns import named
+from channelwise.functions.columns import flag, named
 from channelwise.model.opportunities import conform_users, funnel_state
 
 
@@ -40,6 +40,22 @@ def account_listings(history: DataFrame) -> DataFrame:
     )
 
 
+def account_sightings(history: DataFrame) -> DataFrame:
+    """Per account: when it was first and last listed, first integrated, and whether it was in the end.
+
+    These follow from four earliest and latest dates, which no repeat, delay or split of an export can
+    disturb, so ``history`` may also be a stream.
+    """
+    integrated_on = "if(is_integrated = 1, exported_on, NULL)"
+    dates = named(
+        first_seen="min(exported_on)",
+        last_seen="max(exported_on)",
+        is_integrated=flag(f"max({integrated_on}) = max(exported_on)"),
+        first_integrated=f"min({integrated_on})",
+    )
+    return conform_users(history).where("tax_id IS NOT NULL").groupBy("tax_id").agg(*dates)
+
+
 def tax_id_holders(customers: DataFrame) -> DataFrame:
     """Which customer a tax id stood for, from ``held_from`` until before ``held_until``.
 

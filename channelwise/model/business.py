@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections import ChainMap
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from channelwise.functions.dates import local_time, months_before
 from channelwise.model import dimensions, opportunities, purchases, sales
+from channelwise.model.sales import Sales
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.catalog import open_tables, session_rules
 from channelwise.sources.tables import Tables
@@ -35,6 +37,19 @@ class BusinessModel:
         """The model over the tables of a folder, under the session's rules."""
         return cls(open_tables(spark, folder), session_rules(spark))
 
+    def as_exported_on(self, day: date | None) -> BusinessModel:
+        """The model on the day of an earlier export: its users, and the customers and movements until then.
+
+        The ERP keeps no history of statuses and assignments, so those are today's.
+        """
+        until = F.lit(day).cast("date")
+        then = {
+            "portal_export": self.tables["portal_history"].where(F.col("exported_on") == until),
+            "cadcli": self.tables["cadcli"].where(F.col("dat_cadastro").cast("date") <= until),
+            "movnfs": self.tables["movnfs"].where(F.col("dat_emissao").cast("date") <= until),
+        }
+        return BusinessModel(ChainMap(then, self.tables), self.rules)
+
     def publish_views(self) -> None:
         """Make the five business views available to SQL by name.
 
@@ -87,12 +102,12 @@ class BusinessModel:
         return sales.valid_sales(self.movements)
 
     @cached_property
-    def sales_history(self) -> DataFrame:
+    def sales_history(self) -> Sales:
         """The valid sales of all history to registered customers."""
-        return sales.of_known_customers(self.valid_sales, self.customers)
+        return Sales(self.valid_sales, self.customers)
 
     @cached_property
-    def sales(self) -> DataFrame:
+    def sales(self) -> Sales:
         """The valid sales within the window to registered customers: the rows of the sales fact."""
         return self._sales_since(months_before(self.anchor, self.rules.window_months))
 
@@ -118,8 +133,8 @@ class BusinessModel:
 
     @cached_property
     def owned_users(self) -> DataFrame:
-        """``placed_users`` with the responsible seller and supervisor."""
-        served = opportunities.with_owners(self.customers, self.assignments, self.sellers)
+        """``placed_users`` with the ``seller_id`` of their owner."""
+        served = opportunities.with_owners(self.customers, self.assignments, self.rules)
         return opportunities.pick_owner(opportunities.place_users(self.users, served, self.adoption))
 
     @cached_property
@@ -131,7 +146,7 @@ class BusinessModel:
     def fact_opportunities(self) -> DataFrame:
         """The opportunities fact."""
         return opportunities.fact_opportunities(
-            self.users, self.dim_customer, self.assignments, self.dim_seller, self.activity
+            self.users, self.dim_customer, self.assignments, self.dim_seller, self.activity, self.rules
         )
 
     @cached_property
@@ -147,12 +162,12 @@ class BusinessModel:
     @cached_property
     def dim_calendar(self) -> DataFrame:
         """The calendar dimension."""
-        return dimensions.dim_calendar(self.sales, self.rules)
+        return dimensions.dim_calendar(self.sales.outline(), self.rules)
 
     @cached_property
     def dim_branch(self) -> DataFrame:
         """The branch dimension."""
-        return dimensions.dim_branch(self.sales, self.users, self.rules)
+        return dimensions.dim_branch(self.sales.outline(), self.users, self.rules)
 
     @cached_property
     def customer_branch_bridge(self) -> DataFrame:
@@ -164,5 +179,5 @@ class BusinessModel:
         """Every customer's last sale, overall and through the channel."""
         return purchases.last_purchase(self.customers, purchases.latest_sales(self.valid_sales), self.rules)
 
-    def _sales_since(self, start: Column) -> DataFrame:
-        return sales.of_known_customers(sales.trailing_window(self.valid_sales, start), self.customers)
+    def _sales_since(self, start: Column) -> Sales:
+        return Sales(sales.trailing_window(self.valid_sales, start), self.customers)

@@ -66,6 +66,11 @@ def with_city(customers: DataFrame, cities: DataFrame) -> DataFrame:
     return joined.withColumn("city", or_label("city", labels.NOT_INFORMED))
 
 
+def with_seller(rows: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Add the columns of each computed row's seller. Many rows may share one seller, or have none."""
+    return lookup_join(rows, sellers, ["seller_id"], costly=True)
+
+
 def dim_customer(customers: DataFrame, cities: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per customer, with its group, city and status in words."""
     return with_city(with_group(customers, groups), cities).select(

@@ -1,8 +1,8 @@
 """Portal users matched to the ERP, placed in the adoption funnel and given an owner and an action.
 
-Everything that the ERP knows is first gathered into one row per tax id. The portal's rows, with their
-repeats and their many missing or placeholder tax ids, then go through a single hot-key-safe lookup, and
-come out exactly as many as they went in.
+What the ERP knows of a customer is first gathered into one row per tax id. The portal's rows, with their
+repeats and their many missing or placeholder tax ids, then go through one hot-key-safe lookup, and come
+out exactly as many as they went in.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from channelwise import labels
 from channelwise.functions.columns import decode, first_match, flag, named
 from channelwise.functions.tax_ids import normalize_tax_id
+from channelwise.model.dimensions import with_seller
 from channelwise.operators.joins import lookup_join
 from channelwise.operators.ranking import first_per_key
 from channelwise.rules import DEFAULT_RULES, Rules
@@ -49,23 +50,16 @@ def match_customers(users: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup_join(users, first_per_key(customers, ["tax_id"], ["customer_id"]), ["tax_id"])
 
 
-def with_owners(customers: DataFrame, assignments: DataFrame, sellers: DataFrame | None = None) -> DataFrame:
-    """Add ``owners``, a map from branch to the responsible seller with that seller's columns.
-
-    A customer has one assignment per branch and branch codes take one byte, so the map stays tiny.
-    """
-    if sellers is not None:
-        assignments = lookup_join(assignments, sellers, ["seller_id"], spread_by="customer_id")
-    details = ", ".join(assignments.drop("customer_id", "branch_id").columns)
-    owners = assignments.groupBy("customer_id").agg(
-        *named(owners=f"map_from_entries(collect_list(struct(branch_id, struct({details}))))")
-    )
+def with_owners(customers: DataFrame, assignments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``owners``, a map from each regional branch to the customer's seller there."""
+    entries = (f"{code:d}, max(if(branch_id = {code:d}, seller_id, NULL))" for code in rules.branch_names)
+    owners = assignments.groupBy("customer_id").agg(*named(owners=f"map({', '.join(entries)})"))
     return customers.join(owners, "customer_id", "left")
 
 
 def pick_owner(users: DataFrame) -> DataFrame:
-    """Replace ``owners`` by the columns of the seller at the user's own branch; null if there is none."""
-    return users.withColumn("owners", F.expr("owners[branch_id]")).select("*", "owners.*").drop("owners")
+    """Replace ``owners`` by the ``seller_id`` at the user's own branch; null if there is none."""
+    return users.withColumn("seller_id", F.expr("owners[branch_id]")).drop("owners")
 
 
 def funnel_state(has_bought_channel: str) -> Column:
@@ -108,10 +102,11 @@ def fact_opportunities(
     assignments: DataFrame,
     dim_seller: DataFrame,
     activity: DataFrame,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per portal row, with all that a seller needs to act on it without another lookup."""
-    accounts = with_owners(dim_customer, assignments, dim_seller).join(activity, "customer_id", "left")
-    described = pick_owner(match_customers(users, accounts)).select(
+    accounts = with_owners(dim_customer, assignments, rules).join(activity, "customer_id", "left")
+    described = with_seller(pick_owner(match_customers(users, accounts)), dim_seller).select(
         "tax_id",
         "portal_name",
         "portal_city",

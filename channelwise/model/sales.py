@@ -7,7 +7,9 @@ the only place that says which movement is a sale and which sale came through th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +65,51 @@ def trailing_window(movements: DataFrame, start: Column) -> DataFrame:
     return movements.where(F.col("issued_at") >= start)
 
 
-def of_known_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The sales to registered customers, with their tax id. Sales to anyone else cannot be analysed."""
-    known = customers.select("customer_id", "tax_id")
-    return lookup_join(sales, known, ["customer_id"], "inner", spread_by="invoice_id")
+@dataclass(frozen=True)
+class Sales:
+    """Valid sales, of which only those to registered customers count.
+
+    Where figures per customer will do, ``per_customer`` aggregates first and looks in the register
+    afterwards. No single sale is then shuffled, and the largest customer weighs as little as any other.
+
+    Attributes:
+        customers: the register; none if the candidates have already been checked against it.
+    """
+
+    candidates: DataFrame
+    customers: DataFrame | None = None
+
+    @classmethod
+    def of_fact(cls, fact: DataFrame) -> Sales:
+        """The sales of a published or stored sales fact."""
+        return cls(fact.select("*", *named(cents=exact_cents("amount"), by_channel="is_channel = 1")))
+
+    def where(self, condition: str | Column) -> Sales:
+        """The sales that meet a condition."""
+        return Sales(self.candidates.where(condition), self.customers)
+
+    def with_column(self, name: str, value: Column) -> Sales:
+        """The sales with one more column to group by."""
+        return Sales(self.candidates.withColumn(name, value), self.customers)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """One row per sale, with its customer's tax id."""
+        if self.customers is None:
+            return self.candidates
+        known = self.customers.select("customer_id", "tax_id")
+        return lookup_join(self.candidates, known, ["customer_id"], "inner", spread_by="invoice_id")
+
+    def per_customer(self, *by: str | Column, **aggregates: str | Column) -> DataFrame:
+        """The named aggregates per ``customer_id`` and group."""
+        totals = self.candidates.groupBy("customer_id", *by).agg(*named(**aggregates))
+        return totals if self.customers is None else totals.join(self.customers, "customer_id", "left_semi")
+
+    def outline(self) -> DataFrame:
+        """Two rows per ``branch_id`` with sales: its first and its last ``issue_date``."""
+        spans = self.per_customer("branch_id", earliest="min(issue_date)", latest="max(issue_date)")
+        ends = spans.groupBy("branch_id").agg(*named(ends="array(min(earliest), max(latest))"))
+        return ends.selectExpr("branch_id", "explode(ends) AS issue_date")
 
 
 def branch_name(branch_id: str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -79,9 +122,14 @@ def channel_name(rules: Rules = DEFAULT_RULES) -> Column:
     return first_match({rules.channel_label: "by_channel"}, labels.OTHER_CHANNELS)
 
 
-def fact_sales(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def layout_name() -> Column:
+    """The name of a sale's order layout."""
+    return or_label("order_layout", labels.NO_LAYOUT)
+
+
+def fact_sales(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sales in the layout of the published fact, one row per invoice, with codes translated."""
-    return sales.select(
+    return sales.rows.select(
         "invoice_id",
         "issue_date",
         "customer_id",
@@ -89,15 +137,10 @@ def fact_sales(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "branch_id",
         *named(
             branch=branch_name("branch_id", rules),
-            order_layout=or_label("order_layout", labels.NO_LAYOUT),
+            order_layout=layout_name(),
             channel=channel_name(rules),
             is_channel="int(by_channel)",
             amount=money("cents"),
         ),
         "seller_id",
     )
-
-
-def sales_of_fact(fact: DataFrame) -> DataFrame:
-    """A published or stored sales fact in the form that the reports take."""
-    return fact.withColumns({"cents": exact_cents("amount"), "by_channel": F.expr("is_channel = 1")})

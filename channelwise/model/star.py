@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelwise.functions.columns import named
 from channelwise.model.business import BusinessModel
 from channelwise.model.dimensions import dim_branch, dim_calendar
 from channelwise.operators.joins import lookup_join
@@ -24,14 +25,16 @@ DIMENSION_KEYS = {
 
 # Each fact's column for each dimension that filters it. The facts do not filter each other, and the
 # calendar leaves the opportunities alone, whose last-purchase dates are attributes and not a time axis.
-_SHARED_LINKS = {"dim_customer": "customer_id", "dim_seller": "seller_id", "dim_branch": "branch_id"}
+_SHARED_LINKS = {"dim_branch": "branch_id", "dim_customer": "customer_id", "dim_seller": "seller_id"}
 LINKS = {
-    "fact_sales": {**_SHARED_LINKS, "dim_calendar": "issue_date"},
+    "fact_sales": {"dim_calendar": "issue_date", **_SHARED_LINKS},
     "fact_opportunities": _SHARED_LINKS,
 }
 
 STAR_TABLES = (*LINKS, *DIMENSION_KEYS)
 
+_GROWING_DIMENSIONS = ("dim_customer", "dim_seller")
+
 
 @dataclass(frozen=True)
 class Slicer:
@@ -47,14 +50,13 @@ class Slicer:
 
 def star_of(model: BusinessModel) -> Tables:
     """The star as plans over the source tables. A refreshed ``Store`` can stand in for it anywhere."""
-    sale_days = stage(model.sales.select("issue_date", "branch_id").distinct())
-    return {**sourced_tables(model), **derived_tables(sale_days, model.users, model.rules)}
+    outline = stage(model.sales.outline())
+    return {**sourced_tables(model), **derived_tables(outline, model.users, model.rules)}
 
 
 def sourced_tables(model: BusinessModel) -> Tables:
     """The two facts and the two dimensions that come straight from the sources."""
-    names = ("fact_sales", "fact_opportunities", "dim_customer", "dim_seller")
-    return {name: getattr(model, name) for name in names}
+    return {name: getattr(model, name) for name in (*LINKS, *_GROWING_DIMENSIONS)}
 
 
 def derived_tables(sales: DataFrame, users: DataFrame, rules: Rules) -> Tables:
@@ -73,23 +75,32 @@ def slice_fact(star: Tables, fact: str, slicers: Iterable[Slicer]) -> DataFrame:
         if slicer.table == fact:
             rows = rows.where(slicer.condition)
         elif slicer.table in LINKS[fact]:
-            chosen = _chosen_keys(star, fact, slicer)
+            members = star[slicer.table].where(slicer.condition)
+            chosen = members.selectExpr(f"{DIMENSION_KEYS[slicer.table]} AS {LINKS[fact][slicer.table]}")
             rows = lookup_join(rows, chosen, chosen.columns, "left_semi")
     return rows.select(star[fact].columns)
 
 
-def mark_fact(star: Tables, fact: str, slicers: Mapping[str, Slicer]) -> DataFrame:
-    """All rows of a fact with one boolean column per slicer, to evaluate many slices in one pass."""
-    rows = star[fact]
-    for name, slicer in slicers.items():
-        if slicer.table in LINKS[fact]:
-            chosen = _chosen_keys(star, fact, slicer)
-            rows = lookup_join(rows, chosen.withColumn(name, F.lit(True)), chosen.columns)
-        else:
-            rows = rows.withColumn(name, F.expr(slicer.condition if slicer.table == fact else "true"))
-    return rows.fillna(False, list(slicers))
-
-
-def _chosen_keys(star: Tables, fact: str, slicer: Slicer) -> DataFrame:
-    members = star[slicer.table].where(slicer.condition)
-    return members.selectExpr(f"{DIMENSION_KEYS[slicer.table]} AS {LINKS[fact][slicer.table]}")
+def totals_by_slicers(
+    star: Tables, fact: str, slicers: Mapping[str, Slicer], figures: Mapping[str, str]
+) -> DataFrame:
+    """Sum a fact's figures by which slicers their rows pass, with a boolean column for each slicer.
+
+    Any number of slices can be read off this one pass. Before a dimension that grows with the data is
+    joined, the fact is summed up to the keys still needed, so no key brings all of its rows to the join.
+    """
+
+    def passes(table: str) -> dict[str, str]:
+        return {name: slicer.condition for name, slicer in slicers.items() if slicer.table == table}
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = named(**{name: f"sum({name})" for name in figures})
+        return rows.groupBy(*rows.drop(*figures).columns).agg(*sums)
+
+    links = {dimension: column for dimension, column in LINKS[fact].items() if passes(dimension)}
+    rows = star[fact].select(*links.values(), *named(**passes(fact), **figures))
+    for dimension, column in links.items():
+        members = star[dimension].select(*named(**{column: DIMENSION_KEYS[dimension]}, **passes(dimension)))
+        rows = summed(rows) if dimension in _GROWING_DIMENSIONS else rows
+        rows = rows.join(members, column, "left").drop(column)
+    return summed(rows).withColumns({name: F.lit(True) for name in slicers if name not in rows.columns})

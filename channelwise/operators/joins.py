@@ -63,18 +63,17 @@ def lookup_join(
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose numeric key is in ``keys``, a much smaller one-column table.
+    """The rows of a large table whose key is in ``keys``, a much smaller table of one short column.
 
     The keys are counted first. Up to ``MAX_BROADCAST_KEYS`` they are broadcast, so that the table is
     filtered as it is scanned; beyond that, both sides are shuffled.
     """
-    if _is_small(keys) or _is_small(table):
-        found = table.join(keys, keys.columns, "left_semi")
-    elif keys.count() <= MAX_BROADCAST_KEYS:
-        found = table.join(F.broadcast(keys), keys.columns, "left_semi")
-    else:
-        found = lookup_join(table, keys.distinct(), keys.columns, "left_semi")
-    return found.select(table.columns)
+    return _filter_by_keys(table, keys, "left_semi")
+
+
+def rows_without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves out, found in the same way."""
+    return _filter_by_keys(table, keys, "left_anti")
 
 
 def overlay(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
@@ -87,6 +86,16 @@ def append_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def _filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if _is_small(keys) or _is_small(table):
+        found = table.join(keys, keys.columns, how)
+    elif keys.count() <= MAX_BROADCAST_KEYS:
+        found = table.join(F.broadcast(keys), keys.columns, how)
+    else:
+        found = lookup_join(table, keys.distinct(), keys.columns, how)
+    return found.select(table.columns)
+
+
 def _hot_values(rows: DataFrame, value: str, partitions: int) -> list[int]:
     """The values that would fill over half a shuffle partition by themselves, from a fixed-size sketch."""
     most = round(1 / HOT_KEY_SHARE)

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelwise.functions.columns import named
 from channelwise.operators.joins import lookup_join
+from channelwise.session import shuffle_partitions
 from channelwise.sources.scratch import checkpoint
 
 Order = Sequence[str | Column]
@@ -46,40 +48,22 @@ def number_rows(
         "*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _step"
     )
     # Range bounds are sampled anew on each evaluation, so the layout is fixed before it is read twice.
-    return number_pieces(checkpoint(placed), "_piece", "_step", within, running).drop("_piece", "_step")
+    pieces = checkpoint(placed)
+    if not within and not running:
+        return number_pieces(pieces)
+    return _continue_across_pieces(pieces, within, {"position": "1L", **(running or {})})
 
 
-def number_pieces(
-    rows: DataFrame,
-    piece: str,
-    step: str,
-    within: Sequence[str] = (),
-    running: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``number_rows`` for rows that already lie in ordered pieces, such as files or range partitions.
+def number_pieces(pieces: DataFrame) -> DataFrame:
+    """Add ``position`` to one list that lies in checkpointed pieces, without moving a row.
 
-    The rows must be in list order when sorted by the columns ``piece`` and ``step``.
+    ``_piece`` orders the pieces, each a partition or file split, and ``_step`` rises by one within each.
     """
-    totals = {"position": "1L", **(running or {})}
-    keyed = rows.withColumn("_stretch", F.struct(piece, *within))
-    stretches = keyed.groupBy("_stretch").agg(*(F.expr(f"sum({v})").alias(k) for k, v in totals.items()))
-    earlier = (
-        Window.partitionBy(*(f"_stretch.{column}" for column in within))
-        .orderBy(f"_stretch.{piece}")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = stretches.select(
-        "_stretch", F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carried")
-    ).where("_carried.position IS NOT NULL")
-
-    so_far = Window.partitionBy(piece, *within).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    continued = {
-        name: F.sum(F.expr(value)).over(so_far) + F.expr(f"coalesce(_carried.{name}, 0)")
-        for name, value in totals.items()
-    }
-    # Only the first list of a piece can continue an earlier one: at most one broadcast row per piece.
-    joined = keyed.join(F.broadcast(carried), "_stretch", "left").drop("_stretch")
-    return joined.repartition(piece).withColumns(continued).drop("_carried")
+    sizes = pieces.groupBy("_piece").agg(*named(size="count(*)", first_step="min(_step)"))
+    offsets = sizes.selectExpr("_piece", "sum(size) OVER (ORDER BY _piece) - size - first_step AS _offset")
+    # The offsets have one row per piece, as Spark's own list of tasks has.
+    placed = pieces.join(F.broadcast(offsets), "_piece").withColumn("position", F.expr("_offset + _step + 1"))
+    return placed.drop("_piece", "_step", "_offset")
 
 
 def rank_by_count(rows: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:
@@ -87,7 +71,7 @@ def rank_by_count(rows: DataFrame, count: str, within: Sequence[str], name: str)
 
     Only the distinct counts are sorted, and counts that sum to n take fewer than sqrt(2n) + 1 values.
     """
-    keyed = rows.withColumn("_tier", F.struct(*within, count))
+    keyed = checkpoint(rows.withColumn("_tier", F.struct(*within, count)))
     higher = (
         Window.partitionBy(*(f"_tier.{column}" for column in within))
         .orderBy(F.desc(f"_tier.{count}"))
@@ -96,3 +80,27 @@ def rank_by_count(rows: DataFrame, count: str, within: Sequence[str], name: str)
     rank = (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).cast("int")
     ranks = keyed.groupBy("_tier").count().select("_tier", rank.alias(name))
     return lookup_join(keyed, ranks, ["_tier"]).drop("_tier")
+
+
+def _continue_across_pieces(pieces: DataFrame, within: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Running totals over each *stretch*, a list's rows in one piece, plus its earlier stretches' sums."""
+    keyed = pieces.withColumn("_stretch", F.struct("_piece", *within))
+    stretches = keyed.groupBy("_stretch").agg(*named(**{name: f"sum({v})" for name, v in totals.items()}))
+    earlier = (
+        Window.partitionBy(*(f"_stretch.{column}" for column in within))
+        .orderBy("_stretch._piece")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = stretches.select(
+        "_stretch", F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carried")
+    ).where("_carried.position IS NOT NULL")
+
+    so_far = Window.partitionBy("_piece", *within).orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
+    continued = {
+        name: F.sum(F.expr(value)).over(so_far) + F.expr(f"coalesce(_carried.{name}, 0)")
+        for name, value in totals.items()
+    }
+    # Only the first list of a piece can continue an earlier one: at most one broadcast row per piece.
+    joined = keyed.join(F.broadcast(carried), "_stretch", "left").drop("_stretch")
+    in_place = joined.repartitionById(shuffle_partitions(pieces.sparkSession), "_piece")
+    return in_place.withColumns(continued).drop("_piece", "_step", "_carried")

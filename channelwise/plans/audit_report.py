@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelwise.audits import modelled, movements, registers
 from channelwise.model.business import BusinessModel
+from channelwise.model.purchases import purchase_situation
 from channelwise.operators.joins import append_all
 from channelwise.reports.periods import yearly_channel_summary
 from channelwise.sources.scratch import checkpoint_all
@@ -19,22 +20,25 @@ REPORT = "audit_report"
 
 def audit_figures(model: BusinessModel) -> DataFrame:
     """Every figure of every block as ``block``, ``item``, ``metric`` and ``value``."""
-    type_counts, yearly = checkpoint_all(
-        movements.movement_type_counts(model.movements), yearly_channel_summary(model.sales, model.anchor)
+    type_counts, activity, yearly = checkpoint_all(
+        movements.movement_type_counts(model.movements),
+        model.activity,
+        yearly_channel_summary(model.sales, model.anchor),
     )
-    gaps = modelled.labelled_gap_audit(model.dim_customer, model.dim_seller, model.fact_sales)
+    situations = purchase_situation(model.customers, activity, model.anchor, model.rules)
+    gaps = modelled.labelled_gap_audit(model.dim_customer, model.dim_seller, model.sales)
     fact_rows = yearly.selectExpr("'fact_sales'", "coalesce(sum(invoices), 0)")
     return append_all(
         [
             _block(1, registers.row_counts(model.tables).union(fact_rows).toDF("name", "rows"), item="name"),
             _block(2, movements.discard_audit(type_counts)),
             _block(2, type_counts.selectExpr("movement_type", "total AS rows"), item="movement_type"),
-            _block(3, movements.last_purchase_filter_impact(model.activity)),
-            _block(4, movements.purchase_situation_counts(model.situations)),
+            _block(3, movements.last_purchase_filter_impact(activity)),
+            _block(4, movements.purchase_situation_counts(situations)),
             _block(5, yearly, item="period"),
             _block(6, modelled.bridge_grain_audit(model.customer_branch_bridge)),
             _block(7, gaps),
-            _block(8, movements.status_purchase_audit(model.situations), item="customer_status"),
+            _block(8, movements.status_purchase_audit(situations), item="customer_status"),
         ]
     )
 

@@ -14,6 +14,7 @@ from channelwise.model.changes import INVOICE_KEY, newer_versions, opening_versi
 from channelwise.operators.joins import overlay
 from channelwise.plans.star_refresh import STAMP, refresh_stamp
 from channelwise.rules import DEFAULT_RULES, Rules
+from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
 from channelwise.sources.tables import Tables
 
@@ -63,7 +64,7 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
     if old_anchor and anchor:
         starts = [months_before(local_time(moment), rules.window_months) for moment in (old_anchor, anchor)]
         passed_over = invoices.where(F.col("dat_emissao").between(F.least(*starts), F.greatest(*starts)))
-        touched = overlay(passed_over, changed, INVOICE_KEY)
+        touched = checkpoint(overlay(passed_over, changed, INVOICE_KEY))
         numbers = touched.selectExpr(f"{INVOICE_KEY} AS invoice_id")
         verdicts = numbers.join(fact_of(touched), "invoice_id", "left")
         store.upsert(FACT, verdicts, "invoice_id", removed="issue_date IS NULL")

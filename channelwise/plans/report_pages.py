@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from channelwise import labels
 from channelwise.functions.columns import named, or_label
 from channelwise.functions.dates import cycle_label, cycle_start_year, month_start
-from channelwise.model.sales import branch_name, sales_of_fact
+from channelwise.model.dimensions import with_seller
+from channelwise.model.sales import Sales, branch_name
 from channelwise.operators.joins import append_all, lookup_join
 from channelwise.operators.subtotals import aggregate_levels, every_subset
 from channelwise.reports import funnel, periods
-from channelwise.reports.measures import MEASURES, count_buyers, measures, roll_up, sales_totals
+from channelwise.reports.measures import MEASURES, buyer_cube, buyer_totals, measures, roll_up
 from channelwise.reports.worklists import action_plan
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.scratch import checkpoint, checkpoint_all
@@ -33,11 +34,11 @@ def write_report_pages(star: Tables, target: str, rules: Rules = DEFAULT_RULES)
     store = Store(sold.sparkSession, target)
     store.replace_all(
         {
-            "overview_sales": _sales_by(sold, [*SLICERS, "cycle"]),
+            "overview_sales": _sales_by(sold),
             "overview_funnel": _users_by(users),
             "funnel_sellers": _users_by(users, "seller_id"),
             "funnel_cities": _users_by(users, "portal_state", "portal_city"),
-            "commercial_sellers": _sales_by(sold, [*SLICERS, "cycle"], "seller_id"),
+            "commercial_sellers": _sales_by(sold, "seller_id"),
             "commercial_customers": _customer_list(sold),
             "evolution_months": _evolution(sold, rules),
             "plan_actions": action_plan(users),
@@ -76,11 +77,10 @@ def page_index(pages: Tables) -> DataFrame:
 def _sales_cells(star: Tables, rules: Rules) -> DataFrame:
     """Totals at the finest grain that any page shows, labelled for the slicers; the only pass over sales."""
     month = month_start("issue_date").alias("month")
-    cells = sales_totals(sales_of_fact(star["fact_sales"]), "customer_id", "seller_id", "branch", month)
+    cells = buyer_totals(Sales.of_fact(star["fact_sales"]), "seller_id", "branch", month)
     groups = star["dim_customer"].select("customer_id", "customer_group")
-    teams = star["dim_seller"].select("seller_id", "supervisor_id")
     cells = lookup_join(cells, groups, ["customer_id"], costly=True)
-    cells = lookup_join(cells, teams, ["seller_id"], costly=True)
+    cells = with_seller(cells, star["dim_seller"].select("seller_id", "supervisor_id"))
     return cells.withColumn("cycle", cycle_start_year("month", rules.cycle_start_month)).withColumns(
         {"cycle": cycle_label("cycle"), "supervisor": or_label("string(supervisor_id)", labels.NO_SUPERVISOR)}
     )
@@ -96,9 +96,10 @@ def _users(star: Tables, rules: Rules) -> DataFrame:
     )
 
 
-def _sales_by(sold: DataFrame, slicers: list[str], *by: str) -> DataFrame:
-    totals = count_buyers(sold, by, every_subset(*slicers))
-    return totals.select(*slicers, *by, *measures(*MEASURES)).fillna(labels.TOTAL, slicers)
+def _sales_by(sold: DataFrame, *by: str) -> DataFrame:
+    slicers = [*SLICERS, "cycle"]
+    fixed = ["customer_group", "supervisor"] if "seller_id" in by else ["customer_group"]
+    return buyer_cube(sold, slicers, fixed, by).select(*slicers, *by, *measures(*MEASURES))
 
 
 def _users_by(users: DataFrame, *by: str) -> DataFrame:
@@ -114,7 +115,7 @@ def _customer_list(sold: DataFrame) -> DataFrame:
 
 def _evolution(sold: DataFrame, rules: Rules) -> DataFrame:
     keys = [*SLICERS, "month"]
-    months = checkpoint(count_buyers(sold, ["month"], every_subset(*SLICERS)).fillna(labels.TOTAL, SLICERS))
+    months = checkpoint(buyer_cube(sold, SLICERS, ["customer_group"], ["month"]))
     current = months.select(*keys, *measures("channel_revenue", "channel_share", "buyers", "channel_buyers"))
     compared = periods.same_month_prior_cycle(months, SLICERS).drop("revenue", "channel_revenue")
     running = periods.cycle_to_date(months, SLICERS, rules)

@@ -107,7 +107,7 @@ BRIDGE_GRAIN_AUDIT_SQL = with_terms("""
 def labelled_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incomplete records that the model keeps under a label."""
     model = BusinessModel.read(spark, data_dir)
-    return modelled.labelled_gap_audit(model.dim_customer, model.dim_seller, model.fact_sales)
+    return modelled.labelled_gap_audit(model.dim_customer, model.dim_seller, model.sales)
 
 
 LABELLED_GAP_AUDIT_SQL = with_terms("""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.model.accounts import account_listings, export_dates, place_listings
 from channelwise.model.business import BusinessModel
 from channelwise.plans.plan_export import export_action_plan
-from channelwise.queries.sql_terms import REVENUE, share_sql, with_terms
+from channelwise.queries.sql_terms import REVENUE, share_sql, tax_id_sql, with_terms
 from channelwise.queries.star_tables import FACT_OPPORTUNITIES_SQL
-from channelwise.reports import funnel, funnel_history, worklists
-from channelwise.reports.commercial import TEAM_LEVELS
+from channelwise.reports import follow_up, funnel, funnel_history, worklists
 from channelwise.sources.scratch import new_folder
 
 _WORKLOAD = """count(*) AS users, count(*) FILTER (is_open) AS open_users,
@@ -49,7 +50,8 @@ FUNNEL_STATE_COUNTS_SQL = with_terms("""
 
 def funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach rates over all portal users, and conversion rates over the eligible base."""
-    return funnel.funnel_rates(BusinessModel.read(spark, data_dir).placed_users)
+    model = BusinessModel.read(spark, data_dir)
+    return funnel.funnel_rates(model.placed_users, model.rules)
 
 
 FUNNEL_RATES_SQL = with_terms(f"""
@@ -66,7 +68,8 @@ FUNNEL_RATES_SQL = with_terms(f"""
 
 def opportunities_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open opportunities as assigned work: counts per seller, per supervisor and in total."""
-    return funnel.opportunities_by(BusinessModel.read(spark, data_dir).owned_users, levels=TEAM_LEVELS)
+    model = BusinessModel.read(spark, data_dir)
+    return funnel.opportunities_by_owner(model.owned_users, model.sellers)
 
 
 OPPORTUNITIES_BY_OWNER_SQL = with_terms(f"""
@@ -237,3 +240,54 @@ CHANNEL_SALES_BY_INTEGRATION_SQL = with_terms("""
     FROM (SELECT *, (SELECT max(exported_on) FROM export_days WHERE exported_on < issue_date) AS exported_on
           FROM sales WHERE is_channel = 1)
     LEFT JOIN listings USING (tax_id, exported_on)""")
+
+
+def action_plan_progress(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """Per seller, what has become of the accounts that were open in the last monthly export."""
+    model = BusinessModel.read(spark, data_dir)
+    earlier = model.as_exported_on(since or max(export_dates(model.tables["portal_history"]), default=None))
+    return follow_up.plan_progress(earlier.owned_users, model.placed_users)
+
+
+ACTION_PLAN_PROGRESS_SQL = with_terms(
+    """
+    SELECT seller_id, count(*) AS open_accounts, count(*) FILTER (now = 4) AS converted,
+        count(*) FILTER (now BETWEEN was + 1 AND 3) AS advanced, count(*) FILTER (now = was) AS unchanged,
+        count(*) FILTER (now < was) AS slipped, count(*) - count(now) AS departed,
+        converted / open_accounts AS conversion_rate
+    FROM followed WHERE was IS NOT NULL GROUP BY seller_id""",
+    last_export=f"""
+        SELECT exported_on, {tax_id_sql("cnpj")} AS tax_id, list_position(['MG', 'GO'], uf) AS region,
+            count_if(integracao IS NOT DISTINCT FROM 'Sim') AS is_integrated
+        FROM portal_history WHERE exported_on = (SELECT max(exported_on) FROM portal_history) GROUP BY ALL""",
+    placed=_as_then_sql("last_export WHERE tax_id IS NOT NULL AND region IS NOT NULL"),
+    followed="""
+        SELECT cod_vendedor AS seller_id,
+            list_position(['Sem cadastro interno', 'Não integrado', 'Integrado sem compra'], state_then)
+                AS was,
+            (SELECT max(reached) FROM portal_users u WHERE u.tax_id = p.tax_id AND branch_id = region) AS now
+        FROM placed p LEFT JOIN cadcli ON cod_cli = holder
+        LEFT JOIN vinest ON cod_client = holder AND cod_estabe = region WHERE bloqueado IS DISTINCT FROM 1""",
+)
+
+
+def stranded_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-priority opportunities whose owner is missing, unknown or blocked, with a seller to take over."""
+    model = BusinessModel.read(spark, data_dir)
+    return follow_up.stranded_opportunities(model.owned_users, model.sellers, model.valid_sales)
+
+
+STRANDED_OPPORTUNITIES_SQL = with_terms(
+    "FROM stranded LEFT JOIN last_contacts USING (customer_id) WHERE reason IS NOT NULL",
+    stranded="""
+        SELECT DISTINCT customer_id, branch_id, seller_id,
+            CASE WHEN seller_blocked = 1 THEN 'blocked_seller' WHEN seller_name IS NOT NULL THEN NULL
+                 WHEN seller_id IS NOT NULL THEN 'unknown_seller' WHEN branch_id IS NOT NULL THEN 'unassigned'
+                 ELSE 'no_branch' END AS reason
+        FROM portal_users WHERE is_open AND reached > 1""",
+    last_contacts="""
+        SELECT DISTINCT ON (customer_id)
+            customer_id, seller_id AS suggested_seller_id, issue_date AS last_sold_on
+        FROM valid_sales JOIN seller_details USING (seller_id) WHERE seller_blocked IS DISTINCT FROM 1
+        ORDER BY dat_emissao DESC, seller_id""",
+)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.learning import outlook, segments, uplift
-from channelwise.model.accounts import account_listings
 from channelwise.model.business import BusinessModel
 from channelwise.sources.scratch import new_folder
 
@@ -31,6 +30,4 @@ def buyer_segments(spark: SparkSession, data_dir: str, target: str | None = None
 
 def channel_revenue_uplift(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """The extra revenue that adopting the channel brings, against similar customers who did not adopt."""
-    model = BusinessModel.read(spark, data_dir)
-    listings = account_listings(model.tables["portal_history"])
-    return uplift.channel_revenue_uplift(model.sales_history, listings, months, model.rules)
+    return uplift.channel_revenue_uplift(BusinessModel.read(spark, data_dir), months)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from channelwise.functions.dates import month_start
 from channelwise.model.accounts import export_dates
 from channelwise.model.business import BusinessModel
-from channelwise.model.sales import sales_of_fact
+from channelwise.model.sales import Sales
 from channelwise.operators.joins import append_all
 from channelwise.plans.integration_history import integration_periods, merge_exports
 from channelwise.plans.invoice_merge import FACT, INVOICES, merge_invoice_feed, refresh_sales
@@ -24,7 +24,7 @@ from channelwise.queries.sql_terms import (
     with_terms,
 )
 from channelwise.reports.measures import sales_kpis
-from channelwise.sources.catalog import open_tables
+from channelwise.sources.catalog import open_tables, session_rules
 from channelwise.sources.scratch import new_folder
 from channelwise.sources.store import Store
 from channelwise.sources.tables import stream_table
@@ -51,12 +51,13 @@ def incremental_refresh(
 ) -> DataFrame:
     """Refresh a new stored sales fact for each run date in turn, and show its months after every run."""
     tables, target = open_tables(spark, data_dir), new_folder(spark, "sales-refresh")
+    rules = session_rules(spark)
     facts = append_all(
-        refresh_sales(tables, target, run_date)[FACT].withColumn("run_date", F.lit(run_date))
+        refresh_sales(tables, target, run_date, rules)[FACT].withColumn("run_date", F.lit(run_date))
         for run_date in sorted(run_dates)
     )
     return sales_kpis(
-        sales_of_fact(facts).withColumn("month", month_start("issue_date")),
+        Sales.of_fact(facts).with_column("month", month_start("issue_date")),
         ["run_date", "month"],
         ["invoices", "revenue", "channel_revenue", "channel_buyers"],
     )

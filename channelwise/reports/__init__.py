@@ -1,5 +1,5 @@
 """Measures and reports over the modelled tables.
 
-A ``sales`` argument takes ``BusinessModel.sales`` or ``sales_of_fact`` of a stored fact; a ``users``
+A ``sales`` argument takes ``BusinessModel.sales`` or ``Sales.of_fact`` of a stored fact; a ``users``
 argument takes ``BusinessModel.placed_users``, ``owned_users`` or the opportunities fact.
 """

@@ -9,14 +9,15 @@ from channelwise.functions.columns import first_match, named
 from channelwise.functions.dates import month_start, year_before
 from channelwise.functions.money import money
 from channelwise.functions.ratios import change_pct
-from channelwise.reports.measures import count_buyers, sales_totals
+from channelwise.model.sales import Sales
+from channelwise.reports.measures import buyer_totals, count_buyers
 
 
-def channel_growth_sources(sales: DataFrame, anchor: Column) -> DataFrame:
+def channel_growth_sources(sales: Sales, anchor: Column) -> DataFrame:
     """The channel's growth over the previous rolling year, by customers gained, lost, up and down."""
-    in_years = sales.where("by_channel").withColumn("is_current", F.col("issue_date") > year_before(anchor))
-    buyers = in_years.groupBy("customer_id").agg(
-        *named(before="sum(cents) FILTER (WHERE NOT is_current)", now="sum(cents) FILTER (WHERE is_current)")
+    in_years = sales.where("by_channel").with_column("is_current", F.col("issue_date") > year_before(anchor))
+    buyers = in_years.per_customer(
+        before="sum(cents) FILTER (WHERE NOT is_current)", now="sum(cents) FILTER (WHERE is_current)"
     )
     movement = first_match(
         {"gained": "before IS NULL", "lost": "now IS NULL", "deepened": "now > before"}, "reduced"
@@ -31,9 +32,9 @@ def channel_growth_sources(sales: DataFrame, anchor: Column) -> DataFrame:
     )
 
 
-def adoption_cohorts(sales_history: DataFrame, anchor: Column) -> DataFrame:
+def adoption_cohorts(sales_history: Sales, anchor: Column) -> DataFrame:
     """Customers grouped by the month of their first channel sale and followed through every month since."""
-    months = sales_totals(sales_history, "customer_id", month_start("issue_date").alias("month"))
+    months = buyer_totals(sales_history, month_start("issue_date").alias("month"))
     adopters = _since_adoption(months, "month", "cohort_month").where("month >= cohort_month")
     # A cohort has one entry per calendar month.
     by_month = "map_from_entries(collect_list(struct(month, struct(channel_buyers, cents, channel_cents))))"
@@ -54,12 +55,12 @@ def adoption_cohorts(sales_history: DataFrame, anchor: Column) -> DataFrame:
     ).withColumn("retention", F.expr("channel_buyers / cohort_size"))
 
 
-def adoption_before_after(sales_history: DataFrame, movements: DataFrame, days: int = 180) -> DataFrame:
+def adoption_before_after(sales_history: Sales, movements: DataFrame, days: int = 180) -> DataFrame:
     """Each adopter's purchases in the days before its first channel sale and in those from it on.
 
     The change is given only where the movements cover both periods in full.
     """
-    daily = sales_totals(sales_history, "customer_id", "issue_date")
+    daily = buyer_totals(sales_history, "issue_date")
     adopters = _since_adoption(daily, "issue_date", "adopted_on").where("adopted_on IS NOT NULL")
     before = f"datediff(issue_date, adopted_on) BETWEEN {-days:d} AND -1"
     after = f"datediff(issue_date, adopted_on) BETWEEN 0 AND {days - 1:d}"

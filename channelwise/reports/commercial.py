@@ -10,22 +10,27 @@ from channelwise.functions.columns import named
 from channelwise.functions.dates import cycle_label, cycle_start_year
 from channelwise.functions.money import money
 from channelwise.functions.ratios import share
-from channelwise.model.sales import branch_name, channel_name
+from channelwise.model.dimensions import with_seller
+from channelwise.model.sales import Sales, branch_name, channel_name
 from channelwise.operators.joins import lookup_join
 from channelwise.operators.ranking import number_rows, top_per_key
-from channelwise.operators.subtotals import every_subset
-from channelwise.reports.measures import count_buyers, measures, sales_kpis, sales_totals
+from channelwise.reports.measures import (
+    BRANCH_LEVELS,
+    TEAM_LEVELS,
+    buyer_cube,
+    buyer_totals,
+    count_buyers,
+    measures,
+    sales_kpis,
+)
 from channelwise.rules import DEFAULT_RULES, Rules
 
-TEAM_LEVELS = {"seller": ("supervisor_id", "seller_id"), "supervisor": ("supervisor_id",), "total": ()}
-BRANCH_LEVELS = {"seller": ("branch_id", "seller_id"), "branch": ("branch_id",), "total": ()}
-
 _HEADLINE = ("invoices", "revenue", "channel_revenue", "channel_share", "buyers")
 
 
-def customer_kpis(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_kpis(sales: Sales, customers: DataFrame) -> DataFrame:
     """Revenue, channel share and tickets per buyer. Namesakes stay apart, as groups go by code."""
-    totals = sales_totals(sales, "customer_id").join(customers, "customer_id")
+    totals = buyer_totals(sales).join(customers, "customer_id")
     return totals.select(
         "customer_id",
         "legal_name",
@@ -34,10 +39,9 @@ def customer_kpis(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def team_kpis(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+def team_kpis(sales: Sales, sellers: DataFrame) -> DataFrame:
     """The measures per seller on the invoice, per that seller's supervisor and in total."""
-    totals = sales_totals(sales, "seller_id", "customer_id")
-    in_teams = lookup_join(totals, sellers.select("seller_id", "supervisor_id"), ["seller_id"], costly=True)
+    in_teams = with_seller(buyer_totals(sales, "seller_id"), sellers.select("seller_id", "supervisor_id"))
     return count_buyers(in_teams, levels=TEAM_LEVELS).select(
         "level",
         "supervisor_id",
@@ -47,45 +51,45 @@ def team_kpis(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def kpi_cube(sales: DataFrame, dim_customer: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_cube(sales: Sales, dim_customer: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The measures under every combination of the cycle, branch and customer-group filters."""
     filters = ["cycle_label", "branch", "customer_group"]
     cycle = cycle_start_year("issue_date", rules.cycle_start_month).alias("cycle_start_year")
     totals = (
-        sales_totals(sales, "customer_id", "branch_id", cycle)
+        buyer_totals(sales, "branch_id", cycle)
         .join(dim_customer.select("customer_id", "customer_group"), "customer_id")
         .withColumn("cycle_label", cycle_label("cycle_start_year"))
         .withColumn("branch", branch_name("branch_id", rules))
     )
-    cube = count_buyers(totals, levels=every_subset(*filters))
-    return cube.select(*filters, *measures(*_HEADLINE, "channel_buyers")).fillna(labels.TOTAL, filters)
+    cube = buyer_cube(totals, filters, fixed=["customer_group"])
+    return cube.select(*filters, *measures(*_HEADLINE, "channel_buyers"))
 
 
-def daily_sales(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def daily_sales(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Invoices, revenue and buyers per day, branch and channel."""
-    by_channel = sales.withColumn("channel", channel_name(rules))
+    by_channel = sales.with_column("channel", channel_name(rules))
     return sales_kpis(by_channel, ["issue_date", "branch_id", "channel"], ["invoices", "revenue", "buyers"])
 
 
-def portal_base_totals(sales: DataFrame, users: DataFrame, *by: str) -> DataFrame:
+def portal_base_totals(sales: Sales, users: DataFrame, *by: str) -> DataFrame:
     """Totals per customer, branch and ``by`` of the sales whose customer is a portal user at that branch.
 
     The pair is applied once, as a set filter: however many users match, no sale counts twice, and a user
     of one region does not bring in what the other branch sold it.
     """
     pair = ["customer_id", "branch_id"]
-    return sales_totals(sales, *pair, *by).join(users.select(pair).distinct(), pair, "left_semi")
+    return buyer_totals(sales, "branch_id", *by).join(users.select(pair).distinct(), pair, "left_semi")
 
 
-def portal_base_revenue(sales: DataFrame, users: DataFrame) -> DataFrame:
+def portal_base_revenue(sales: Sales, users: DataFrame) -> DataFrame:
     """The measures over the portal's users only, per seller and branch, per branch and in total."""
     totals = count_buyers(portal_base_totals(sales, users, "seller_id"), levels=BRANCH_LEVELS)
     return totals.select("level", "branch_id", "seller_id", *measures(*_HEADLINE))
 
 
-def top_channel_customers(sales: DataFrame, customers: DataFrame, count: int = 5) -> DataFrame:
+def top_channel_customers(sales: Sales, customers: DataFrame, count: int = 5) -> DataFrame:
     """Each seller's largest channel customers, with their share of that seller's channel revenue."""
-    totals = sales_totals(sales.where("by_channel"), "seller_id", "customer_id")
+    totals = buyer_totals(sales.where("by_channel"), "seller_id")
     of_seller = totals.groupBy("seller_id").agg(*named(seller_cents="sum(channel_cents)"))
     top = top_per_key(totals, ["seller_id"], [F.desc("channel_cents"), "customer_id"], count, "position")
     names = customers.select("customer_id", "legal_name")
@@ -99,9 +103,9 @@ def top_channel_customers(sales: DataFrame, customers: DataFrame, count: int = 5
     )
 
 
-def revenue_concentration(sales: DataFrame) -> DataFrame:
+def revenue_concentration(sales: Sales) -> DataFrame:
     """All buyers from the largest down, with the running share of revenue and of customers."""
-    buyers = sales_totals(sales, "customer_id").select("customer_id", "cents")
+    buyers = buyer_totals(sales).select("customer_id", "cents")
     ranked = number_rows(buyers, [F.desc("cents"), "customer_id"], running={"running_cents": "cents"})
     overall = ranked.selectExpr("struct(count(*) AS buyers, sum(cents) AS cents)").scalar()
     return ranked.withColumn("overall", overall).select(

@@ -15,7 +15,8 @@ from channelwise.functions.columns import decode, named
 from channelwise.functions.ratios import share
 from channelwise.model.opportunities import IS_BLOCKED, IS_BUYING, IS_ELIGIBLE, IS_OPEN
 from channelwise.operators.ranking import rank_by_count
-from channelwise.operators.subtotals import Levels, aggregate_levels, level_columns, rows_of
+from channelwise.operators.subtotals import aggregate_levels, rows_of
+from channelwise.reports.measures import TEAM_LEVELS
 from channelwise.rules import DEFAULT_RULES, Rules
 
 _IS_INTEGRATED = "customer_id IS NOT NULL AND is_integrated = 1"
@@ -103,12 +104,16 @@ def funnel_rates(users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return for_every_selection(counts, rules).select("selection", "users", "eligible", *rates())
 
 
-def opportunities_by(users: DataFrame, by: Sequence[str] = (), levels: Levels | None = None) -> DataFrame:
-    """Users, open opportunities and the four states per group, and per level if levels are given."""
-    if not levels:
-        return users.groupBy(*by).agg(*user_counts(*WORKLOAD))
-    counts = aggregate_levels(users, by, levels, user_counts(*WORKLOAD))
-    return counts.select("level", *level_columns(levels), *by, *WORKLOAD)
+def opportunities_by(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Users, open opportunities and the four states per group."""
+    return users.groupBy(*by).agg(*user_counts(*WORKLOAD))
+
+
+def opportunities_by_owner(users: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Opportunities per seller, per supervisor and in total; a missing one is a group like any other."""
+    owned = opportunities_by(users, ["seller_id"]).join(sellers, "seller_id", "left")
+    counts = aggregate_levels(owned, [], TEAM_LEVELS, named(**{name: f"sum({name})" for name in WORKLOAD}))
+    return counts.select("level", "supervisor_id", "seller_id", *WORKLOAD)
 
 
 def opportunities_by_city(users: DataFrame) -> DataFrame:

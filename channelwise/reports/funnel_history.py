@@ -18,6 +18,7 @@ from channelwise.functions.columns import decode, first_match, named, or_label
 from channelwise.functions.money import money
 from channelwise.model.accounts import date_array
 from channelwise.model.opportunities import IS_BLOCKED, IS_BUYING
+from channelwise.model.sales import Sales
 from channelwise.operators.joins import lookup_join
 from channelwise.operators.subtotals import rows_of
 from channelwise.sources.tables import small_table
@@ -101,13 +102,13 @@ def funnel_projection(transitions: DataFrame, exports: Sequence[date], months: i
     return small_table(transitions.sparkSession, rows, schema)
 
 
-def channel_sales_by_integration(sales: DataFrame, listings: DataFrame, exports: Sequence[date]) -> DataFrame:
+def channel_sales_by_integration(sales: Sales, listings: DataFrame, exports: Sequence[date]) -> DataFrame:
     """Each channel sale with its customer's status in the last export before the day of the sale.
 
     The export is found from the short list of dates, which turns the as-of join into an equi-join.
     """
     last_export = F.array_max(F.filter(date_array(exports), lambda day: day < F.col("issue_date")))
-    dated = sales.where("by_channel").select(
+    dated = sales.where("by_channel").rows.select(
         "invoice_id", "customer_id", "tax_id", "issue_date", "cents", *named(exported_on=last_export)
     )
     flags = listings.select("tax_id", "exported_on", "is_integrated")

@@ -7,15 +7,17 @@ uneven groups of a report.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelwise import labels
 from channelwise.functions.columns import named
 from channelwise.functions.money import money
 from channelwise.functions.ratios import rounded_pct, share
-from channelwise.operators.subtotals import Levels, aggregate_levels, level_columns
+from channelwise.model.sales import Sales
+from channelwise.operators.subtotals import Levels, aggregate_levels, every_subset, level_columns
 
 # What one sale adds to each total.
 TOTALS = {
@@ -39,7 +41,10 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "revenue_per_channel_buyer": lambda: F.expr("try_divide(channel_cents, 100 * channel_buyers)"),
 }
 
-_BUYER_MEASURES = {"buyers", "channel_buyers", "revenue_per_channel_buyer"}
+TEAM_LEVELS = {"seller": ("supervisor_id", "seller_id"), "supervisor": ("supervisor_id",), "total": ()}
+BRANCH_LEVELS = {"seller": ("branch_id", "seller_id"), "branch": ("branch_id",), "total": ()}
+
+_SUMS_OF_SALES = {name: f"coalesce(sum({part}), 0)" for name, part in TOTALS.items()}
 
 
 def measures(*names: str) -> list[Column]:
@@ -47,37 +52,53 @@ def measures(*names: str) -> list[Column]:
     return [MEASURES[name]().alias(name) for name in names]
 
 
-def sales_totals(sales: DataFrame, *by: str | Column) -> DataFrame:
-    """The additive totals of the sales in each group."""
-    return sales.groupBy(*by).agg(*named(**{name: f"coalesce(sum({v}), 0)" for name, v in TOTALS.items()}))
+def sales_totals(sales: Sales, *by: str | Column) -> DataFrame:
+    """The additive totals of each group."""
+    return sales.rows.groupBy(*by).agg(*named(**_SUMS_OF_SALES))
+
+
+def buyer_totals(sales: Sales, *by: str | Column) -> DataFrame:
+    """The additive totals of each ``customer_id`` in each group."""
+    return sales.per_customer(*by, **_SUMS_OF_SALES)
 
 
-def roll_up(totals: DataFrame, by: Sequence[str] = (), levels: Levels | None = None) -> DataFrame:
+def roll_up(
+    totals: DataFrame, by: Sequence[str] = (), levels: Levels | None = None, figures: Iterable[str] = TOTALS
+) -> DataFrame:
     """Add up finer totals by ``by`` and, if given, at each of the levels."""
-    return aggregate_levels(totals, by, levels, _sums()) if levels else totals.groupBy(*by).agg(*_sums())
+    sums = _sums(figures)
+    return aggregate_levels(totals, by, levels, sums) if levels else totals.groupBy(*by).agg(*sums)
 
 
 def count_buyers(totals: DataFrame, by: Sequence[str] = (), levels: Levels | None = None) -> DataFrame:
-    """Like ``roll_up`` with ``buyers`` and ``channel_buyers``, from totals per customer and group."""
+    """Like ``roll_up`` with ``buyers`` and ``channel_buyers``, from ``buyer_totals`` of the same groups."""
     if levels:
         totals = roll_up(totals, [*by, "customer_id"], levels)
         by = ["level", *level_columns(levels), *by]
     buyers = named(buyers="count(*)", channel_buyers="count_if(channel_invoices > 0)")
-    return totals.groupBy(*by).agg(*buyers, *_sums())
+    return totals.groupBy(*by).agg(*buyers, *_sums(TOTALS))
 
 
-def sales_kpis(
-    sales: DataFrame, by: Sequence[str], names: Sequence[str] = tuple(MEASURES), levels: Levels | None = None
+def buyer_cube(
+    totals: DataFrame, filters: Sequence[str], fixed: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The named measures per group with sales, and per level if levels are given."""
-    keys = [*level_columns(levels or {}), *by]
-    if _BUYER_MEASURES.intersection(names):
-        totals = count_buyers(sales_totals(sales, *keys, "customer_id"), by, levels)
-    else:
-        totals = sales_totals(sales, *keys)
-        totals = roll_up(totals, by, levels) if levels else totals
-    return totals.select(*(["level"] if levels else []), *keys, *measures(*names))
-
-
-def _sums() -> list[Column]:
-    return named(**{name: f"coalesce(sum({name}), 0)" for name in TOTALS})
+    """``count_buyers`` for every combination of some text filters; one that is left open reads ``Total``.
+
+    Args:
+        fixed: those of the filters that have one value per customer and ``by`` group, such as its customer
+            group. Buyers do add up across these, so each of them halves the rows that are shuffled.
+    """
+    varying = [column for column in filters if column not in fixed]
+    counted = count_buyers(totals, [*by, *fixed], every_subset(*varying))
+    cube = roll_up(counted, [*by, *varying], every_subset(*fixed), [*TOTALS, "buyers", "channel_buyers"])
+    return cube.drop("level").fillna(labels.TOTAL, list(filters))
+
+
+def sales_kpis(sales: Sales, by: Sequence[str] = (), names: Sequence[str] = tuple(MEASURES)) -> DataFrame:
+    """The named measures of each group with sales."""
+    totals = buyer_totals(sales, *(column for column in by if column != "customer_id"))
+    return count_buyers(totals, by).select(*by, *measures(*names))
+
+
+def _sums(figures: Iterable[str]) -> list[Column]:
+    return named(**{name: f"coalesce(sum({name}), 0)" for name in figures})

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 from channelwise.functions.columns import named
 from channelwise.functions.dates import local_time, year_before
 from channelwise.functions.ratios import share
-from channelwise.model.sales import sales_of_fact
-from channelwise.model.star import Slicer, mark_fact
+from channelwise.model.sales import Sales
+from channelwise.model.star import Slicer, totals_by_slicers
 from channelwise.operators.joins import append_all
 from channelwise.operators.subtotals import rows_of
-from channelwise.reports.funnel import for_every_selection, in_selections, user_counts
-from channelwise.reports.measures import count_buyers, measures, roll_up, sales_totals
+from channelwise.reports.funnel import USER_COUNTS, for_every_selection, in_selections, user_counts
+from channelwise.reports.measures import TOTALS, buyer_totals, count_buyers, measures, roll_up
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.tables import Tables
 
 
-def executive_overview(sales: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def executive_overview(sales: Sales, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The last twelve months of sales beside the portal base, for each named branch and in total."""
-    last_sale = sales.selectExpr("max(issue_date)").first()[0]
+    last_sale = sales.outline().selectExpr("max(issue_date)").first()[0]
     recent = sales.where(F.col("issue_date") > year_before(local_time(last_sale)))
-    buyers = in_selections(sales_totals(recent, "customer_id", "branch_id"), rules)
+    buyers = in_selections(buyer_totals(recent, "branch_id"), rules)
     sold = count_buyers(roll_up(buyers, ["selection", "customer_id"]), ["selection"])
     counts = user_counts("users", "open_users", "integrated")
     base = in_selections(users, rules).groupBy("selection").agg(*counts)
@@ -42,9 +42,9 @@ def executive_overview(sales: DataFrame, users: DataFrame, rules: Rules = DEFAUL
     )
 
 
-def seller_portfolio(sales: DataFrame, users: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_portfolio(sales: Sales, users: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's channel results beside the opportunities they own; unowned users form one row."""
-    sold = count_buyers(sales_totals(sales, "seller_id", "customer_id"), ["seller_id"])
+    sold = count_buyers(buyer_totals(sales, "seller_id"), ["seller_id"])
     owned = users.groupBy("seller_id").agg(*user_counts("users", "open_users"))
     both = sold.join(owned, "seller_id", "full")
     figures = [column for column in both.columns if column != "seller_id"]
@@ -62,14 +62,14 @@ def compare_slices(star: Tables, slices: Mapping[str, Sequence[Slicer]]) -> Data
     distinct = dict.fromkeys(chain.from_iterable(slices.values()))
     marks = {slicer: f"passes_{number}" for number, slicer in enumerate(distinct)}
     slicers = {mark: slicer for slicer, mark in marks.items()}
-    sold = sales_totals(sales_of_fact(mark_fact(star, "fact_sales", slicers)), *slicers)
-    users = mark_fact(star, "fact_opportunities", slicers)
-    cells = append_all([sold, users.groupBy(*slicers).agg(*user_counts("users", "unregistered"))])
+    counts = {name: f"int({USER_COUNTS[name]})" for name in ("users", "unregistered")}
+    star = {**star, "fact_sales": Sales.of_fact(star["fact_sales"]).rows}
+    sold = totals_by_slicers(star, "fact_sales", slicers, TOTALS)
+    cells = append_all([sold, totals_by_slicers(star, "fact_opportunities", slicers, counts)])
 
     def figures_of(chosen: Sequence[Slicer]) -> str:
         passes = " AND ".join(marks[slicer] for slicer in chosen) or "true"
-        figures = ("invoices", "cents", "channel_cents", "users", "unregistered")
-        sums = (f"coalesce(sum({figure}) FILTER (WHERE {passes}), 0) AS {figure}" for figure in figures)
+        sums = (f"coalesce(sum({name}) FILTER (WHERE {passes}), 0) AS {name}" for name in (*TOTALS, *counts))
         return f"struct({', '.join(sums)})"
 
     columns = {name: f"slice_{number}" for number, name in enumerate(slices)}

@@ -24,17 +24,24 @@ from channelwise.functions.dates import (
 )
 from channelwise.functions.money import money
 from channelwise.functions.ratios import change_pct, share
-from channelwise.model.sales import branch_name, trailing_window
+from channelwise.model.sales import Sales, branch_name, trailing_window
 from channelwise.operators.subtotals import rows_of
-from channelwise.reports.measures import count_buyers, measures, roll_up, sales_kpis, sales_totals
+from channelwise.reports.measures import (
+    buyer_totals,
+    count_buyers,
+    measures,
+    roll_up,
+    sales_kpis,
+    sales_totals,
+)
 from channelwise.rules import DEFAULT_RULES, Rules
 
 
-def yearly_channel_summary(sales: DataFrame, anchor: Column) -> DataFrame:
+def yearly_channel_summary(sales: Sales, anchor: Column) -> DataFrame:
     """Revenue, channel share and channel buyers in the rolling year up to the anchor and before it."""
     is_current = F.col("issue_date") > year_before(anchor)
     return sales_kpis(
-        sales.withColumn("period", first_match({labels.CURRENT_YEAR: is_current}, labels.PREVIOUS_YEAR)),
+        sales.with_column("period", first_match({labels.CURRENT_YEAR: is_current}, labels.PREVIOUS_YEAR)),
         ["period"],
         ["invoices", "revenue", "channel_revenue", "channel_pct", "channel_buyers"],
     )
@@ -57,9 +64,9 @@ def fixed_day_summary(valid_sales: DataFrame, as_of: date) -> DataFrame:
     return totals.withColumn("channel_share", share("channel_revenue", "revenue"))
 
 
-def monthly_buyers(sales: DataFrame) -> DataFrame:
+def monthly_buyers(sales: Sales) -> DataFrame:
     """Revenue beside buyers for every month from the first sale to the last, empty months included."""
-    totals = count_buyers(sales_totals(sales, _sale_month(), "customer_id"), ["month"])
+    totals = count_buyers(buyer_totals(sales, _sale_month()), ["month"])
     return _fill_gaps(totals, "month", "1 MONTH").select(
         "month",
         *measures("revenue", "channel_revenue", "buyers", "channel_buyers"),
@@ -67,7 +74,7 @@ def monthly_buyers(sales: DataFrame) -> DataFrame:
     )
 
 
-def cycle_variation(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cycle_variation(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each cycle against the one before, per branch and overall. The first cycle has no variation."""
     keys = named(
         branch=branch_name("branch_id", rules),
@@ -75,7 +82,7 @@ def cycle_variation(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
     shown = ["revenue", "channel_revenue", "channel_share", "channel_buyers", "channel_ticket"]
     totals = count_buyers(
-        sales_totals(sales, *keys, "customer_id"), ["cycle_start_year"], {"branch": ["branch"], "total": []}
+        buyer_totals(sales, *keys), ["cycle_start_year"], {"branch": ["branch"], "total": []}
     ).select("branch", "cycle_start_year", "cents", "channel_cents", *measures(*shown))
     return _with_prior(totals, ["branch"], F.col("cycle_start_year"), 1).select(
         *named(branch=or_label("branch", labels.TOTAL)),
@@ -91,7 +98,7 @@ def cycle_variation(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def seller_months(sales: DataFrame) -> DataFrame:
+def seller_months(sales: Sales) -> DataFrame:
     """Totals per month with sales for each ``seller_id``, and for all sellers together under null."""
     totals = sales_totals(sales, "seller_id", _sale_month())
     return roll_up(totals, ["month"], {"seller": ["seller_id"], "total": []}).drop("level")
@@ -175,7 +182,7 @@ def channel_share_forecast(
     )
 
 
-def rolling_buyers(sales: DataFrame) -> DataFrame:
+def rolling_buyers(sales: Sales) -> DataFrame:
     """For every day, the exact buyers and revenue of the twelve months up to it.
 
     Instead of copying each sale into 365 windows, a customer's purchase day enters the window once and
@@ -183,7 +190,7 @@ def rolling_buyers(sales: DataFrame) -> DataFrame:
     one running sum over the days gives every distinct count.
     """
     later = Window.partitionBy("customer_id").orderBy("issue_date")
-    days = sales_totals(sales, "customer_id", "issue_date").select(
+    days = buyer_totals(sales, "issue_date").select(
         "*",
         *named(
             # 29 February is still inside the window of the next 28 February.

@@ -9,7 +9,7 @@ from channelwise import labels
 from channelwise.functions.columns import named
 from channelwise.functions.dates import cycle_start_year, month_start
 from channelwise.functions.money import money
-from channelwise.model.sales import branch_name, channel_name
+from channelwise.model.sales import Sales, branch_name, channel_name
 from channelwise.rules import DEFAULT_RULES, Rules
 
 SKETCH_KEYS = ["month", "branch", "channel"]
@@ -22,13 +22,13 @@ QUANTILE_ACCURACY = 5000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def buyer_sketches(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def buyer_sketches(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month, branch and channel: the invoices and a mergeable sketch of the buyers."""
     keys = named(
         month=month_start("issue_date"), branch=branch_name("branch_id", rules), channel=channel_name(rules)
     )
     summary = named(invoices="count(*)", buyers=f"hll_sketch_agg(customer_id, {SKETCH_BITS})")
-    return sales.groupBy(*keys).agg(*summary).withColumn("month", F.date_format("month", "yyyy-MM"))
+    return sales.rows.groupBy(*keys).agg(*summary).withColumn("month", F.date_format("month", "yyyy-MM"))
 
 
 def approx_buyer_counts(sketches: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def approx_buyer_counts(sketches: DataFrame) -> DataFrame:
     return counts.fillna(labels.TOTAL, SKETCH_KEYS)
 
 
-def ticket_quantiles(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ticket_quantiles(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The smallest, median, high and largest tickets per cycle, branch and channel."""
     cycle = cycle_start_year("issue_date", rules.cycle_start_month).alias("cycle_start_year")
-    tickets = sales.groupBy(cycle, "branch_id", "by_channel").agg(
+    tickets = sales.rows.groupBy(cycle, "branch_id", "by_channel").agg(
         *named(
             invoices="count(*)",
             lowest="min(cents)",

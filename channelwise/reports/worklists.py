@@ -59,10 +59,15 @@ def plan_workload(plan: DataFrame) -> DataFrame:
     )
 
 
+def high_priority_targets(users: DataFrame) -> DataFrame:
+    """Each customer, branch and owner for which a registered user is still an open opportunity."""
+    return eligible_base(users).where(IS_OPEN).select("customer_id", "branch_id", "seller_id").distinct()
+
+
 def opportunity_sizing(users: DataFrame, valid_sales: DataFrame, anchor: Column) -> DataFrame:
     """Each seller's high-priority customers, by last year's revenue that did not use the channel."""
     pair = ["customer_id", "branch_id"]
-    targets = eligible_base(users).where(IS_OPEN).select(*pair, "seller_id").distinct()
+    targets = high_priority_targets(users)
     movable = valid_sales.where(~F.col("by_channel") & (F.col("issue_date") > year_before(anchor)))
     sized = targets.join(movable.groupBy(pair).agg(*named(cents="sum(cents)")), pair, "left").select(
         *pair, "seller_id", *named(off_channel_revenue=money("coalesce(cents, 0)"))

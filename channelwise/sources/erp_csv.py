@@ -12,6 +12,7 @@ from channelwise.sources import files
 from channelwise.sources.csv_files import WHOLE_SECONDS, read_csv, write_csv
 from channelwise.sources.editions import current_edition, new_edition
 from channelwise.sources.schemas import ERP_TABLES
+from channelwise.sources.scratch import checkpoint
 from channelwise.sources.tables import Tables
 
 # Written beside a table's files: its row count, and whether any text holds a line break.
@@ -70,13 +71,12 @@ def read_exported_invoices(spark: SparkSession, target: str) -> DataFrame:
 
 
 def in_reading_order(scan: DataFrame) -> DataFrame:
-    """Add ``file_path``, and each row's ``position`` when the scanned files are read one after another."""
+    """Add ``file_name``, and each row's ``position`` when one folder's files are read in name order."""
     located = scan.select(
         "*",
         *named(
-            file_path="_metadata.file_path",
-            _split="struct(_metadata.file_path, _metadata.file_block_start)",
+            _piece="struct(_metadata.file_name, _metadata.file_block_start)",
             _step="monotonically_increasing_id()",
         ),
     )
-    return number_pieces(located, "_split", "_step").drop("_split", "_step")
+    return number_pieces(checkpoint(located).withColumn("file_name", F.col("_piece.file_name")))

@@ -23,17 +23,14 @@ _MOST_FIELDS = max(len(table.fields) for table in ERP_TABLES.values())
 
 def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of CSV files, each named after its table, as in ``MOVNFS_00017.csv``."""
-    lines = stage(in_reading_order(spark.read.option("pathGlobFilter", "*.csv").text(folder)))
-    starts = lines.groupBy("file_path").agg(*named(first_position="min(position)"))
-    file_name = "substring_index(file_path, '/', -1)"
-    return lookup_join(lines, starts, ["file_path"], spread_by="position").select(
-        *named(
-            line_id="position",
-            erp_table=f"lower(regexp_extract({file_name}, '^[A-Za-z]*', 0))",
-            file_name=file_name,
-            line_no="position - first_position + 1",
-            line_text="value",
-        )
+    lines = in_reading_order(spark.read.option("pathGlobFilter", "*.csv").text(folder))
+    starts = lines.groupBy("file_name").agg(*named(first_position="min(position)"))
+    return lookup_join(lines, stage(starts), ["file_name"], spread_by="position").selectExpr(
+        "position AS line_id",
+        "lower(regexp_extract(file_name, '^[A-Za-z]*', 0)) AS erp_table",
+        "file_name",
+        "position - first_position + 1 AS line_no",
+        "value AS line_text",
     )
 
 

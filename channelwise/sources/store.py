@@ -9,13 +9,13 @@ last finished run. Nothing is overwritten or deleted. One job writes to a store
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelwise.operators.joins import rows_with_keys
+from channelwise.operators.joins import rows_with_keys, rows_without_keys
 from channelwise.operators.ranking import first_per_key
 from channelwise.session import for_each
 from channelwise.sources import files
@@ -50,7 +50,12 @@ class Store(Tables):
         self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._current(self._tables[name], lambda rows: rows)
+        table = self._tables[name]
+        rows = self._read(table.schema, table.parts)
+        if not table.change_sets:
+            return rows
+        changes = self._read_changes(table)
+        return _standing(table, changes).union(rows_without_keys(rows, changes.select(table.key)))
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -63,7 +68,12 @@ class Store(Tables):
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of an upserted table with the given keys, picked out before its upserts are applied."""
-        return self._current(self._tables[name], lambda rows: rows_with_keys(rows, keys))
+        table = self._tables[name]
+        rows = rows_with_keys(self._read(table.schema, table.parts), keys)
+        if not table.change_sets:
+            return rows
+        changes = rows_with_keys(self._read_changes(table), keys)
+        return _standing(table, changes).unionByName(rows.join(changes, table.key, "left_anti"))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table anew, and return it as written."""
@@ -113,16 +123,6 @@ class Store(Tables):
         """A subfolder name for the next commit that no other attempt at it will choose."""
         return f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _current(self, table: _Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = pick(self._read(table.schema, table.parts))
-        if not table.change_sets:
-            return rows
-        changes = pick(self._read(f"{table.schema}, _change_set int, _removed boolean", table.change_sets))
-        untouched = rows.join(changes.select(table.key), table.key, "left_anti")
-        if len(table.change_sets) > 1:
-            changes = first_per_key(changes, [table.key], [F.desc("_change_set")])
-        return changes.where("NOT _removed").drop("_change_set", "_removed").unionByName(untouched)
-
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{self.unused_name()}"
         rows.write.parquet(f"{self.folder}/{part}")
@@ -131,6 +131,9 @@ class Store(Tables):
     def _read(self, schema: str, parts: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
+    def _read_changes(self, table: _Table) -> DataFrame:
+        return self._read(f"{table.schema}, _change_set int, _removed boolean", table.change_sets)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
 
@@ -145,5 +148,12 @@ class Store(Tables):
         return version
 
 
+def _standing(table: _Table, changes: DataFrame) -> DataFrame:
+    """The last upserted version of each key, unless that removed it."""
+    if len(table.change_sets) > 1:
+        changes = first_per_key(changes, [table.key], [F.desc("_change_set")])
+    return changes.where("NOT _removed").drop("_change_set", "_removed")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

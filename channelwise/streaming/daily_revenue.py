@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelwise.functions.columns import named
 from channelwise.model.business import BusinessModel
-from channelwise.model.sales import conform_movements, of_known_customers, valid_sales
+from channelwise.model.sales import Sales, conform_movements, valid_sales
 from channelwise.reports.measures import TOTALS, measures, roll_up, sales_totals
 from channelwise.sources.store import Store
 from channelwise.streaming.sink import stream_into_store
@@ -31,7 +31,7 @@ def start_daily_revenue(
     def apply_batch(store: Store, changes: DataFrame) -> None:
         accepted = StandingInvoices(model.tables["movnfs"], store).accept(changes)
         movements = conform_movements(both_versions(accepted), model.rules, keep=["sign"])
-        corrections = of_known_customers(valid_sales(movements), model.customers).select(
+        corrections = Sales(valid_sales(movements), model.customers).rows.select(
             *_KEYS, *named(**{total: f"sign * {part}" for total, part in TOTALS.items()})
         )
         # The totals have one row per day and branch, so rewriting them is cheap at any scale.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from channelwise.functions.columns import flag, named
-from channelwise.model.opportunities import conform_users
+from channelwise.functions.columns import named
+from channelwise.model.accounts import account_sightings
 from channelwise.sources.store import Store
 from channelwise.sources.tables import small_table
 from channelwise.streaming.sink import stream_into_store
@@ -20,25 +20,7 @@ _ACCOUNT_SCHEMA = """tax_id string, customer_id bigint, first_seen date, last_se
 def start_portal_accounts(
     exports: DataFrame, customers: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each account that an arriving file lists, matched to the lowest customer with its tax id.
-
-    The state is four earliest and latest dates per account, which no repeat, delay or split of an export
-    can disturb.
-    """
-    integrated_on = "if(is_integrated = 1, exported_on, NULL)"
-    sightings = (
-        conform_users(exports)
-        .where("tax_id IS NOT NULL")
-        .groupBy("tax_id")
-        .agg(
-            *named(
-                first_seen="min(exported_on)",
-                last_seen="max(exported_on)",
-                first_integrated=f"min({integrated_on})",
-                last_integrated=f"max({integrated_on})",
-            )
-        )
-    )
+    """Upsert each account that an arriving file lists, matched to the lowest customer with its tax id."""
     holders = customers.groupBy("tax_id").agg(*named(customer_id="min(customer_id)"))
 
     def opening_tables() -> dict[str, DataFrame]:
@@ -46,7 +28,6 @@ def start_portal_accounts(
 
     def apply_batch(store: Store, updates: DataFrame) -> None:
         accounts = updates.join(holders, "tax_id", "left")
-        accounts = accounts.withColumn("is_integrated", flag("last_integrated = last_seen"))
         store.upsert(ACCOUNTS, accounts.select(store[ACCOUNTS].columns), "tax_id")
 
-    return stream_into_store(sightings, target, opening_tables, apply_batch, every)
+    return stream_into_store(account_sightings(exports), target, opening_tables, apply_batch, every)

@@ -15,7 +15,7 @@ from channelwise.functions.csv_fields import field_text, split_fields
 from channelwise.functions.money import money, rounded_cents
 from channelwise.functions.names import base_letters, plain_name
 from channelwise.functions.ratios import change_pct, rounded_pct, share
-from channelwise.functions.tax_ids import check_digits, mask_tax_id, normalize_tax_id
+from channelwise.functions.tax_ids import check_digits, mask_tax_id, normalize_tax_id, tax_id_number
 from channelwise.sources.tables import small_table
 from tests.support import with_check_digits
 
@@ -68,7 +68,8 @@ def test_check_digits(spark):
     valid = [with_check_digits(f"{random.randrange(10**12):012d}") for _ in range(500)]
     malformed = ["1122233300018", "11222333000181\n", "1122233300018１", ""]
     expected = [tax_id[12:] for tax_id in valid] + [None] * len(malformed)
-    assert evaluate(column_of(spark, valid + malformed), check_digits("x")) == expected
+    numbers = column_of(spark, valid + malformed).withColumn("number", tax_id_number("x"))
+    assert evaluate(numbers, check_digits("number")) == expected
 
 
 def plain(text):

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from channelwise.cli import main
-from channelwise.model.sales import sales_of_fact
+from channelwise.model.sales import Sales
 from channelwise.model.star import STAR_TABLES, Slicer, slice_fact
 from channelwise.plans.report_pages import page_index, write_report_pages
 from channelwise.plans.star_refresh import STAMP, refresh_star
@@ -136,7 +136,7 @@ def test_page_tables_equal_the_measures_of_the_sliced_star(spark, awkward_model,
         Slicer("dim_seller", "supervisor_id = 900"),
         Slicer("dim_calendar", "cycle_label = '2024/25'"),
     ]
-    sold = sales_kpis(sales_of_fact(slice_fact(star, "fact_sales", slicers)), []).first()
+    sold = sales_kpis(Sales.of_fact(slice_fact(star, "fact_sales", slicers))).first()
     base = funnel.opportunities_by(slice_fact(star, "fact_opportunities", slicers)).first()
     assert sold.invoices and base.users
     in_cycle = pages["overview_sales"].where("cycle = '2024/25'")

@@ -8,7 +8,7 @@ import pytest
 from channelwise import Branch, BusinessModel, Rules
 from channelwise.audits import modelled, movements, registers
 from channelwise.model.opportunities import eligible_base
-from channelwise.model.sales import sales_of_fact
+from channelwise.model.sales import Sales
 from channelwise.model.star import Slicer, slice_fact
 from channelwise.plans.star_refresh import refresh_star
 from channelwise.reports import commercial, funnel, periods
@@ -95,13 +95,13 @@ def test_each_funnel_stage_requires_the_one_before(star):
 
 
 def test_portal_base_takes_only_sales_at_the_users_own_branch(star):
-    revenue = commercial.portal_base_revenue(sales_of_fact(star["fact_sales"]), star["fact_opportunities"])
+    revenue = commercial.portal_base_revenue(Sales.of_fact(star["fact_sales"]), star["fact_opportunities"])
     assert by_key(revenue, "level", "invoices", "revenue")["total"] == (3, Decimal("220.01"))
 
 
 def test_measures_of_the_stored_fact_equal_those_of_the_sources(example, star):
-    direct = sales_kpis(example.sales, []).first()
-    assert sales_kpis(sales_of_fact(star["fact_sales"]), []).first() == direct
+    direct = sales_kpis(example.sales).first()
+    assert sales_kpis(Sales.of_fact(star["fact_sales"])).first() == direct
     assert (direct.buyers, direct.average_ticket, direct.revenue_per_channel_buyer) == (2, 88.002, 100.005)
 
 
