@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from channelwise.functions.columns import named
 from channelwise.functions.names import plain_name
 from channelwise.matching.by_tax_id import unmatched_users
-from channelwise.operators.joins import lookup_join
+from channelwise.operators.joins import lookup_join, pair_join
 from channelwise.operators.near_match import near_pairs
 from channelwise.sources.scratch import checkpoint_all
 
@@ -24,5 +24,5 @@ def name_match_candidates(users: DataFrame, customers: DataFrame) -> DataFrame:
     )
     similar = lookup_join(strangers, near_pairs(strangers, known, within=["uf"]), ["uf", "text"], "inner")
     holders = known.withColumnRenamed("text", "known_text")
-    pairs = lookup_join(holders, similar, ["uf", "known_text"], "inner", spread_by="customer_id")
+    pairs = pair_join(holders, similar, ["uf", "known_text"])
     return pairs.select("cnpj", "nome", "uf", "customer_id", "legal_name", "distance")

@@ -37,18 +37,21 @@ class BusinessModel:
         """The model over the tables of a folder, under the session's rules."""
         return cls(open_tables(spark, folder), session_rules(spark))
 
+    def with_tables(self, **tables: DataFrame) -> BusinessModel:
+        """A model in which some source tables are replaced by others."""
+        return BusinessModel(ChainMap(tables, self.tables), self.rules, self._as_of)
+
     def as_exported_on(self, day: date | None) -> BusinessModel:
         """The model on the day of an earlier export: its users, and the customers and movements until then.
 
         The ERP keeps no history of statuses and assignments, so those are today's.
         """
         until = F.lit(day).cast("date")
-        then = {
-            "portal_export": self.tables["portal_history"].where(F.col("exported_on") == until),
-            "cadcli": self.tables["cadcli"].where(F.col("dat_cadastro").cast("date") <= until),
-            "movnfs": self.tables["movnfs"].where(F.col("dat_emissao").cast("date") <= until),
-        }
-        return BusinessModel(ChainMap(then, self.tables), self.rules)
+        return self.with_tables(
+            portal_export=self.tables["portal_history"].where(F.col("exported_on") == until),
+            cadcli=self.tables["cadcli"].where(F.col("dat_cadastro").cast("date") <= until),
+            movnfs=self.tables["movnfs"].where(F.col("dat_emissao").cast("date") <= until),
+        )
 
     def publish_views(self) -> None:
         """Make the five business views available to SQL by name.

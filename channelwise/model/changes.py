@@ -20,6 +20,11 @@ def opening_versions(invoices: DataFrame) -> DataFrame:
     return invoices.selectExpr(*INVOICE_COLUMNS, "bigint(NULL) AS change_id", "'kept' AS merge_result")
 
 
+def register_fingerprint(register: DataFrame) -> str:
+    """A short value that changes when a customer is added, removed or given another tax id."""
+    return register.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(cod_cli, cgc_cpf)))").first()[0]
+
+
 def newer_versions(changes: DataFrame, held: DataFrame) -> DataFrame:
     """Each invoice's newest change, if it is newer than the version held.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.session import shuffle_partitions
-from channelwise.sources.scratch import checkpoint
+from channelwise.sources.scratch import checkpoint, checkpoint_all
 
 # The least share of the rows for which a key is spread, so at most 500 keys are. Lesser skew is left to
 # adaptive execution.
@@ -48,18 +48,26 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
 
     rows = checkpoint(rows) if costly else rows
-    salts = shuffle_partitions(rows.sparkSession)
-    types = dict(rows.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys))
-    hot_hashes = _hot_values(rows, key_hash, salts)
-    if not hot_hashes:
+    key_hash = _key_hash(rows, keys)
+    hot = _hot_values(rows, key_hash)
+    if not hot:
         return rows.join(lookup, list(keys), how)
+    spread = _salted(rows, key_hash, spread=hot, spread_by=spread_by)
+    return spread.join(_salted(lookup, key_hash, copied=hot), [*keys, "_salt"], how).drop("_salt")
 
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
-    place = f"xxhash64(`{spread_by}`)" if spread_by else "spark_partition_id()"
-    spread = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod({place}, {salts})), 0)"))
-    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys; each is spread on the side where it is hot."""
+    if _is_small(left) or _is_small(right):
+        return left.join(right, list(keys))
+
+    left, right = checkpoint_all(left, right)
+    key_hash = _key_hash(left, keys)
+    hot_left = _hot_values(left, key_hash)
+    hot_right = _hot_values(right, key_hash) - hot_left
+    salted_left = _salted(left, key_hash, spread=hot_left, copied=hot_right)
+    salted_right = _salted(right, key_hash, spread=hot_right, copied=hot_left)
+    return salted_left.join(salted_right, [*keys, "_salt"]).drop("_salt")
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -96,12 +104,40 @@ def _filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return found.select(table.columns)
 
 
-def _hot_values(rows: DataFrame, value: str, partitions: int) -> list[int]:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the key that is the same on both sides of a join, even if their types differ."""
+    types = dict(rows.dtypes)
+    return "xxhash64({})".format(", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys))
+
+
+def _hot_values(rows: DataFrame, value: str) -> set[int]:
     """The values that would fill over half a shuffle partition by themselves, from a fixed-size sketch."""
-    most = round(1 / HOT_KEY_SHARE)
+    partitions, most = shuffle_partitions(rows.sparkSession), round(1 / HOT_KEY_SHARE)
     sample = rows.selectExpr(f"{value} AS value").sample(HOT_KEY_SAMPLE, seed=0).coalesce(partitions)
     frequent, total = sample.selectExpr(f"approx_top_k(value, {most}, {4 * most})", "count(*)").first()
-    return [item for item, count in frequent if count > total * max(HOT_KEY_SHARE, 0.5 / partitions)]
+    return {item for item, count in frequent if count > total * max(HOT_KEY_SHARE, 0.5 / partitions)}
+
+
+def _salted(
+    rows: DataFrame,
+    key_hash: str,
+    spread: Collection[int] = (),
+    copied: Collection[int] = (),
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Add ``_salt``: one of the salts for a key to spread, every salt for a key to copy, else 0."""
+
+    def among(hashes: Collection[int]) -> str:
+        return f"{key_hash} IN ({', '.join(map(str, sorted(hashes)))})"
+
+    salts = shuffle_partitions(rows.sparkSession)
+    place = f"xxhash64(`{spread_by}`)" if spread_by else "spark_partition_id()"
+    salt = f"if({among(spread)}, int(pmod({place}, {salts})), 0)" if spread else "0"
+    salted = rows.withColumn("_salt", F.expr(salt))
+    if copied:
+        all_salts = f"if({among(copied)}, sequence(0, {salts - 1}), array(_salt))"
+        salted = salted.withColumn("_salt", F.explode(F.expr(all_salts)))
+    return salted
 
 
 def _is_small(rows: DataFrame) -> bool:

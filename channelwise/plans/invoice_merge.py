@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from channelwise.functions.dates import local_time, months_before
 from channelwise.model.business import BusinessModel
-from channelwise.model.changes import INVOICE_KEY, newer_versions, opening_versions
-from channelwise.operators.joins import overlay
+from channelwise.model.changes import INVOICE_KEY, newer_versions, opening_versions, register_fingerprint
+from channelwise.operators.joins import overlay, rows_with_keys
 from channelwise.plans.star_refresh import STAMP, refresh_stamp
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.scratch import checkpoint
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 INVOICES = "movnfs"
 FACT = "fact_sales"
 
+# The customers and tax ids that the stored fact was built with.
+_CUSTOMERS = "known_customers"
+
 
 def merge_invoice_feed(opening: DataFrame, changes: DataFrame, target: str) -> Store:
     """Upsert changes into the stored invoices, which start as a copy of ``opening``.
@@ -38,45 +41,58 @@ def merge_invoice_feed(opening: DataFrame, changes: DataFrame, target: str) -> S
 def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DEFAULT_RULES) -> Store:
     """Bring the stored invoices, sales fact and stamp up to the changes delivered through ``run_date``.
 
-    After the first run, only changed invoices and those that the window's start has passed over are written.
-    The result equals a full rebuild as long as the customers of unchanged invoices stay in the register as
-    they were. A run date that is not after the last finished one changes nothing.
+    The result always equals a full rebuild. But after the first run, the only invoices looked at again are
+    those that changed, those that the window's start has passed over, and those of customers whose entry in
+    the register changed. A run date that is not after the last finished one changes nothing.
     """
-    feed = tables["movnfs_feed"]
-    store = Store(feed.sparkSession, target)
-    last_run = store.progress.get("run_date")
-    if last_run and run_date.isoformat() <= last_run:
+    store = Store(tables["movnfs_feed"].sparkSession, target)
+    last_run = store.progress.get("run_date") and date.fromisoformat(store.progress["run_date"])
+    if last_run and run_date <= last_run:
         return store
 
-    delivered = feed.where(F.col("delivered_at") < local_time(run_date + timedelta(days=1)))
-    if last_run:
-        # The last run's own day is read again, as that run may have started before the day was over.
-        delivered = delivered.where(F.col("delivered_at") >= local_time(date.fromisoformat(last_run)))
-    changed = _merge(store, tables[INVOICES], delivered)
-
-    invoices = store[INVOICES]
+    changed = _merge(store, tables[INVOICES], _delivered(tables["movnfs_feed"], last_run, run_date))
+    invoices, register = store[INVOICES], tables["cadcli"]
     old_anchor = store.progress.get("anchor") and datetime.fromisoformat(store.progress["anchor"])
     anchor = _latest_issue_time(invoices, likely_from=old_anchor)
+    fingerprint = register_fingerprint(register)
+    register_changed = fingerprint != store.progress.get("register")
 
     def fact_of(rows: DataFrame) -> DataFrame:
-        return BusinessModel({"movnfs": rows, "cadcli": tables["cadcli"]}, rules, anchor).fact_sales
+        return BusinessModel({"movnfs": rows, "cadcli": register}, rules, anchor).fact_sales
 
     if old_anchor and anchor:
         starts = [months_before(local_time(moment), rules.window_months) for moment in (old_anchor, anchor)]
-        passed_over = invoices.where(F.col("dat_emissao").between(F.least(*starts), F.greatest(*starts)))
-        touched = checkpoint(overlay(passed_over, changed, INVOICE_KEY))
+        revisited = invoices.where(F.col("dat_emissao").between(F.least(*starts), F.greatest(*starts)))
+        if register_changed:
+            of_changed_customers = rows_with_keys(invoices, _differing_customers(store[_CUSTOMERS], register))
+            revisited = overlay(revisited, of_changed_customers, INVOICE_KEY)
+        touched = checkpoint(overlay(revisited, changed, INVOICE_KEY))
         numbers = touched.selectExpr(f"{INVOICE_KEY} AS invoice_id")
         verdicts = numbers.join(fact_of(touched), "invoice_id", "left")
         store.upsert(FACT, verdicts, "invoice_id", removed="issue_date IS NULL")
     else:
         store.replace(FACT, fact_of(invoices))
 
+    if register_changed:
+        store.replace(_CUSTOMERS, register.select("cod_cli", "cgc_cpf"))
     store.replace(STAMP, refresh_stamp(store.spark, run_date))
-    store.commit(run_date=run_date.isoformat(), anchor=anchor and anchor.isoformat())
+    store.commit(run_date=run_date.isoformat(), anchor=anchor and anchor.isoformat(), register=fingerprint)
     log.info("refreshed the sales fact in %s through %s; its anchor is %s", target, run_date, anchor)
     return store
 
 
+def _delivered(feed: DataFrame, last_run: date | None, run_date: date) -> DataFrame:
+    """The run's changes. The last run's own day is read again, as it may have run before that day ended."""
+    changes = feed.where(F.col("delivered_at") < local_time(run_date + timedelta(days=1)))
+    return changes.where(F.col("delivered_at") >= local_time(last_run)) if last_run else changes
+
+
+def _differing_customers(known: DataFrame, register: DataFrame) -> DataFrame:
+    """The codes that are in only one of the two, or have another tax id in each."""
+    entries = known.union(register.select(known.columns)).groupBy(known.columns).count()
+    return checkpoint(entries.where("count = 1").selectExpr("cod_cli AS cod_cliente"))
+
+
 def _merge(store: Store, opening: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert without committing, and return the invoices that changed."""
     if INVOICES not in store:

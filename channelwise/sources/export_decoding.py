@@ -11,8 +11,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from decimal import Decimal
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -46,23 +47,23 @@ def decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Turn files into their export rows. A file that is skipped gives one row with a ``skip_reason``."""
     schema = pa.schema([(name, pa.string()) for name in ("file_name", *headers, "skip_reason")])
-    rows = []
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
             try:
-                rows += _export_rows(name, content.as_py(), sheet, headers)
-            except NotAnExport as reason:
-                rows.append({"file_name": name, "skip_reason": str(reason)})
-            except _DECODING_ERRORS as error:
-                rows.append({"file_name": name, "skip_reason": f"unreadable: {error}"})
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield from pa.Table.from_pylist(rows, schema).to_batches(_ROWS_PER_BATCH)
-                rows = []
-    yield from pa.Table.from_pylist(rows, schema).to_batches()
-
-
-def _export_rows(name: str, content: bytes, sheet: str, headers: Mapping[str, str]) -> list[dict]:
-    """All rows of one file, decoded to its end first so that a damaged file gives none."""
+                rows = _export_rows(name, content.as_py(), sheet, headers)
+                # A file is decoded to its end before any row leaves, so that a damaged one gives none.
+                decoded = [_as_batch(chunk, schema) for chunk in batched(rows, _ROWS_PER_BATCH)]
+            except (NotAnExport, *_DECODING_ERRORS) as error:
+                reason = str(error) if isinstance(error, NotAnExport) else f"unreadable: {error}"
+                decoded = [_as_batch([{"file_name": name, "skip_reason": reason}], schema)]
+            yield from decoded
+
+
+def _as_batch(rows: Iterable[dict], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(list(rows), schema)
+
+
+def _export_rows(name: str, content: bytes, sheet: str, headers: Mapping[str, str]) -> Iterator[dict]:
     if name.endswith(".xlsx"):
         rows = _sheet_rows(content, sheet)
     elif name.endswith(".csv"):
@@ -74,11 +75,9 @@ def _export_rows(name: str, content: bytes, sheet: str, headers: Mapping[str, st
     if missing := [header for header in headers.values() if header not in positions]:
         raise NotAnExport(f"missing headers: {', '.join(missing)}")
     columns = {column: positions[header] for column, header in headers.items()}
-    return [
-        {"file_name": name} | {column: cells.get(position) or None for column, position in columns.items()}
-        for cells in rows
-        if any(cells.values())
-    ]
+    for cells in rows:
+        if any(cells.values()):
+            yield {"file_name": name} | {column: cells.get(at) or None for column, at in columns.items()}
 
 
 def _csv_rows(content: bytes) -> Iterator[Cells]:

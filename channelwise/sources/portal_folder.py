@@ -27,7 +27,12 @@ def decode_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     headers = dict(rules.portal_headers)
     schema = ", ".join(f"{column} string" for column in ("file_name", *headers, "skip_reason"))
     decode = partial(export_decoding.decode_batches, sheet=rules.portal_sheet, headers=headers)
-    return files.select("file_name", "file_bytes").mapInArrow(decode, schema)
+    contents = files.select("file_name", "file_bytes")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if contents.rdd.getNumPartitions() < cores:
+        # Decoding costs far more per byte than Spark assumes when it sizes the tasks of a scan.
+        contents = contents.repartition(cores, "file_name")
+    return contents.mapInArrow(decode, schema)
 
 
 def export_rows(decoded: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def start_activations(
         *named(sale="min(struct(change_id, invoice_id, issue_date, branch_id, cents))")
     )
 
-    def opening_tables() -> dict[str, DataFrame]:
+    def opening_tables(_: Store) -> dict[str, DataFrame]:
         return {
             EARLIER_BUYERS: model.adoption.select("customer_id"),
             NOTICES: small_table(feed.sparkSession, [], _NOTICE_SCHEMA),

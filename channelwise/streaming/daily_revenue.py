@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelwise.functions.columns import named
 from channelwise.model.business import BusinessModel
+from channelwise.model.changes import register_fingerprint
 from channelwise.model.sales import Sales, conform_movements, valid_sales
 from channelwise.reports.measures import TOTALS, measures, roll_up, sales_totals
 from channelwise.sources.store import Store
@@ -24,8 +25,8 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Start from the model's sales; each change adds its new version and takes back the one it replaces.
 
-    The model's invoices and customers must stay the same for the life of the store, so that what is taken
-    back is what was once added.
+    What is taken back must be what was once added, so a start with another customer register first sums the
+    standing invoices anew.
     """
 
     def apply_batch(store: Store, changes: DataFrame) -> None:
@@ -38,10 +39,12 @@ def start_daily_revenue(
         totals = roll_up(store[DAILY_TOTALS].unionByName(corrections), _KEYS)
         store.replace(DAILY_TOTALS, totals.where(F.col("invoices") > 0))
 
-    def opening_tables() -> dict[str, DataFrame]:
-        return {DAILY_TOTALS: sales_totals(model.sales_history, *_KEYS)}
+    def opening_tables(store: Store) -> dict[str, DataFrame]:
+        standing = model.with_tables(movnfs=StandingInvoices(model.tables["movnfs"], store).everything())
+        return {DAILY_TOTALS: sales_totals(standing.sales_history, *_KEYS)}
 
-    return stream_into_store(feed, target, opening_tables, apply_batch, every)
+    basis = register_fingerprint(model.tables["cadcli"])
+    return stream_into_store(feed, target, opening_tables, apply_batch, every, basis)
 
 
 def daily_revenue(store: Store) -> DataFrame:

@@ -31,7 +31,7 @@ def start_feed_audit(feed: DataFrame, target: str, every: str | None = None) ->
     ``dropDuplicates`` would hold them all as stream state and send every copy of a change to one task.
     """
 
-    def opening_tables() -> dict[str, DataFrame]:
+    def opening_tables(_: Store) -> dict[str, DataFrame]:
         figures = ", ".join(f"{name} bigint" for name in ("deliveries", *_CHANGE_COUNTS, "max_delay_seconds"))
         return {DAILY_FIGURES: small_table(feed.sparkSession, [], f"change_date date, {figures}")}
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from channelwise.model.business import BusinessModel
+from channelwise.model.changes import register_fingerprint
 from channelwise.model.purchases import last_purchase, latest_sales
 from channelwise.model.sales import conform_movements, valid_sales
 from channelwise.operators.joins import rows_with_keys
@@ -35,4 +36,9 @@ def start_last_purchases(
         updated = last_purchase(rows_with_keys(model.customers, affected), latest, model.rules)
         store.upsert(LAST_PURCHASE, updated, "customer_id")
 
-    return stream_into_store(feed, target, lambda: {LAST_PURCHASE: model.last_purchase}, apply_batch, every)
+    def opening_tables(store: Store) -> dict[str, DataFrame]:
+        standing = model.with_tables(movnfs=StandingInvoices(model.tables["movnfs"], store).everything())
+        return {LAST_PURCHASE: standing.last_purchase}
+
+    basis = register_fingerprint(model.tables["cadcli"])
+    return stream_into_store(feed, target, opening_tables, apply_batch, every, basis)

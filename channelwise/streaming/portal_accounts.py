@@ -23,7 +23,7 @@ def start_portal_accounts(
     """Upsert each account that an arriving file lists, matched to the lowest customer with its tax id."""
     holders = customers.groupBy("tax_id").agg(*named(customer_id="min(customer_id)"))
 
-    def opening_tables() -> dict[str, DataFrame]:
+    def opening_tables(_: Store) -> dict[str, DataFrame]:
         return {ACCOUNTS: small_table(exports.sparkSession, [], _ACCOUNT_SCHEMA)}
 
     def apply_batch(store: Store, updates: DataFrame) -> None:

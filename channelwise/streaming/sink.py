@@ -15,23 +15,28 @@ from channelwise.sources.tables import Tables
 def stream_into_store(
     stream: DataFrame,
     target: str,
-    opening_tables: Callable[[], Tables],
+    opening_tables: Callable[[Store], Tables],
     apply_batch: Callable[[Store, DataFrame], object],
     every: str | None = None,
+    basis: str = "",
 ) -> StreamingQuery:
     """Start a query that updates the store at ``target``, after filling a new store with its opening tables.
 
     The batch number is committed together with the tables. After a stop Spark replays its last batch: if that
     batch was committed it is skipped, and if not, it starts again from the tables as they were before it.
+
+    Args:
+        basis: identifies the static data behind the tables. If it has changed since the last start, the
+            opening tables are computed again.
     """
     spark = stream.sparkSession
     offsets = f"{target}/_stream"
     store = Store(spark, target)
-    if store.version == 0:
-        store.replace_all(opening_tables())
-        store.commit()
-    elif "batch" in store.progress and not files.exists(spark, offsets):
+    if "batch" in store.progress and not files.exists(spark, offsets):
         raise FileNotFoundError(f"{offsets} is gone, so the stream cannot tell what {target} already holds")
+    if store.progress.get("basis") != basis:
+        store.replace_all(opening_tables(store))
+        store.commit(basis=basis)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         current = Store(spark, target)

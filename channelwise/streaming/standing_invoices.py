@@ -18,6 +18,12 @@ class StandingInvoices:
         self._opening = opening_versions(snapshot)
         self._store = store
 
+    def everything(self) -> DataFrame:
+        """All standing invoices."""
+        if CHANGED_INVOICES not in self._store:
+            return self._opening
+        return overlay(self._opening, self._store[CHANGED_INVOICES], INVOICE_KEY)
+
     def accept(self, changes: DataFrame) -> DataFrame:
         """Take in a batch, and return its versions that now stand, each with the invoice it ``replaced``."""
         keys = changes.select(INVOICE_KEY)

@@ -45,6 +45,17 @@ def test_the_fact_equals_a_rebuild_as_its_window_moves_back_and_forth(awkward_mo
         assert refresh_sales(tables, target, repeated).version == store.version
 
 
+def test_the_fact_follows_customers_who_are_added_removed_or_corrected(awkward_model, tmp_path):
+    tables, register = dict(awkward_model.tables), awkward_model.tables["cadcli"]
+    refresh_sales(tables | {"cadcli": register.where("cod_cli < 150")}, str(tmp_path), date(2026, 8, 1))
+
+    corrected = F.expr("if(cod_cli < 130, 'NEW', cgc_cpf)")
+    later = register.where("cod_cli > 110").withColumn("cgc_cpf", corrected)
+    store = refresh_sales(tables | {"cadcli": later}, str(tmp_path), date(2026, 8, 20))
+    rebuilt = BusinessModel({"movnfs": store[INVOICES], "cadcli": later})
+    assert_same_rows(store[FACT].collect(), rebuilt.fact_sales.collect())
+
+
 def test_exports_merged_one_by_one_give_the_whole_history(awkward_model, awkward_dir, tmp_path):
     history, target = awkward_model.tables["portal_history"], str(tmp_path)
     for day in EXPORT_DATES:

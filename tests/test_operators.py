@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from channelwise.operators import components, joins, near_match
 from channelwise.operators.calibration import calibrated
-from channelwise.operators.joins import lookup_join, rows_with_keys
+from channelwise.operators.joins import lookup_join, pair_join, rows_with_keys
 from channelwise.operators.narrowing import narrow_integral_columns
 from channelwise.operators.ranking import number_rows, rank_by_count
 from channelwise.sources.tables import small_table
@@ -49,6 +49,20 @@ def test_lookup_spreads_a_hot_key(wide_spark, hot_key, spread_by):
     assert largest_partition_share(lookup_join(rows, lookup, ["k"], spread_by=spread_by)) < 1 / 8
 
 
+def test_pair_join_spreads_the_hot_keys_of_both_sides(wide_spark):
+    left, right = skewed(wide_spark, 7), skewed(wide_spark, 8).withColumnRenamed("id", "other_id")
+    joined, plain = pair_join(left, right, ["k"]), left.join(right, "k")
+    assert_same_rows(joined.collect(), plain.collect())
+    for hot_key in (7, 8):
+        assert joined.select("k", F.spark_partition_id()).distinct().where(f"k = {hot_key}").count() > 8
+
+
+def test_pair_join_is_exact_when_a_key_is_hot_on_both_sides(wide_spark):
+    left = wide_spark.range(0, 600, 1, 6).selectExpr("id", "if(id % 3 = 0, -1, id) AS k")
+    right = left.withColumnRenamed("id", "other_id")
+    assert_same_rows(pair_join(left, right, ["k"]).collect(), left.join(right, "k").collect())
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(50, True), (49, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(wide_spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)

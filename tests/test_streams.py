@@ -59,6 +59,17 @@ def test_no_change_is_lost_or_doubled(interrupted_runs, awkward_dir, name):
     assert_matches_sql(result, awkward_dir, getattr(updates, f"{name.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_channel_revenue", "stream_last_purchase"])
+def test_a_restart_catches_up_with_the_customer_register(spark, awkward, awkward_dir, tmp_path, name):
+    data, feed = tmp_path / "data", awkward["movnfs_feed"]
+    write_tables(data, {"movnfs": awkward["movnfs"]})
+    for piece, customers in enumerate([awkward["cadcli"][::2], awkward["cadcli"][1::2]]):
+        write_table(data / "cadcli.parquet" / f"{piece}.parquet", "cadcli", customers)
+        write_table(data / "movnfs_feed.parquet" / f"{piece}.parquet", "movnfs_feed", feed[piece::2])
+        result = getattr(updates, name)(spark, str(data), str(tmp_path / "target"))
+    assert_matches_sql(result, awkward_dir, getattr(updates, f"{name.upper()}_SQL"))
+
+
 def test_a_stream_that_lost_its_offsets_refuses_to_start(spark, awkward_dir, tmp_path):
     main(["stream", awkward_dir, str(tmp_path / "audit"), "feed-audit"])
     shutil.copytree(tmp_path / "audit", tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
