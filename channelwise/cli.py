@@ -76,8 +76,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load the files, build the star, audit it and export the action plan."""
-    run_from_files(spark, args.erp, args.portal, args.target, args.loaded_at, session_rules(spark))
-    print(current_edition(spark, f"{args.target}/action_plan"))
+    output, rules = args.target.rstrip("/"), session_rules(spark)
+    run_from_files(spark, args.erp, args.portal, output, args.loaded_at, rules, args.resume)
+    print(current_edition(spark, f"{output}/action_plan"))
 
 
 def _reload_erp(spark: SparkSession, args: Namespace) -> None:
@@ -192,7 +193,9 @@ def _parser() -> ArgumentParser:
             options.add_argument("--show", type=int, default=100, help="rows to print without --save")
         return options
 
-    for stamped in (command(_run, "erp", "portal", "target"), command(_refresh_star, "data", "target")):
+    run = command(_run, "erp", "portal", "target")
+    run.add_argument("--resume", action="store_true", help="skip the stages that a stopped run finished")
+    for stamped in (run, command(_refresh_star, "data", "target")):
         stamped.add_argument("--loaded-at", type=datetime.fromisoformat, default=datetime.now())
     command(_reload_erp, "erp", "target")
     command(_load_dump, "dump", "target")

@@ -96,7 +96,7 @@ def link_customers(users: DataFrame, customers: DataFrame, target: str, seed: in
 
 
 def _subjects(users: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
-    """The distinct users that match no customer, and those that match exactly one, the ``true_customer``."""
+    """The distinct users that match no customer, those with one ``true_customer``, and the decoys."""
     holders = customers.groupBy("tax_id").agg(*named(holders="count(*)", true_customer="min(customer_id)"))
     matched = lookup_join(users, holders, ["tax_id"]).where("(holders > 1) IS NOT TRUE")
     listed = matched.selectExpr("struct(cnpj, nome, municipio, uf) AS subject", "tax_id", "true_customer")
@@ -160,10 +160,12 @@ def _compare(subjects: DataFrame, register: DataFrame) -> DataFrame:
 
     asked, offered = texts(subjects, "u"), texts(register, "c")
     keys = ["field", "known_text", "agreement"]
+    # The hint rules out a broadcast, which Spark would size as if no customer had become many rows.
     stand_ins = (
         offered.select("customer_id", "field", *named(known_text="text"), agreements("c"))
         .groupBy(keys)
         .agg(*named(customer_id="min(customer_id)", lookalikes="count(*)"))
+        .hint("merge")
     )
     near = lookup_join(asked, near_pairs(asked, offered, within=["field"]), ["field", "text"], "inner")
     found = lookup_join(near.select("*", agreements("u")), stand_ins, keys, "inner", costly=True)
@@ -178,8 +180,10 @@ def _compare(subjects: DataFrame, register: DataFrame) -> DataFrame:
 def _quality(subjects: DataFrame, held_out: DataFrame) -> DataFrame:
     """``stranger_link_rate`` is how many known users would be linked if their true customer were absent."""
     linked = held_out.where(f"{_IS_LINKED} AND NOT is_decoy").groupBy("subject")
-    verdicts = linked.agg(*named(won="min_by(is_true, struct(-score, customer_id))", sole="min(is_true)"))
-    counts = verdicts.agg(*named(linked="count(*)", correct="count_if(won = 1)", misled="count_if(sole = 0)"))
+    verdicts = linked.agg(
+        *named(best_is_true="min_by(is_true, struct(-score, customer_id))", has_false="1 - min(is_true)")
+    )
+    counts = verdicts.agg(*named(linked="count(*)", correct="sum(best_is_true)", misled="sum(has_false)"))
     known_links = subjects.where("NOT is_decoy").selectExpr("count(true_customer)").scalar()
     return counts.withColumn("known_links", known_links).select(
         "known_links",

@@ -59,6 +59,8 @@ class Outlook:
 
     def score_present(self, model: BusinessModel, store: Store) -> DataFrame:
         """The stored scorecard's probability for each customer that the question applies to today."""
+        if store.progress.get("label") != self.label:
+            raise ValueError(f"{store.folder} holds no model of who has {self.label}")
         present = self.examples(model, model.anchor.cast("date"))
         return Scorecard.from_table(store[SCORECARD]).score(present).select("customer_id", "score")
 

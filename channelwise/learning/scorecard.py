@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from channelwise.functions.columns import decode, named
@@ -86,20 +86,15 @@ def cross_fit(
     """
     features = [*map(Feature, numeric), *_common_levels(examples, categorical)]
     encoded = examples.withColumns({"_x": _encode(features), "_fold": F.pmod(draw(key, 0, "fold"), FOLDS)})
-    counts = encoded.groupBy("_fold", label).count().collect()
-    vectors = encoded.select("_fold", *named(label=label, features=array_to_vector(F.col("_x"))))
-
-    def fit(held_out: int) -> Scorecard:
-        seen = [sum(n for fold, y, n in counts if fold != held_out and y == value) for value in (0, 1)]
-        if not all(seen):
-            return Scorecard(math.log((seen[1] + 1) / (seen[0] + 1)), dict.fromkeys(features, 0.0))
-        # With a few dozen features, Newton steps need a quarter of the passes that LogisticRegression takes.
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=RIDGE / sum(seen), maxIter=MAX_PASSES, tol=0.01
+    folds = encoded.groupBy("_fold").agg(
+        *named(
+            examples="count(*)",
+            positives=f"sum({label})",
+            lowest=_array("min(_x[{}])", range(len(features))),
+            highest=_array("max(_x[{}])", range(len(features))),
         )
-        fitted = learner.fit(vectors.where(F.col("_fold") != held_out))
-        weights = (round(float(weight), WEIGHT_DIGITS) for weight in fitted.coefficients)
-        return Scorecard(round(fitted.intercept, WEIGHT_DIGITS), dict(zip(features, weights)))
+    )
+    fit = partial(_fit, encoded.withColumn("label", F.col(label)), features, folds.collect())
 
     # No example lies in the last fold, so holding it out fits on all of them.
     *by_fold, overall = side_by_side(examples.sparkSession, *(partial(fit, k) for k in range(FOLDS + 1)))
@@ -133,6 +128,35 @@ def quality(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _fit(encoded: DataFrame, features: Sequence[Feature], folds: Sequence[Row], held_out: int) -> Scorecard:
+    """Fit on all folds but one. A feature that is constant there would make the fit singular, and gets 0."""
+    seen = [fold for fold in folds if fold["_fold"] != held_out]
+    examples, positives = sum(fold.examples for fold in seen), sum(fold.positives for fold in seen)
+    extremes = zip(*(fold.lowest for fold in seen), *(fold.highest for fold in seen))
+    varying = [place for place, values in enumerate(extremes) if min(values) < max(values)]
+    weights = dict.fromkeys(features, 0.0)
+    if not varying or positives in (0, examples):
+        return Scorecard(math.log((positives + 1) / (examples - positives + 1)), weights)
+
+    # With a few dozen features, Newton steps need a quarter of the passes that LogisticRegression takes.
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE / examples, maxIter=MAX_PASSES, tol=0.01
+    )
+    vector = array_to_vector(_array("_x[{}]", varying)).alias("features")
+    training = encoded.where(F.col("_fold") != held_out).select("label", vector).persist()
+    try:
+        fitted = learner.fit(training)
+    finally:
+        training.unpersist()
+    for place, weight in zip(varying, fitted.coefficients, strict=True):
+        weights[features[place]] = round(float(weight), WEIGHT_DIGITS)
+    return Scorecard(round(fitted.intercept, WEIGHT_DIGITS), weights)
+
+
+def _array(element: str, places: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(element.format, places))})")
+
+
 def _encode(features: Sequence[Feature]) -> Column:
     return F.array(*(feature.value() for feature in features))
 

@@ -21,6 +21,9 @@ HOT_KEY_SAMPLE = 0.05
 # The most keys that are broadcast to spare a large table its shuffle: about 200 MB as a hash table.
 MAX_BROADCAST_KEYS = 5_000_000
 
+# Rows within this share of the broadcast threshold are too few for any skew among them to matter.
+_TRIVIAL_SHARE = 0.05
+
 
 def lookup_join(
     rows: DataFrame,
@@ -32,7 +35,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup table with the result of ``rows.join(lookup, keys, how)``.
 
-    While either side is below the session's broadcast threshold, this is that plain join. Beyond it, the
+    While the lookup is within the session's broadcast threshold, this is that plain join. Beyond it, the
     rows of each hot key are spread over all partitions, and only those keys' lookup rows are copied to
     each. Finding hot keys takes one more pass over the keys of ``rows``.
 
@@ -44,7 +47,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _is_small(rows) or _is_small(lookup):
+    if _is_small(lookup) or _is_small(rows, _TRIVIAL_SHARE):
         return rows.join(lookup, list(keys), how)
 
     rows = checkpoint(rows) if costly else rows
@@ -140,7 +143,7 @@ def _salted(
     return salted
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def _is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's size estimate is within a share of ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= share * threshold

@@ -57,7 +57,9 @@ def near_pairs(probes: DataFrame, known: DataFrame, within: Sequence[str] = ())
         left, right = _split_crowded(left, crowded), _split_crowded(right, crowded)
 
     keys = ["block", *within]
-    candidates = left.select(*keys, "text").join(right.select(*keys, *named(known_text="text")), keys)
+    # Spark's size estimate ignores that each text became many rows, and could choose a huge broadcast.
+    index = right.select(*keys, *named(known_text="text")).hint("merge")
+    candidates = left.select(*keys, "text").join(index, keys)
     distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("distance")
     return candidates.select(*within, "text", "known_text", distance).where("distance >= 0").distinct()
 

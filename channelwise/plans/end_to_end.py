@@ -16,6 +16,7 @@ from channelwise.plans.star_refresh import refresh_star
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.session import side_by_side
 from channelwise.sources.portal_folder import read_folder
+from channelwise.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -27,22 +28,44 @@ def run_from_files(
     output: str,
     loaded_at: datetime,
     rules: Rules = DEFAULT_RULES,
+    resume: bool = False,
 ) -> DataFrame:
     """Fill ``sources``, ``star``, ``audit`` and ``action_plan`` under ``output``, and return the plan.
 
-    Every stage replaces its whole output, so a run that stopped anywhere is simply started again. Nothing
-    is replaced unless the ERP files pass their checks.
+    Every stage replaces its whole output, so a run that stopped anywhere can simply be started again.
+    Nothing is replaced unless the ERP files pass their checks.
+
+    Args:
+        resume: if the last run stopped, keep its load time and skip the stages that it finished.
     """
-    reload_erp(spark, erp_folder, f"{output}/sources")
-    sources = load_portal_files(read_folder(spark, portal_folder), f"{output}/sources", rules)
-    model = BusinessModel(sources, rules)
-    log.info("the sales window counts back from %s", model.as_of)
+    output = output.rstrip("/")
+    sources = f"{output}/sources"
+    journal = Store(spark, f"{output}/journal")
+    if resume and journal.progress.get("unfinished"):
+        loaded_at = datetime.fromisoformat(journal.progress["loaded_at"])
+    else:
+        journal.commit(loaded_at=loaded_at.isoformat(), stages_done=[], unfinished=True)
 
-    def refresh_and_export() -> DataFrame:
-        star = refresh_star(spark, model, f"{output}/star", loaded_at)
-        return export_action_plan(star["fact_opportunities"], f"{output}/action_plan")
+    stages = {
+        "erp": lambda: reload_erp(spark, erp_folder, sources),
+        "portal": lambda: load_portal_files(read_folder(spark, portal_folder), sources, rules),
+        "model": lambda: _build_and_audit(Store(spark, sources), output, loaded_at, rules),
+    }
+    for name, run_stage in stages.items():
+        if name not in journal.progress["stages_done"]:
+            run_stage()
+            journal.commit(stages_done=[*journal.progress["stages_done"], name])
 
-    plan, _ = side_by_side(
-        spark, refresh_and_export, lambda: write_audit_report(model, f"{output}/audit", loaded_at.date())
-    )
+    plan = export_action_plan(Store(spark, f"{output}/star")["fact_opportunities"], f"{output}/action_plan")
+    journal.commit(unfinished=False)
     return plan
+
+
+def _build_and_audit(sources: Store, output: str, loaded_at: datetime, rules: Rules) -> None:
+    spark, model = sources.spark, BusinessModel(sources, rules)
+    log.info("the star and the audit both count back from %s", model.as_of)
+    side_by_side(
+        spark,
+        lambda: refresh_star(spark, model, f"{output}/star", loaded_at),
+        lambda: write_audit_report(model, f"{output}/audit", loaded_at.date()),
+    )

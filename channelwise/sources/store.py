@@ -21,8 +21,8 @@ from channelwise.session import for_each
 from channelwise.sources import files
 from channelwise.sources.tables import Tables
 
-# Upserts are kept beside a table and applied on reading, until there are this many.
-MAX_CHANGE_SETS = 32
+# Appends and upserts are kept beside a table and applied on reading. Beyond this many it is rewritten.
+MAX_FOLDERS = 32
 
 
 @dataclass
@@ -50,6 +50,8 @@ class Store(Tables):
         self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.folder} has no table {name}")
         table = self._tables[name]
         rows = self._read(table.schema, table.parts)
         if not table.change_sets:
@@ -88,6 +90,7 @@ class Store(Tables):
         """Add rows to a table."""
         part = self._write(name, rows)
         self._tables.setdefault(name, _Table(_schema_of(rows))).parts.append(part)
+        self._merge_if_scattered(name)
 
     def upsert(self, name: str, rows: DataFrame, key: str, removed: str = "false") -> DataFrame:
         """Replace or add rows by a unique, non-null key, and return them as written.
@@ -102,8 +105,7 @@ class Store(Tables):
         change_set = self._write(name, rows.withColumns(marks))
         table.key = key
         table.change_sets.append(change_set)
-        if len(table.change_sets) >= MAX_CHANGE_SETS:
-            self.replace(name, self[name])
+        self._merge_if_scattered(name)
         return self._read(table.schema, [change_set]).where(f"NOT ({removed})")
 
     def commit(self, **progress: object) -> None:
@@ -123,6 +125,11 @@ class Store(Tables):
         """A subfolder name for the next commit that no other attempt at it will choose."""
         return f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
+    def _merge_if_scattered(self, name: str) -> None:
+        table = self._tables[name]
+        if len(table.parts) + len(table.change_sets) > MAX_FOLDERS:
+            self.replace(name, self[name])
+
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{self.unused_name()}"
         rows.write.parquet(f"{self.folder}/{part}")

@@ -23,7 +23,7 @@ from tests.worked_example import TABLES
 
 @pytest.fixture(scope="module")
 def output(spark, tmp_path_factory):
-    """A whole run over the worked example that stopped at its last stage and was started again."""
+    """A whole run over the worked example: stopped, started anew, stopped again and resumed."""
     folder = tmp_path_factory.mktemp("run")
     (folder / "portal").mkdir()
     users = [list(PORTAL_HEADERS.values()), *TABLES["portal_export"]]
@@ -31,9 +31,10 @@ def output(spark, tmp_path_factory):
     (folder / "portal" / "readme.txt").write_text("not an export")
     erp = write_erp_files(folder / "erp", TABLES)
     command = ["run", erp, str(folder / "portal"), str(folder / "out"), "--loaded-at", "2026-07-01 06:00"]
-    with stopping_before_commit("action_plan"):
-        main(command)
-    assert main(command) == 0
+    for stage in ("audit", "action_plan"):
+        with stopping_before_commit(stage):
+            main(command)
+    assert main([*command, "--resume"]) == 0
     return str(folder / "out")
 
 
@@ -72,6 +73,11 @@ def test_a_filtered_export_replaces_the_whole_one(spark, output, tmp_path):
     }
 
 
+def test_resuming_repeats_no_finished_stage(spark, output):
+    commits = {stage: Store(spark, f"{output}/{stage}").version for stage in ("star", "audit", "action_plan")}
+    assert commits == {"star": 2, "audit": 1, "action_plan": 1}
+
+
 def test_the_star_holds_two_facts_four_dimensions_and_the_stamp(spark, output):
     star = Store(spark, f"{output}/star")
     assert sorted(star) == sorted([*STAR_TABLES, STAMP])

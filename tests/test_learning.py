@@ -72,6 +72,13 @@ def test_features_know_nothing_after_the_cutoff_nor_the_blocked_flag(awkward_mod
     assert_same_rows(full.drop(question.label).collect(), blind.drop(question.label).collect())
 
 
+def test_a_model_of_another_question_is_refused(spark, example, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(label=outlook.LAPSE.label)
+    with pytest.raises(ValueError, match="no model of who has adopted"):
+        outlook.ADOPTION.score_present(example, store)
+
+
 def held_out_scores(spark, rows, partitions=2):
     examples = small_table(spark, rows, "id bigint, y int, x double, kind string")
     _, scored = cross_fit(examples.repartition(partitions, "id"), "id", "y", ["x"], ["kind"])

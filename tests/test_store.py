@@ -55,7 +55,7 @@ def test_the_last_of_many_commits_is_found(open_store):
 
 
 def test_upserts_and_removals_survive_compaction(spark, open_store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     batches = [{1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "x", 1: None}, {3: "d"}, {2: None, 4: "e"}]
     for batch in batches:
@@ -71,6 +71,15 @@ def test_upserts_and_removals_survive_compaction(spark, open_store, monkeypatch)
     assert store.lookup("t", spark.range(1, 4).toDF("k")).collect() == [(3, "d")]
 
 
+def test_many_appends_do_not_leave_many_folders(spark, open_store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store = open_store()
+    for key in range(5):
+        store.append("t", pairs(spark, (key, "v")))
+    assert len(store.folders_in_use()) <= 2
+    assert sorted(store["t"].collect()) == [(key, "v") for key in range(5)]
+
+
 def test_a_failed_export_leaves_the_previous_edition_current(spark, tmp_path):
     target = str(tmp_path)
     assert current_edition(spark, target) == target
