@@ -47,6 +47,7 @@ def channel_revenue_uplift(model: BusinessModel, months: int = 6) -> DataFrame:
         )
     )
     compared = lookup_join(units, groups.where("group_adopters > 0"), _PEER_GROUP, "inner", "customer_id")
+    # A unit's surprise is its change beyond that of its peers; the uplift is the adopters' mean surprise.
     marked = compared.withColumn("cycle", cycle_start_year("month", model.rules.cycle_start_month)).select(
         "*",
         *named(
@@ -55,6 +56,7 @@ def channel_revenue_uplift(model: BusinessModel, months: int = 6) -> DataFrame:
             surprise="coalesce(after - before - peer_change, 0) / 100",
         ),
     )
+    # A customer's influence is how far it pulls that estimate, as an adopter and as a peer together.
     per_customer = aggregate_levels(
         marked,
         ["customer_id"],

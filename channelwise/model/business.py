@@ -22,6 +22,8 @@ VIEW_NAMES = ("fact_sales", "dim_customer", "dim_seller", "customer_branch_bridg
 class BusinessModel:
     """Wires the source tables into the model. Each table is a plan, built when it is first used.
 
+    Building one may run a small job, to find the anchor or the hot keys of a join.
+
     Args:
         tables: the source tables by their ERP names; only those that are needed must be present.
         as_of: the moment that time windows count back from, instead of the latest movement.

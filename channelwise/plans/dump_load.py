@@ -24,7 +24,7 @@ QUARANTINE = "quarantine"
 def load_dump(lines: DataFrame, target: str, names: Iterable[str] | None = None) -> Store:
     """Replace the typed tables and the quarantine by those of this dump.
 
-    Every typed row keeps its ``line_id``; a quarantined line keeps its file, number, text and reason.
+    Every typed row keeps its ``_line_id``; a quarantined line keeps its file, number, text and reason.
 
     Args:
         names: load only the lines of these tables, instead of all lines.
@@ -59,6 +59,6 @@ def line_outcomes(store: Store) -> DataFrame:
 
 def _loaded_lines(tables: Tables) -> DataFrame:
     return append_all(
-        rows.selectExpr("line_id", f"'{name}' AS erp_table", "'loaded' AS outcome")
+        rows.selectExpr("_line_id AS line_id", f"'{name}' AS erp_table", "'loaded' AS outcome")
         for name, rows in tables.items()
     )

@@ -43,7 +43,8 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
 
     The result always equals a full rebuild. But after the first run, the only invoices looked at again are
     those that changed, those that the window's start has passed over, and those of customers whose entry in
-    the register changed. A run date that is not after the last finished one changes nothing.
+    the register changed; new rules rebuild the fact. A run date that is not after the last finished one
+    changes nothing.
     """
     store = Store(tables["movnfs_feed"].sparkSession, target)
     last_run = store.progress.get("run_date") and date.fromisoformat(store.progress["run_date"])
@@ -60,7 +61,7 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
     def fact_of(rows: DataFrame) -> DataFrame:
         return BusinessModel({"movnfs": rows, "cadcli": register}, rules, anchor).fact_sales
 
-    if old_anchor and anchor:
+    if old_anchor and anchor and store.progress["rules"] == repr(rules):
         starts = [months_before(local_time(moment), rules.window_months) for moment in (old_anchor, anchor)]
         revisited = invoices.where(F.col("dat_emissao").between(F.least(*starts), F.greatest(*starts)))
         if register_changed:
@@ -76,7 +77,12 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
     if register_changed:
         store.replace(_CUSTOMERS, register.select("cod_cli", "cgc_cpf"))
     store.replace(STAMP, refresh_stamp(store.spark, run_date))
-    store.commit(run_date=run_date.isoformat(), anchor=anchor and anchor.isoformat(), register=fingerprint)
+    store.commit(
+        run_date=run_date.isoformat(),
+        anchor=anchor and anchor.isoformat(),
+        register=fingerprint,
+        rules=repr(rules),
+    )
     log.info("refreshed the sales fact in %s through %s; its anchor is %s", target, run_date, anchor)
     return store
 

@@ -77,7 +77,7 @@ def invoice_csv_read(spark: SparkSession, data_dir: str, target: str | None = No
     lines = open_tables(spark, data_dir)["erp_csv"]
     invoices = load_dump(lines, target or new_folder(spark, "invoice-dump"), ["movnfs"])["movnfs"]
     key, *others = ERP_TABLES["movnfs"].columns
-    return invoices.select(key, "line_id", *others)
+    return invoices.selectExpr(key, "_line_id AS line_id", *others)
 
 
 INVOICE_CSV_READ_SQL = with_terms(

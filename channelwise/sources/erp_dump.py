@@ -55,11 +55,11 @@ def field_of(table: ErpTable, column: str) -> str:
 
 
 def accepted_records(lines: DataFrame, name: str) -> DataFrame:
-    """One table's good lines as typed rows with their ``line_id``. Of a repeated key the first line wins."""
+    """One table's good lines as typed rows with their ``_line_id``. Of a repeated key the first wins."""
     table = ERP_TABLES[name]
     good = split_lines(data_lines(lines).where(F.col("erp_table") == name)).where(_problem(table).isNull())
     values = {field.name: typed_value(field_of(table, field.name), field.type) for field in table.fields}
-    return first_per_key(good.select(*named(**values), "line_id"), table.key, ["line_id"])
+    return first_per_key(good.select(*named(**values, _line_id="line_id")), table.key, ["_line_id"])
 
 
 def with_reason(rejected: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def start_daily_revenue(
         standing = model.with_tables(movnfs=StandingInvoices(model.tables["movnfs"], store).everything())
         return {DAILY_TOTALS: sales_totals(standing.sales_history, *_KEYS)}
 
-    basis = register_fingerprint(model.tables["cadcli"])
+    basis = register_fingerprint(model.tables["cadcli"]) + repr(model.rules)
     return stream_into_store(feed, target, opening_tables, apply_batch, every, basis)
 
 

@@ -40,5 +40,5 @@ def start_last_purchases(
         standing = model.with_tables(movnfs=StandingInvoices(model.tables["movnfs"], store).everything())
         return {LAST_PURCHASE: standing.last_purchase}
 
-    basis = register_fingerprint(model.tables["cadcli"])
+    basis = register_fingerprint(model.tables["cadcli"]) + repr(model.rules)
     return stream_into_store(feed, target, opening_tables, apply_batch, every, basis)

@@ -104,10 +104,10 @@ def test_a_dump_folder_is_loaded_line_by_line(spark, tmp_path):
     load_dump(lines, target)
     store = load_dump(lines, target)
 
-    sellers = sorted(store["cadven"].drop("line_id").collect())
+    sellers = sorted(store["cadven"].drop("_line_id").collect())
     assert sellers == [(7, ' A, "B" ', 0, None), (11, "E", None, 900)]
     invoice = (1, datetime(2024, 2, 29, 10), 5, 1, None, -12.5, 7, "V", None)
-    assert store["movnfs"].drop("line_id").collect() == [invoice]
+    assert store["movnfs"].drop("_line_id").collect() == [invoice]
     quarantine = store[QUARANTINE].collect()
     assert all(row.line_text == files[row.file_name][row.line_no - 1] for row in quarantine)
     assert sorted((row.file_name, row.line_no, row.reason) for row in quarantine) == [

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from channelwise import BusinessModel
+from channelwise import BusinessModel, Rules
 from channelwise.plans.integration_history import integration_periods, merge_exports
 from channelwise.plans.invoice_merge import FACT, INVOICES, merge_invoice_feed, refresh_sales
 from channelwise.plans.star_refresh import STAMP
@@ -56,6 +56,14 @@ def test_the_fact_follows_customers_who_are_added_removed_or_corrected(awkward_m
     assert_same_rows(store[FACT].collect(), rebuilt.fact_sales.collect())
 
 
+def test_new_rules_reach_the_invoices_that_did_not_change(awkward_model, tmp_path):
+    tables, rules = awkward_model.tables, Rules(channel_layout="EDI", window_months=36)
+    refresh_sales(tables, str(tmp_path), date(2026, 8, 1))
+    store = refresh_sales(tables, str(tmp_path), date(2026, 8, 2), rules)
+    rebuilt = BusinessModel({"movnfs": store[INVOICES], "cadcli": tables["cadcli"]}, rules)
+    assert_same_rows(store[FACT].collect(), rebuilt.fact_sales.collect())
+
+
 def test_exports_merged_one_by_one_give_the_whole_history(awkward_model, awkward_dir, tmp_path):
     history, target = awkward_model.tables["portal_history"], str(tmp_path)
     for day in EXPORT_DATES:

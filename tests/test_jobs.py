@@ -121,6 +121,20 @@ def test_a_refused_load_ends_with_a_message_and_a_failing_status(spark, tmp_path
     assert "cadsup.cod_supervisor: 2 rows break primary_key" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "table"),
+    [
+        ("refresh-sales", ["--run-date", "2026-07-31"], "fact_sales"),
+        ("merge-exports", [], "open_periods"),
+        ("stream", ["activations"], "activation_notices"),
+        ("stream", ["portal-accounts"], "portal_accounts"),
+    ],
+)
+def test_update_commands_fill_their_target(spark, awkward_dir, tmp_path, command, options, table):
+    assert main([command, awkward_dir, str(tmp_path), *options]) == 0
+    assert not Store(spark, str(tmp_path))[table].isEmpty()
+
+
 def test_the_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

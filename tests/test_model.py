@@ -166,3 +166,7 @@ def test_views_store_no_copy_and_follow_their_sources(spark, tmp_path):
     write_table(tmp_path / "movnfs.parquet" / "new.parquet", "movnfs", [newer])
     session.catalog.refreshTable("fact_sales")
     assert values(session.table("fact_sales"), "invoice_id") == [2, 3, 4, 5, 12]
+
+    sources = BusinessModel.read(session, str(tmp_path)).tables
+    BusinessModel(sources, as_of=datetime(2028, 1, 1)).publish_views()
+    assert values(session.table("fact_sales"), "invoice_id") == [2, 3, 4, 12]

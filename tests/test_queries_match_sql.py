@@ -1,5 +1,6 @@
 """Every query with a fixed result against its statement in plain SQL, on three kinds of data."""
 
+import math
 import sys
 from functools import partial
 
@@ -17,6 +18,16 @@ STATEMENTS = {
 FIXED = [name for name, statement in STATEMENTS.items() if statement]
 OPEN = [name for name, statement in STATEMENTS.items() if not statement]
 
+# The columns that identify a row of an open-ended result, where that is not ``customer_id``.
+OPEN_KEYS = {
+    "approx_buyer_counts": ["month", "branch", "channel"],
+    "approx_ticket_quantiles": ["cycle_start_year", "branch_id", "channel"],
+    "channel_revenue_uplift": ["adoption_cycle"],
+    "defect_injection": ["defect", "record_id"],
+    "learned_customer_linkage": ["cnpj", "nome", "municipio", "uf"],
+    "report_page_tables": ["table_name"],
+}
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, tmp_path_factory):
@@ -57,3 +68,12 @@ def test_open_ended_query_finds_nothing_in_empty_tables(results, name, data):
     columns, rows, _ = results[data, name].result()
     assert columns
     assert all(row.asDict().get("row_count") == 0 for row in rows)
+
+
+@pytest.mark.parametrize("data", ["awkward"])
+@pytest.mark.parametrize("name", [name for name in OPEN if name != "portal_folder_load"])
+def test_open_ended_query_gives_one_finite_row_per_key(results, name, data):
+    _, rows, _ = results[data, name].result()
+    keys = {tuple(row[column] for column in OPEN_KEYS.get(name, ["customer_id"])) for row in rows}
+    assert 0 < len(rows) == len(keys)
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

@@ -1,5 +1,6 @@
 """Streams reach the same result whatever the order, the batches and the moment of a stop."""
 
+import os
 import shutil
 from functools import partial
 from unittest import mock
@@ -10,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from channelwise.cli import main
 from channelwise.queries import updates
 from channelwise.sources.store import Store
+from channelwise.sources.tables import stream_table
+from channelwise.streaming.feed_audit import DAILY_FIGURES, start_feed_audit
 from tests.support import assert_matches_sql, in_background, write_table, write_tables
 
 SOURCES = {
@@ -70,6 +73,24 @@ def test_a_restart_catches_up_with_the_customer_register(spark, awkward, awkward
     assert_matches_sql(result, awkward_dir, getattr(updates, f"{name.upper()}_SQL"))
 
 
+def test_a_running_stream_takes_in_a_file_dated_long_ago(spark, awkward, awkward_dir, tmp_path):
+    feed, landing, target = awkward["movnfs_feed"], tmp_path / "movnfs_feed.parquet", str(tmp_path / "audit")
+    write_table(landing / "new.parquet", "movnfs_feed", feed[::2])
+    write_table(tmp_path / "old.parquet", "movnfs_feed", feed[1::2])
+    os.utime(tmp_path / "old.parquet", (1e9, 1e9))
+
+    query = start_feed_audit(stream_table(spark, str(tmp_path), "movnfs_feed"), target, every="1 second")
+    try:
+        query.processAllAvailable()
+        os.link(tmp_path / "old.parquet", landing / "old.parquet")
+        # The first wait may end with a trigger that listed the folder just before the file landed.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(Store(spark, target)[DAILY_FIGURES], awkward_dir, updates.STREAM_FEED_AUDIT_SQL)
+
+
 def test_a_stream_that_lost_its_offsets_refuses_to_start(spark, awkward_dir, tmp_path):
     main(["stream", awkward_dir, str(tmp_path / "audit"), "feed-audit"])
     shutil.copytree(tmp_path / "audit", tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
