@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -31,6 +32,7 @@ _DECODING_ERRORS = (
     RuntimeError,
     ValueError,
     csv.Error,
+    lzma.LZMAError,
     zipfile.BadZipFile,
     zlib.error,
 )

@@ -1,9 +1,14 @@
 """Reading the portal's folder, and writing its layout. All files are made up for the tests."""
 
+from random import Random
+
+import pyarrow as pa
+
 from channelwise import Rules
 from channelwise.plans.portal_exchange import export_regions, load_portal_files
 from channelwise.queries.file_exchange import portal_folder_load
 from channelwise.sources.editions import current_edition
+from channelwise.sources.export_decoding import decode_batches
 from channelwise.sources.portal_folder import read_folder
 from channelwise.sources.schemas import PORTAL_HEADERS
 from channelwise.sources.store import Store
@@ -44,7 +49,10 @@ def test_number_rich_text_and_unaddressed_cells(spark, tmp_path):
 
 def test_stray_files_give_no_rows_and_are_listed_with_a_reason(spark, tmp_path):
     good = workbook_bytes({"Relatorio": [HEADER, USER]})
+    large = workbook_bytes({"Relatorio": [HEADER, *([str(n * 7919**3)] for n in range(4000))]})
+    method_at = large.index(b"PK\x01\x02") + 10
     strays = {
+        "wrong_codec.xlsx": (large[:method_at] + b"\x0e" + large[method_at + 1 :], "unreadable"),
         "backup.bak": (good, "neither .xlsx nor .csv"),
         "~$lock.xlsx": (b"\x00\x01", "unreadable"),
         "cut.xlsx": (good[: len(good) // 2], "unreadable"),
@@ -64,6 +72,22 @@ def test_stray_files_give_no_rows_and_are_listed_with_a_reason(spark, tmp_path):
     assert reasons == {name: reason for name, (_, reason) in strays.items()}
 
 
+def test_no_corruption_of_a_workbook_stops_the_decoder_or_changes_a_row():
+    random, good = Random(0), workbook_bytes({"Relatorio": [HEADER, USER]}, shared_strings=True)
+
+    def corrupted():
+        content = bytearray(good)
+        for _ in range(random.randint(1, 3)):
+            content[random.randrange(len(good))] = random.choice([0, 1, 12, 14, 255, random.randrange(256)])
+        return bytes(content)
+
+    contents = [corrupted() for _ in range(10_000)]
+    files = pa.record_batch({"file_name": ["a.xlsx"] * len(contents), "file_bytes": contents})
+    rows = pa.Table.from_batches(decode_batches([files], "Relatorio", PORTAL_HEADERS)).to_pylist()
+    assert len(rows) == len(contents)
+    assert all(row["skip_reason"] or [row[column] for column in PORTAL_HEADERS] == USER for row in rows)
+
+
 def test_sheet_and_headers_follow_the_rules(spark, tmp_path):
     rules = Rules.from_dict({"portal_sheet": "Users", "portal_headers": {"portal": "Member"}})
     book = workbook_bytes({"Users": [list(rules.portal_headers.values()), USER]})
