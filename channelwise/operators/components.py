@@ -3,29 +3,20 @@
 Records with the same key are tied to the lowest of them, which takes one link per record instead of all
 pairs. The links are then contracted repeatedly: every node merges into whichever of its neighbours, or
 itself, draws the lowest random number. That shrinks any graph, long chains included, by a constant share
-per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass merges
+into the lowest neighbour instead, which finishes at once every group that is tied to its lowest member.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.functions.columns import named
 from channelwise.operators.joins import append_all, lookup_join
-from channelwise.sources.scratch import checkpoint, stage
-
-# Once this few links are left (16 MB), one task finishes them faster than further passes would.
-SMALL_GRAPH_LINKS = 1_000_000
-
-# Ship the task function with the job, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from channelwise.sources.scratch import stage
 
 
 def link_by_shared_keys(records: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -40,23 +31,24 @@ def link_by_shared_keys(records: DataFrame, node: str, keys: Sequence[str]) -> D
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each linked ``node``, its ``component``: the lowest node that any chain of links reaches."""
+    """For each linked ``node``, its ``component``: the lowest node that any chain of links reaches.
+
+    The ends ``a`` and ``b`` of the links may have any ordered type, and must not be null.
+    """
     merges = []
-    links = checkpoint(links)
-    while links.count() > SMALL_GRAPH_LINKS:
+    # A checkpoint would keep Spark's size estimate, which multiplies with every join of every pass.
+    links = stage(links)
+    while not links.isEmpty():
         merges.append(stage(_draw_merges(links, seed=len(merges))))
         moved = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
         remaining = moved.where("a <> b").select(*named(a="least(a, b)", b="greatest(a, b)"))
-        # A checkpoint would keep Spark's size estimate, which multiplies with every join of every pass.
         links = stage(remaining.distinct())
-
-    found = links.repartition(1).mapInArrow(_label_small_graph, "node bigint, into bigint")
     if not merges:
-        return found.withColumnRenamed("into", "component")
+        return links.select(*named(node="a", component="b"))
 
     # A node can name one component that ended early and, a pass later, be merged into another. So each
     # label carries the pass in which its component ran out of links.
-    labelled = found.select("node", *named(label=f"struct({len(merges)} AS ended, into)"))
+    labelled = merges.pop().select("node", *named(label=f"struct({len(merges)} AS ended, into)"))
     for number, merge in reversed(list(enumerate(merges))):
         later = lookup_join(merge, labelled.withColumnRenamed("node", "into"), ["into"], spread_by="node")
         label = f"coalesce(label, struct({number} AS ended, into))"
@@ -67,26 +59,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _draw_merges(links: DataFrame, seed: int) -> DataFrame:
     choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(*named(into=f"min_by(choice, xxhash64({seed}, choice))"))
+    drawn = f"min_by(choice, xxhash64({seed}, choice))" if seed else "min(choice)"
+    return choices.groupBy("node").agg(*named(into=drawn))
 
 
 def _follow(links: DataFrame, end: str, merges: DataFrame) -> DataFrame:
     moved = lookup_join(links, merges.withColumnRenamed("node", end), [end], "inner")
     return moved.withColumn(end, F.col("into")).drop("into")
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree's root to the lowest root next to it and flatten, until no link joins two trees."""
-    links = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.concatenate(links), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "into": nodes[root]})
