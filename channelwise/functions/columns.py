@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,14 @@ def named(**expressions: str | Column) -> list[Column]:
     ]
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with no column of the rows."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def flag(condition: str) -> Column:
     """1 where the condition holds, and 0 where it is false or null."""
     return F.expr(f"if({condition}, 1, 0)")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelwise.functions.columns import spare_name
 from channelwise.session import shuffle_partitions
 from channelwise.sources.scratch import checkpoint, checkpoint_all
 
@@ -18,8 +20,10 @@ HOT_KEY_SHARE = 0.002
 # Hot keys are looked for in this share of the rows. It only steers the layout: every row is joined.
 HOT_KEY_SAMPLE = 0.05
 
-# The most keys that are broadcast to spare a large table its shuffle: about 200 MB as a hash table.
-MAX_BROADCAST_KEYS = 5_000_000
+# The largest hash table of keys that is broadcast to spare a large table its shuffle, and what a key takes
+# in it beside its own bytes.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 48
 
 # Rows within this share of the broadcast threshold are too few for any skew among them to matter.
 _TRIVIAL_SHARE = 0.05
@@ -41,8 +45,8 @@ def lookup_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        spread_by: a column that varies within a key. Without one, a row is placed by its input
-            partition, which also parts exact copies and stays the same when a task is retried.
+        spread_by: a column that varies within a key. Without one, a row is placed by all its values
+            and its input partition, which parts exact copies too and stays the same when a task is retried.
         costly: ``rows`` is more than a scan, so checkpoint it rather than compute it for both passes.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -55,29 +59,38 @@ def lookup_join(
     hot = _hot_values(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    spread = _salted(rows, key_hash, spread=hot, spread_by=spread_by)
-    return spread.join(_salted(lookup, key_hash, copied=hot), [*keys, "_salt"], how).drop("_salt")
+    salts = _ways(key_hash, dict.fromkeys(hot, shuffle_partitions(rows.sparkSession)))
+    salt = spare_name(rows, "_salt")
+    return _spread(rows, salt, salts, spread_by).join(_copied(lookup, salt, salts), [*keys, salt], how).drop(salt)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have hot keys; each is spread on the side where it is hot."""
+    """An inner join in which either side may have hot keys; each is spread on the side where it is hot.
+
+    A key that is hot on both sides is spread over a square grid: a left row goes to one line of it and a
+    right row to one column. So either is copied to the square root of the partitions, not to all of them.
+    """
     if _is_small(left) or _is_small(right):
         return left.join(right, list(keys))
 
     left, right = checkpoint_all(left, right)
     key_hash = _key_hash(left, keys)
-    hot_left = _hot_values(left, key_hash)
-    hot_right = _hot_values(right, key_hash) - hot_left
-    salted_left = _salted(left, key_hash, spread=hot_left, copied=hot_right)
-    salted_right = _salted(right, key_hash, spread=hot_right, copied=hot_left)
-    return salted_left.join(salted_right, [*keys, "_salt"]).drop("_salt")
+    hot_left, hot_right = _hot_values(left, key_hash), _hot_values(right, key_hash)
+    partitions = shuffle_partitions(left.sparkSession)
+    # The grid has about four cells per partition, as hashing deals the cells out unevenly.
+    grid = dict.fromkeys(hot_left & hot_right, math.isqrt(4 * partitions))
+    lines = _ways(key_hash, dict.fromkeys(hot_left, partitions) | grid)
+    columns = _ways(key_hash, dict.fromkeys(hot_right, partitions) | grid)
+    in_lines = _copied(_spread(left, "_line", lines), "_column", columns)
+    in_columns = _copied(_spread(right, "_column", columns), "_line", lines)
+    return in_lines.join(in_columns, [*keys, "_line", "_column"]).drop("_line", "_column")
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose key is in ``keys``, a much smaller table of one short column.
+    """The rows of a large table whose key is in ``keys``, a much smaller table of one column.
 
-    The keys are counted first. Up to ``MAX_BROADCAST_KEYS`` they are broadcast, so that the table is
-    filtered as it is scanned; beyond that, both sides are shuffled.
+    The keys are measured first. Up to ``MAX_BROADCAST_BYTES`` they are broadcast, so that the table is
+    filtered as it is scanned. Beyond that, or if the session forbids broadcasts, both sides are shuffled.
     """
     return _filter_by_keys(table, keys, "left_semi")
 
@@ -100,7 +113,7 @@ def append_all(frames: Iterable[DataFrame]) -> DataFrame:
 def _filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if _is_small(keys) or _is_small(table):
         found = table.join(keys, keys.columns, how)
-    elif keys.count() <= MAX_BROADCAST_KEYS:
+    elif _broadcast_threshold(keys) > 0 and _hash_table_bytes(keys) <= MAX_BROADCAST_BYTES:
         found = table.join(F.broadcast(keys), keys.columns, how)
     else:
         found = lookup_join(table, keys.distinct(), keys.columns, how)
@@ -121,29 +134,39 @@ def _hot_values(rows: DataFrame, value: str) -> set[int]:
     return {item for item, count in frequent if count > total * max(HOT_KEY_SHARE, 0.5 / partitions)}
 
 
-def _salted(
-    rows: DataFrame,
-    key_hash: str,
-    spread: Collection[int] = (),
-    copied: Collection[int] = (),
-    spread_by: str | None = None,
-) -> DataFrame:
-    """Add ``_salt``: one of the salts for a key to spread, every salt for a key to copy, else 0."""
+def _ways(key_hash: str, ways: Mapping[int, int]) -> Column:
+    """Into how many parts a row's key is split: as given for its hash, or else 1."""
+    count = F.lit(1)
+    for number in sorted(set(ways.values())):
+        hashes = ", ".join(str(value) for value in sorted(ways) if ways[value] == number)
+        count = F.when(F.expr(f"{key_hash} IN ({hashes})"), number).otherwise(count)
+    return count
+
+
+def _spread(rows: DataFrame, salt: str, ways: Column, by: str | None = None) -> DataFrame:
+    """Give each row one of its key's salts."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    values = ["`{}`".format(name.replace("`", "``")) for name in ([by] if by else hashable)]
+    place = F.xxhash64(*values) if by else F.xxhash64(*values, F.spark_partition_id())
+    return rows.withColumn(salt, F.when(ways > 1, F.pmod(place, ways)).otherwise(0).cast("int"))
+
+
+def _copied(rows: DataFrame, salt: str, ways: Column) -> DataFrame:
+    """Copy each row to all of its key's salts."""
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+
+
+def _hash_table_bytes(keys: DataFrame) -> int:
+    """A bound on the size of a broadcast of the keys, from one pass over them."""
+    own = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns)))
+    return keys.agg(F.sum(own + _BYTES_PER_ENTRY)).first()[0] or 0
 
-    def among(hashes: Collection[int]) -> str:
-        return f"{key_hash} IN ({', '.join(map(str, sorted(hashes)))})"
 
-    salts = shuffle_partitions(rows.sparkSession)
-    place = f"xxhash64(`{spread_by}`)" if spread_by else "spark_partition_id()"
-    salt = f"if({among(spread)}, int(pmod({place}, {salts})), 0)" if spread else "0"
-    salted = rows.withColumn("_salt", F.expr(salt))
-    if copied:
-        all_salts = f"if({among(copied)}, sequence(0, {salts - 1}), array(_salt))"
-        salted = salted.withColumn("_salt", F.explode(F.expr(all_salts)))
-    return salted
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _is_small(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether Spark's size estimate is within a share of ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= share * threshold
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= share * _broadcast_threshold(rows)

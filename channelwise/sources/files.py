@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the file system and folder that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a JSON file."""
     file_system, location = _locate(spark, path)
