@@ -3,6 +3,7 @@
 import csv
 import io
 import zipfile
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -168,6 +169,21 @@ def edit_distance(first, second):
     return row[-1]
 
 
+def lowest_reachable(links):
+    neighbours = defaultdict(set)
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    lowest = {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in lowest:
+                lowest[node] = start
+                waiting += neighbours[node]
+    return lowest
+
+
 def with_check_digits(body):
     """A valid tax id from its first twelve digits."""
     for _ in range(2):

@@ -1,6 +1,6 @@
 """The table operators against brute force, on data where one key holds a third of the rows."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import pytest
@@ -12,7 +12,7 @@ from channelwise.operators.joins import lookup_join, pair_join, rows_with_keys
 from channelwise.operators.narrowing import narrow_integral_columns
 from channelwise.operators.ranking import number_rows, rank_by_count
 from channelwise.sources.tables import small_table
-from tests.support import assert_same_rows, edit_distance
+from tests.support import assert_same_rows, edit_distance, lowest_reachable
 
 
 @pytest.fixture(scope="module")
@@ -126,21 +126,6 @@ def test_near_pairs_equal_all_pairs_within_two_edits(spark, monkeypatch, crowded
     assert_same_rows(near_match.near_pairs(*tables, within=["state"]).collect(), expected)
 
 
-def lowest_reachable(links):
-    neighbours = defaultdict(set)
-    for a, b in links:
-        neighbours[a].add(b)
-        neighbours[b].add(a)
-    lowest = {}
-    for start in sorted(neighbours):
-        waiting = [start]
-        while waiting:
-            if (node := waiting.pop()) not in lowest:
-                lowest[node] = start
-                waiting += neighbours[node]
-    return lowest
-
-
 @pytest.mark.parametrize("small_graph", [0, 60, 10_000])
 def test_components_follow_chains_of_any_length(spark, monkeypatch, small_graph):
     monkeypatch.setattr(components, "SMALL_GRAPH_LINKS", small_graph)
