@@ -6,6 +6,8 @@ token ids, are reported by their digests.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
 
 
+# The columns that depend on no alias.
+FITTING_URL_RULES_SQL = f"""
+    SELECT page_id, host, path, (
+        SELECT arg_max(domain || prefix, length(domain || prefix))
+        FROM (VALUES {", ".join(map(str, URL_RULES))}) rules(domain, prefix, verdict)
+        WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS rule
+    FROM (SELECT page_id, regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
+            translate(regexp_extract(address, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host
+        FROM (SELECT page_id, coalesce(url, '') AS address FROM pages))"""
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, of how many items, and over how many words."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -88,6 +101,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_COUNTS_SQL = r"""
+    WITH split AS (
+        SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM documents),
+    placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    triples AS (
+        SELECT row_no, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS triple
+        FROM placed WINDOW text AS (PARTITION BY row_no ORDER BY place)),
+    repeats AS (FROM triples QUALIFY count(triple) OVER (PARTITION BY row_no, triple) > 1),
+    covered AS (SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(3) t(step) GROUP BY row_no)
+    SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+    FROM split LEFT JOIN covered USING (row_no)"""
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that repeat, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -44,6 +44,7 @@ class Part:
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_LOGIN = r"[^\s/@]*@"
 _SERVICES = "amqps?|mongodb|mysql|postgres|postgresql|rediss?|s3a?|s?ftp|smtps?|ssh"
 
 STRONG_PARTS = (
@@ -63,7 +64,7 @@ WEAK_PARTS = (
         weak=True,
     ),
     Part("host", ENDPOINT, rf"(?i)(?<![a-z])(?:endpoint|host|server|url){_IS}([\w.:/-]+)", 1, 4, True),
-    Part("service", ENDPOINT, rf"(?:://[^\s/@]*@|(?:{_SERVICES})://)([\w.-]+(?::\d+)?)", 1, weak=True),
+    Part("service", ENDPOINT, rf"(?:://{_LOGIN}|(?:{_SERVICES})://(?!{_LOGIN}))([\w.-]+(?::\d+)?)", 1, weak=True),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 

@@ -7,6 +7,8 @@ blocks one of its aliases and no rule allows one: an explicit allow takes preced
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ ALLOW, BLOCK = "allow", "block"
 
 # The groups are the host, the path and the query.
 _URL = r"://([^/?#]*)([^?#]*)(\?[^#]*|)"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Comments and scripts are matched as well, so that tags within them are passed over.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
@@ -78,7 +79,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, question mark or hash, with A to Z in lower case."""
-    return F.translate(F.regexp_extract(url, _URL, 1), _UPPER, _LOWER)
+    return F.translate(F.regexp_extract(url, _URL, 1), ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
@@ -118,7 +119,7 @@ def _resolve(base: Column, link: Column) -> Column:
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """For each ``node`` that a rule fits, the winning ``rule`` and whether it ``allows``."""
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-        F.translate("host", _UPPER, _LOWER).alias("domain"),
+        F.translate("host", ascii_uppercase, ascii_lowercase).alias("domain"),
         or_empty("path").alias("prefix"),
         (F.col("verdict") == ALLOW).alias("allows"),
     )
