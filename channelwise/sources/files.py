@@ -1,10 +1,11 @@
-"""Small control files on any file system that Spark can reach."""
+"""Folders and small control files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a ``qualified`` path, and the path in it: how a Python task opens files."""
+    if path.startswith("file:"):
+        return FileSystem.from_uri(path.removeprefix("file:"))
+    scheme, _, rest = path.partition("://")
+    authority, _, inside = rest.partition("/")
+    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return file_system, f"{root.rstrip('/')}/{inside}"
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a JSON file."""
     file_system, location = _locate(spark, path)

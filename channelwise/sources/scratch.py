@@ -50,7 +50,13 @@ def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet: later steps prune columns and know the true size."""
-    folder = new_folder(rows.sparkSession, "stage")
+    """Like ``checkpoint``, but through Parquet: later steps prune columns and know the true size.
+
+    The folder that this makes is released when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
