@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from channelwise.llm.batches import binary_array, flat_view, list_array
 
 # Texts are tokenized in slices of this many bytes.
 SLICE_BYTES = 2 << 20
 
-# The cache starts anew beyond this size. An entry takes its word, its ids and Python's bookkeeping.
-CACHE_BYTES = 128 << 20
-_ENTRY_OVERHEAD = 130
+# Beyond this size the cache drops its later half; frequent words tend to have come early.
+CACHE_BYTES = 56 << 20
 
 # Every white-space character beyond ASCII has one of these as its last byte but one in UTF-8.
 _MAYBE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -46,27 +45,31 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         data, bounds = flat_view(texts)
         cuts = _word_bounds(data, bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, word_bounds = flat_view(pa.array(encoded, pa.large_binary()).take(words.indices))
+        places = self._admit(words.dictionary).take(words.indices.to_numpy())
+        packed, word_bounds = flat_view(self._ids.take(places))
         return packed.view(np.int32), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        encoded = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode_words([words[at].decode() for at in new]), strict=True):
-            encoded[at] = self._known[words[at]] = array("i", ids).tobytes()
-            self._size += _ENTRY_OVERHEAD + len(words[at]) + 4 * len(ids)
-        return encoded
+    def _admit(self, words: pa.Array) -> np.ndarray:
+        """The place in the cache of each of some distinct words, once the missing ones are added."""
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words, self._ids = (cached[: len(cached) // 2] for cached in (self._words, self._ids))
+        asked_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.array(self._encode_words(words.take(new).cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
+        self._ids = pa.concat_arrays([self._ids, binary_array(*flat_view(ids)).cast(pa.large_binary())])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return places
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
