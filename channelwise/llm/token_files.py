@@ -26,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ from channelwise.llm.columns import or_empty
 from channelwise.llm.elias_fano import EliasFano
 from channelwise.llm.word_cache import SLICE_BYTES, WordCache, ids_array, ids_type
 from channelwise.session import shuffle_partitions
-from channelwise.sources.files import exists, qualified
+from channelwise.sources.files import arrow_location, exists, qualified
 from channelwise.sources.scratch import stage
 
 # A shard is closed once it holds this many ids or this many documents.
@@ -75,12 +75,13 @@ def write_token_files(
             ends, since each distinct word is encoded once.
     """
     spark = docs.sparkSession
-    folder = qualified(spark, folder)
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     definition = Path(tokenizer_file).read_text("utf-8")
     id_type = _id_type(Tokenizer.from_str(definition), end_id)
     encoder = per_worker(spark, partial(_word_encoder, definition))
+    files = shard_folder(spark, folder)
+    files.base_fs.create_dir(files.base_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for batch in batches:
@@ -93,7 +94,7 @@ def write_token_files(
         runs = encode(batches)
         for number, run in enumerate(runs):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}"
-            yield _write_shard(folder, name, chain([run], runs), id_type.itemsize, shard_tokens)
+            yield _write_shard(files, name, chain([run], runs), id_type.itemsize, shard_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     # The input partition breaks the last ties, or a mass of equal rows would land in one range.
@@ -112,11 +113,11 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     Args:
         packed: return the ids as little-endian unsigned 32-bit integers instead of a list.
     """
-    folder = qualified(spark, folder)
+    files = shard_folder(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-            shard = Shard(folder, listed["shard"])
+            shard = Shard(files, listed["shard"])
             for first, last in shard.runs():
                 ids, bounds = shard.token_ids(first, last)
                 columns = {
@@ -132,16 +133,22 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return manifest.mapInArrow(read, schema)
 
 
+def shard_folder(spark: SparkSession, folder: str) -> SubTreeFileSystem:
+    """The shards of a folder of token files, as a file system that tasks can use."""
+    file_system, root = arrow_location(qualified(spark, folder))
+    return SubTreeFileSystem(f"{root}/shards", file_system)
+
+
 class Shard:
     """Random access to the documents of one shard, which are numbered from 0."""
 
-    def __init__(self, folder: str, name: str) -> None:
-        self._files, self._path = _locate(folder, name)
-        with self._files.open_input_stream(f"{self._path}.idx") as file:
+    def __init__(self, files: FileSystem, name: str) -> None:
+        self._files, self._name = files, name
+        with self._files.open_input_stream(f"{self._name}.idx") as file:
             index = io.BytesIO(file.read())
         magic, self._id_bytes, self._first_id = struct.unpack(_HEADER, index.read(struct.calcsize(_HEADER)))
         if magic != _MAGIC:
-            raise ValueError(f"{self._path}.idx is not an index of token ids")
+            raise ValueError(f"{self._name}.idx is not an index of token ids")
         self._bounds, self._id_offsets = EliasFano.read(index), EliasFano.read(index)
 
     def __len__(self) -> int:
@@ -157,10 +164,10 @@ class Shard:
         """The token ids of the documents ``[first, last)``, and those documents' bounds in the shard."""
         bounds = self._bounds_of(first, last)
         start, end = int(bounds[0]) * self._id_bytes, int(bounds[-1]) * self._id_bytes
-        with self._files.open_input_file(f"{self._path}.bin") as file:
+        with self._files.open_input_file(f"{self._name}.bin") as file:
             data = file.read_at(end - start, start)
         if len(data) < end - start:
-            raise EOFError(f"{self._path}.bin is shorter than its index says")
+            raise EOFError(f"{self._name}.bin is shorter than its index says")
         return np.frombuffer(data, f"<u{self._id_bytes}"), bounds
 
     def runs(self) -> Iterator[tuple[int, int]]:
@@ -174,13 +181,11 @@ class Shard:
 
 
 def _write_shard(
-    folder: str, name: str, runs: Iterable[_Encoded], id_bytes: int, shard_tokens: int
+    files: FileSystem, name: str, runs: Iterable[_Encoded], id_bytes: int, shard_tokens: int
 ) -> pa.RecordBatch:
     """Write runs until the shard is full, and return its row of the manifest."""
-    files, path = _locate(folder, name)
-    files.create_dir(path.rpartition("/")[0])
     doc_ids, lengths, n_documents, n_tokens = [], [[0]], 0, 0
-    with files.open_output_stream(f"{path}.bin") as file:
+    with files.open_output_stream(f"{name}.bin") as file:
         for run in runs:
             file.write(run.ids.tobytes())
             doc_ids.append(run.doc_ids.drop_null().to_numpy().copy())
@@ -191,21 +196,13 @@ def _write_shard(
 
     known = np.concatenate(doc_ids)
     first_id = known[0] if len(known) else 0
-    with files.open_output_stream(f"{path}.idx") as file:
+    with files.open_output_stream(f"{name}.idx") as file:
         file.write(struct.pack(_HEADER, _MAGIC, id_bytes, first_id))
         file.write(EliasFano.of(np.cumsum(np.concatenate(lengths))).to_bytes())
         file.write(EliasFano.of((known - first_id).view(np.uint64)).to_bytes())
     return pa.record_batch({"shard": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
 
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a folder as Hadoop spells it, and a shard's path there without extension."""
-    scheme, _, path = folder.removeprefix("file:").rpartition("://")
-    authority, _, inside = path.partition("/")
-    files, root = FileSystem.from_uri(f"{scheme}://{authority}/" if scheme else "/")
-    return files, f"{root.rstrip('/')}/{inside}/shards/{name}"
-
-
 def _id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
     """The narrowest type for the ids, having checked that the tokenizer can be run word by word."""
     words = ["One", " word,", "  then", " 2\nmore"]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from channelwise.llm import queries
 from channelwise.llm.elias_fano import EliasFano
-from channelwise.llm.token_files import Shard, read_token_files, write_token_files
+from channelwise.llm.token_files import Shard, read_token_files, shard_folder, write_token_files
 from channelwise.llm.word_cache import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.llm.test_byte_bpe import TRICKY
@@ -65,7 +65,8 @@ def test_files_hold_all_ids_in_document_order(spark, tmp_path, vocabulary, ids_o
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
     on_disk = np.concatenate([np.fromfile(path, "<u2") for path in shards])
     assert len(shards) > 2 and on_disk.tolist() == [token for row in found for token in row.token_ids]
-    assert Shard(str(folder), shards[0].stem).token_ids(3, 4)[0].tolist() == found[3].token_ids
+    first_shard = Shard(shard_folder(spark, str(folder)), shards[0].stem)
+    assert first_shard.token_ids(3, 4)[0].tolist() == found[3].token_ids
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(folder), vocabulary, 2)
 
