@@ -20,9 +20,9 @@ def opening_versions(invoices: DataFrame) -> DataFrame:
     return invoices.selectExpr(*INVOICE_COLUMNS, "bigint(NULL) AS change_id", "'kept' AS merge_result")
 
 
-def register_fingerprint(register: DataFrame) -> str:
+def register_fingerprint(customers: DataFrame) -> str:
     """A short value that changes when a customer is added, removed or given another tax id."""
-    return register.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(cod_cli, cgc_cpf)))").first()[0]
+    return customers.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(customer_id, tax_id)))").first()[0]
 
 
 def newer_versions(changes: DataFrame, held: DataFrame) -> DataFrame:
@@ -44,3 +44,9 @@ def newer_versions(changes: DataFrame, held: DataFrame) -> DataFrame:
     return newer.selectExpr(
         *INVOICE_COLUMNS, "change_id", "if(predates_feed, 'updated', 'inserted') AS merge_result", "replaced"
     )
+
+
+def both_versions(accepted: DataFrame) -> DataFrame:
+    """``newer_versions`` as invoices with a ``sign``: 1 for the new version, -1 for the one it replaced."""
+    replaced = accepted.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign")
+    return accepted.selectExpr(*INVOICE_COLUMNS, "1 AS sign").union(replaced)

@@ -7,6 +7,8 @@ a third of the invoices weighs no more in a shuffle than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ ACTIVE = "active"
 LAPSED = "lapsed"
 NEVER = "never"
 
+# When a customer last moved, last bought and last used the channel, as aggregates over its movements.
+ACTIVITY = {
+    "last_movement_at": "max(issued_at)",
+    "last_sale_at": "max(if(is_sale, issued_at, NULL))",
+    "last_channel_sale_at": "max(if(is_sale AND by_channel, issued_at, NULL))",
+}
+
 
 def latest_sales(sales: DataFrame) -> DataFrame:
     """Per buyer, ``last_sale`` and ``last_channel_sale``: latest by time, then by invoice number."""
@@ -28,7 +37,9 @@ def latest_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def last_purchase(customers: DataFrame, latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def last_purchase(
+    customers: DataFrame, latest: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every customer with its ``latest_sales``. A missing date stays null, as "never" is the answer."""
 
     def branch(sale: str, no_sale: str) -> Column:
@@ -50,22 +61,13 @@ def last_purchase(customers: DataFrame, latest: DataFrame, rules: Rules = DEFAUL
             has_bought=flag("last_sale IS NOT NULL"),
             has_bought_channel=flag("last_channel_sale IS NOT NULL"),
         ),
+        *keep,
     )
 
 
 def customer_activity(movements: DataFrame) -> DataFrame:
     """Per customer code with a dated movement: when it last moved, last bought and last used the channel."""
-    return (
-        movements.where("issued_at IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                last_movement_at="max(issued_at)",
-                last_sale_at="max(if(is_sale, issued_at, NULL))",
-                last_channel_sale_at="max(if(is_sale AND by_channel, issued_at, NULL))",
-            )
-        )
-    )
+    return movements.where("issued_at IS NOT NULL").groupBy("customer_id").agg(*named(**ACTIVITY))
 
 
 def channel_adoption(sales: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelwise.functions.dates import local_time, months_before
+from channelwise.model.accounts import date_array
 from channelwise.model.business import BusinessModel
-from channelwise.model.changes import INVOICE_KEY, newer_versions, opening_versions, register_fingerprint
+from channelwise.model.changes import INVOICE_KEY, register_fingerprint
+from channelwise.model.dimensions import conform_customers
 from channelwise.operators.joins import overlay, rows_with_keys
 from channelwise.plans.star_refresh import STAMP, refresh_stamp
+from channelwise.plans.stored_invoices import INVOICES, accept_changes, number_ranges, standing_invoices
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
@@ -20,7 +23,6 @@ from channelwise.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-INVOICES = "movnfs"
 FACT = "fact_sales"
 
 # The customers and tax ids that the stored fact was built with.
@@ -33,7 +35,8 @@ def merge_invoice_feed(opening: DataFrame, changes: DataFrame, target: str) -> S
     An older version never replaces a newer one, so batches may overlap, repeat or come in any order.
     """
     store = Store(changes.sparkSession, target)
-    _merge(store, opening, changes)
+    standing_invoices(store, opening)
+    accept_changes(store, changes)
     store.commit()
     return store
 
@@ -43,19 +46,25 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
 
     The result always equals a full rebuild. But after the first run, the only invoices looked at again are
     those that changed, those that the window's start has passed over, and those of customers whose entry in
-    the register changed; new rules rebuild the fact. A run date that is not after the last finished one
-    changes nothing.
+    the register changed; new rules rebuild the fact. Feed rows that land after their day's run are taken in
+    by the next. An earlier run date changes nothing, nor does the last one again if no such row has landed.
     """
     store = Store(tables["movnfs_feed"].sparkSession, target)
     last_run = store.progress.get("run_date") and date.fromisoformat(store.progress["run_date"])
-    if last_run and run_date <= last_run:
+    if last_run and run_date < last_run:
+        return store
+    delivered = tables["movnfs_feed"].where(F.col("delivered_at") < local_time(run_date + timedelta(days=1)))
+    deliveries = _delivery_fingerprints(delivered)
+    new_days = [day for day, _ in deliveries.items() - store.progress.get("deliveries", {}).items()]
+    if run_date == last_run and not new_days:
         return store
 
-    changed = _merge(store, tables[INVOICES], _delivered(tables["movnfs_feed"], last_run, run_date))
+    standing_invoices(store, tables[INVOICES])
+    changed = accept_changes(store, _delivered_on(delivered, new_days)).drop("replaced")
     invoices, register = store[INVOICES], tables["cadcli"]
     old_anchor = store.progress.get("anchor") and datetime.fromisoformat(store.progress["anchor"])
     anchor = _latest_issue_time(invoices, likely_from=old_anchor)
-    fingerprint = register_fingerprint(register)
+    fingerprint = register_fingerprint(conform_customers(register))
     register_changed = fingerprint != store.progress.get("register")
 
     def fact_of(rows: DataFrame) -> DataFrame:
@@ -72,7 +81,7 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
         verdicts = numbers.join(fact_of(touched), "invoice_id", "left")
         store.upsert(FACT, verdicts, "invoice_id", removed="issue_date IS NULL")
     else:
-        store.replace(FACT, fact_of(invoices))
+        store.replace(FACT, fact_of(invoices), number_ranges(invoices, "invoice_id"))
 
     if register_changed:
         store.replace(_CUSTOMERS, register.select("cod_cli", "cgc_cpf"))
@@ -80,6 +89,7 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
     store.commit(
         run_date=run_date.isoformat(),
         anchor=anchor and anchor.isoformat(),
+        deliveries=deliveries,
         register=fingerprint,
         rules=repr(rules),
     )
@@ -87,10 +97,17 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
     return store
 
 
-def _delivered(feed: DataFrame, last_run: date | None, run_date: date) -> DataFrame:
-    """The run's changes. The last run's own day is read again, as it may have run before that day ended."""
-    changes = feed.where(F.col("delivered_at") < local_time(run_date + timedelta(days=1)))
-    return changes.where(F.col("delivered_at") >= local_time(last_run)) if last_run else changes
+def _delivery_fingerprints(feed: DataFrame) -> dict[str, str]:
+    """For each day of delivery, a short value that changes when a row is added. It reads two columns."""
+    fingerprint = F.expr("concat_ws(':', count(*), sum(CAST(xxhash64(change_id) AS decimal(28))))")
+    return dict(feed.groupBy(F.expr("string(date(delivered_at))")).agg(fingerprint).collect())
+
+
+def _delivered_on(feed: DataFrame, days: list[str]) -> DataFrame:
+    """The rows of some days. The lower bound lets the scan skip the files of earlier ones."""
+    dates = sorted(map(date.fromisoformat, days))
+    recent = feed.where(F.col("delivered_at") >= local_time(min(dates, default=None)))
+    return recent.where(F.array_contains(date_array(dates), F.col("delivered_at").cast("date")))
 
 
 def _differing_customers(known: DataFrame, register: DataFrame) -> DataFrame:
@@ -99,14 +116,6 @@ def _differing_customers(known: DataFrame, register: DataFrame) -> DataFrame:
     return checkpoint(entries.where("count = 1").selectExpr("cod_cli AS cod_cliente"))
 
 
-def _merge(store: Store, opening: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert without committing, and return the invoices that changed."""
-    if INVOICES not in store:
-        store.replace(INVOICES, opening_versions(opening))
-    held = store.lookup(INVOICES, changes.select(INVOICE_KEY))
-    return store.upsert(INVOICES, newer_versions(changes, held).drop("replaced"), INVOICE_KEY)
-
-
 def _latest_issue_time(invoices: DataFrame, likely_from: datetime | None) -> datetime | None:
     """The anchor. It nearly always moves forward, and looking there first skips almost every file."""
     if likely_from:

@@ -4,12 +4,16 @@ Plain Parquet has no transaction: a job that stops while overwriting leaves half
 goes to a new subfolder, and one small commit file, created last, says which subfolders make up each
 table and how far the job got. Readers see only committed tables, and a restart finds the state of the
 last finished run. Nothing is overwritten or deleted. One job writes to a store at a time.
+
+A table may be split into plain Parquet partitions. A lookup then reads only those of its keys.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +23,13 @@ from channelwise.operators.joins import rows_with_keys, rows_without_keys
 from channelwise.operators.ranking import first_per_key
 from channelwise.session import for_each
 from channelwise.sources import files
-from channelwise.sources.tables import Tables
+from channelwise.sources.tables import Tables, small_table
 
-# Appends and upserts are kept beside a table and applied on reading. Beyond this many it is rewritten.
+# Appends and upserts are kept beside a partition and applied on reading. Beyond this many it is rewritten.
 MAX_FOLDERS = 32
 
+_PARTITION = "partition_no"
+
 
 @dataclass
 class _Table:
@@ -31,6 +37,16 @@ class _Table:
     parts: list[str] = field(default_factory=list)
     key: str | None = None
     change_sets: list[str] = field(default_factory=list)
+    upserts: int = 0
+    split: str | None = None
+
+    def only(self, partitions: Container[str]) -> _Table:
+        """The table with just some of its partitions."""
+        parts, change_sets = (
+            [folder for folder in folders if _partition_of(folder) in partitions]
+            for folders in (self.parts, self.change_sets)
+        )
+        return dataclasses.replace(self, parts=parts, change_sets=change_sets)
 
 
 class Store(Tables):
@@ -52,12 +68,7 @@ class Store(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.folder} has no table {name}")
-        table = self._tables[name]
-        rows = self._read(table.schema, table.parts)
-        if not table.change_sets:
-            return rows
-        changes = self._read_changes(table)
-        return _standing(table, changes).union(rows_without_keys(rows, changes.select(table.key)))
+        return self._rows_of(self._tables[name])
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -69,17 +80,23 @@ class Store(Tables):
         return len(self._tables)
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of an upserted table with the given keys, picked out before its upserts are applied."""
+        """The rows with the given keys, from their partitions and before any upserts are applied."""
         table = self._tables[name]
+        if table.split:
+            table = table.only({str(row[0]) for row in keys.selectExpr(table.split).distinct().collect()})
         rows = rows_with_keys(self._read(table.schema, table.parts), keys)
         if not table.change_sets:
             return rows
         changes = rows_with_keys(self._read_changes(table), keys)
         return _standing(table, changes).unionByName(rows.join(changes, table.key, "left_anti"))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table anew, and return it as written."""
-        self._tables[name] = _Table(_schema_of(rows), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, split: str | None = None) -> DataFrame:
+        """Write a table anew, and return it as written.
+
+        Args:
+            split: SQL that turns the table's key into one of a bounded number of integer partitions.
+        """
+        self._tables[name] = _Table(_schema_of(rows), self._write(name, rows, split), split=split)
         return self[name]
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
@@ -88,8 +105,8 @@ class Store(Tables):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        part = self._write(name, rows)
-        self._tables.setdefault(name, _Table(_schema_of(rows))).parts.append(part)
+        table = self._tables.setdefault(name, _Table(_schema_of(rows)))
+        table.parts += self._write(name, rows, table.split)
         self._merge_if_scattered(name)
 
     def upsert(self, name: str, rows: DataFrame, key: str, removed: str = "false") -> DataFrame:
@@ -101,12 +118,12 @@ class Store(Tables):
         if name not in self:
             return self.replace(name, rows.where(f"NOT ({removed})"))
         table = self._tables[name]
-        marks = {"_change_set": F.lit(len(table.change_sets)), "_removed": F.expr(removed)}
-        change_set = self._write(name, rows.withColumns(marks))
-        table.key = key
-        table.change_sets.append(change_set)
+        table.key, table.upserts = key, max(table.upserts + 1, len(table.change_sets))
+        marks = {"_change_set": F.lit(table.upserts), "_removed": F.expr(removed)}
+        change_set = self._write(name, rows.withColumns(marks), table.split)
+        table.change_sets += change_set
         self._merge_if_scattered(name)
-        return self._read(table.schema, [change_set]).where(f"NOT ({removed})")
+        return self._read(table.schema, change_set).where(f"NOT ({removed})")
 
     def commit(self, **progress: object) -> None:
         """Publish everything written since the last commit, together with the job's progress."""
@@ -127,15 +144,32 @@ class Store(Tables):
 
     def _merge_if_scattered(self, name: str) -> None:
         table = self._tables[name]
-        if len(table.parts) + len(table.change_sets) > MAX_FOLDERS:
-            self.replace(name, self[name])
+        folders = Counter(map(_partition_of, table.parts + table.change_sets))
+        if scattered := {partition for partition, count in folders.items() if count > MAX_FOLDERS}:
+            merged = self._write(name, self._rows_of(table.only(scattered)), table.split)
+            self._tables[name] = table.only(folders.keys() - scattered)
+            self._tables[name].parts += merged
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, split: str | None) -> list[str]:
         part = f"{name}/{self.unused_name()}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
+        if not split:
+            rows.write.parquet(f"{self.folder}/{part}")
+            return [part]
+        placed = rows.withColumn(_PARTITION, F.expr(split)).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{part}")
+        written = (f"{part}/{entry}" for entry in files.list_names(self.spark, f"{self.folder}/{part}"))
+        return list(filter(_partition_of, written))
+
+    def _rows_of(self, table: _Table) -> DataFrame:
+        rows = self._read(table.schema, table.parts)
+        if not table.change_sets:
+            return rows
+        changes = self._read_changes(table)
+        return _standing(table, changes).union(rows_without_keys(rows, changes.select(table.key)))
 
     def _read(self, schema: str, parts: list[str]) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def _read_changes(self, table: _Table) -> DataFrame:
@@ -162,5 +196,10 @@ def _standing(table: _Table, changes: DataFrame) -> DataFrame:
     return changes.where("NOT _removed").drop("_change_set", "_removed")
 
 
+def _partition_of(folder: str) -> str:
+    """Empty for a table that is not split."""
+    return folder.partition(f"/{_PARTITION}=")[2]
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

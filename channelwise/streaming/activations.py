@@ -8,15 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from channelwise.functions.columns import named
 from channelwise.functions.money import money
 from channelwise.model.business import BusinessModel
+from channelwise.model.changes import register_fingerprint
 from channelwise.model.sales import conform_movements, valid_sales
 from channelwise.operators.joins import rows_with_keys
-from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
 from channelwise.sources.tables import small_table
 from channelwise.streaming.sink import stream_into_store
 
 NOTICES = "activation_notices"
 EARLIER_BUYERS = "earlier_channel_buyers"
+FIRST_SALES = "first_channel_sales"
 
 _NOTICE_SCHEMA = """customer_id bigint, change_id bigint, invoice_id bigint, issue_date date, branch_id int,
     amount decimal(18,2), seller_id bigint"""
@@ -28,28 +29,33 @@ def start_activations(
     """Keep one notice per registered customer whose first channel sale is in the feed.
 
     The stream's state is each customer's channel sale with the lowest ``change_id``, so a late, earlier
-    change replaces the notice, and a later cancellation does not withdraw it.
+    change replaces the notice, and a later cancellation does not withdraw it. A start with another
+    customer register first issues the notices anew, so that a customer registered late gets its own.
     """
     channel_sales = valid_sales(conform_movements(feed, model.rules, keep=["change_id"])).where("by_channel")
     first_sales = channel_sales.groupBy("customer_id").agg(
         *named(sale="min(struct(change_id, invoice_id, issue_date, branch_id, cents))")
     )
 
-    def opening_tables(_: Store) -> dict[str, DataFrame]:
-        return {
-            EARLIER_BUYERS: model.adoption.select("customer_id"),
-            NOTICES: small_table(feed.sparkSession, [], _NOTICE_SCHEMA),
-        }
+    no_notices = small_table(feed.sparkSession, [], _NOTICE_SCHEMA)
 
-    def apply_batch(store: Store, updates: DataFrame) -> None:
-        sales = checkpoint(updates.select("customer_id", "sale.*"))
+    def notices(store: Store, sales: DataFrame) -> DataFrame:
         buyers = sales.select("customer_id")
-        notices = (
+        return (
             sales.join(rows_with_keys(model.customers, buyers), "customer_id", "left_semi")
             .join(rows_with_keys(store[EARLIER_BUYERS], buyers), "customer_id", "left_anti")
             .join(rows_with_keys(model.assignments, buyers), ["customer_id", "branch_id"], "left")
             .withColumn("amount", money("cents"))
+            .select(no_notices.columns)
         )
-        store.upsert(NOTICES, notices.select(store[NOTICES].columns), "customer_id")
 
-    return stream_into_store(first_sales, target, opening_tables, apply_batch, every)
+    def fill(store: Store) -> None:
+        store.replace(EARLIER_BUYERS, model.adoption.select("customer_id"))
+        store.replace(NOTICES, notices(store, store[FIRST_SALES]) if FIRST_SALES in store else no_notices)
+
+    def apply_batch(store: Store, updates: DataFrame) -> None:
+        sales = store.upsert(FIRST_SALES, updates.select("customer_id", "sale.*"), "customer_id")
+        store.upsert(NOTICES, notices(store, sales), "customer_id")
+
+    basis = register_fingerprint(model.customers)
+    return stream_into_store(first_sales, target, fill, apply_batch, every, basis)

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelwise.functions.columns import named
 from channelwise.model.business import BusinessModel
-from channelwise.model.changes import register_fingerprint
+from channelwise.model.changes import both_versions, register_fingerprint
 from channelwise.model.sales import Sales, conform_movements, valid_sales
+from channelwise.operators.joins import rows_with_keys
+from channelwise.plans.stored_invoices import accept_changes, standing_invoices
 from channelwise.reports.measures import TOTALS, measures, roll_up, sales_totals
 from channelwise.sources.store import Store
 from channelwise.streaming.sink import stream_into_store
-from channelwise.streaming.standing_invoices import StandingInvoices, both_versions
 
 DAILY_TOTALS = "daily_totals"
 
@@ -30,21 +31,22 @@ def start_daily_revenue(
     """
 
     def apply_batch(store: Store, changes: DataFrame) -> None:
-        accepted = StandingInvoices(model.tables["movnfs"], store).accept(changes)
-        movements = conform_movements(both_versions(accepted), model.rules, keep=["sign"])
-        corrections = Sales(valid_sales(movements), model.customers).rows.select(
+        versions = both_versions(accept_changes(store, changes))
+        sales = valid_sales(conform_movements(versions, model.rules, keep=["sign"]))
+        buyers = rows_with_keys(model.customers, sales.select("customer_id").distinct())
+        corrections = Sales(sales, buyers).rows.select(
             *_KEYS, *named(**{total: f"sign * {part}" for total, part in TOTALS.items()})
         )
         # The totals have one row per day and branch, so rewriting them is cheap at any scale.
         totals = roll_up(store[DAILY_TOTALS].unionByName(corrections), _KEYS)
         store.replace(DAILY_TOTALS, totals.where(F.col("invoices") > 0))
 
-    def opening_tables(store: Store) -> dict[str, DataFrame]:
-        standing = model.with_tables(movnfs=StandingInvoices(model.tables["movnfs"], store).everything())
-        return {DAILY_TOTALS: sales_totals(standing.sales_history, *_KEYS)}
+    def fill(store: Store) -> None:
+        standing = model.with_tables(movnfs=standing_invoices(store, model.tables["movnfs"]))
+        store.replace(DAILY_TOTALS, sales_totals(standing.sales_history, *_KEYS))
 
-    basis = register_fingerprint(model.tables["cadcli"]) + repr(model.rules)
-    return stream_into_store(feed, target, opening_tables, apply_batch, every, basis)
+    basis = register_fingerprint(model.customers) + repr(model.rules)
+    return stream_into_store(feed, target, fill, apply_batch, every, basis)
 
 
 def daily_revenue(store: Store) -> DataFrame:

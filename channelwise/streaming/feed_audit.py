@@ -31,11 +31,11 @@ def start_feed_audit(feed: DataFrame, target: str, every: str | None = None) ->
     ``dropDuplicates`` would hold them all as stream state and send every copy of a change to one task.
     """
 
-    def opening_tables(_: Store) -> dict[str, DataFrame]:
+    def fill(store: Store) -> None:
         figures = ", ".join(f"{name} bigint" for name in ("deliveries", *_CHANGE_COUNTS, "max_delay_seconds"))
-        return {DAILY_FIGURES: small_table(feed.sparkSession, [], f"change_date date, {figures}")}
+        store.replace(DAILY_FIGURES, small_table(feed.sparkSession, [], f"change_date date, {figures}"))
 
-    return stream_into_store(feed, target, opening_tables, _apply_batch, every)
+    return stream_into_store(feed, target, fill, _apply_batch, every)
 
 
 def _apply_batch(store: Store, batch: DataFrame) -> None:

@@ -3,42 +3,85 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from channelwise.functions.columns import named
 from channelwise.model.business import BusinessModel
-from channelwise.model.changes import register_fingerprint
+from channelwise.model.changes import both_versions, register_fingerprint
 from channelwise.model.purchases import last_purchase, latest_sales
 from channelwise.model.sales import conform_movements, valid_sales
-from channelwise.operators.joins import rows_with_keys
+from channelwise.plans.stored_invoices import accept_changes, standing_invoices
+from channelwise.session import side_by_side
+from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
 from channelwise.streaming.sink import stream_into_store
-from channelwise.streaming.standing_invoices import StandingInvoices, both_versions
 
 LAST_PURCHASE = "last_purchase"
 
+# Every sale that ever stood with ``sign`` 1, and again with -1 when it ceased to; in buckets of customers.
+SALES_LEDGER = "sales_ledger"
+INVOICES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1024
+
+_SALE = ["customer_id", "invoice_id", "issued_at", "branch_id", "by_channel"]
+_LATEST = ["last_sale", "last_channel_sale"]
+
 
 def start_last_purchases(
     feed: DataFrame, model: BusinessModel, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start from the model's ``last_purchase``, and upsert the customers who gain or lose a sale.
+    """Start from the model's ``last_purchase``, and upsert the customers who gain or lose a sale."""
+    return stream_into_store(
+        feed,
+        target,
+        lambda store: fill_last_purchases(store, model),
+        lambda store, changes: update_last_purchases(store, model, changes),
+        every,
+        basis=register_fingerprint(model.customers) + repr(model.rules),
+    )
+
+
+def fill_last_purchases(store: Store, model: BusinessModel) -> None:
+    """Write the ledger and every customer's last purchase anew from the standing invoices."""
+    invoices = standing_invoices(store, model.tables["movnfs"])
+    buckets = min(invoices.count() // INVOICES_PER_BUCKET + 1, MAX_BUCKETS)
+    split = f"pmod(xxhash64(customer_id), {buckets})"
+    sales = store.replace(SALES_LEDGER, _entries(model, invoices.withColumn("sign", F.lit(1))), split)
+    rows = last_purchase(model.customers, latest_sales(sales), model.rules, keep=_LATEST)
+    store.replace(LAST_PURCHASE, rows, split)
 
-    A maximum cannot be taken back, so those customers' rows are worked out again from their standing
-    invoices. When a last sale is cancelled, redated or moved, the next latest thereby takes its place.
+
+def update_last_purchases(store: Store, model: BusinessModel, changes: DataFrame) -> DataFrame:
+    """Take in a batch of invoice changes, and return the rows of the customers whose sales it changed.
+
+    A new sale is only compared with the stored last one. A maximum cannot be taken back, though. So when a
+    last sale itself is cancelled, redated or moved, that customer's bucket of the ledger gives the next.
     """
+    entries = checkpoint(_netted(_entries(model, both_versions(accept_changes(store, changes)))))
+    held, _ = side_by_side(
+        store.spark,
+        lambda: checkpoint(store.lookup(LAST_PURCHASE, entries.select("customer_id").distinct())),
+        lambda: store.append(SALES_LEDGER, entries),
+    )
+    candidates = held.select("customer_id", *_LATEST).union(latest_sales(entries.where("sign > 0")))
+    latest = candidates.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in _LATEST))
+
+    last_numbers = F.array(*(f"{name}.invoice_id" for name in _LATEST))
+    last_sales = held.select("customer_id", F.explode(last_numbers).alias("invoice_id"))
+    lost = last_sales.join(entries.where("sign < 0"), last_sales.columns, "left_semi")
+    falling_back = checkpoint(lost.select("customer_id"))
+    if not falling_back.isEmpty():
+        from_ledger = latest_sales(_netted(store.lookup(SALES_LEDGER, falling_back)))
+        latest = latest.join(falling_back, "customer_id", "left_anti").union(from_ledger)
+    rows = last_purchase(held.select("customer_id", "tax_id"), latest, model.rules, keep=_LATEST)
+    return store.upsert(LAST_PURCHASE, rows, "customer_id")
 
-    def sales_in(invoices: DataFrame) -> DataFrame:
-        return valid_sales(conform_movements(invoices, model.rules))
 
-    def apply_batch(store: Store, changes: DataFrame) -> None:
-        standing = StandingInvoices(model.tables["movnfs"], store)
-        affected = sales_in(both_versions(standing.accept(changes))).select("customer_id").distinct()
-        latest = latest_sales(sales_in(standing.of_customers(affected)))
-        updated = last_purchase(rows_with_keys(model.customers, affected), latest, model.rules)
-        store.upsert(LAST_PURCHASE, updated, "customer_id")
+def _entries(model: BusinessModel, invoices: DataFrame) -> DataFrame:
+    return valid_sales(conform_movements(invoices, model.rules, keep=["sign"])).select(*_SALE, "sign")
 
-    def opening_tables(store: Store) -> dict[str, DataFrame]:
-        standing = model.with_tables(movnfs=StandingInvoices(model.tables["movnfs"], store).everything())
-        return {LAST_PURCHASE: standing.last_purchase}
 
-    basis = register_fingerprint(model.tables["cadcli"]) + repr(model.rules)
-    return stream_into_store(feed, target, opening_tables, apply_batch, every, basis)
+def _netted(entries: DataFrame) -> DataFrame:
+    """Ledger entries without those that cancel out."""
+    return entries.groupBy(_SALE).agg(*named(sign="int(sum(sign))")).where("sign <> 0")

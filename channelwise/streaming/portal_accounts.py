@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelwise.functions.columns import named
 from channelwise.model.accounts import account_sightings
+from channelwise.model.changes import register_fingerprint
+from channelwise.operators.joins import rows_with_keys
+from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
 from channelwise.sources.tables import small_table
 from channelwise.streaming.sink import stream_into_store
@@ -20,14 +23,22 @@ _ACCOUNT_SCHEMA = """tax_id string, customer_id bigint, first_seen date, last_se
 def start_portal_accounts(
     exports: DataFrame, customers: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each account that an arriving file lists, matched to the lowest customer with its tax id."""
-    holders = customers.groupBy("tax_id").agg(*named(customer_id="min(customer_id)"))
+    """Upsert each account that an arriving file lists, matched to the lowest customer with its tax id.
 
-    def opening_tables(_: Store) -> dict[str, DataFrame]:
-        return {ACCOUNTS: small_table(exports.sparkSession, [], _ACCOUNT_SCHEMA)}
+    A start with another customer register first matches all stored accounts anew.
+    """
+    no_accounts = small_table(exports.sparkSession, [], _ACCOUNT_SCHEMA)
+
+    def matched(accounts: DataFrame) -> DataFrame:
+        listed = rows_with_keys(customers, accounts.select("tax_id"))
+        holders = listed.groupBy("tax_id").agg(*named(customer_id="min(customer_id)"))
+        return accounts.drop("customer_id").join(holders, "tax_id", "left").select(no_accounts.columns)
+
+    def fill(store: Store) -> None:
+        store.replace(ACCOUNTS, matched(store[ACCOUNTS]) if ACCOUNTS in store else no_accounts)
 
     def apply_batch(store: Store, updates: DataFrame) -> None:
-        accounts = updates.join(holders, "tax_id", "left")
-        store.upsert(ACCOUNTS, accounts.select(store[ACCOUNTS].columns), "tax_id")
+        store.upsert(ACCOUNTS, matched(checkpoint(updates)), "tax_id")
 
-    return stream_into_store(account_sightings(exports), target, opening_tables, apply_batch, every)
+    basis = register_fingerprint(customers)
+    return stream_into_store(account_sightings(exports), target, fill, apply_batch, every, basis)

@@ -9,18 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelwise.sources import files
 from channelwise.sources.store import Store
-from channelwise.sources.tables import Tables
 
 
 def stream_into_store(
     stream: DataFrame,
     target: str,
-    opening_tables: Callable[[Store], Tables],
+    fill: Callable[[Store], object],
     apply_batch: Callable[[Store, DataFrame], object],
     every: str | None = None,
     basis: str = "",
 ) -> StreamingQuery:
-    """Start a query that updates the store at ``target``, after filling a new store with its opening tables.
+    """Start a query that updates the store at ``target``, after ``fill`` has written its opening tables.
 
     The batch number is committed together with the tables. After a stop Spark replays its last batch: if that
     batch was committed it is skipped, and if not, it starts again from the tables as they were before it.
@@ -35,7 +34,7 @@ def stream_into_store(
     if "batch" in store.progress and not files.exists(spark, offsets):
         raise FileNotFoundError(f"{offsets} is gone, so the stream cannot tell what {target} already holds")
     if store.progress.get("basis") != basis:
-        store.replace_all(opening_tables(store))
+        fill(store)
         store.commit(basis=basis)
 
     def apply_once(batch: DataFrame, number: int) -> None:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from channelwise import BusinessModel, Rules
 from channelwise.plans.integration_history import integration_periods, merge_exports
-from channelwise.plans.invoice_merge import FACT, INVOICES, merge_invoice_feed, refresh_sales
+from channelwise.plans.invoice_merge import FACT, merge_invoice_feed, refresh_sales
 from channelwise.plans.star_refresh import STAMP
+from channelwise.plans.stored_invoices import INVOICES
 from channelwise.queries.updates import INTEGRATION_HISTORY_MERGE_SQL, INVOICE_FEED_MERGE_SQL
 from tests.awkward_tables import ANCHOR, EXPORT_DATES
 from tests.support import assert_matches_sql, assert_same_rows, stopping_before_commit
@@ -45,6 +46,16 @@ def test_the_fact_equals_a_rebuild_as_its_window_moves_back_and_forth(awkward_mo
         assert refresh_sales(tables, target, repeated).version == store.version
 
 
+def test_a_feed_file_that_lands_after_its_days_run_is_still_taken_in(awkward_model, awkward_dir, tmp_path):
+    tables, target, run_date = dict(awkward_model.tables), str(tmp_path), date(2026, 12, 31)
+    landed = tables["movnfs_feed"].where("change_id % 3 > 0")
+    refresh_sales(tables | {"movnfs_feed": landed}, target, run_date)
+    store = refresh_sales(tables, target, date(2027, 1, 31))
+    assert_matches_sql(store[INVOICES], awkward_dir, INVOICE_FEED_MERGE_SQL)
+    rebuilt = BusinessModel({"movnfs": store[INVOICES], "cadcli": tables["cadcli"]})
+    assert_same_rows(store[FACT].collect(), rebuilt.fact_sales.collect())
+
+
 def test_the_fact_follows_customers_who_are_added_removed_or_corrected(awkward_model, tmp_path):
     tables, register = dict(awkward_model.tables), awkward_model.tables["cadcli"]
     refresh_sales(tables | {"cadcli": register.where("cod_cli < 150")}, str(tmp_path), date(2026, 8, 1))
