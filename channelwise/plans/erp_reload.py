@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from channelwise.audits.constraints import table_violations
 from channelwise.audits.registers import row_counts
-from channelwise.sources.editions import current_edition
+from channelwise.session import for_each
+from channelwise.sources.csv_files import UnclosedQuote
 from channelwise.sources.erp_csv import read_control, read_erp_table
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.store import Store
@@ -23,11 +24,14 @@ class LoadRefused(Exception):
 def reload_erp(spark: SparkSession, source: str, target: str) -> Store:
     """Replace all seven stored tables by the files in ``source``, or none of them.
 
-    A malformed row fails the read. A broken not-null, width, range or key rule, or a row count that differs
-    from the one the export recorded, raises ``LoadRefused``.
+    A malformed row fails the read. An unclosed quote, a broken not-null, width, range or key rule, or a row
+    count that differs from the one the export recorded, raises ``LoadRefused``.
     """
-    source, store = current_edition(spark, source), Store(spark, target)
-    loaded = store.replace_all({name: read_erp_table(spark, source, name) for name in ERP_TABLES})
+    store = Store(spark, target)
+    try:
+        loaded = store.replace_all(for_each(spark, partial(read_erp_table, spark, source), ERP_TABLES))
+    except UnclosedQuote as error:
+        raise LoadRefused(str(error)) from error
 
     problems = [
         f"{broken.erp_table}.{broken.column_name}: {broken.violations} rows break {broken.rule}"

@@ -34,4 +34,4 @@ def export_action_plan(
     in_order = plan.select("*", *named(**folders)).sortWithinPartitions(*folders, "seller_id", "position")
     with new_edition(plan.sparkSession, target) as edition:
         write_csv(in_order, edition, split_by=list(folders))
-    return read_csv(plan.sparkSession, edition, plan.schema)
+    return read_csv(plan.sparkSession, target, plan.schema)

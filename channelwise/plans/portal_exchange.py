@@ -11,7 +11,7 @@ from channelwise.functions.tax_ids import mask_tax_id
 from channelwise.model.opportunities import match_customers
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.csv_files import read_csv, write_csv
-from channelwise.sources.editions import current_edition, new_edition
+from channelwise.sources.editions import new_edition
 from channelwise.sources.portal_folder import decode_files, export_rows, skipped_files
 from channelwise.sources.schemas import SCHEMAS
 from channelwise.sources.scratch import checkpoint
@@ -49,4 +49,4 @@ def export_regions(users: DataFrame, customers: DataFrame, target: str, rules: R
 
 def read_regions(spark: SparkSession, target: str) -> DataFrame:
     """The rows of the regional export, read back from its files."""
-    return read_csv(spark, current_edition(spark, target), SCHEMAS["portal_export"])
+    return read_csv(spark, target, SCHEMAS["portal_export"])

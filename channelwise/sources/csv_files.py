@@ -1,4 +1,4 @@
-"""CSV in one dialect: UTF-8, commas, LF, a header, doubled quotes and empty fields for nulls.
+"""CSV in one dialect: UTF-8, commas, LF, a header, doubled quotes and bare empty fields for nulls.
 
 Spark's defaults would trim outer spaces and treat a backslash as an escape; these options lose nothing.
 """
@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
@@ -20,15 +21,42 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark reads a bare empty field as ``nullValue``. With the default, a quoted empty text would be null too.
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "nullValue": "\0null\0"}
 
-def write_csv(
-    rows: DataFrame, folder: str, split_by: Sequence[str] = (), time_format: str = WHOLE_SECONDS
-) -> None:
-    """Write rows to a new folder, in one subfolder per value of ``split_by``."""
-    writer = rows.write.options(**_DIALECT, emptyValue="", lineSep="\n", timestampNTZFormat=time_format)
+# A line of whole fields, and then a quoted one that it does not close.
+_OPEN_LINE = r"""\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z"""
+
+
+class UnclosedQuote(ValueError):
+    """A file ends within a quoted field."""
+
+
+def write_csv(rows: DataFrame, folder: str, split_by: Sequence[str] = (), lossless: bool = False) -> None:
+    """Write rows to a new folder, in one subfolder per value of ``split_by``.
+
+    Args:
+        lossless: keep fractions of seconds, and quote empty text so that it does not come back as null.
+    """
+    empty, times = ('""', ANY_SECONDS) if lossless else ("", WHOLE_SECONDS)
+    writer = rows.write.options(**_DIALECT, emptyValue=empty, lineSep="\n", timestampNTZFormat=times)
     writer.partitionBy(*split_by).csv(folder)
 
 
+def records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted field holds a line break, from one split pass. An unclosed quote raises."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).where(F.col("value").contains('"'))
+    files = lines.groupBy(F.col("_metadata.file_name")).agg(
+        F.bool_or(F.col("value").rlike(_OPEN_LINE)).alias("spans"),
+        (F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1).alias("unclosed"),
+    )
+    first_unclosed = "min(if(unclosed, file_name, NULL))"
+    spanning, unclosed = files.where("spans").selectExpr("count(*)", first_unclosed).first()
+    if unclosed:
+        raise UnclosedQuote(f"{unclosed}: a quote is never closed")
+    return spanning > 0
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | StructType, multiline: bool = True) -> DataFrame:
     """Read files, binding columns by position and failing on the first malformed row.
 
@@ -36,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, multiline
         multiline: quoted fields may hold line breaks. Each file is then read by one task, so turn this
             off for very large files that have none.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST", timestampNTZFormat=ANY_SECONDS)
+    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, timestampNTZFormat=ANY_SECONDS)
     if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.option("recursiveFileLookup", True).csv(path)

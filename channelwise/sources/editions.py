@@ -1,7 +1,8 @@
-"""Replacing an export of files without ever leaving half of one, and without deleting anything.
+"""Replacing an export of files at a fixed path, without mixing two runs and without deleting anything.
 
-Each run writes a whole new *edition* into a subfolder of its own. The commit that names it the current one
-comes last, so until then the previous edition stands.
+Each run first writes a whole *edition* into ``<target>.editions``, a folder beside the target. Only then does
+the previous edition go back there, where it is kept, and the new one take its place. So the target holds one
+run's files and can be read like any folder. ``_SUCCESS`` is in it only while that edition is complete.
 """
 
 from __future__ import annotations
@@ -11,19 +12,45 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from channelwise.sources import files
 from channelwise.sources.store import Store
 
+COMPLETE = "_SUCCESS"
+
 
 @contextmanager
 def new_edition(spark: SparkSession, target: str) -> Iterator[str]:
-    """Give an unused folder under ``target``, which replaces the current edition if the block succeeds."""
-    store = Store(spark, target)
-    edition = store.unused_name()
-    yield f"{store.folder}/{edition}"
-    store.commit(edition=edition)
-
-
-def current_edition(spark: SparkSession, target: str) -> str:
-    """The folder of the last complete export to ``target``; for files from elsewhere, ``target`` itself."""
-    store = Store(spark, target)
-    return f"{store.folder}/{store.progress['edition']}" if "edition" in store.progress else target
+    """Give an unused folder, whose content replaces the last edition in ``target`` if the block succeeds.
+
+    What others have put into ``target`` stays there. If a new entry has its name, the export is refused.
+    """
+    target = files.qualified(spark, target)
+    journal = Store(spark, f"{target}.editions")
+    _finish_swap(journal, target)
+    draft = f"{journal.folder}/{journal.unused_name()}"
+    yield draft
+
+    if not files.exists(spark, f"{draft}/{COMPLETE}"):
+        files.create_json(spark, f"{draft}/{COMPLETE}", {})
+    entries = sorted(files.list_names(spark, draft), key=lambda entry: entry == COMPLETE)
+    previous = journal.progress.get("current", {"name": None, "entries": []})
+    for entry in set(entries) - set(previous["entries"]):
+        if files.exists(spark, f"{target}/{entry}"):
+            raise FileExistsError(f"{target}/{entry} is not from an earlier export")
+    journal.commit(previous=previous, current={"name": draft.rpartition("/")[2], "entries": entries})
+    _finish_swap(journal, target)
+
+
+def _finish_swap(journal: Store, target: str) -> None:
+    """Carry out the last committed swap, or what a stopped run left of it."""
+    if not journal.progress:
+        return
+    spark, previous, current = journal.spark, journal.progress["previous"], journal.progress["current"]
+    old_home, new_home = (f"{journal.folder}/{edition['name']}" for edition in (previous, current))
+    waiting = set(files.list_names(spark, new_home))
+    if waiting >= set(current["entries"]):
+        for entry in reversed(previous["entries"]):
+            if files.exists(spark, f"{target}/{entry}"):
+                files.move(spark, f"{target}/{entry}", f"{old_home}/{entry}")
+    for entry in filter(waiting.__contains__, current["entries"]):
+        files.move(spark, f"{new_home}/{entry}", f"{target}/{entry}")

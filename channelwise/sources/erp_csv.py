@@ -9,8 +9,8 @@ from channelwise.functions.columns import named
 from channelwise.operators.ranking import number_pieces
 from channelwise.session import for_each
 from channelwise.sources import files
-from channelwise.sources.csv_files import WHOLE_SECONDS, read_csv, write_csv
-from channelwise.sources.editions import current_edition, new_edition
+from channelwise.sources.csv_files import read_csv, records_span_lines, write_csv
+from channelwise.sources.editions import new_edition
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.scratch import checkpoint
 from channelwise.sources.tables import Tables
@@ -33,7 +33,7 @@ def export_erp(spark: SparkSession, tables: Tables, target: str) -> dict[str, in
         return for_each(spark, lambda name: write_erp_table(exported[name], folder, name), exported)
 
 
-def write_erp_table(rows: DataFrame, folder: str, name: str, time_format: str = WHOLE_SECONDS) -> int:
+def write_erp_table(rows: DataFrame, folder: str, name: str, lossless: bool = False) -> int:
     """Write one table's files, leaving out helper columns that start with ``_``; return the row count."""
     columns = [(column, data_type) for column, data_type in rows.dtypes if not column.startswith("_")]
     breaks = [rf"`{column}` RLIKE '[\r\n]'" for column, data_type in columns if data_type == "string"]
@@ -42,7 +42,7 @@ def write_erp_table(rows: DataFrame, folder: str, name: str, time_format: str =
         control, *named(rows="count(*)", multiline=f"count_if({' OR '.join(breaks) or 'false'}) > 0")
     )
     headed = observed.selectExpr(*(f"`{column}` AS `{column.upper()}`" for column, _ in columns))
-    write_csv(headed, f"{folder}/{name}", time_format=time_format)
+    write_csv(headed, f"{folder}/{name}", lossless=lossless)
     files.create_json(rows.sparkSession, f"{folder}/{name}/{CONTROL_FILE}", control.get)
     return control.get["rows"]
 
@@ -56,17 +56,20 @@ def read_control(spark: SparkSession, folder: str, name: str) -> dict:
 def read_erp_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """One table from the subfolder ``<name>`` or the single file ``<NAME>.csv``, with its declared types.
 
-    Files are split over many tasks, unless their control file says that records span lines.
+    Files are split over many tasks, unless their records span lines. The control file says whether they
+    do; files from elsewhere are searched first.
     """
     path = f"{folder}/{name}" if files.exists(spark, f"{folder}/{name}") else f"{folder}/{name.upper()}.csv"
-    multiline = read_control(spark, folder, name).get("multiline", False)
+    multiline = read_control(spark, folder, name).get("multiline")
+    if multiline is None:
+        multiline = records_span_lines(spark, path)
     return read_csv(spark, path, schema or ERP_TABLES[name].schema, multiline)
 
 
 def read_exported_invoices(spark: SparkSession, target: str) -> DataFrame:
     """The exported invoices as a loader meets them: times as written, and ``position`` in file order."""
     schema = ERP_TABLES["movnfs"].schema.replace("timestamp_ntz", "string").replace("double", EXPORTED_AMOUNT)
-    invoices = read_erp_table(spark, current_edition(spark, target), "movnfs", schema)
+    invoices = read_erp_table(spark, target, "movnfs", schema)
     return in_reading_order(invoices).select("position", *invoices.columns)
 
 

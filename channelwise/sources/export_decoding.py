@@ -85,7 +85,7 @@ def _export_rows(name: str, content: bytes, sheet: str, headers: Mapping[str, st
 def _csv_rows(content: bytes) -> Iterator[Cells]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return (dict(enumerate(fields)) for fields in csv.reader(text))
+    return (dict(enumerate(fields)) for fields in csv.reader(text, strict=True))
 
 
 def _sheet_rows(content: bytes, sheet: str) -> Iterator[Cells]:

@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from channelwise.functions.columns import named
 from channelwise.functions.tax_ids import normalize_tax_id
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources import export_decoding
+from channelwise.sources.files import arrow_location, qualified
+from channelwise.sources.tables import small_table
 
 # Ship the decoder with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(export_decoding)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files as ``file_name`` and ``file_bytes``. Spark hides names that start with _ or a dot."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.select(*named(file_name="substring_index(path, '/', -1)", file_bytes="content"))
+    """Every file below a folder: ``file_name``, its path from there, and ``file_bytes``.
+
+    Spark's own reader would pass over empty files and names that start with _ or a dot. So the names are
+    listed here, and the executors open them.
+    """
+    file_system, root = arrow_location(qualified(spark, folder))
+    found = file_system.get_file_info(FileSelector(root, recursive=True))
+    names = [(entry.path.removeprefix(f"{root}/"),) for entry in found if entry.is_file]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                with file_system.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    yield pa.record_batch({"file_name": [name], "file_bytes": [file.read()]})
+
+    listed = small_table(spark, names, "file_name string")
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return spread.mapInArrow(read, "file_name string, file_bytes binary")
 
 
 def decode_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from channelwise.plans.dump_load import QUARANTINE, line_outcomes, load_dump
 from channelwise.plans.erp_reload import LoadRefused, reload_erp
-from channelwise.sources.csv_files import ANY_SECONDS
-from channelwise.sources.editions import current_edition
 from channelwise.sources.erp_csv import export_erp, read_exported_invoices, write_erp_table
 from channelwise.sources.erp_dump import read_dump_lines
 from channelwise.sources.schemas import ERP_TABLES
@@ -21,13 +19,12 @@ from tests.worked_example import TABLES
 def test_every_value_survives_the_trip_through_csv(spark, awkward, awkward_model, tmp_path):
     source, target = str(tmp_path / "files"), str(tmp_path / "tables")
     for name in ERP_TABLES:
-        write_erp_table(awkward_model.tables[name], source, name, ANY_SECONDS)
+        write_erp_table(awkward_model.tables[name], source, name, lossless=True)
     with stopping_before_commit():
         reload_erp(spark, source, target)
     store = reload_erp(spark, source, target)
     for name in ERP_TABLES:
-        expected = [[None if value == "" else value for value in row] for row in awkward[name]]
-        assert_same_rows(store[name].collect(), expected)
+        assert_same_rows(store[name].collect(), awkward[name])
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +40,8 @@ def loaded(spark, tmp_path_factory):
         ("12.0,,1,1,EDI,5,100,V,", "MALFORMED"),
         ("12,,1,1,EDI,5,100,V", "MALFORMED"),
         ("12,2025-02-30 10:00:00,1,1,EDI,5,100,V,", "MALFORMED"),
+        ('12,,1,1,"EDI,5,100,V,', "MOVNFS.csv: a quote is never closed"),
+        ('12,,1,1,"EDI,5,100,V,\n13,,1,1,"EDI,5,100,V,', "Unescaped quote"),
         ("12,,,1,EDI,5,100,V,", "movnfs.cod_cliente: 1 rows break not_null"),
         ("12,,1,1,EDI,5,100,VV,", "movnfs.tip_saida: 1 rows break width"),
         ("12,,1,1,EDI,NaN,100,V,", "movnfs.vlr_totalnota: 1 rows break range"),
@@ -58,10 +57,19 @@ def test_one_bad_row_refuses_the_whole_reload(spark, loaded, tmp_path, line, com
     assert Store(spark, loaded)["cadgrp"].collect() == TABLES["cadgrp"]
 
 
+def test_files_from_elsewhere_keep_quoted_line_breaks_and_empty_text(spark, tmp_path):
+    source = write_erp_files(tmp_path / "files", TABLES)
+    (tmp_path / "files" / "CADGRP.csv").write_text('CODE,NAME\n1,"A\n2,B"\n3,"C\n\n""D"""\n4,""\n')
+    (tmp_path / "files" / "CADSUP.csv").write_text('CODE,NAME\n1,Sam 5" tall\n')
+    store = reload_erp(spark, source, str(tmp_path / "tables"))
+    assert sorted(store["cadgrp"].collect()) == [(1, "A\n2,B"), (3, 'C\n\n"D"'), (4, "")]
+    assert store["cadsup"].collect() == [(1, 'Sam 5" tall')]
+
+
 def test_a_file_lost_in_transit_refuses_the_reload(spark, example, tmp_path):
     source = str(tmp_path / "export")
     export_erp(spark, example.tables, source)
-    next(iter(read_csv_files(f"{current_edition(spark, source)}/vinest"))).unlink()
+    next(iter(read_csv_files(f"{source}/vinest"))).unlink()
     with pytest.raises(LoadRefused, match="vinest: 5 rows were exported but 0 were read"):
         reload_erp(spark, source, str(tmp_path / "tables"))
 
@@ -77,7 +85,7 @@ def test_export_is_in_the_bulk_loaders_format_and_replaces_the_earlier_one(spark
 
     exported = {}
     for name, table in ERP_TABLES.items():
-        files = read_csv_files(f"{current_edition(session, target)}/{name}")
+        files = read_csv_files(f"{target}/{name}")
         assert all(rows[0] == [column.upper() for column in table.columns] for rows in files.values())
         exported[name] = [row for rows in files.values() for row in rows[1:]]
         assert len(exported[name]) == written[name] == tables[name].count()

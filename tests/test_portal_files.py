@@ -7,7 +7,6 @@ import pyarrow as pa
 from channelwise import Rules
 from channelwise.plans.portal_exchange import export_regions, load_portal_files
 from channelwise.queries.file_exchange import portal_folder_load
-from channelwise.sources.editions import current_edition
 from channelwise.sources.export_decoding import decode_batches
 from channelwise.sources.portal_folder import read_folder
 from channelwise.sources.schemas import PORTAL_HEADERS
@@ -19,8 +18,8 @@ USER = ["11.222.333/0001-81", "Alfa", "North", "MG", "Sim", "Não"]
 
 
 def load(spark, tmp_path, files, rules=Rules()):
-    (tmp_path / "in").mkdir()
     for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content)
     return load_portal_files(read_folder(spark, str(tmp_path / "in")), str(tmp_path / "out"), rules)
 
@@ -60,6 +59,8 @@ def test_stray_files_give_no_rows_and_are_listed_with_a_reason(spark, tmp_path):
         "draft.xlsx": (workbook_bytes({"Capa": [HEADER, USER]}), "no sheet Relatorio"),
         "goals.csv": (b"MONTH,GOAL\n7,100\n", "missing headers"),
         "titled.csv": (csv_bytes([["Report"], HEADER, USER]), "missing headers"),
+        "empty.xlsx": (b"", "unreadable"),
+        "open_quote.csv": (csv_bytes([HEADER]) + b'1,"Alfa' + csv_bytes([USER, USER]), "unreadable"),
         "latin.csv": (csv_bytes([HEADER, USER]) + "São".encode("latin-1"), "unreadable"),
     }
     files = {name: content for name, (content, _) in strays.items()}
@@ -72,6 +73,12 @@ def test_stray_files_give_no_rows_and_are_listed_with_a_reason(spark, tmp_path):
     assert reasons == {name: reason for name, (_, reason) in strays.items()}
 
 
+def test_every_file_is_read_whatever_its_name_or_subfolder(spark, tmp_path):
+    names = [".sp.csv", "_mg.csv", "_old/go.csv", "go.csv", "x=1/[a]%20:.csv"]
+    store = load(spark, tmp_path, dict.fromkeys(names, csv_bytes([HEADER, USER])))
+    assert sorted(row.file_name for row in store["portal_export"].collect()) == names
+
+
 def test_no_corruption_of_a_workbook_stops_the_decoder_or_changes_a_row():
     random, good = Random(0), workbook_bytes({"Relatorio": [HEADER, USER]}, shared_strings=True)
 
@@ -103,7 +110,7 @@ def test_sample_folder_skips_only_its_strays(spark, sample_dir, tmp_path):
 def test_regional_export_has_a_folder_per_state_and_replaces_the_earlier_one(spark, example, tmp_path):
     def exported(users):
         export_regions(users, example.customers, str(tmp_path))
-        files = read_csv_files(current_edition(spark, str(tmp_path)))
+        files = read_csv_files(tmp_path)
         return {path.parent.name: rows for path, rows in files.items()}
 
     assert list(exported(example.users)) == ["region=GO", "region=MG"]

@@ -5,9 +5,9 @@ from unittest import mock
 
 import pytest
 
-from channelwise.sources import scratch
+from channelwise.sources import files, scratch
 from channelwise.sources import store as store_module
-from channelwise.sources.editions import current_edition, new_edition
+from channelwise.sources.editions import new_edition
 from channelwise.sources.store import Store
 from channelwise.sources.tables import small_table
 
@@ -80,17 +80,64 @@ def test_many_appends_do_not_leave_many_folders(spark, open_store, monkeypatch):
     assert sorted(store["t"].collect()) == [(key, "v") for key in range(5)]
 
 
-def test_a_failed_export_leaves_the_previous_edition_current(spark, tmp_path):
-    target = str(tmp_path)
-    assert current_edition(spark, target) == target
-    with new_edition(spark, target) as first:
-        pass
-    with pytest.raises(InterruptedError), new_edition(spark, target):
+def test_a_split_table_reads_and_compacts_only_the_partitions_it_touches(spark, open_store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store = open_store()
+    store.replace("t", pairs(spark, (1, "a"), (2, "b"), (11, "c"), (21, "d")), split="k div 10")
+    store.upsert("t", pairs(spark, (1, "x"), (11, "y")), "k")
+    others = [folder for folder in store.folders_in_use() if not folder.endswith("=0")]
+    store.upsert("t", pairs(spark, (2, None), (3, "z")), "k", removed="v IS NULL")
+    store.commit()
+
+    store = open_store()
+    assert set(others) < set(store.folders_in_use()) and len(store.folders_in_use()) == len(others) + 1
+    assert dict(store["t"].collect()) == {1: "x", 3: "z", 11: "y", 21: "d"}
+    found = store.lookup("t", spark.range(11, 13).toDF("k"))
+    assert found.collect() == [(11, "y")]
+    assert {Path(path).parent.name for path in found.inputFiles()} == {"partition_no=1"}
+
+
+def export(spark, target, **contents):
+    with new_edition(spark, str(target)) as draft:
+        for name, content in contents.items():
+            files.create_json(spark, f"{draft}/{name}", content)
+
+
+def visible(folder):
+    return {path.name: path.read_text() for path in folder.glob("[!._]*")}
+
+
+def test_a_failed_export_leaves_the_previous_one_and_a_replaced_one_is_kept(spark, tmp_path):
+    target = tmp_path / "export"
+    export(spark, target, a=1, b=1)
+    with pytest.raises(InterruptedError), new_edition(spark, str(target)):
         raise InterruptedError
-    assert current_edition(spark, target) == first
-    with new_edition(spark, target) as second:
-        pass
-    assert current_edition(spark, target) == second != first
+    assert visible(target) == {"a": "1", "b": "1"}
+
+    (target / "notes").write_text("somebody else's")
+    with pytest.raises(FileExistsError, match="notes"):
+        export(spark, target, notes=2)
+    export(spark, target, b=2, c=2)
+    assert visible(target) == {"b": "2", "c": "2", "notes": "somebody else's"}
+    assert {"a": "1", "b": "1"} in map(visible, (tmp_path / "export.editions").iterdir())
+
+
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_swap_that_stops_halfway_mixes_no_runs_and_is_finished_by_the_next(spark, tmp_path, moves_done):
+    target, move = tmp_path / "export", files.move
+    export(spark, target, a=1, b=1)
+
+    def move_or_stop(*arguments):
+        if stopping.call_count > moves_done:
+            raise InterruptedError
+        move(*arguments)
+
+    stopping = mock.Mock(side_effect=move_or_stop)
+    with mock.patch.object(files, "move", stopping), pytest.raises(InterruptedError):
+        export(spark, target, b=2, c=2)
+    assert len(set(visible(target).values())) <= 1 and (target / "_SUCCESS").exists() == (moves_done == 0)
+    export(spark, target, d=3)
+    assert visible(target) == {"d": "3"} and (target / "_SUCCESS").exists()
 
 
 def test_scratch_data_lies_in_the_sessions_checkpoint_folder(spark):
