@@ -5,9 +5,10 @@ habits of spelling, so the model trains on those, with their tax ids hidden, mis
 breaks them. Every other candidate of such a user is a known non-link. As most unmatched users are in truth
 strangers, it also trains on *decoys*: known users' names under a valid tax id and a city of their own.
 
-Candidates are the customers whose name or tax id is within two edits of the user's. Where many of them
-agree with a user in the same way, the lowest code stands for them and their number is a feature; a chain
-with thousands of shops thus adds a few candidates, not thousands.
+Candidates are the customers whose name or tax id is within two edits of the user's, and those whose tax id
+holds the user's digits or lies within them. Customers who agree with a user in all the same ways are scored
+once, as the lowest code, and their number is a feature; a chain with thousands of shops thus adds a few
+candidates, not thousands. If such a group scores best, the user is reported as ambiguous and is not linked.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelwise.functions.columns import flag, named
+from channelwise import labels
+from channelwise.functions.columns import flag, named, or_label
 from channelwise.functions.draws import draw, uniform_draw
 from channelwise.functions.names import plain_name
 from channelwise.functions.tax_ids import (
@@ -26,7 +28,7 @@ from channelwise.functions.tax_ids import (
     tax_id_number,
 )
 from channelwise.learning.scorecard import cross_fit
-from channelwise.operators.joins import lookup_join
+from channelwise.operators.joins import lookup_join, rows_with_keys
 from channelwise.operators.near_match import MAX_EDITS, near_pairs
 from channelwise.operators.ranking import first_per_key
 from channelwise.operators.sampling import weighted_choice
@@ -37,7 +39,10 @@ from channelwise.sources.store import Store
 SCORECARD = "scorecard"
 QUALITY = "held_out_quality"
 
-_IS_LINKED = "score > 0.5"
+_IS_LINKED = "score > 0.5 AND tied_customers = 1"
+
+# Fewer digits of a tax id than this say nothing about whose it is.
+_SHORTEST_FRAGMENT = 4
 
 # Brazilian legal forms, which people often leave off or shorten at the end of a name.
 _LEGAL_FORM = r"(?i)(\s+(LTDA|ME|EPP|EIRELI|SLU|S[/.]?A|CIA|&)\.?){1,3}\s*$"
@@ -61,15 +66,16 @@ _EVIDENCE = {
     "part_of_id": "int(contains(c.id, ltrim('0', u.id)) OR contains(u.id, ltrim('0', c.id)))",
     "same_company": "int(u.company = c.company)",
     "two_valid_ids": "int(u.id <> c.id AND u.id_is_valid AND c.id_is_valid)",
-    "lookalikes": "ln(lookalikes)",
+    "crowd_size": "ln(lookalikes)",
 }
 
 
 def link_customers(users: DataFrame, customers: DataFrame, target: str, seed: int = 42) -> DataFrame:
     """One row per distinct unmatched user with its best candidate, ``score`` and ``is_linked``.
 
-    The scorecard is stored with the precision and recall that it reached on known links held out of
-    training. ``customers`` needs a ``city`` by name.
+    ``tied_customers`` fit the user equally well; if they are several, it ``is_ambiguous``. The scorecard is
+    stored with the precision and recall that it reached on held-out broken ids and decoys.
+    ``customers`` needs a ``city`` by name.
     """
     described = _described(customers, "c", "tax_id", "legal_name", "state", "city")
     subjects, register = checkpoint_all(
@@ -86,15 +92,25 @@ def link_customers(users: DataFrame, customers: DataFrame, target: str, seed: in
 
     unmatched = subjects.where("true_customer IS NULL").select("subject")
     scored = scorecard.score(pairs.where("true_customer IS NULL"))
-    best = first_per_key(scored, ["subject"], [F.desc("score"), "customer_id"])
-    return unmatched.join(best, "subject", "left").select(
+    return unmatched.join(_best(scored), "subject", "left").select(
         "subject.*",
         "customer_id",
         "legal_name",
-        *named(score="coalesce(score, 0)", is_linked=flag(_IS_LINKED)),
+        *named(
+            score="coalesce(score, 0)",
+            is_linked=flag(_IS_LINKED),
+            is_ambiguous=flag("tied_customers > 1"),
+            tied_customers="coalesce(tied_customers, 0)",
+        ),
     )
 
 
+def _best(scored: DataFrame) -> DataFrame:
+    """Each subject's best candidate, and how many customers stand behind the candidates with that score."""
+    tied = scored.withColumn("tied_customers", F.expr("sum(lookalikes) OVER (PARTITION BY subject, score)"))
+    return first_per_key(tied, ["subject"], [F.desc("score"), "customer_id"])
+
+
 def _subjects(users: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
     """The distinct users that match no customer, those with one ``true_customer``, and the decoys."""
     holders = customers.groupBy("tax_id").agg(*named(holders="count(*)", true_customer="min(customer_id)"))
@@ -111,10 +127,10 @@ def _subjects(users: DataFrame, customers: DataFrame, seed: int) -> DataFrame:
         WHEN 'mistyped' THEN overlay(tax_id, string((int(substr(tax_id, place, 1)) + 3) % 10), place)
         WHEN 'cut' THEN substr(tax_id, 4)
         ELSE tax_id END"""
-    real = drawn.selectExpr("subject", f"{shown} AS tax_id", "true_customer", "false AS is_decoy")
+    real = drawn.selectExpr("subject", f"{shown} AS tax_id", "true_customer", "damage")
     both = real.union(_decoys(drawn.where("true_customer IS NOT NULL"), seed))
     described = _described(both, "u", "tax_id", "subject.nome", "subject.uf", "subject.municipio")
-    return described.select("subject", "true_customer", "is_decoy", "u")
+    return described.selectExpr("subject", "true_customer", "damage", "damage <=> 'decoy' AS is_decoy", "u")
 
 
 def _decoys(known: DataFrame, seed: int) -> DataFrame:
@@ -123,7 +139,7 @@ def _decoys(known: DataFrame, seed: int) -> DataFrame:
     valid = F.concat(F.expr("format_string('%012d', number div 100)"), check_digits("number"))
     subject = "struct(tax_id AS cnpj, subject.nome, reverse(subject.municipio) AS municipio, subject.uf)"
     return drawn.withColumn("tax_id", valid).selectExpr(
-        f"{subject} AS subject", "tax_id", "true_customer", "true AS is_decoy"
+        f"{subject} AS subject", "tax_id", "true_customer", "'decoy' AS damage"
     )
 
 
@@ -153,43 +169,70 @@ def _compare(subjects: DataFrame, register: DataFrame) -> DataFrame:
     def texts(rows: DataFrame, side: str) -> DataFrame:
         return rows.selectExpr("*", f"stack(2, 'name', {side}.name, 'id', {side}.id) AS (field, text)")
 
+    asked, offered = texts(subjects, "u"), texts(register, "c")
+    near = lookup_join(asked, near_pairs(asked, offered, within=["field"]), ["field", "text"], "inner")
+    shown, held = _id_fragments(subjects, register)
+
     def agreements(side: str) -> Column:
-        ways = every_subset(f"{side}.state", f"{side}.city", f"{side}.company").values()
+        # Customers found by their name are told apart by their company, and all others by their name.
+        other = f"if(field = 'name', {side}.company, {side}.name)"
+        ways = every_subset(f"{side}.state", f"{side}.city", other).values()
         hashes = (f"xxhash64({', '.join([str(number), *traits])})" for number, traits in enumerate(ways))
         return F.expr(f"explode(array({', '.join(hashes)})) AS agreement")
 
-    asked, offered = texts(subjects, "u"), texts(register, "c")
     keys = ["field", "known_text", "agreement"]
     # The hint rules out a broadcast, which Spark would size as if no customer had become many rows.
     stand_ins = (
-        offered.select("customer_id", "field", *named(known_text="text"), agreements("c"))
+        offered.withColumnRenamed("text", "known_text")
+        .unionByName(held)
+        .select("customer_id", "field", "known_text", agreements("c"))
         .groupBy(keys)
         .agg(*named(customer_id="min(customer_id)", lookalikes="count(*)"))
         .hint("merge")
     )
-    near = lookup_join(asked, near_pairs(asked, offered, within=["field"]), ["field", "text"], "inner")
-    found = lookup_join(near.select("*", agreements("u")), stand_ins, keys, "inner", costly=True)
+    probes = near.select(shown.columns).union(shown).select("*", agreements("u"))
+    found = lookup_join(probes, stand_ins, keys, "inner", costly=True)
     candidates = found.groupBy("subject", "true_customer", "is_decoy", "u", "customer_id").agg(
         *named(lookalikes="min(lookalikes)")
     )
     return lookup_join(candidates, register, ["customer_id"], "inner", costly=True).select(
-        "subject", "true_customer", "is_decoy", "customer_id", "legal_name", *named(**_EVIDENCE)
+        "subject", "true_customer", "is_decoy", "customer_id", "legal_name", "lookalikes", *named(**_EVIDENCE)
     )
 
 
+def _id_fragments(subjects: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Subjects with their digits as ``known_text``, and customers with each of those that their id holds.
+
+    A subject with too many digits shows every run of them that is as long as a tax id.
+    """
+
+    def with_runs(rows: DataFrame, digits: str, sizes: str) -> DataFrame:
+        starts = f"sequence(1, length({digits}) - size + 1)"
+        runs = f"flatten(transform({sizes}, size -> transform({starts}, at -> substr({digits}, at, size))))"
+        long_enough = rows.where(f"length({digits}) >= {_SHORTEST_FRAGMENT}")
+        columns = named(field="'digits'", known_text=f"explode(array_distinct({runs}))")
+        return long_enough.select("*", *columns)
+
+    digits = "ltrim('0', u.id)"
+    shown = with_runs(subjects, digits, f"array(least(length({digits}), {TAX_ID_LENGTH}))")
+    held = with_runs(register, "c.id", f"sequence({_SHORTEST_FRAGMENT}, {TAX_ID_LENGTH})")
+    return shown, rows_with_keys(held, shown.select("known_text"))
+
+
 def _quality(subjects: DataFrame, held_out: DataFrame) -> DataFrame:
-    """``stranger_link_rate`` is how many known users would be linked if their true customer were absent."""
-    linked = held_out.where(f"{_IS_LINKED} AND NOT is_decoy").groupBy("subject")
-    verdicts = linked.agg(
-        *named(best_is_true="min_by(is_true, struct(-score, customer_id))", has_false="1 - min(is_true)")
-    )
-    counts = verdicts.agg(*named(linked="count(*)", correct="sum(best_is_true)", misled="sum(has_false)"))
-    known_links = subjects.where("NOT is_decoy").selectExpr("count(true_customer)").scalar()
-    return counts.withColumn("known_links", known_links).select(
-        "known_links",
+    """Precision and recall for each kind of damage to an id, for the decoys, and over all of them.
+
+    Unbroken ids are left out, as they need no model. Every link of a decoy is a false one.
+    """
+    links = _best(held_out).where(_IS_LINKED).select("subject", "is_true")
+    tried = subjects.where("damage <> 'none'").join(links, "subject", "left")
+    counts = tried.rollup("damage").agg(
         *named(
-            precision="try_divide(correct, linked)",
-            recall="try_divide(correct, known_links)",
-            stranger_link_rate="try_divide(misled, known_links)",
-        ),
+            users="count(*)",
+            known_links="count_if(NOT is_decoy)",
+            linked="count(is_true)",
+            correct="count_if(is_true = 1)",
+        )
     )
+    rates = named(precision="try_divide(correct, linked)", recall="try_divide(correct, known_links)")
+    return counts.withColumn("damage", or_label("damage", labels.TOTAL)).select("*", *rates)

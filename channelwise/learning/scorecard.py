@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from channelwise.functions.columns import decode, named
 from channelwise.functions.draws import draw
-from channelwise.operators.ranking import top_per_key
 from channelwise.session import side_by_side
 from channelwise.sources.tables import small_table
 
-FOLDS = 3
+log = logging.getLogger(__name__)
 
-# This many of a category's most common values get a weight of their own; rarer ones share the intercept.
-MAX_LEVELS = 16
+FOLDS = 3
 
 # The ridge penalty is this over the number of examples: it steadies small fits and fades in large ones.
 RIDGE = 20.0
-MAX_PASSES = 10
+MAX_PASSES = 100
+
+# Newton steps need a quarter of the passes of L-BFGS, but memory in the square of the features.
+# They are used up to this many.
+NEWTON_FEATURES = 1000
 
 # Distributed sums differ in their last bits from run to run; rounding the weights makes reruns agree.
 WEIGHT_DIGITS = 6
@@ -40,41 +46,45 @@ class Feature(NamedTuple):
     column: str
     level: str | None = None
 
-    def value(self) -> Column:
-        """The feature as a double. A missing number counts as 0."""
-        if self.level is None:
-            return F.expr(f"coalesce(double({self.column}), 0)")
-        return F.expr(f"string({self.column})").eqNullSafe(self.level).cast("double")
-
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A fitted logistic model."""
+    """A fitted logistic model. A missing number counts as 0, and so does a missing or unknown level."""
 
     intercept: float
     weights: dict[Feature, float]
+    converged: bool = True
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the modelled probability."""
-        encoded = rows.withColumn("_x", _encode(list(self.weights)))
-        return encoded.withColumn("score", self.probability("_x")).drop("_x")
-
-    def probability(self, values: str) -> Column:
-        """The probability from an array of this scorecard's feature values."""
-        terms = [f"{values}[{place}] * {weight!r}D" for place, weight in enumerate(self.weights.values())]
-        log_odds = " + ".join([f"{self.intercept!r}D", *terms])
-        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+        return rows.withColumn("score", self.probability())
+
+    def probability(self) -> Column:
+        """The probability as an expression over the features' columns."""
+        terms, categories = [f"{self.intercept!r}D"], {}
+        for (column, level), weight in self.weights.items():
+            if level is None:
+                terms.append(f"{_number(column)} * {weight!r}D")
+            else:
+                categories.setdefault(column, {})[level] = weight
+        log_odds = F.expr(" + ".join(terms))
+        for column, weights in categories.items():
+            by_level = F.create_map(*map(F.lit, chain.from_iterable(weights.items())))
+            log_odds += F.coalesce(F.try_element_at(by_level, F.col(column).cast("string")), F.lit(0.0))
+        return 1 / (1 + F.exp(-log_odds))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The weights as rows, to store or to read."""
-        rows = [(_INTERCEPT, None, self.intercept), *((*feature, w) for feature, w in self.weights.items())]
-        return small_table(spark, rows, "feature string, level string, weight double")
+        weights = {Feature(_INTERCEPT): self.intercept, **self.weights}
+        rows = [(*feature, weight, self.converged) for feature, weight in weights.items()]
+        return small_table(spark, rows, "feature string, level string, weight double, converged boolean")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scorecard:
         """The scorecard that ``to_table`` wrote."""
-        weights = {Feature(row.feature, row.level): row.weight for row in table.collect()}
-        return cls(weights.pop(Feature(_INTERCEPT)), weights)
+        rows = table.collect()
+        weights = {Feature(row.feature, row.level): row.weight for row in rows}
+        return cls(weights.pop(Feature(_INTERCEPT)), weights, rows[0].converged)
 
 
 def cross_fit(
@@ -82,24 +92,32 @@ def cross_fit(
 ) -> tuple[Scorecard, DataFrame]:
     """The scorecard of all examples, and the examples each scored by one that never saw their ``key``.
 
+    Every level of a category gets a weight. The scorecard counts as converged only if all fits did.
     ``examples`` is read many times and should be checkpointed. ``label`` is 0 or 1.
     """
-    features = [*map(Feature, numeric), *_common_levels(examples, categorical)]
-    encoded = examples.withColumns({"_x": _encode(features), "_fold": F.pmod(draw(key, 0, "fold"), FOLDS)})
-    folds = encoded.groupBy("_fold").agg(
-        *named(
-            examples="count(*)",
-            positives=f"sum({label})",
-            lowest=_array("min(_x[{}])", range(len(features))),
-            highest=_array("max(_x[{}])", range(len(features))),
-        )
+    folded = examples.withColumn("_fold", F.pmod(draw(key, 0, "fold"), FOLDS))
+    inputs = folded.select(
+        "_fold",
+        *named(_label=label),
+        *named(**{column: _number(column) for column in numeric}),
+        *named(**{column: f"string({column})" for column in categorical}),
     )
-    fit = partial(_fit, encoded.withColumn("label", F.col(label)), features, folds.collect())
+    extremes = {column: f"array(min({column}), max({column}))" for column in numeric}
+    folds = inputs.groupBy("_fold").agg(*named(_examples="count(*)", _positives="sum(_label)", **extremes))
+    levels = []
+    if categorical:
+        # One row per weight of the model and fold.
+        uses = inputs.unpivot("_fold", list(categorical), "name", "level").dropna()
+        levels = uses.groupBy(uses.columns).count().collect()
+    fit = partial(_fit, inputs, numeric, folds.collect(), levels)
 
     # No example lies in the last fold, so holding it out fits on all of them.
     *by_fold, overall = side_by_side(examples.sparkSession, *(partial(fit, k) for k in range(FOLDS + 1)))
-    score = decode("_fold", {fold: card.probability("_x") for fold, card in enumerate(by_fold)})
-    return overall, encoded.withColumn("score", score).drop("_x", "_fold")
+    score = decode("_fold", {fold: card.probability() for fold, card in enumerate(by_fold)})
+    converged = all(card.converged for card in (*by_fold, overall))
+    if not converged:
+        log.warning("a fit of %s did not converge in %d passes", label, MAX_PASSES)
+    return replace(overall, converged=converged), folded.withColumn("score", score).drop("_fold")
 
 
 def quality(scored: DataFrame, label: str) -> DataFrame:
@@ -128,43 +146,50 @@ def quality(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _fit(encoded: DataFrame, features: Sequence[Feature], folds: Sequence[Row], held_out: int) -> Scorecard:
+def _fit(
+    inputs: DataFrame, numeric: Sequence[str], folds: Sequence[Row], levels: Sequence[Row], held_out: int
+) -> Scorecard:
     """Fit on all folds but one. A feature that is constant there would make the fit singular, and gets 0."""
     seen = [fold for fold in folds if fold["_fold"] != held_out]
-    examples, positives = sum(fold.examples for fold in seen), sum(fold.positives for fold in seen)
-    extremes = zip(*(fold.lowest for fold in seen), *(fold.highest for fold in seen))
-    varying = [place for place, values in enumerate(extremes) if min(values) < max(values)]
-    weights = dict.fromkeys(features, 0.0)
+    examples, positives = (sum(fold[name] for fold in seen) for name in ("_examples", "_positives"))
+    uses = Counter()
+    for fold, column, level, count in levels:
+        uses[Feature(column, level)] += count * (fold != held_out)
+    varying = [Feature(name) for name in numeric if len({end for fold in seen for end in fold[name]}) > 1]
+    varying += sorted(feature for feature, count in uses.items() if 0 < count < examples)
+    weights = dict.fromkeys([*map(Feature, numeric), *sorted(uses)], 0.0)
     if not varying or positives in (0, examples):
         return Scorecard(math.log((positives + 1) / (examples - positives + 1)), weights)
 
-    # With a few dozen features, Newton steps need a quarter of the passes that LogisticRegression takes.
-    learner = GeneralizedLinearRegression(
-        family="binomial", regParam=RIDGE / examples, maxIter=MAX_PASSES, tol=0.01
-    )
-    vector = array_to_vector(_array("_x[{}]", varying)).alias("features")
-    training = encoded.where(F.col("_fold") != held_out).select("label", vector).persist()
+    settings = {"labelCol": "_label", "regParam": RIDGE / examples, "maxIter": MAX_PASSES}
+    training = _vectors(inputs.where(F.col("_fold") != held_out), varying).persist()
     try:
-        fitted = learner.fit(training)
+        if len(varying) <= NEWTON_FEATURES:
+            fitted = GeneralizedLinearRegression(family="binomial", tol=0.01, **settings).fit(training)
+            passes = fitted.summary.numIterations
+        else:
+            fitted = LogisticRegression(standardization=False, **settings).fit(training)
+            passes = fitted.summary.totalIterations
     finally:
         training.unpersist()
-    for place, weight in zip(varying, fitted.coefficients, strict=True):
-        weights[features[place]] = round(float(weight), WEIGHT_DIGITS)
-    return Scorecard(round(fitted.intercept, WEIGHT_DIGITS), weights)
-
-
-def _array(element: str, places: Iterable[int]) -> Column:
-    return F.expr(f"array({', '.join(map(element.format, places))})")
-
-
-def _encode(features: Sequence[Feature]) -> Column:
-    return F.array(*(feature.value() for feature in features))
-
-
-def _common_levels(examples: DataFrame, columns: Sequence[str]) -> list[Feature]:
-    if not columns:
-        return []
-    texts = examples.select(*named(**{column: f"string({column})" for column in columns}))
-    counts = texts.unpivot([], None, "name", "level").dropna().groupBy("name", "level").count()
-    common = top_per_key(counts, ["name"], [F.desc("count"), "level"], MAX_LEVELS, "place")
-    return sorted(Feature(row.name, row.level) for row in common.collect())
+    for feature, weight in zip(varying, fitted.coefficients.toArray(), strict=True):
+        weights[feature] = round(float(weight), WEIGHT_DIGITS)
+    return Scorecard(round(fitted.intercept, WEIGHT_DIGITS), weights, passes < MAX_PASSES)
+
+
+def _number(column: str) -> str:
+    return f"coalesce(double({column}), 0)"
+
+
+def _vectors(inputs: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The label and a vector of the features, which is sparse where the levels are many."""
+    columns = [feature.column for feature in features if feature.level is None]
+    for column in dict.fromkeys(feature.column for feature in features if feature.level is not None):
+        levels = [feature.level for feature in features if feature.column == column]
+        index, indicators = f"_{column}_index", f"_{column}_indicators"
+        # Other values get one more index, the last, which the encoder leaves out.
+        inputs = StringIndexerModel.from_labels(levels, column, index, "keep").transform(inputs)
+        inputs = OneHotEncoder(inputCol=index, outputCol=indicators).fit(inputs).transform(inputs)
+        columns.append(indicators)
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    return assembler.transform(inputs).select("_label", "features")

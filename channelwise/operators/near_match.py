@@ -49,6 +49,7 @@ def near_pairs(probes: DataFrame, known: DataFrame, within: Sequence[str] = ())
     """
     all_probes = list(_probes())
     unedited = [probe for probe in all_probes if probe.first_growth == probe.second_growth == 0]
+    probes = _of_near_length(probes, known)
     left, right = _blocks(probes, within, all_probes), _blocks(known, within, unedited)
 
     sizes = right.groupBy("block").agg(*named(block_size="count(*)"))
@@ -64,6 +65,16 @@ def near_pairs(probes: DataFrame, known: DataFrame, within: Sequence[str] = ())
     return candidates.select(*within, "text", "known_text", distance).where("distance >= 0").distinct()
 
 
+def _of_near_length(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """The probes whose length alone does not rule out every known text.
+
+    Texts with n characters in all have fewer than sqrt(2n) + 1 different lengths.
+    """
+    lengths = known.selectExpr("length(text)").dropna().distinct().collect()
+    near = {length + change for (length,) in lengths for change in range(-MAX_EDITS, MAX_EDITS + 1)}
+    return probes.where(F.length("text").isin(sorted(near)))
+
+
 def _probes() -> Iterator[_Probe]:
     for first, second in combinations(range(SEGMENTS), 2):
         if second == first + 1:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelwise import BusinessModel
-from channelwise.learning import linkage, outlook, segments
-from channelwise.learning.scorecard import cross_fit
+from channelwise.learning import linkage, outlook, scorecard, segments
+from channelwise.learning.scorecard import Feature, Scorecard, cross_fit
 from channelwise.queries import identities, predictions
 from channelwise.queries.sql_terms import with_terms
 from channelwise.sources.store import Store
@@ -95,6 +95,18 @@ def test_a_score_never_depends_on_its_own_label_and_reruns_agree(spark):
     assert flipped[0] == scores[0] and flipped != scores
 
 
+@pytest.mark.parametrize(
+    ("newton_features", "max_passes", "converged"), [(1000, 100, True), (5, 100, True), (1000, 1, False)]
+)
+def test_the_twentieth_level_gets_its_own_weight(spark, monkeypatch, newton_features, max_passes, converged):
+    monkeypatch.setattr(scorecard, "NEWTON_FEATURES", newton_features)
+    monkeypatch.setattr(scorecard, "MAX_PASSES", max_passes)
+    rows = [(i, int(i % 10 == 0), i % 19) for i in range(950)] + [(1000 + i, 1, 19) for i in range(40)]
+    card, _ = cross_fit(small_table(spark, rows, "id bigint, y int, kind int"), "id", "y", [], ["kind"])
+    assert len(card.weights) == 20 and max(card.weights, key=card.weights.get) == Feature("kind", "19")
+    assert Scorecard.from_table(card.to_table(spark)) == card and card.converged == converged
+
+
 def test_one_class_alone_gives_a_cautious_constant(spark):
     scores = held_out_scores(spark, [(i, 0, None, None) for i in range(60)])
     assert all(0 < score < 0.05 for score in scores.values())
@@ -175,6 +187,8 @@ def test_linkage_recovers_broken_tax_ids_and_leaves_strangers_alone(spark, tmp_p
         broken = random.choice([None, "pending", tax_id[2:], mistyped])
         truth[user(broken, typed(name), city)] = code
         truth[user(*company(), city)] = None
+    # Only the digits that are left tell these shops from the others of their chain and city.
+    truth |= {user(tax_id[3:], name, city): code for code, tax_id, name, _, city, *_ in customers[800:]}
     # Namesakes with a valid tax id of their own, in another city, are other companies.
     truth |= {user(company()[0], row[2], row[4] + 1): None for row in customers[:30]}
     cities = [(city, "MG", f"City {city}") for city in range(20)]
@@ -185,5 +199,11 @@ def test_linkage_recovers_broken_tax_ids_and_leaves_strangers_alone(spark, tmp_p
     links = {(*row[:4], "Sim", "Sim"): row.customer_id if row.is_linked else None for row in rows}
     assert len(rows) == len(truth)
     assert sum(links[row] != code for row, code in truth.items()) <= 2
-    reported = Store(spark, str(tmp_path / "model"))[linkage.QUALITY].first()
-    assert reported.known_links == len(users) and reported.precision > 0.97 and reported.recall > 0.85
+    (tie,) = [row for row in rows if row.cnpj is None and row.nome == "REDE POPULAR"]
+    assert (tie.is_linked, tie.is_ambiguous, tie.tied_customers) == (0, 1, 15)
+
+    reported = {row.damage: row for row in Store(spark, str(tmp_path / "model"))[linkage.QUALITY].collect()}
+    total = reported.pop("Total")
+    assert set(reported) == {"hidden", "mistyped", "cut", "decoy"} and total.known_links < 0.7 * len(users)
+    assert total.linked == sum(row.linked for row in reported.values())
+    assert total.precision > 0.97 and total.recall > 0.85 and reported["cut"].recall > 0.97
