@@ -35,11 +35,16 @@ def bridge_grain_audit(bridge: DataFrame) -> DataFrame:
 
 def labelled_gap_audit(dim_customer: DataFrame, dim_seller: DataFrame, sales: Sales) -> DataFrame:
     """One row with the incomplete or blocked records that the model keeps under a label."""
+    without_layout = sales.where(layout_name() == labels.NO_LAYOUT).per_customer(no_layout="count(*)")
+    return count_labelled_gaps(dim_customer, dim_seller, without_layout)
+
+
+def count_labelled_gaps(dim_customer: DataFrame, dim_seller: DataFrame, sales_counts: DataFrame) -> DataFrame:
+    """``labelled_gap_audit`` where the sales without a layout are already counted, in ``no_layout``."""
 
     def labelled(column: str, label: str) -> Column:
         return F.count_if(F.col(column) == label)
 
-    without_layout = sales.where(layout_name() == labels.NO_LAYOUT).per_customer(sales="count(*)")
     counts = append_all(
         [
             dim_customer.agg(
@@ -51,7 +56,7 @@ def labelled_gap_audit(dim_customer: DataFrame, dim_seller: DataFrame, sales: Sa
                 )
             ),
             dim_seller.agg(*named(no_supervisor=labelled("supervisor_name", labels.NO_SUPERVISOR))),
-            without_layout.agg(*named(no_layout="coalesce(sum(sales), 0)")),
+            sales_counts.agg(*named(no_layout="coalesce(sum(no_layout), 0)")),
         ]
     )
     return counts.agg(*named(**{column: f"sum({column})" for column in counts.columns}))

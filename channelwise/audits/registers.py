@@ -14,6 +14,7 @@ from channelwise.functions.tax_ids import check_digits, mask_tax_id, tax_id_numb
 from channelwise.model.sales import conform_movements
 from channelwise.operators.joins import append_all, lookup_join
 from channelwise.sources.schemas import ERP_TABLES
+from channelwise.sources.scratch import checkpoint
 from channelwise.sources.tables import Tables, small_table
 
 
@@ -63,6 +64,12 @@ def row_counts(tables: Tables, names: Iterable[str] = ERP_TABLES) -> DataFrame:
     )
 
 
+def erp_row_counts(tables: Tables, type_counts: DataFrame) -> DataFrame:
+    """``row_counts`` of the ERP tables; that of the invoices comes from their counts by type."""
+    invoices = type_counts.agg(*named(table_name=F.lit("movnfs"), row_count="coalesce(sum(total), 0)"))
+    return row_counts(tables, [name for name in ERP_TABLES if name != "movnfs"]).union(invoices)
+
+
 def key_length_profile(rows: DataFrame, column: str) -> DataFrame:
     """How many values of a text key have each ``length``, ignoring trailing spaces."""
     return rows.groupBy(*named(length=f"length(rtrim({column}))")).count()
@@ -83,9 +90,9 @@ def raw_gap_audit(tables: Tables) -> DataFrame:
 
 def load_check_report(tables: Tables) -> DataFrame:
     """The figures to look at after a load, one row each."""
-    type_counts = movement_type_counts(conform_movements(tables["movnfs"]))
+    type_counts = checkpoint(movement_type_counts(conform_movements(tables["movnfs"])))
     checks = {
-        "rows": row_counts(tables),
+        "rows": erp_row_counts(tables, type_counts),
         "tax_id_length": key_length_profile(tables["cadcli"], "cgc_cpf"),
         "movements": discard_audit(type_counts).drop("discarded_pct").unpivot([], None, "item", "value"),
         "movement_type": type_counts.select("movement_type", "total"),
@@ -100,13 +107,15 @@ def load_check_report(tables: Tables) -> DataFrame:
 def column_profile(tables: Tables) -> DataFrame:
     """For every ERP column: its rows, nulls, exact distinct values and, for text, its characters.
 
-    The cells of each type share one aggregation by value, so every column is read once.
+    Empty text counts as null. The cells of each type share one aggregation by value, so every column is
+    read once.
     """
     columns = [(name, field.name, field.type) for name, table in ERP_TABLES.items() for field in table.fields]
 
     def profile(data_type: str) -> DataFrame:
+        value = "nullif({}, '') AS value" if data_type == "string" else "{} AS value"
         cells = append_all(
-            tables[table].selectExpr(f"{number} AS column_no", f"{column} AS value")
+            tables[table].selectExpr(f"{number} AS column_no", value.format(column))
             for number, (table, column, column_type) in enumerate(columns)
             if column_type == data_type
         )

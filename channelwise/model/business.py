@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from channelwise.functions.dates import local_time, months_before
 from channelwise.model import dimensions, opportunities, purchases, sales
 from channelwise.model.sales import Sales
+from channelwise.operators.joins import is_small, survey_keys
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.catalog import open_tables, session_rules
 from channelwise.sources.tables import Tables
@@ -33,6 +35,7 @@ class BusinessModel:
         self.tables = tables
         self.rules = rules
         self._as_of = as_of
+        self._latest: datetime | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> BusinessModel:
@@ -69,7 +72,7 @@ class BusinessModel:
     @cached_property
     def as_of(self) -> datetime | None:
         """The moment that time windows count back from; null only if no movement has a date."""
-        return self._as_of or sales.latest_issue_time(self.movements)
+        return self._as_of or self._latest or sales.latest_issue_time(self.movements)
 
     @cached_property
     def anchor(self) -> Column:
@@ -144,14 +147,18 @@ class BusinessModel:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        """The sales fact."""
-        return sales.fact_sales(self.sales, self.rules)
+        """The sales fact. For a register too large to broadcast, one pass finds anchor and hot customers."""
+        hot = None
+        if not is_small(self.customers.select("customer_id", "tax_id")):
+            hot, self._latest = survey_keys(self.movements, ["customer_id"], "max(issued_at)")
+        return sales.fact_sales(replace(self.sales, hot_customers=hot), self.rules)
 
     @cached_property
     def fact_opportunities(self) -> DataFrame:
         """The opportunities fact."""
+        bought = purchases.customer_activity(self.valid_sales)
         return opportunities.fact_opportunities(
-            self.users, self.dim_customer, self.assignments, self.dim_seller, self.activity, self.rules
+            self.users, self.dim_customer, self.assignments, self.dim_seller, bought, self.rules
         )
 
     @cached_property

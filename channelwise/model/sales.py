@@ -74,10 +74,12 @@ class Sales:
 
     Attributes:
         customers: the register; none if the candidates have already been checked against it.
+        hot_customers: the hot keys among the candidates' customers, if they are known.
     """
 
     candidates: DataFrame
     customers: DataFrame | None = None
+    hot_customers: set[int] | None = None
 
     @classmethod
     def of_fact(cls, fact: DataFrame) -> Sales:
@@ -98,7 +100,9 @@ class Sales:
         if self.customers is None:
             return self.candidates
         known = self.customers.select("customer_id", "tax_id")
-        return lookup_join(self.candidates, known, ["customer_id"], "inner", spread_by="invoice_id")
+        return lookup_join(
+            self.candidates, known, ["customer_id"], "inner", spread_by="invoice_id", hot=self.hot_customers
+        )
 
     def per_customer(self, *by: str | Column, **aggregates: str | Column) -> DataFrame:
         """The named aggregates per ``customer_id`` and group."""

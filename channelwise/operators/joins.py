@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,9 @@ _BYTES_PER_ENTRY = 48
 # Rows within this share of the broadcast threshold are too few for any skew among them to matter.
 _TRIVIAL_SHARE = 0.05
 
+# The most frequent values in a sketch of fixed size, and how many values went into it.
+_SKETCH = (f"approx_top_k(_value, {1 / HOT_KEY_SHARE:.0f}, {4 / HOT_KEY_SHARE:.0f})", "count(_value)")
+
 
 def lookup_join(
     rows: DataFrame,
@@ -36,6 +39,7 @@ def lookup_join(
     how: str = "left",
     spread_by: str | None = None,
     costly: bool = False,
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup table with the result of ``rows.join(lookup, keys, how)``.
 
@@ -48,20 +52,29 @@ def lookup_join(
         spread_by: a column that varies within a key. Without one, a row is placed by all its values
             and its input partition, which parts exact copies too and stays the same when a task is retried.
         costly: ``rows`` is more than a scan, so checkpoint it rather than compute it for both passes.
+        hot: the hot keys from ``survey_keys``, which spare that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _is_small(lookup) or _is_small(rows, _TRIVIAL_SHARE):
+    if is_small(lookup) or is_small(rows, _TRIVIAL_SHARE):
         return rows.join(lookup, list(keys), how)
 
     rows = checkpoint(rows) if costly else rows
     key_hash = _key_hash(rows, keys)
-    hot = _hot_values(rows, key_hash)
+    hot = _hot_values(rows, key_hash) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = _ways(key_hash, dict.fromkeys(hot, shuffle_partitions(rows.sparkSession)))
     salt = spare_name(rows, "_salt")
-    return _spread(rows, salt, salts, spread_by).join(_copied(lookup, salt, salts), [*keys, salt], how).drop(salt)
+    spread = _spread(rows, salt, salts, spread_by)
+    return spread.join(_copied(lookup, salt, salts), [*keys, salt], how).drop(salt)
+
+
+def survey_keys(rows: DataFrame, keys: Sequence[str], aggregate: str) -> tuple[set[int], object]:
+    """The hot keys for a later ``lookup_join``, found in one pass with an aggregate that is needed anyway."""
+    sampled = f"if(rand(0) < {HOT_KEY_SAMPLE}, {_key_hash(rows, keys)}, NULL) AS _value"
+    frequent, total, result = rows.selectExpr("*", sampled).selectExpr(*_SKETCH, aggregate).first()
+    return _hot_among(frequent, total, shuffle_partitions(rows.sparkSession)), result
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,7 +83,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     A key that is hot on both sides is spread over a square grid: a left row goes to one line of it and a
     right row to one column. So either is copied to the square root of the partitions, not to all of them.
     """
-    if _is_small(left) or _is_small(right):
+    if is_small(left) or is_small(right):
         return left.join(right, list(keys))
 
     left, right = checkpoint_all(left, right)
@@ -110,8 +123,14 @@ def append_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's size estimate is within a share of ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= share * _broadcast_threshold(rows)
+
+
 def _filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    if _is_small(keys) or _is_small(table):
+    if is_small(keys) or is_small(table):
         found = table.join(keys, keys.columns, how)
     elif _broadcast_threshold(keys) > 0 and _hash_table_bytes(keys) <= MAX_BROADCAST_BYTES:
         found = table.join(F.broadcast(keys), keys.columns, how)
@@ -127,11 +146,15 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 def _hot_values(rows: DataFrame, value: str) -> set[int]:
-    """The values that would fill over half a shuffle partition by themselves, from a fixed-size sketch."""
-    partitions, most = shuffle_partitions(rows.sparkSession), round(1 / HOT_KEY_SHARE)
-    sample = rows.selectExpr(f"{value} AS value").sample(HOT_KEY_SAMPLE, seed=0).coalesce(partitions)
-    frequent, total = sample.selectExpr(f"approx_top_k(value, {most}, {4 * most})", "count(*)").first()
-    return {item for item, count in frequent if count > total * max(HOT_KEY_SHARE, 0.5 / partitions)}
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.selectExpr(f"{value} AS _value").sample(HOT_KEY_SAMPLE, seed=0).coalesce(partitions)
+    return _hot_among(*sample.selectExpr(*_SKETCH).first(), partitions)
+
+
+def _hot_among(frequent: Iterable[tuple[int | None, int]], total: int, partitions: int) -> set[int]:
+    """The values that would fill over half a shuffle partition by themselves."""
+    least = total * max(HOT_KEY_SHARE, 0.5 / partitions)
+    return {item for item, count in frequent if item is not None and count > max(least, 1)}
 
 
 def _ways(key_hash: str, ways: Mapping[int, int]) -> Column:
@@ -164,9 +187,3 @@ def _hash_table_bytes(keys: DataFrame) -> int:
 
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _is_small(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether Spark's size estimate is within a share of ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= share * _broadcast_threshold(rows)

@@ -7,11 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelwise import labels
 from channelwise.audits import modelled, movements, registers
+from channelwise.functions.columns import named
+from channelwise.functions.dates import months_before
 from channelwise.model.business import BusinessModel
-from channelwise.model.purchases import purchase_situation
+from channelwise.model.purchases import ACTIVITY, purchase_situation
+from channelwise.model.sales import layout_name
 from channelwise.operators.joins import append_all
-from channelwise.reports.periods import yearly_channel_summary
+from channelwise.reports.measures import TOTALS
+from channelwise.reports.periods import rolling_year, summarize_years
 from channelwise.sources.scratch import checkpoint_all
 from channelwise.sources.store import Store
 
@@ -20,17 +25,17 @@ REPORT = "audit_report"
 
 def audit_figures(model: BusinessModel) -> DataFrame:
     """Every figure of every block as ``block``, ``item``, ``metric`` and ``value``."""
-    type_counts, activity, yearly = checkpoint_all(
-        movements.movement_type_counts(model.movements),
-        model.activity,
-        yearly_channel_summary(model.sales, model.anchor),
-    )
+    type_counts, periods = checkpoint_all(movements.movement_type_counts(model.movements), _per_period(model))
+    activity = periods.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in ACTIVITY))
     situations = purchase_situation(model.customers, activity, model.anchor, model.rules)
-    gaps = modelled.labelled_gap_audit(model.dim_customer, model.dim_seller, model.sales)
-    fact_rows = yearly.selectExpr("'fact_sales'", "coalesce(sum(invoices), 0)")
+    sold = periods.where("period IS NOT NULL").join(model.customers, "customer_id", "left_semi")
+    yearly = summarize_years(sold)
+    gaps = modelled.count_labelled_gaps(model.dim_customer, model.dim_seller, sold)
+    fact_rows = sold.selectExpr("'fact_sales'", "coalesce(sum(invoices), 0)")
+    row_counts = registers.erp_row_counts(model.tables, type_counts).union(fact_rows)
     return append_all(
         [
-            _block(1, registers.row_counts(model.tables).union(fact_rows).toDF("name", "rows"), item="name"),
+            _block(1, row_counts.toDF("name", "rows"), item="name"),
             _block(2, movements.discard_audit(type_counts)),
             _block(2, type_counts.selectExpr("movement_type", "total AS rows"), item="movement_type"),
             _block(3, movements.last_purchase_filter_impact(activity)),
@@ -53,6 +58,20 @@ def write_audit_report(model: BusinessModel, target: str, measured_on: date) ->
     return report
 
 
+def _per_period(model: BusinessModel) -> DataFrame:
+    """All that five blocks need of each customer's dated movements; ``period`` is null outside the fact."""
+    window_start = months_before(model.anchor, model.rules.window_months)
+    in_fact = F.col("is_sale") & (F.col("issued_at") >= window_start)
+    period = F.when(in_fact, rolling_year(model.anchor)).alias("period")
+    figures = named(
+        **ACTIVITY,
+        **{name: f"sum({part}) FILTER (WHERE period IS NOT NULL)" for name, part in TOTALS.items()},
+        no_layout=F.count_if(layout_name() == labels.NO_LAYOUT),
+    )
+    dated = model.movements.where("issued_at IS NOT NULL").select("*", period)
+    return dated.groupBy("customer_id", "period").agg(*figures)
+
+
 def _block(number: int, figures: DataFrame, item: str | None = None) -> DataFrame:
     metrics = [column for column in figures.columns if column != item]
     pairs = ", ".join(f"'{metric}', CAST(`{metric}` AS decimal(18,2))" for metric in metrics)

@@ -22,14 +22,15 @@ from channelwise.operators.subtotals import rows_of
 from channelwise.reports.funnel import USER_COUNTS, for_every_selection, in_selections, user_counts
 from channelwise.reports.measures import TOTALS, buyer_totals, count_buyers, measures, roll_up
 from channelwise.rules import DEFAULT_RULES, Rules
+from channelwise.sources.scratch import checkpoint
 from channelwise.sources.tables import Tables
 
 
 def executive_overview(sales: Sales, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The last twelve months of sales beside the portal base, for each named branch and in total."""
-    last_sale = sales.outline().selectExpr("max(issue_date)").first()[0]
-    recent = sales.where(F.col("issue_date") > year_before(local_time(last_sale)))
-    buyers = in_selections(buyer_totals(recent, "branch_id"), rules)
+    days = checkpoint(buyer_totals(sales, "branch_id", "issue_date"))
+    last_sale = days.selectExpr("max(issue_date)").first()[0]
+    buyers = in_selections(days.where(F.col("issue_date") > year_before(local_time(last_sale))), rules)
     sold = count_buyers(roll_up(buyers, ["selection", "customer_id"]), ["selection"])
     counts = user_counts("users", "open_users", "integrated")
     base = in_selections(users, rules).groupBy("selection").agg(*counts)

@@ -26,25 +26,27 @@ from channelwise.functions.money import money
 from channelwise.functions.ratios import change_pct, share
 from channelwise.model.sales import Sales, branch_name, trailing_window
 from channelwise.operators.subtotals import rows_of
-from channelwise.reports.measures import (
-    buyer_totals,
-    count_buyers,
-    measures,
-    roll_up,
-    sales_kpis,
-    sales_totals,
-)
+from channelwise.reports.measures import buyer_totals, count_buyers, measures, roll_up
 from channelwise.rules import DEFAULT_RULES, Rules
 
+_CYCLE_MEASURES = ["revenue", "channel_revenue", "channel_share", "channel_buyers", "channel_ticket"]
+
+
+def rolling_year(anchor: Column) -> Column:
+    """A sale's ``period``: the rolling year up to the anchor, or the one before."""
+    is_current = F.col("issue_date") > year_before(anchor)
+    return first_match({labels.CURRENT_YEAR: is_current}, labels.PREVIOUS_YEAR)
+
 
 def yearly_channel_summary(sales: Sales, anchor: Column) -> DataFrame:
     """Revenue, channel share and channel buyers in the rolling year up to the anchor and before it."""
-    is_current = F.col("issue_date") > year_before(anchor)
-    return sales_kpis(
-        sales.with_column("period", first_match({labels.CURRENT_YEAR: is_current}, labels.PREVIOUS_YEAR)),
-        ["period"],
-        ["invoices", "revenue", "channel_revenue", "channel_pct", "channel_buyers"],
-    )
+    return summarize_years(buyer_totals(sales, rolling_year(anchor).alias("period")))
+
+
+def summarize_years(totals: DataFrame) -> DataFrame:
+    """``yearly_channel_summary`` from totals per customer and ``period``."""
+    shown = measures("invoices", "revenue", "channel_revenue", "channel_pct", "channel_buyers")
+    return count_buyers(totals, ["period"]).select("period", *shown)
 
 
 def fixed_year_starts(as_of: date) -> tuple[Column, Column]:
@@ -80,14 +82,18 @@ def cycle_variation(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
         branch=branch_name("branch_id", rules),
         cycle_start_year=cycle_start_year("issue_date", rules.cycle_start_month),
     )
-    shown = ["revenue", "channel_revenue", "channel_share", "channel_buyers", "channel_ticket"]
-    totals = count_buyers(
-        buyer_totals(sales, *keys), ["cycle_start_year"], {"branch": ["branch"], "total": []}
-    ).select("branch", "cycle_start_year", "cents", "channel_cents", *measures(*shown))
-    return _with_prior(totals, ["branch"], F.col("cycle_start_year"), 1).select(
-        *named(branch=or_label("branch", labels.TOTAL)),
+    levels = {"branch": ["branch"], "total": []}
+    totals = count_buyers(buyer_totals(sales, *keys), ["cycle_start_year"], levels)
+    return compare_cycles(totals, ["branch"]).withColumn("branch", or_label("branch", labels.TOTAL))
+
+
+def compare_cycles(cycles: DataFrame, by: list[str]) -> DataFrame:
+    """Totals and buyers per ``cycle_start_year``, against those of the cycle before in the same group."""
+    figures = cycles.select(*by, "cycle_start_year", "cents", "channel_cents", *measures(*_CYCLE_MEASURES))
+    return _with_prior(figures, by, F.col("cycle_start_year"), 1).select(
+        *by,
         "cycle_start_year",
-        *shown,
+        *_CYCLE_MEASURES,
         *named(
             revenue_change_pct=change_pct("cents", "prior.cents"),
             channel_change_pct=change_pct("channel_cents", "prior.channel_cents"),
@@ -100,7 +106,7 @@ def cycle_variation(sales: Sales, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def seller_months(sales: Sales) -> DataFrame:
     """Totals per month with sales for each ``seller_id``, and for all sellers together under null."""
-    totals = sales_totals(sales, "seller_id", _sale_month())
+    totals = buyer_totals(sales, "seller_id", _sale_month())
     return roll_up(totals, ["month"], {"seller": ["seller_id"], "total": []}).drop("level")
 
 

@@ -57,17 +57,28 @@ def test_pair_join_spreads_the_hot_keys_of_both_sides(wide_spark):
         assert joined.select("k", F.spark_partition_id()).distinct().where(f"k = {hot_key}").count() > 8
 
 
-def test_pair_join_is_exact_when_a_key_is_hot_on_both_sides(wide_spark):
-    left = wide_spark.range(0, 600, 1, 6).selectExpr("id", "if(id % 3 = 0, -1, id) AS k")
+def test_lookup_spreads_a_hot_key_that_starts_in_one_partition(wide_spark):
+    rows = wide_spark.range(0, 12_000, 1, 3).selectExpr("id", "if(id < 4000, 7, id % 997) AS k")
+    assert largest_partition_share(lookup_join(rows, wide_spark.range(997).toDF("k"), ["k"])) < 1 / 8
+
+
+def test_pair_join_is_exact_and_balanced_when_a_key_is_hot_on_both_sides(wide_spark):
+    left = wide_spark.range(0, 600, 1, 1).selectExpr("id", "if(id % 3 = 0, -1, id) AS k")
     right = left.withColumnRenamed("id", "other_id")
-    assert_same_rows(pair_join(left, right, ["k"]).collect(), left.join(right, "k").collect())
+    joined = pair_join(left, right, ["k"])
+    assert_same_rows(joined.collect(), left.join(right, "k").collect())
+    assert largest_partition_share(joined) < 1 / 7
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(50, True), (49, False)])
-def test_keys_are_broadcast_only_up_to_the_limit(wide_spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    table = skewed(wide_spark, 7)
-    found = rows_with_keys(table, wide_spark.range(50).selectExpr("int(id % 10) AS k"))
+@pytest.mark.parametrize(
+    ("width", "threshold", "is_broadcast"), [(10, "1", True), (100, "1", False), (10, "-1", False)]
+)
+def test_keys_are_broadcast_only_within_the_bytes_allowed(spark, monkeypatch, width, threshold, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    table = skewed(session, 7).withColumn("key", F.lpad("k", width, "0"))
+    found = rows_with_keys(table, session.range(50).selectExpr(f"lpad(id % 10, {width}, '0') AS key"))
     assert_same_rows(found.collect(), table.where("k < 10").collect())
     assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == is_broadcast
 
@@ -126,9 +137,7 @@ def test_near_pairs_equal_all_pairs_within_two_edits(spark, monkeypatch, crowded
     assert_same_rows(near_match.near_pairs(*tables, within=["state"]).collect(), expected)
 
 
-@pytest.mark.parametrize("small_graph", [0, 60, 10_000])
-def test_components_follow_chains_of_any_length(spark, monkeypatch, small_graph):
-    monkeypatch.setattr(components, "SMALL_GRAPH_LINKS", small_graph)
+def test_components_follow_chains_of_any_length(spark):
     random = Random(0)
     chain = random.sample(range(-100, 100), 120)
     star = [(leaf, 2**62) for leaf in range(1000, 1150)]

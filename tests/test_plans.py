@@ -6,7 +6,8 @@ import pytest
 
 from channelwise.operators.near_match import near_pairs
 from channelwise.queries import period_reports, sales_reports, star_tables
-from channelwise.sources.tables import small_table
+from channelwise.queries.listing import ready_made_queries
+from channelwise.sources.tables import ParquetTables, small_table
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,29 @@ def test_top_customers_are_limited_before_the_shuffle(spark, example_dir):
 def test_name_blocks_are_never_broadcast(spark):
     names = small_table(spark, [("ALFA",), ("ALPHA",)], "text string")
     assert not any("Broadcast" in line for line in plan_lines(near_pairs(names, names)))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("load_check_report", 1),
+        ("fact_sales", 2),
+        ("cycle_to_date", 2),
+        ("audit_report", 3),
+        ("executive_overview", 3),
+    ],
+)
+def test_the_invoices_are_scanned_only_as_needed(verbose_spark, example_dir, monkeypatch, name, scans):
+    passes, open_table = verbose_spark.sparkContext.accumulator(0), ParquetTables.__getitem__
+
+    def counting(batches):
+        passes.add(1)
+        yield from batches
+
+    def open_counted(tables, table):
+        rows = open_table(tables, table)
+        return rows.mapInArrow(counting, rows.schema) if table == "movnfs" else rows
+
+    monkeypatch.setattr(ParquetTables, "__getitem__", open_counted)
+    ready_made_queries()[name](verbose_spark, example_dir).collect()
+    assert passes.value == scans
