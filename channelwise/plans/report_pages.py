@@ -2,6 +2,8 @@
 
 Buyers and rates cannot be added up by a dashboard, so each table has its own rows for each choice; a slicer
 that is left open reads ``Total``. The two row-level lists carry their slicer values instead.
+
+Figures are grouped by code, which keeps namesakes apart, and the names are joined on afterwards.
 """
 
 from __future__ import annotations
@@ -31,19 +33,19 @@ SLICERS = ["branch", "supervisor", "customer_group"]
 def write_report_pages(star: Tables, target: str, rules: Rules = DEFAULT_RULES) -> Store:
     """Replace all page tables in one commit. Each is named ``<page>_<content>``."""
     sold, users = checkpoint_all(_sales_cells(star, rules), _users(star, rules))
+    tables = {
+        "overview_sales": _sales_by(sold),
+        "overview_funnel": _users_by(users),
+        "funnel_sellers": _users_by(users, "seller_id"),
+        "funnel_cities": _users_by(users, "portal_state", "portal_city"),
+        "commercial_sellers": _sales_by(sold, "seller_id"),
+        "commercial_customers": _customer_list(sold),
+        "evolution_months": _evolution(sold, rules),
+        "evolution_cycles": _cycles(sold, rules),
+        "plan_actions": action_plan(users),
+    }
     store = Store(sold.sparkSession, target)
-    store.replace_all(
-        {
-            "overview_sales": _sales_by(sold),
-            "overview_funnel": _users_by(users),
-            "funnel_sellers": _users_by(users, "seller_id"),
-            "funnel_cities": _users_by(users, "portal_state", "portal_city"),
-            "commercial_sellers": _sales_by(sold, "seller_id"),
-            "commercial_customers": _customer_list(sold),
-            "evolution_months": _evolution(sold, rules),
-            "plan_actions": action_plan(users),
-        }
-    )
+    store.replace_all({name: _with_names(table, star) for name, table in tables.items()})
     store.commit()
     return store
 
@@ -74,6 +76,20 @@ def page_index(pages: Tables) -> DataFrame:
     return append_all(describe(name, table) for name, table in pages.items())
 
 
+def _with_names(table: DataFrame, star: Tables) -> DataFrame:
+    """Add the names that a page table lacks for its customers, sellers and supervisors."""
+    if "customer_id" in table.columns and "legal_name" not in table.columns:
+        customers = star["dim_customer"].select("customer_id", "legal_name", "trade_name")
+        table = table.join(customers, "customer_id", "left")
+    if "seller_id" in table.columns and "seller_name" not in table.columns:
+        table = table.join(star["dim_seller"].select("seller_id", "seller_name"), "seller_id", "left")
+    if "supervisor_name" in table.columns:
+        return table
+    teams = star["dim_seller"].selectExpr("string(supervisor_id) AS supervisor", "supervisor_name").distinct()
+    in_teams = lookup_join(table, teams, ["supervisor"], costly=True)
+    return in_teams.withColumn("supervisor_name", F.coalesce("supervisor_name", "supervisor"))
+
+
 def _sales_cells(star: Tables, rules: Rules) -> DataFrame:
     """Totals at the finest grain that any page shows, labelled for the slicers; the only pass over sales."""
     month = month_start("issue_date").alias("month")
@@ -110,7 +126,13 @@ def _users_by(users: DataFrame, *by: str) -> DataFrame:
 def _customer_list(sold: DataFrame) -> DataFrame:
     keys = [*SLICERS, "cycle", "customer_id"]
     additive = measures("invoices", "revenue", "channel_invoices", "channel_revenue")
-    return roll_up(sold, keys).select(*keys, *additive)
+    return roll_up(sold, keys).select(*keys, *additive, *measures("average_ticket", "channel_ticket"))
+
+
+def _cycles(sold: DataFrame, rules: Rules) -> DataFrame:
+    in_cycles = sold.withColumn("cycle_start_year", cycle_start_year("month", rules.cycle_start_month))
+    totals = buyer_cube(in_cycles, SLICERS, ["customer_group"], ["cycle_start_year"])
+    return periods.compare_cycles(totals, SLICERS).withColumn("cycle_label", cycle_label("cycle_start_year"))
 
 
 def _evolution(sold: DataFrame, rules: Rules) -> DataFrame:

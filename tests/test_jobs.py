@@ -14,7 +14,6 @@ from channelwise.plans.star_refresh import STAMP, refresh_star
 from channelwise.reports import funnel
 from channelwise.reports.measures import MEASURES, sales_kpis
 from channelwise.sources.catalog import RULES_SETTING
-from channelwise.sources.editions import current_edition
 from channelwise.sources.schemas import PORTAL_HEADERS
 from channelwise.sources.store import Store
 from tests.support import read_csv_files, stopping_before_commit, workbook_bytes, write_erp_files
@@ -31,26 +30,25 @@ def output(spark, tmp_path_factory):
     (folder / "portal" / "readme.txt").write_text("not an export")
     erp = write_erp_files(folder / "erp", TABLES)
     command = ["run", erp, str(folder / "portal"), str(folder / "out"), "--loaded-at", "2026-07-01 06:00"]
-    for stage in ("audit", "action_plan"):
+    for stage in ("audit", "action_plan.editions"):
         with stopping_before_commit(stage):
             main(command)
     assert main([*command, "--resume"]) == 0
     return str(folder / "out")
 
 
-def handouts(spark, target):
+def handouts(target):
     """The plan's files as lists of position and name, by folder."""
-    edition = current_edition(spark, target)
     return {
-        str(path.parent.relative_to(edition)): [
+        str(path.parent.relative_to(target)): [
             (int(row[header.index("position")]), row[header.index("portal_name")]) for row in rows
         ]
-        for path, (header, *rows) in read_csv_files(edition).items()
+        for path, (header, *rows) in read_csv_files(target).items()
     }
 
 
 def test_each_team_gets_its_list_in_working_order(spark, output):
-    assert handouts(spark, f"{output}/action_plan") == {
+    assert handouts(f"{output}/action_plan") == {
         "team=900": [(1, "Gama"), (2, "Alfa")],
         "team=unsupervised": [(1, "Beta")],
         "team=unowned": [(1, "Delta"), (2, "Eta"), (3, "TooLong"), (4, "NoKey")],
@@ -58,7 +56,7 @@ def test_each_team_gets_its_list_in_working_order(spark, output):
 
 
 def test_the_plan_carries_every_detail_of_the_opportunities(spark, output):
-    headers = [rows[0] for rows in read_csv_files(current_edition(spark, f"{output}/action_plan")).values()]
+    headers = [rows[0] for rows in read_csv_files(f"{output}/action_plan").values()]
     details = Store(spark, f"{output}/star")["fact_opportunities"].columns
     assert all(sorted(header) == sorted([*details, "position"]) for header in headers)
 
@@ -67,15 +65,15 @@ def test_a_filtered_export_replaces_the_whole_one(spark, output, tmp_path):
     command = ["export-plan", f"{output}/star", str(tmp_path)]
     main(command)
     main([*command, "--priority", "alta", "média", "--branch-id", "2", "--per-seller"])
-    assert handouts(spark, str(tmp_path)) == {
+    assert handouts(tmp_path) == {
         "team=unsupervised/seller=101": [(1, "Beta")],
         "team=unowned/seller=none": [(1, "NoKey")],
     }
 
 
 def test_resuming_repeats_no_finished_stage(spark, output):
-    commits = {stage: Store(spark, f"{output}/{stage}").version for stage in ("star", "audit", "action_plan")}
-    assert commits == {"star": 2, "audit": 1, "action_plan": 1}
+    expected = {"star": 2, "audit": 1, "action_plan.editions": 1}
+    assert {stage: Store(spark, f"{output}/{stage}").version for stage in expected} == expected
 
 
 def test_the_star_holds_two_facts_four_dimensions_and_the_stamp(spark, output):
@@ -141,6 +139,23 @@ def test_the_list_describes_every_query(capsys):
     assert len(lines) > 80 and all(line.endswith(".") for line in lines)
 
 
+def test_page_tables_carry_names_tickets_and_cycles_and_keep_namesakes_apart(spark, output, tmp_path):
+    pages = write_report_pages(Store(spark, f"{output}/star"), str(tmp_path))
+    everywhere = "branch = 'Total' AND customer_group = 'Total'"
+
+    sellers = pages["commercial_sellers"].where(f"{everywhere} AND cycle = 'Total' AND supervisor <> 'Total'")
+    assert sorted(sellers.select("seller_id", "seller_name", "supervisor_name", "revenue").collect()) == [
+        (100, "Alex", "Sam", Decimal("240.01")),
+        (101, "Alex", "Sem supervisor", Decimal("200.00")),
+    ]
+    alfa = pages["commercial_customers"].where("branch = 'Matriz' AND cycle = '2025/26'")
+    tickets = alfa.select("legal_name", "average_ticket", "channel_ticket")
+    assert tickets.collect() == [("Alfa", 70.005, 100.01)]
+    cycles = pages["evolution_cycles"].where(f"{everywhere} AND supervisor_name = 'Sam'")
+    changes = dict(cycles.select("cycle_label", "revenue_change_pct").collect())
+    assert changes == {"2023/24": None, "2024/25": 300, "2025/26": pytest.approx(75.0125)}
+
+
 def test_page_tables_equal_the_measures_of_the_sliced_star(spark, awkward_model, tmp_path):
     star = refresh_star(spark, awkward_model, str(tmp_path / "star"), datetime(2026, 7, 1))
     pages = write_report_pages(star, str(tmp_path / "pages"))
