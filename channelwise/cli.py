@@ -28,11 +28,11 @@ from channelwise.queries.listing import ready_made_queries
 from channelwise.reports.worklists import PlanFilter
 from channelwise.session import build_session
 from channelwise.sources.catalog import RULES_SETTING, open_tables, session_rules
-from channelwise.sources.editions import current_edition
 from channelwise.sources.erp_dump import read_dump_lines
 from channelwise.sources.portal_folder import read_folder
 from channelwise.sources.store import Store
 from channelwise.sources.tables import stream_table
+from channelwise.streaming.action_plan import start_action_plan
 from channelwise.streaming.activations import start_activations
 from channelwise.streaming.daily_revenue import start_daily_revenue
 from channelwise.streaming.feed_audit import start_feed_audit
@@ -78,7 +78,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     """Load the files, build the star, audit it and export the action plan."""
     output, rules = args.target.rstrip("/"), session_rules(spark)
     run_from_files(spark, args.erp, args.portal, output, args.loaded_at, rules, args.resume)
-    print(current_edition(spark, f"{output}/action_plan"))
+    print(f"{output}/action_plan")
 
 
 def _reload_erp(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +121,7 @@ def _export_plan(spark: SparkSession, args: Namespace) -> None:
     """Export the action plan, or a part of it, and print its folder."""
     only = PlanFilter(**{column.name: getattr(args, column.name) for column in fields(PlanFilter)})
     export_action_plan(Store(spark, args.star)["fact_opportunities"], args.target, only, args.per_seller)
-    print(current_edition(spark, args.target))
+    print(args.target)
 
 
 def _report_pages(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +135,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.table == "portal-accounts":
         exports = stream_table(spark, args.data, "portal_history")
         query = start_portal_accounts(exports, model.customers, args.target, args.every)
+    elif args.table == "action-plan":
+        feed, exports = (stream_table(spark, args.data, name) for name in ("movnfs_feed", "portal_history"))
+        query = start_action_plan(feed, exports, model, args.target, args.every)
     elif args.table == "feed-audit":
         query = start_feed_audit(stream_table(spark, args.data, "movnfs_feed"), args.target, args.every)
     else:
@@ -214,7 +217,7 @@ def _parser() -> ArgumentParser:
         plan.add_argument(f"--{column.name.replace('_', '-')}", nargs="+", type=value_type, default=())
 
     stream = command(_stream, "data", "target")
-    stream.add_argument("table", choices=[*_SALES_STREAMS, "feed-audit", "portal-accounts"])
+    stream.add_argument("table", choices=[*_SALES_STREAMS, "feed-audit", "portal-accounts", "action-plan"])
     stream.add_argument("--every", help='keep running with this trigger interval, such as "5 minutes"')
 
     command(_score, "data", "scorecard", has_result=True).add_argument("outlook", choices=_OUTLOOKS)

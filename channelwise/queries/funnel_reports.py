@@ -11,7 +11,7 @@ from channelwise.model.business import BusinessModel
 from channelwise.plans.plan_export import export_action_plan
 from channelwise.queries.sql_terms import REVENUE, share_sql, tax_id_sql, with_terms
 from channelwise.queries.star_tables import FACT_OPPORTUNITIES_SQL
-from channelwise.reports import follow_up, funnel, funnel_history, worklists
+from channelwise.reports import adoption, follow_up, funnel, funnel_history, worklists
 from channelwise.sources.scratch import new_folder
 
 _WORKLOAD = """count(*) AS users, count(*) FILTER (is_open) AS open_users,
@@ -291,3 +291,30 @@ STRANDED_OPPORTUNITIES_SQL = with_terms(
         FROM valid_sales JOIN seller_details USING (seller_id) WHERE seller_blocked IS DISTINCT FROM 1
         ORDER BY dat_emissao DESC, seller_id""",
 )
+
+
+def activation_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long newly integrated customers take to use the channel, allowing for those still waiting."""
+    model = BusinessModel.read(spark, data_dir)
+    history = model.tables["portal_history"]
+    return adoption.activation_wait_curve(history, model.customers, model.adoption, model.anchor)
+
+
+ACTIVATION_WAIT_CURVE_SQL = with_terms(
+    """
+    SELECT wait_days, at_risk, activated, still_waiting,
+        1 - product(1 - activated / at_risk) OVER (ORDER BY wait_days) AS activated_share
+    FROM (SELECT *, sum(activated + still_waiting) OVER (ORDER BY wait_days DESC)::BIGINT AS at_risk
+          FROM waits)""",
+    starts="""
+        SELECT min(cod_cli) AS customer_id, min(exported_on) AS started
+        FROM listings JOIN cadcli ON cgc_cpf = tax_id WHERE is_integrated = 1 GROUP BY tax_id""",
+    firsts="SELECT customer_id, min(issue_date) AS bought FROM valid_sales WHERE is_channel = 1 GROUP BY ALL",
+    waits="""
+        SELECT (coalesce(bought, latest::DATE) - started)::INT AS wait_days, count(bought) AS activated,
+            count(*) - count(bought) AS still_waiting
+        FROM starts LEFT JOIN firsts USING (customer_id), anchor
+        WHERE started > (SELECT min(exported_on) FROM portal_history) AND started <= latest::DATE
+            AND (bought IS NULL OR started < bought)
+        GROUP BY wait_days""",
+)

@@ -17,7 +17,7 @@ from channelwise.queries.sql_terms import (
     money_sql,
     with_terms,
 )
-from channelwise.reports import adoption, periods
+from channelwise.reports import adoption, periods, switching
 
 CLOSING_DATE = date(2026, 7, 1)
 
@@ -248,3 +248,22 @@ ADOPTION_BEFORE_AFTER_SQL = with_terms(
              AND adopted_on + 179 <= (SELECT latest::DATE FROM anchor))::INT AS is_complete
         FROM adopters JOIN sales_history USING (customer_id)""",
 )
+
+
+def order_layout_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which ordering routes the channel wins a customer's next order, and to which it loses it."""
+    model = BusinessModel.read(spark, data_dir)
+    return switching.layout_switching(model.valid_sales, model.customers, model.rules)
+
+
+ORDER_LAYOUT_SWITCHING_SQL = with_terms(
+    f"""
+    SELECT cycle_start_year, from_layout, to_layout, count(*) AS pairs, {BUYERS} AS customers,
+        {REVENUE} AS revenue, median(gap)::DOUBLE AS median_gap_days,
+        count(*) / sum(count(*)) OVER (PARTITION BY cycle_start_year, from_layout) AS share_of_from
+    FROM followed WHERE gap IS NOT NULL GROUP BY cycle_start_year, from_layout, to_layout""",
+    followed="""
+        SELECT *, coalesce(des_layoutpde, 'Sem layout cadastrado') AS to_layout,
+            lag(to_layout) OVER earlier AS from_layout, issue_date - lag(issue_date) OVER earlier AS gap
+        FROM sales_history WINDOW earlier AS (PARTITION BY customer_id ORDER BY dat_emissao, invoice_id)""",
+)

@@ -38,6 +38,15 @@ def sales_sql(invoices: str) -> str:
         FROM {invoices} WHERE dat_emissao IS NOT NULL AND tip_saida = 'V' AND dat_cancelamento IS NULL"""
 
 
+def export_rows_sql(export: str) -> str:
+    """SQL for the rows of an export with their clean tax id, customer and branch."""
+    return f"""
+        SELECT *, (SELECT min(cod_cli) FROM cadcli WHERE cgc_cpf = tax_id) AS customer_id,
+            coalesce(integracao = 'Sim', false)::INT AS is_integrated,
+            CASE uf WHEN 'MG' THEN 1 WHEN 'GO' THEN 2 END AS branch_id
+        FROM (SELECT *, {tax_id_sql("cnpj")} AS tax_id FROM {export})"""
+
+
 REVENUE = money_sql("amount")
 CHANNEL_REVENUE = money_sql("amount", "is_channel = 1")
 CHANNEL_SHARE = share_sql(CHANNEL_REVENUE, REVENUE)
@@ -81,11 +90,7 @@ _TERMS = {
             CASE WHEN max(dat_emissao) >= (SELECT window_start FROM anchor) THEN 'active'
                  WHEN count(invoice_id) > 0 THEN 'lapsed' ELSE 'never' END AS situation
         FROM cadcli LEFT JOIN valid_sales ON cod_cliente = cod_cli GROUP BY cod_cli""",
-    "export_rows": f"""
-        SELECT *, (SELECT min(cod_cli) FROM cadcli WHERE cgc_cpf = tax_id) AS customer_id,
-            coalesce(integracao = 'Sim', false)::INT AS is_integrated,
-            CASE uf WHEN 'MG' THEN 1 WHEN 'GO' THEN 2 END AS branch_id
-        FROM (SELECT *, {tax_id_sql("cnpj")} AS tax_id FROM portal_export)""",
+    "export_rows": export_rows_sql("portal_export"),
     "portal_users": """
         SELECT u.*, c.* EXCLUDE (customer_id, tax_id), v.cod_vendedor AS seller_id, s.* EXCLUDE (seller_id),
             last_date, last_channel_date,

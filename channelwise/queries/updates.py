@@ -14,12 +14,15 @@ from channelwise.model.business import BusinessModel
 from channelwise.model.sales import Sales
 from channelwise.operators.joins import append_all
 from channelwise.plans.integration_history import integration_periods, merge_exports
-from channelwise.plans.invoice_merge import FACT, INVOICES, merge_invoice_feed, refresh_sales
+from channelwise.plans.invoice_merge import FACT, merge_invoice_feed, refresh_sales
+from channelwise.plans.restatement import LEDGER, restate_sales
+from channelwise.plans.stored_invoices import INVOICES
 from channelwise.queries.sql_terms import (
     CHANNEL_BUYERS,
     CHANNEL_INVOICES,
     CHANNEL_REVENUE,
     REVENUE,
+    export_rows_sql,
     sales_sql,
     with_terms,
 )
@@ -29,6 +32,7 @@ from channelwise.sources.scratch import new_folder
 from channelwise.sources.store import Store
 from channelwise.sources.tables import stream_table
 from channelwise.streaming import activations, daily_revenue, feed_audit, last_purchases, portal_accounts
+from channelwise.streaming.action_plan import PLAN, start_action_plan
 
 RUN_DATES = (date(2026, 7, 31), date(2026, 8, 31), date(2026, 9, 30))
 
@@ -180,3 +184,53 @@ STREAM_PORTAL_ACCOUNTS_SQL = with_terms("""
         arg_max(is_integrated, exported_on) AS is_integrated,
         min(exported_on) FILTER (is_integrated = 1) AS first_integrated
     FROM listings GROUP BY tax_id""")
+
+
+def sales_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How each late entry, cancellation and correction changes the revenue of a month already reported."""
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "restatement")
+    return restate_sales(model, target)[LEDGER]
+
+
+_COUNTING = """
+    SELECT invoice_id, month, customer_id, branch_id, seller_id, is_channel, amount
+    FROM {} SEMI JOIN cadcli ON cod_cli = customer_id WHERE month <= (SELECT latest FROM anchor)"""
+
+SALES_RESTATEMENT_SQL = with_terms(
+    """
+    SELECT invoice_id, entry,
+        CASE WHEN invoice_id NOT IN (SELECT num_nota FROM movnfs) THEN 'late_entry'
+             WHEN count(*) OVER (PARTITION BY invoice_id) = 2 THEN 'corrected'
+             WHEN entry = 'posting' THEN 'admitted' ELSE 'withdrawn' END AS cause,
+        month, customer_id, branch_id, seller_id, is_channel, if(entry = 'posting', amount, -amount) AS amount
+    FROM (SELECT *, 'posting' AS entry FROM (FROM restated EXCEPT FROM reported)
+          UNION ALL SELECT *, 'reversal' FROM (FROM reported EXCEPT FROM restated))""",
+    reported=_COUNTING.format("valid_sales"),
+    restated=_COUNTING.format("standing_sales"),
+)
+
+
+def stream_action_plan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The action plan for the latest export, once the invoice feed and the exports have been streamed."""
+    model, target = BusinessModel.read(spark, data_dir), target or new_folder(spark, "live-plan")
+    feed, exports = (stream_table(spark, data_dir, name) for name in ("movnfs_feed", "portal_history"))
+    start_action_plan(feed, exports, model, target).awaitTermination()
+    return Store(spark, target)[PLAN].select(
+        *("exported_on", "tax_id", "portal_name", "branch_id", "customer_id", "seller_id", "supervisor_id"),
+        *("last_channel_date", "funnel_state", "action", "priority"),
+    )
+
+
+STREAM_ACTION_PLAN_SQL = with_terms(
+    """
+    SELECT exported_on, tax_id, nome AS portal_name, branch_id, customer_id, seller_id, supervisor_id,
+        last_channel_date, funnel_state,
+        ['avaliar cadastro', 'solicitar integração', 'ativar uso do canal', 'acompanhar cliente ativo',
+         'validar cadastro e financeiro'][if(is_blocked, 5, reached)] AS action,
+        ['média', 'alta', 'alta', 'monitoramento', 'validação'][if(is_blocked, 5, reached)] AS priority
+    FROM portal_users""",
+    valid_sales=sales_sql("""(
+        FROM (FROM movnfs UNION ALL BY NAME FROM movnfs_feed)
+        QUALIFY row_number() OVER (PARTITION BY num_nota ORDER BY change_id DESC NULLS LAST) = 1)"""),
+    export_rows=export_rows_sql("(FROM portal_history QUALIFY exported_on = max(exported_on) OVER ())"),
+)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelwise.functions.columns import first_match, named
 from channelwise.functions.dates import month_start, year_before
 from channelwise.functions.money import money
 from channelwise.functions.ratios import change_pct
+from channelwise.model.accounts import account_sightings
 from channelwise.model.sales import Sales
 from channelwise.reports.measures import buyer_totals, count_buyers
 
@@ -90,6 +91,29 @@ def adoption_before_after(sales_history: Sales, movements: DataFrame, days: int
     )
 
 
+def activation_wait_curve(
+    history: DataFrame, customers: DataFrame, adoption: DataFrame, anchor: Column
+) -> DataFrame:
+    """The share of newly integrated customers with a channel purchase after so many days (Kaplan-Meier).
+
+    Those without one count for as long as they have waited. Those integrated in the very first export are
+    left out, as nobody knows since when. The windows run over one row per day of waiting.
+    """
+    first_export = history.selectExpr("min(exported_on)").scalar()
+    end = anchor.cast("date")
+    starts = account_sightings(history).selectExpr("tax_id", "first_integrated AS start")
+    holders = customers.groupBy("tax_id").agg(*named(customer_id="min(customer_id)"))
+    started = starts.where((F.col("start") > first_export) & (F.col("start") <= end)).join(holders, "tax_id")
+    waiting = started.join(adoption, "customer_id", "left").where("(adopted_on <= start) IS NOT TRUE")
+    waits = waiting.groupBy(F.datediff(F.coalesce("adopted_on", end), "start").alias("wait_days")).agg(
+        *named(activated="count(adopted_on)", still_waiting="count_if(adopted_on IS NULL)")
+    )
+    at_risk = "sum(activated + still_waiting) OVER (ORDER BY wait_days DESC)"
+    exposed = waits.select("wait_days", *named(at_risk=at_risk), "activated", "still_waiting")
+    left_over = F.product(F.expr("1 - activated / at_risk")).over(Window.orderBy("wait_days"))
+    return exposed.withColumn("activated_share", 1 - left_over)
+
+
 def _since_adoption(totals: DataFrame, period: str, name: str) -> DataFrame:
     """Add the first period with a channel sale to totals that have one row per customer and period."""
     first = f"min(if(channel_invoices > 0, {period}, NULL)) OVER (PARTITION BY customer_id)"

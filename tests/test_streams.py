@@ -9,11 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from channelwise.cli import main
+from channelwise.plans import stored_invoices
 from channelwise.queries import updates
+from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.store import Store
 from channelwise.sources.tables import stream_table
+from channelwise.streaming import last_purchases
 from channelwise.streaming.feed_audit import DAILY_FIGURES, start_feed_audit
+from tests.awkward_tables import EXPORT_DATES
 from tests.support import assert_matches_sql, in_background, write_table, write_tables
+from tests.worked_example import TABLES, at
 
 SOURCES = {
     "stream_daily_channel_revenue": "movnfs_feed",
@@ -21,6 +26,7 @@ SOURCES = {
     "stream_channel_activations": "movnfs_feed",
     "stream_feed_audit": "movnfs_feed",
     "stream_portal_accounts": "portal_history",
+    "stream_action_plan": "portal_history",
 }
 
 
@@ -62,17 +68,51 @@ def test_no_change_is_lost_or_doubled(interrupted_runs, awkward_dir, name):
     assert_matches_sql(result, awkward_dir, getattr(updates, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["stream_daily_channel_revenue", "stream_last_purchase"])
+@pytest.mark.parametrize("name", [name for name in SOURCES if name != "stream_feed_audit"])
 def test_a_restart_catches_up_with_the_customer_register(spark, awkward, awkward_dir, tmp_path, name):
-    data, feed = tmp_path / "data", awkward["movnfs_feed"]
-    write_tables(data, {"movnfs": awkward["movnfs"]})
-    for piece, customers in enumerate([awkward["cadcli"][::2], awkward["cadcli"][1::2]]):
-        write_table(data / "cadcli.parquet" / f"{piece}.parquet", "cadcli", customers)
-        write_table(data / "movnfs_feed.parquet" / f"{piece}.parquet", "movnfs_feed", feed[piece::2])
+    data, source = tmp_path / "data", SOURCES[name]
+    write_tables(data, {table: rows for table, rows in awkward.items() if table not in ("cadcli", source)})
+    for piece in range(2):
+        for table in ("cadcli", source):
+            write_table(data / f"{table}.parquet" / f"{piece}.parquet", table, awkward[table][piece::2])
         result = getattr(updates, name)(spark, str(data), str(tmp_path / "target"))
     assert_matches_sql(result, awkward_dir, getattr(updates, f"{name.upper()}_SQL"))
 
 
+def test_the_plan_follows_either_source_and_ignores_an_older_export(spark, awkward, tmp_path):
+    data, history, feed = tmp_path / "data", awkward["portal_history"], awkward["movnfs_feed"]
+    write_tables(data, {name: awkward[name] for name in ERP_TABLES})
+    old, middle, new = ([row for row in history if row[0] == day] for day in EXPORT_DATES[-3:])
+    arrivals = [{"portal_history": middle, "movnfs_feed": feed[::2]}, {"portal_history": new}]
+    for number, arrival in enumerate([*arrivals, {"portal_history": old, "movnfs_feed": feed[1::2]}]):
+        for table, rows in arrival.items():
+            write_table(data / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        plan = updates.stream_action_plan(spark, str(data), str(tmp_path / "target"))
+        assert_matches_sql(plan, data, updates.STREAM_ACTION_PLAN_SQL)
+
+
+def test_a_batch_reads_only_its_ranges_and_a_new_sale_no_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_invoices, "LEAST_RANGE_WIDTH", 5)
+    monkeypatch.setattr(last_purchases, "INVOICES_PER_BUCKET", 1)
+    data = write_tables(tmp_path / "data", TABLES)
+
+    def partitions_read_for(change_id, invoice):
+        change = (change_id, at("2026-07-02"), at("2026-07-02"), *invoice)
+        write_table(f"{data}/movnfs_feed.parquet/{change_id}.parquet", "movnfs_feed", [change])
+        with mock.patch.object(Store, "_read", autospec=True, side_effect=Store._read) as read:
+            result = updates.stream_last_purchase(spark, data, str(tmp_path / "target"))
+        assert_matches_sql(result, data, updates.STREAM_LAST_PURCHASE_SQL)
+        folders = [folder for call in read.mock_calls for folder in call.args[2]]
+        found = {(folder.split("/")[0], folder.split("=")[1]) for folder in folders}
+        return sorted(part for part in found if part[0] != last_purchases.LAST_PURCHASE)
+
+    sale = (13, at("2026-07-01 10:00"), 1, 1, "PORTAL", 5.0, 100, "V")
+    partitions_read_for(1, TABLES["movnfs"][0])
+    assert partitions_read_for(2, (*sale, None)) == [("movnfs", "2")]
+    cancelling = partitions_read_for(3, (*sale, at("2026-07-02")))
+    assert [table for table, _ in cancelling] == ["movnfs", last_purchases.SALES_LEDGER]
+
+
 def test_a_running_stream_takes_in_a_file_dated_long_ago(spark, awkward, awkward_dir, tmp_path):
     feed, landing, target = awkward["movnfs_feed"], tmp_path / "movnfs_feed.parquet", str(tmp_path / "audit")
     write_table(landing / "new.parquet", "movnfs_feed", feed[::2])
