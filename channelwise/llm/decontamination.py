@@ -99,7 +99,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seed
 
     def with_context(seeds: DataFrame, owner: str, context: str) -> DataFrame:
         nearby = (F.get("words", F.col("at") + offset) for offset in range(-seeding.lead, seeding.window))
-        return seeds.select(owner, "seed", "at", F.size("words").alias("size"), F.array(*nearby).alias(context))
+        size = F.size("words").alias("size")
+        return seeds.select(owner, "seed", "at", size, F.array(*nearby).alias(context))
 
     items = with_context(_seeds(benchmark, F.col("item_id"), seeding), "item_id", "item_context")
     needed = F.least("size", F.lit(seeding.window - seeding.substitutions)).alias("needed")
@@ -108,7 +109,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seed
 
     seeds = _seeds(docs, document_key().alias("doc"), seeding)
     likely = KeyFilter(known, "seed").possible(seeds, F.col("seed"))
-    hits = lookup_join(stage(with_context(likely, "doc", "context")), known, ["seed"], "inner", spread_by="doc")
+    likely = stage(with_context(likely, "doc", "context"))
+    hits = lookup_join(likely, known, ["seed"], "inner", spread_by="doc")
     return _verified(hits, seeding)
 
 
@@ -119,7 +121,8 @@ def _seeds(texts: DataFrame, owner: Column, seeding: Seeding) -> DataFrame:
         selected = (F.get("words", F.col("at") + offset) for offset in _offsets(mask))
         return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *selected))
 
-    worded = texts.select(owner, F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)
+    worded = texts.select(owner, words.alias("words"))
     places = worded.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
     seeds = F.array(*(seed(number, mask) for number, mask in enumerate(seeding.masks)))
     return places.withColumn("seed", F.explode(seeds)).where("seed IS NOT NULL")

@@ -62,7 +62,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of ``similarity_classes``, unchanged: one with the lowest ``doc_id``."""
     first = spare_name(docs, "first")
-    marked = with_findings(docs, _members(docs, similarity, block_texts), lambda found: {first: found["first_doc"]})
+    members = _members(docs, similarity, block_texts)
+    marked = with_findings(docs, members, lambda found: {first: found["first_doc"]})
     firsts = marked.where(F.col(first) == document_key()).dropDuplicates([first])
     return marked.where(F.col(first).isNull()).unionByName(firsts).drop(first)
 
@@ -81,7 +82,8 @@ def similar_pairs(
 
     tiles = _tiles(docs, _distinct_texts(_signed(docs, similarity)), block_texts)
     found = _verify(tiles, similarity, pairs, "one bigint, other bigint, jaccard double")
-    return found.select(*named(left_id="if(one < other, one, other)", right_id="if(one < other, other, one)"), "jaccard")
+    ids = named(left_id="if(one < other, one, other)", right_id="if(one < other, other, one)")
+    return found.select(*ids, "jaccard")
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,7 +113,8 @@ def _tiles(docs: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
     homes = stage(largest.join(texts.select("key", "first.doc_id", "copies", "size"), "key"))
     blocks = f"ceil(greatest(count(*) / {block_texts:d}, sum(size) / {BLOCK_BYTES}))"
     split = lookup_join(homes, homes.groupBy("home").agg(*named(blocks=blocks)), ["home"], spread_by="key")
-    placed = stage(split.select("key", "doc_id", "copies", *named(block="xxhash64(home, pmod(xxhash64(key), blocks))")))
+    block = "xxhash64(home, pmod(xxhash64(key), blocks))"
+    placed = stage(split.select("key", "doc_id", "copies", *named(block=block)))
 
     present = candidates.join(placed, "key").select("bucket", "block").distinct()
     partners = present.join(present.withColumnRenamed("block", "partner"), "bucket").drop("bucket").distinct()
@@ -129,7 +132,8 @@ def _verify(tiles: DataFrame, similarity: Similarity, report: Callable[..., dict
 
     # Near copies compress so well that adaptive execution would take their tiles for little work.
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "low", "high")
-    return spread.withColumn("words", _word_hashes()).drop("text").groupBy("low", "high").applyInArrow(verify, schema)
+    hashed = spread.withColumn("words", _word_hashes()).drop("text")
+    return hashed.groupBy("low", "high").applyInArrow(verify, schema)
 
 
 def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
@@ -140,11 +144,13 @@ def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
         links = np.bincount(ones, copies[others], len(tile)) + np.bincount(others, copies[ones], len(tile))
         linked = np.flatnonzero(links)
         roots = lowest_connected(len(tile), ones, others)[linked]
-        return {"a": tile["key"].take(linked), "b": tile["key"].take(roots), "links": links[linked].astype("i8")}
+        ends = {"a": tile["key"].take(linked), "b": tile["key"].take(roots)}
+        return ends | {"links": links[linked].astype(np.int64)}
 
     signed = _signed(docs, similarity)
     texts = _distinct_texts(signed)
-    found = stage(_verify(_tiles(docs, texts, block_texts), similarity, summary, "a binary, b binary, links bigint"))
+    tiles = _tiles(docs, texts, block_texts)
+    found = stage(_verify(tiles, similarity, summary, "a binary, b binary, links bigint"))
     links = found.groupBy(F.col("a").alias("key")).agg(*named(links="sum(links)"))
     components = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "key")
 
@@ -154,4 +160,5 @@ def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
     classes = linked.groupBy("component").agg(*named(first="min(first)", class_size="sum(copies)"))
     classed = stage(lookup_join(linked.drop("first"), classes, ["component"], spread_by="key"))
     members = lookup_join(signed.select("doc", "key"), classed, ["key"], "inner", spread_by="doc")
-    return members.select("doc", "n_links", "class_size", *named(first_id="first.doc_id", first_doc="first.doc")).distinct()
+    first = named(first_id="first.doc_id", first_doc="first.doc")
+    return members.select("doc", "n_links", "class_size", *first).distinct()

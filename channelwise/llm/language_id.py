@@ -37,7 +37,7 @@ _SLICE_BYTES = 64 << 10
 _PENDING_COUNTS = 1 << 20
 
 # Upper case becomes lower case, and any other ASCII byte than a letter becomes a space.
-_FOLDED = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], "u1")
+_FOLDED = np.array([b if b > 127 else b | 32 if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)

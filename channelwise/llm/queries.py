@@ -59,7 +59,8 @@ FITTING_URL_RULES_SQL = f"""
         FROM (VALUES {", ".join(map(str, URL_RULES))}) rules(domain, prefix, verdict)
         WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS rule
     FROM (SELECT page_id, regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
-            translate(regexp_extract(address, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host
+            translate(regexp_extract(address, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}')
+                AS host
         FROM (SELECT page_id, coalesce(url, '') AS address FROM pages))"""
 
 
@@ -105,14 +106,16 @@ QUALITY_COUNTS_SQL = r"""
     WITH split AS (
         SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS whole,
             regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+                AS lines
         FROM documents),
     placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
     triples AS (
         SELECT row_no, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS triple
         FROM placed WINDOW text AS (PARTITION BY row_no ORDER BY place)),
     repeats AS (FROM triples QUALIFY count(triple) OVER (PARTITION BY row_no, triple) > 1),
-    covered AS (SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(3) t(step) GROUP BY row_no)
+    covered AS (
+        SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(3) t(step) GROUP BY row_no)
     SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
         len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,

@@ -79,7 +79,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowded: int = C
     shared = stage(everywhere.groupBy("anchor").count().where("count > 1").select("anchor"))
     places = stage(lookup_join(everywhere, shared, ["anchor"], "left_semi", spread_by="doc"))
 
-    marks = _long_matches(_fetch(places, docs), min_length, min_length - anchor_length(min_length) + 1, crowded)
+    leeway = min_length - anchor_length(min_length) + 1
+    marks = _long_matches(_fetch(places, docs), min_length, leeway, crowded)
     return _carried_back(stage(marks), places, ["doc"])
 
 
@@ -128,7 +129,7 @@ def _split(segments: DataFrame, window: int, leeway: int) -> DataFrame:
     Equal windows still stay together, and with a leeway of 1 nothing else does.
     """
     bins = f"explode(sequence((offset - size + {window}) div {leeway}, offset div {leeway}))"
-    binned = segments.select("*", *named(bin=bins)).withColumn("core", F.expr(f"int(offset - bin * {leeway})"))
+    binned = segments.select("*", *named(bin=bins)).select("*", *named(core=f"int(offset - bin * {leeway})"))
     placed = binned.select(
         "*", *named(start=f"greatest(core - {leeway - 1}, 0)", end=f"least(core + {window}, size)")
     )

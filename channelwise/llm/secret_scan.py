@@ -46,6 +46,14 @@ class Part:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _LOGIN = r"[^\s/@]*@"
 _SERVICES = "amqps?|mongodb|mysql|postgres|postgresql|rediss?|s3a?|s?ftp|smtps?|ssh"
+_BEFORE_SERVICE_HOST = f"(?:://{_LOGIN}|(?:{_SERVICES})://(?!{_LOGIN}))"
+_ACCOUNT_NAMES = "user(?:_?name)?|login|uid|(?:account|app|client|key|user)_?id"
+
+
+def _setting(names: str, value: str) -> str:
+    """A pattern for one of the names, in either case, being given a value, which is group 1."""
+    return f"(?i)(?<![a-z])(?:{names}){_IS}({value})"
+
 
 STRONG_PARTS = (
     Part("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6),
@@ -54,17 +62,11 @@ STRONG_PARTS = (
 )
 WEAK_PARTS = (
     Part("base64", SECRET, "[A-Za-z0-9+/]{40,}={0,2}", weak=True),
-    Part("passphrase", SECRET, rf"(?i)(?<![a-z])(?:pass|passphrase|pwd|key|auth){_IS}([^\s\"',;]+)", 1, 4, True),
+    Part("passphrase", SECRET, _setting("pass|passphrase|pwd|key|auth", r"""[^\s"',;]+"""), 1, 4, weak=True),
     Part("url_password", SECRET, r"://[^\s/:@]*:([^\s/@]+)(?=@)", 1, weak=True),
-    Part(
-        "account",
-        IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:account|app|client|key|user)_?id){_IS}([\w.@-]+)",
-        1,
-        weak=True,
-    ),
-    Part("host", ENDPOINT, rf"(?i)(?<![a-z])(?:endpoint|host|server|url){_IS}([\w.:/-]+)", 1, 4, True),
-    Part("service", ENDPOINT, rf"(?:://{_LOGIN}|(?:{_SERVICES})://(?!{_LOGIN}))([\w.-]+(?::\d+)?)", 1, weak=True),
+    Part("account", IDENTIFIER, _setting(_ACCOUNT_NAMES, r"[\w.@-]+"), 1, weak=True),
+    Part("host", ENDPOINT, _setting("endpoint|host|server|url", r"[\w.:/-]+"), 1, 4, weak=True),
+    Part("service", ENDPOINT, rf"{_BEFORE_SERVICE_HOST}([\w.-]+(?::\d+)?)", 1, weak=True),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 
@@ -126,9 +128,11 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
         cells = F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1)))
         return rows.withColumn("cell", F.explode(cells))
 
-    candidates = stage(_candidates(docs, parts)).withColumn("secret", is_one(lambda part: part.role == SECRET))
+    is_secret = is_one(lambda part: part.role == SECRET)
+    candidates = stage(_candidates(docs, parts)).withColumn("secret", is_secret)
     is_weak = is_one(lambda part: part.weak)
-    weak, other = in_cells(candidates.where(is_weak), reach).alias("weak"), in_cells(candidates, 0).alias("other")
+    weak = in_cells(candidates.where(is_weak), reach).alias("weak")
+    other = in_cells(candidates, 0).alias("other")
     # Joining on the cell keeps the pairs in proportion to the candidates, however many one document has.
     complementary = F.expr(
         "weak.doc = other.doc AND weak.scope = other.scope AND weak.cell = other.cell "
@@ -161,12 +165,14 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
         return F.transform(pieces, step)
 
     telling = [F.col("text").rlike(part.pattern) for part in parts if part.role == SECRET or not part.weak]
-    suspects = docs.where(reduce(operator.or_, telling, F.lit(False))).select(document_key().alias("doc"), "text")
+    has_any = reduce(operator.or_, telling, F.lit(False))
+    suspects = docs.where(has_any).select(document_key().alias("doc"), "text")
     all_steps = F.concat(*(steps(number, part) for number, part in enumerate([*parts, _SCOPE_BREAK])))
     matches = suspects.select("doc", F.inline(all_steps)).where("advance IS NOT NULL").distinct()
 
     in_document, is_break = Window.partitionBy("doc"), F.col("part") == len(parts)
-    ended = matches.withColumn("end", F.sum("advance").over(Window.partitionBy("doc", "part").orderBy("ordinal")))
+    of_one_kind = Window.partitionBy("doc", "part").orderBy("ordinal")
+    ended = matches.withColumn("end", F.sum("advance").over(of_one_kind))
     placed = ended.where("size >= shortest").withColumn("start", F.col("end") - F.col("size"))
     scoped = placed.withColumn("scope", F.count_if(is_break).over(in_document.orderBy("start")))
     return scoped.where(~is_break).select("doc", "scope", "part", "start", "end")

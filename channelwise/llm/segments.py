@@ -42,7 +42,8 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 def _segments_of_piece(piece: np.ndarray, docs: pa.Array, bounds: np.ndarray, window: int) -> pa.RecordBatch:
     hashes = _substring_hashes(piece, anchor_length(window))
     leading = (hashes >> np.uint64(32 + _POSITION_BITS)).astype(np.uint32) << np.uint32(_POSITION_BITS)
-    lowest = _sliding_minimum(leading | np.arange(len(hashes), dtype="u4"), window - anchor_length(window) + 1)
+    ranked = leading | np.arange(len(hashes), dtype=np.uint32)
+    lowest = _sliding_minimum(ranked, window - anchor_length(window) + 1)
 
     opens = np.concatenate([[True], lowest[1:] != lowest[:-1], [True]])
     opens[np.clip(np.concatenate([bounds, bounds - window + 1]), 0, len(lowest))] = True
@@ -52,7 +53,7 @@ def _segments_of_piece(piece: np.ndarray, docs: pa.Array, bounds: np.ndarray, wi
     starts, ends, owners = cuts[:-1][whole], cuts[1:][whole] + window - 1, owners[whole]
 
     anchors, raw = lowest[starts] % (1 << _POSITION_BITS), piece.tobytes()
-    contents = [xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    contents = [xxhash.xxh3_64_intdigest(raw[span]) for span in map(slice, starts.tolist(), ends.tolist())]
     return pa.record_batch(
         {
             "doc": docs.take(owners),

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelwise.functions.columns import spare_name
+from channelwise.functions.columns import named, spare_name
 from channelwise.llm.columns import let, or_empty
 from channelwise.operators.components import connected_components
 from channelwise.operators.joins import lookup_join
@@ -50,7 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     explicit = stage(_best_rules(crawled.unionByName(groups.select("node")).dropna().distinct(), rules))
 
     votes = groups.join(explicit, "node").groupBy("component")
-    blocked = votes.agg(F.bool_or("allows").alias("spared"), F.min("rule").alias("alias_rule")).where("NOT spared")
+    blocked = votes.agg(*named(spared="bool_or(allows)", alias_rule="min(rule)")).where("NOT spared")
     inherited = lookup_join(groups, blocked, ["component"], "inner", spread_by="node")
     decided = explicit.join(inherited.select("node", "alias_rule"), "node", "full")
 
@@ -99,7 +99,8 @@ def _resolve(base: Column, link: Column) -> Column:
     origin = F.concat(scheme, F.lit("://"), host_of(base))
     link_path, link_rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
     folder = F.regexp_extract(path_of(base), "(?s)^/(.*/)", 1)
-    relative = F.when(link.startswith("/"), F.substr(link_path, F.lit(2))).otherwise(F.concat(folder, link_path))
+    from_root = F.substr(link_path, F.lit(2))
+    relative = F.when(link.startswith("/"), from_root).otherwise(F.concat(folder, link_path))
 
     def walk(kept: Column, step: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))

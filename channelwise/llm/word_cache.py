@@ -66,7 +66,8 @@ class WordCache:
 
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.array(self._encode_words(words.take(new).cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
+        encoded = self._encode_words(words.take(new).cast(pa.string()).to_pylist())
+        ids = pa.array(encoded, pa.list_(pa.int32()))
         self._ids = pa.concat_arrays([self._ids, binary_array(*flat_view(ids)).cast(pa.large_binary())])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return places

@@ -62,7 +62,8 @@ def crowded(spark):
 @pytest.fixture(scope="module")
 def results(spark, crowded, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("data"))
-    small_table(spark, [(7, ROWS[2][1])], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, [(7, ROWS[2][1])], "item_id bigint, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     steps = OPERATORS | {name: partial(step, spark, sf_dir=folder) for name, step in STAGES}
 
     def run(step, docs):

@@ -36,13 +36,15 @@ def vocabulary(request):
 def test_ids_equal_tiktokens_and_decode_to_the_text(vocabulary, texts):
     codec, expected = vocabulary
     ids, bounds = codec.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(expected.encode_ordinary, texts))
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == list(map(expected.encode_ordinary, texts))
     assert codec.decode(ids, bounds).to_pylist() == [text.encode() for text in texts]
 
 
 def test_a_token_that_no_merge_reaches_and_a_gap_in_the_ranks(tmp_path):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"xyz": 256, b"ab": 300}
-    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), r) for t, r in ranks.items()))
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for token, rank in ranks.items())
+    (tmp_path / "ranks").write_bytes(b"".join(lines))
     ids, _ = Codec(read_ranks(str(tmp_path / "ranks"))).encode(pa.array(["xyz", "xyzab"]))
     assert ids.tolist() == [256, *b"xyz", 300]
     with pytest.raises(ValueError, match="each of the 256 bytes"):
@@ -56,5 +58,6 @@ def test_whole_documents_make_the_round_trip(spark):
     expected = oracle(read_ranks(ranks_file))
     assert len(found) == len(rows)
     for row in found:
-        assert row.token_ids == expected.encode_ordinary(row.text or "") and row.n_tokens == len(row.token_ids)
+        assert row.token_ids == expected.encode_ordinary(row.text or "")
+        assert row.n_tokens == len(row.token_ids)
         assert row.decoded == (row.text or "").encode()

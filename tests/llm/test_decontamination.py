@@ -44,8 +44,9 @@ def test_every_overlap_is_found_and_no_other(shuffling_spark):
     for doc_id, text in enumerate(texts):
         found = {item_id: covered for item_id, item in items if (covered := overlapping_words(text, item))}
         expected.append((doc_id, bool(found), sorted(set(found) - {None}), len(set().union(*found.values()))))
-    flagged = flag_contamination(documents(shuffling_spark, enumerate(texts)), benchmark(shuffling_spark, items))
-    assert_same_rows(flagged.select("doc_id", "contaminated", "item_ids", "n_overlap_words").collect(), expected)
+    docs = documents(shuffling_spark, enumerate(texts))
+    flagged = flag_contamination(docs, benchmark(shuffling_spark, items))
+    assert_same_rows(flagged.drop("text", "overlaps").collect(), expected)
     assert all(row[1] for row in expected[:78]) and sum(not row[1] for row in expected) > 15
 
 

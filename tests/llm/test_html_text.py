@@ -14,6 +14,7 @@ from tests.llm.support import prose
 
 ONE, TWO, OTHER = (prose(seed, 40) for seed in range(3))
 MENU = "<ul>" + "<li><a href=/x>a section of the site</a>" * 4 + "</ul>"
+SCRAPS = "< > </ <! <![ <? -- <p> </p> <a> <nav> </nav> <main> <li> & &#x0; ' x".split()
 KEYWORDS = "cheap pills casino bonus " * 8
 
 
@@ -33,12 +34,12 @@ KEYWORDS = "cheap pills casino bonus " * 8
             id="a marked article",
         ),
         pytest.param(
-            f"<div class=cookieNotice>{OTHER}</div><div class='has-sidebar'><p>{ONE}</p><aside>{OTHER}</aside>"
+            f"<div class=cookieNotice>{OTHER}</div><div class=has-sidebar><p>{ONE}</p><aside>{OTHER}</aside>"
             f"</div><form><p>{OTHER}</form><p hidden>{OTHER}</p><footer>{OTHER}",
             ONE,
             id="furniture",
         ),
-        pytest.param(f"<form>{MENU}<h1>Title</h1><p>{ONE}</form>", f"Title {ONE}", id="a form around the page"),
+        pytest.param(f"<form>{MENU}<h1>Title</h1><p>{ONE}</form>", f"Title {ONE}", id="a form around all"),
         pytest.param(
             "<main><script>var t='</p>x';</script><style>p{}</style><p>a&amp;b &lt;i&gt;\n\t&#233;<!-- no -->"
             "<b>t</b>é<br>fin&nbsp; 1 < 2<![odd[x]]><p>cut <a hr",
@@ -58,7 +59,7 @@ def test_ambiguous_blocks_follow_their_nearest_decided_neighbours():
 
 
 @settings(deadline=None, max_examples=300, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- <p> </p> <a> <nav> </nav> <main> <li> & &#x0; ' x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_breaks_the_reader(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

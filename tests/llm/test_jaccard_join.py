@@ -76,7 +76,8 @@ def test_every_link_between_different_texts_is_listed_once(results):
 
 def test_exactly_one_row_of_each_class_stays(results):
     kept = results["kept"].result()
-    assert_same_rows([row[:1] for row in kept], [(lowest_id(class_of(row)),) for row in set(COMPONENTS.values())])
+    expected = [(lowest_id(class_of(row)),) for row in set(COMPONENTS.values())]
+    assert_same_rows([row[:1] for row in kept], expected)
     assert set(kept) <= set(ROWS)
 
 
@@ -84,7 +85,8 @@ def test_exactly_one_row_of_each_class_stays(results):
 def test_banding_reaches_its_recall_at_the_threshold(threshold, recall):
     similarity, pairs = Similarity(1, threshold, recall), 3000
     words = np.random.default_rng(0).integers(-(2**63), 2**63, (pairs, 50))
-    whole, part = (similarity.band_hashes(pa.array(list(w))) for w in (words, words[:, : int(50 * threshold)]))
+    subsets = words[:, : int(50 * threshold)]
+    whole, part = (similarity.band_hashes(pa.array(list(texts))) for texts in (words, subsets))
     found = (np.array(whole.to_pylist()) == np.array(part.to_pylist())).any(axis=1).mean()
     assert found >= recall - 3 * (recall * (1 - recall) / pairs) ** 0.5
     assert np.prod(similarity.banding) <= similarity.max_hashes

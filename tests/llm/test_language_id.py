@@ -19,7 +19,8 @@ def in_alphabet(number, seed, words):
 def test_held_out_documents_get_their_language(spark, sample_dir):
     predicted = queries.document_languages(spark, sample_dir)
     rows = predicted.join(queries.read_table(spark, sample_dir, "documents").drop("text"), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
+    assert all(0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) / len(right) > 0.98
 

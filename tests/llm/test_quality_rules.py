@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from random import Random
 
+from pyspark.sql import functions as F
+
 from channelwise.llm import queries
 from channelwise.llm.quality_rules import Threshold, judge_quality, keep_quality
 from tests.llm.support import ODD_ROWS, documents, plan_of, prose
@@ -41,7 +43,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "symbols": prose(0, 60) + "#" * 7,
         "capitals": prose(0, 60).upper() + " of the",
         "stop_words": " ".join(f"w{n}x" for n in range(60)),
-        "repeated_lines": "\n".join(["menu", "menu", prose(0, 30), "menu", "menu", prose(1, 30), "menu", "menu"]),
+        "repeated_lines": "\n".join([prose(0, 30), "", prose(1, 30), *["menu"] * 6]),
         "bullet_lines": lines("- {}"),
         "ellipsis_lines": lines("{}... "),
     }
@@ -62,5 +64,5 @@ def test_the_sample_is_judged_in_one_pass_without_python_and_as_labelled(spark,
     assert not re.search("Exchange|Python|Arrow", plan_of(verdicts))
     assert_matches_sql(verdicts, sample_dir, queries.QUALITY_COUNTS_SQL)
     labelled = verdicts.join(queries.read_table(spark, sample_dir, "labels"), "doc_id").where("n_words >= 50")
-    agreement = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    agreement = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert agreement[1] > 0.995 and agreement[0] < 0.05

@@ -50,7 +50,8 @@ def test_copies_add_almost_no_runs():
 def test_exactly_the_bytes_of_repeated_400_byte_strings_go(spark, tmp_path):
     passage, long = prose("passage", 100).encode("ascii", "ignore").decode(), ODD_ROWS[5][1]
     texts = [f"<{passage[:400]}>", f"[{passage[:400]}]", f"({passage[100:499]})", f"|{passage[100:499]}|"]
-    texts += ["a" * 400, "b" * 401, "éx" * 300, replaced(long[50_000:80_000], *range(0, 4000, 70)), long[-500:]]
+    texts += ["a" * 400, "b" * 401, "éx" * 300]
+    texts += [replaced(long[50_000:80_000], *range(0, 4000, 70)), long[-500:]]
     texts += [f"{prose(1, 90)} {prose(2, 30)} {prose(1, 90)}", prose(3, 100)[:300], prose(3, 100)[300:]]
     rows = [*enumerate([*texts, prose(3, 100)]), *ODD_ROWS]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
