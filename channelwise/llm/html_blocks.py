@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
@@ -31,7 +31,7 @@ FURNITURE_WORDS = frozenset(
 )
 LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
-_ARTICLE, _FURNITURE, _HIDDEN = "article", "furniture", "hidden"
+_ARTICLE, _MAIN, _FURNITURE, _HIDDEN = "article", "main", "furniture", "hidden"
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,44 +51,58 @@ class _Element(NamedTuple):
     landmarks_before: int
 
 
+class _Region(NamedTuple):
+    """The blocks ``[first, last)`` of an element, and whether the title or the main element is in it."""
+
+    part: str
+    first: int
+    last: int
+    has_landmark: bool
+
+
 def content_blocks(html: str) -> tuple[list[Block], bool]:
     """The blocks that may be main text, and whether the page marks them as its article.
 
-    An element named as furniture is taken for a mere wrapper, such as a form around the whole page, if it
-    holds the title or the main element and most of the page's text.
+    Markup is not taken at its word. Furniture that holds a landmark and most of the text is a mere wrapper,
+    such as a form around the whole page, and untitled articles with little of the text are teasers.
     """
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
-    blocks = reader.blocks
+    blocks, regions = reader.blocks, reader.regions
     before = [0, *accumulate(len(block.text) for block in blocks)]
-    furniture = [
-        (first, last)
-        for first, last, has_landmark in reader.furniture
-        if not (has_landmark and 2 * (before[last] - before[first]) > before[-1])
-    ]
-    placed = list(zip(blocks, _depths(furniture, len(blocks)), _depths(reader.articles, len(blocks))))
-    article = [block for block, in_furniture, in_article in placed if in_article and not in_furniture]
-    return article or [block for block, in_furniture, _ in placed if not in_furniture], bool(article)
 
+    def places_in(test: Callable[[_Region], bool]) -> set[int]:
+        steps = [0] * (len(blocks) + 1)
+        for region in filter(test, regions):
+            steps[region.first] += 1
+            steps[region.last] -= 1
+        return {place for place, depth in enumerate(accumulate(steps)) if depth}
 
-def _depths(ranges: Iterable[tuple[int, int]], size: int) -> Iterable[int]:
-    """In how many of the ranges each place lies."""
-    steps = [0] * (size + 1)
-    for first, last in ranges:
-        steps[first] += 1
-        steps[last] -= 1
-    return accumulate(steps)
+    def is_furniture(region: _Region) -> bool:
+        holds_most = 2 * (before[region.last] - before[region.first]) > before[-1]
+        return region.part == _FURNITURE and not (region.has_landmark and holds_most)
+
+    def length(places: Iterable[int]) -> int:
+        return sum(len(blocks[place].text) for place in places)
+
+    rest = set(range(len(blocks))) - places_in(is_furniture)
+    articles = rest & places_in(lambda region: region.part == _ARTICLE)
+    marked = (
+        rest & places_in(lambda region: region.part == _ARTICLE and region.has_landmark)
+        or (articles if 4 * length(articles) >= length(rest) else None)
+        or rest & places_in(lambda region: region.part == _MAIN)
+    )
+    return [blocks[place] for place in sorted(marked or rest)], bool(marked)
 
 
 class _BlockReader(HTMLParser):
-    """Gathers the blocks, and the ranges of them that lie in furniture and in articles."""
+    """Gathers the blocks, and the regions of them that the markup gives a part."""
 
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.furniture: list[tuple[int, int, bool]] = []
-        self.articles: list[tuple[int, int]] = []
+        self.regions: list[_Region] = []
         self._stack: list[_Element] = []
         self._open_tags: Counter[str] = Counter()
         self._open_parts: Counter[str | None] = Counter()
@@ -109,7 +123,8 @@ class _BlockReader(HTMLParser):
             self._stack.append(_Element(tag, part, len(self.blocks), self._landmarks))
             self._open_tags[tag] += 1
             self._open_parts[part] += 1
-            self._landmarks += tag in ("h1", "main") and not self._open_tags["header"]
+            in_page_header = self._open_tags["header"] and not self._open_tags["article"]
+            self._landmarks += tag in ("h1", "main") and not in_page_header
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in FURNITURE:
@@ -139,7 +154,10 @@ class _BlockReader(HTMLParser):
         if tag in NOT_TEXT or "hidden" in attrs or "style" in attrs and _INVISIBLE.search(attrs["style"]):
             return _HIDDEN
         if tag == "main" or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
-            return _ARTICLE
+            return _MAIN
+        # By the standard, an article within an article is a comment on it.
+        if tag == "article" and self._open_tags["article"]:
+            return _FURNITURE
         hints = {tag} & FURNITURE
         if attrs and tag not in ("html", "body"):
             for name in " ".join(attrs.get(key, "") for key in ("class", "id", "role")).split():
@@ -155,13 +173,11 @@ class _BlockReader(HTMLParser):
         """Close the innermost open element with this tag, if any, and all that were left open in it."""
         while self._open_tags[tag]:
             element = self._stack[-1]
-            if element.part == _FURNITURE:
+            if element.part in (_ARTICLE, _MAIN, _FURNITURE):
                 self._end_block()
                 has_landmark = self._landmarks > element.landmarks_before
-                self.furniture.append((element.first_block, len(self.blocks), has_landmark))
-            elif element.part == _ARTICLE:
-                self._end_block()
-                self.articles.append((element.first_block, len(self.blocks)))
+                span = element.first_block, len(self.blocks)
+                self.regions.append(_Region(element.part, *span, has_landmark))
             self._stack.pop()
             self._open_tags[element.tag] -= 1
             self._open_parts[element.part] -= 1

@@ -46,6 +46,12 @@ KEYWORDS = "cheap pills casino bonus " * 8
             "a&b <i> été fin 1 < 2 cut",
             id="references, white space and broken markup",
         ),
+        pytest.param(
+            f"<main><article><h1>Title</h1><p>{ONE}<article>{OTHER}</article></article><div>{OTHER}</div>",
+            f"Title {ONE}",
+            id="unnamed comments",
+        ),
+        pytest.param(f"<p>{ONE}</p>{MENU}<article>Also read</article>", ONE, id="a teaser"),
         pytest.param(MENU, "", id="nothing but links"),
     ],
 )
