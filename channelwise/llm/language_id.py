@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelwise.llm.batches import bounded_runs, eight_bytes_at, flat_view, map_slices, mix, per_worker
+from channelwise.llm.batches import eight_bytes_at, flat_view, map_slices, mix, per_worker, slices
 from channelwise.llm.columns import with_fields
 from channelwise.sources.scratch import stage
 from channelwise.sources.tables import small_table
@@ -36,8 +37,8 @@ MAX_LANGUAGES = 256
 _SLICE_BYTES = 64 << 10
 _PENDING_COUNTS = 1 << 20
 
-# Upper case becomes lower case, and any other ASCII byte than a letter becomes a space.
-_FOLDED = np.array([b if b > 127 else b | 32 if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
+# Any ASCII byte other than a letter becomes a space.
+_FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ def _padded(column: str) -> Column:
 
 def _ngram_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all n-grams, a piece at a time, each piece with the bounds of every text's part of it."""
-    data, bounds = flat_view(texts)
+    data, bounds = flat_view(pc.utf8_lower(texts))
     folded = _FOLDED.take(data)
     extra_space = np.zeros(len(folded) + 1, bool)
     extra_space[1:-1] = (folded[1:] == 32) & (folded[:-1] == 32)
@@ -168,9 +169,9 @@ def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for first, last in bounded_runs(flat_view(texts)[1], 8 * _SLICE_BYTES):
-                pieces = [np.zeros(0, np.int64), *(hashes for hashes, _ in _ngram_hashes(texts[first:last]))]
-                grams, uses = np.unique(np.concatenate(pieces), return_counts=True)
+            pieces = (hashes for some in slices(texts, _SLICE_BYTES) for hashes, _ in _ngram_hashes(some))
+            for several in batched(pieces, 16):
+                grams, uses = np.unique(np.concatenate(several), return_counts=True)
                 yield pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "uses": uses})
 
 
