@@ -22,7 +22,7 @@ from channelwise.llm.quality_rules import judge_quality
 from channelwise.llm.repeated_spans import remove_repeats
 from channelwise.llm.secret_scan import STRONG_PARTS, scan_secrets
 from channelwise.llm.token_files import read_token_files, write_token_files
-from channelwise.llm.url_filter import ALLOW, BLOCK, declared_aliases, judge_urls
+from channelwise.llm.url_filter import ALLOW, BLOCK, customary_aliases, declared_aliases, judge_urls
 from channelwise.llm.word_cache import tokenizer_file
 from channelwise.sources.scratch import new_folder
 from channelwise.sources.tables import small_table
@@ -48,7 +48,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by its own rule or else by those of its aliases."""
     pages = read_table(spark, data_dir, "pages")
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
-    judged = judge_urls(pages.select("page_id", "url"), rules, declared_aliases(pages))
+    aliases = declared_aliases(pages).union(customary_aliases(pages))
+    judged = judge_urls(pages.select("page_id", "url"), rules, aliases)
     return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
 
 

@@ -22,6 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 
 # The groups are the host, the path and the query.
 _URL = r"://([^/?#]*)([^?#]*)(\?[^#]*|)"
+_TRACKING_PARAMETER = "[?&](?:utm_[a-z]+|fbclid|gclid)=[^&]*"
 
 # Comments and scripts are matched as well, so that tags within them are passed over.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
@@ -77,6 +78,21 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     return links.where(F.col("url").contains("://")).select("url", target.alias("target"))
 
 
+def customary_aliases(pages: DataFrame) -> DataFrame:
+    """``url`` and ``target`` for the variants that sites customarily redirect to one page.
+
+    The target has no ``www.`` or ``m.`` before its domain, no tracking parameters and no index file. These
+    links stand in for a crawler's log of redirects where there is none.
+    """
+    url = or_empty("url")
+    host = F.regexp_replace(host_of(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
+    path = F.regexp_replace(path_of(url), r"/index\.(?:html?|php)\z", "/")
+    untracked = F.regexp_replace(F.regexp_extract(url, _URL, 3), _TRACKING_PARAMETER, "")
+    query = F.regexp_replace(untracked, "^&", "?")
+    target = F.concat(F.substring_index(url, "://", 1), F.lit("://"), host, path, query)
+    return pages.select("url", target.alias("target")).where(_address(url) != _address(F.col("target")))
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, question mark or hash, with A to Z in lower case."""
     return F.translate(F.regexp_extract(url, _URL, 1), ascii_uppercase, ascii_lowercase)

@@ -1,7 +1,7 @@
 """URL rules and their reach through aliases, on addresses that are made up for the tests."""
 
 from channelwise.llm import queries
-from channelwise.llm.url_filter import declared_aliases, judge_urls
+from channelwise.llm.url_filter import customary_aliases, declared_aliases, judge_urls
 from channelwise.sources.tables import small_table
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -70,5 +70,15 @@ def test_canonical_links_and_refreshes_are_read_and_resolved(spark):
     assert_same_rows(found.collect(), [(url, targets[page]) for url, page in rows if page in targets])
 
 
+def test_customary_variants_lead_to_the_plain_url(spark):
+    targets = {
+        "http://M.a.io/x/index.html#top": "http://a.io/x/",
+        "https://www.a.io/?utm_source=feed&page=2&gclid=1": "https://a.io/?page=2",
+    }
+    urls = [*targets, "http://m.io/", "http://a.io/x?page=2#top", "www.a.io/", None]
+    found = customary_aliases(small_table(spark, [(url,) for url in urls], "url string"))
+    assert dict(found.collect()) == targets
+
+
 def test_sample_pages_get_the_rules_that_plain_sql_finds(spark, sample_dir):
     assert_matches_sql(queries.url_verdicts(spark, sample_dir), sample_dir, queries.FITTING_URL_RULES_SQL)
