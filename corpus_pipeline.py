@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on all rows that the stage before it kept, and is written
 as Parquet before the next one starts. All but the last return the columns that they were given, extra ones
 included. Any column may be null, and an empty table gives an empty table.
+
+Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.llm.byte_bpe import encode_documents
@@ -15,6 +19,7 @@ from channelwise.llm.quality_rules import keep_quality
 from channelwise.llm.queries import BYTE_RANKS, read_table
 from channelwise.llm.secret_scan import redact_secrets
 from channelwise.llm.word_cache import tokenizer_file
+from channelwise.session import build_session
 from channelwise.sources.scratch import stage
 
 
@@ -60,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES[:-1]:
         docs = stage(step(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
