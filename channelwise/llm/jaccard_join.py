@@ -7,7 +7,8 @@
    full n-gram sets, by a matrix product.
 
 So each candidate pair is verified once however many bands it shares, none is capped, and a mass of near
-copies is spread over many tiles that return a row per text instead of one per pair.
+copies is spread over many tiles that return a row per text instead of one per pair. In a very large group,
+the texts close to one central text are linked by the triangle inequality, and need no tiles among them.
 
 Words are split at white space and compared in lower case. A null or wordless text is linked to nothing.
 """
@@ -15,6 +16,7 @@ Words are split at white space and compared in lower case. A null or wordless te
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,9 @@ from channelwise.sources.scratch import stage
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 2 << 20
 
+# In a group of more blocks than this, looking for a clique costs less than the tiles that it can spare.
+_CROWDED_BLOCKS = 4
+
 _SLICE_WORDS = 1 << 16
 
 
@@ -80,7 +85,9 @@ def similar_pairs(
     def pairs(tile: pa.Table, ones: np.ndarray, others: np.ndarray, jaccard: np.ndarray) -> dict:
         return {"one": tile["doc_id"].take(ones), "other": tile["doc_id"].take(others), "jaccard": jaccard}
 
-    tiles = _tiles(docs, _distinct_texts(_signed(docs, similarity)), block_texts)
+    texts = _distinct_texts(_signed(docs, similarity))
+    candidates = _candidates(texts)
+    tiles = _tiles(docs, candidates, _in_blocks(_homes(candidates, texts), block_texts))
     found = _verify(tiles, similarity, pairs, "one bigint, other bigint, jaccard double")
     ids = named(left_id="if(one < other, one, other)", right_id="if(one < other, other, one)")
     return found.select(*ids, "jaccard")
@@ -103,23 +110,39 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return stage(signed.groupBy("key").agg(*columns))
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """A row for each text in each tile ``(low, high)`` of its ``block``."""
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Each text's ``key`` with every ``bucket`` that it shares, and how many ``members`` that has."""
     entries = texts.select("key", F.explode("buckets").alias("bucket"))
     shared = stage(entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1"))
-    candidates = stage(lookup_join(entries, shared, ["bucket"], "inner", spread_by="key"))
+    return stage(lookup_join(entries, shared, ["bucket"], "inner", spread_by="key"))
+
 
-    largest = candidates.groupBy("key").agg(*named(home="max(struct(members, bucket)).bucket"))
-    homes = stage(largest.join(texts.select("key", "first.doc_id", "copies", "size"), "key"))
+def _homes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text's ``home``: its largest bucket. Any homes give the same links."""
+    largest = named(home="max(struct(members, bucket))", centrality="sum(members)")
+    homes = candidates.groupBy("key").agg(*largest)
+    columns = named(home="home.bucket", is_clique="false")
+    described = homes.join(texts, "key")
+    return stage(described.select("key", "first.doc_id", "copies", "size", "centrality", *columns))
+
+
+def _in_blocks(homes: DataFrame, block_texts: int) -> DataFrame:
+    """Add the number of ``blocks`` that each text's home needs, and the text's ``block``."""
     blocks = f"ceil(greatest(count(*) / {block_texts:d}, sum(size) / {BLOCK_BYTES}))"
     split = lookup_join(homes, homes.groupBy("home").agg(*named(blocks=blocks)), ["home"], spread_by="key")
-    block = "xxhash64(home, pmod(xxhash64(key), blocks))"
-    placed = stage(split.select("key", "doc_id", "copies", *named(block=block)))
+    return stage(split.withColumn("block", F.expr("xxhash64(home, pmod(xxhash64(key), blocks))")))
 
-    present = candidates.join(placed, "key").select("bucket", "block").distinct()
-    partners = present.join(present.withColumnRenamed("block", "partner"), "bucket").drop("bucket").distinct()
-    copied = with_text(placed, "key", docs, digest("text")).join(partners, "block")
-    return copied.select("*", *named(low="least(block, partner)", high="greatest(block, partner)"))
+
+def _tiles(docs: DataFrame, candidates: DataFrame, placed: DataFrame) -> DataFrame:
+    """A row for each text in each tile ``(low, high)`` of its ``block``."""
+    present = candidates.join(placed, "key").select("bucket", "home", "is_clique", "block").distinct()
+    others = present.select("bucket", *named(other="home", partner="block"))
+    # Homes are paired before blocks are, so that the blocks of one clique are never paired at all.
+    facing = present.join(others.drop("partner").distinct(), "bucket").where("NOT is_clique OR home <> other")
+    partners = facing.join(others, ["bucket", "other"]).select("block", "partner").distinct()
+    worded = with_text(placed.select("key", "doc_id", "copies", "block"), "key", docs, digest("text"))
+    sides = named(low="least(block, partner)", high="greatest(block, partner)")
+    return worded.join(partners, "block").select("*", *sides)
 
 
 def _verify(tiles: DataFrame, similarity: Similarity, report: Callable[..., dict], schema: str) -> DataFrame:
@@ -136,8 +159,27 @@ def _verify(tiles: DataFrame, similarity: Similarity, report: Callable[..., dict
     return hashed.groupBy("low", "high").applyInArrow(verify, schema)
 
 
-def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For each ``doc`` with a link: ``n_links``, ``class_size``, and the ``first`` document of its class."""
+def _cliques(docs: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts within half the allowed Jaccard distance of their home's most central text, the ``pivot``.
+
+    That distance is a metric, so any two of them are linked.
+    """
+
+    def close_ones(tile: pa.Table, ones: np.ndarray, others: np.ndarray, _: np.ndarray) -> dict:
+        return {"key": tile["key"].take(ones), "pivot": tile["key"].take(others)}
+
+    pivots = crowded.groupBy("home").agg(*named(key="max(struct(centrality, key)).key"))
+    # The pivot joins each block as a second block of its own.
+    visits = crowded.select("home", "block").distinct().join(pivots, "home")
+    sides = named(low="block", high="~block")
+    rows = crowded.select("key", *sides, "block").union(visits.select("key", *sides, F.expr("~block")))
+    stricter = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+    tiles = with_text(stage(rows), "key", docs, digest("text"))
+    return stage(_verify(tiles, stricter, close_ones, "key binary, pivot binary"))
+
+
+def _link_summaries(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Rows that tie a text ``a`` to one ``b`` of its class, and whose ``links`` add up to those of ``a``."""
 
     def summary(tile: pa.Table, ones: np.ndarray, others: np.ndarray, _: np.ndarray) -> dict:
         copies = tile["copies"].to_numpy()
@@ -147,10 +189,31 @@ def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
         ends = {"a": tile["key"].take(linked), "b": tile["key"].take(roots)}
         return ends | {"links": links[linked].astype(np.int64)}
 
+    def verified(placed: DataFrame) -> DataFrame:
+        tiles = _tiles(docs, candidates, placed)
+        return _verify(tiles, similarity, summary, "a binary, b binary, links bigint")
+
+    candidates = _candidates(texts)
+    homes = _homes(candidates, texts)
+    placed = _in_blocks(homes, block_texts)
+    crowded = placed.where(F.col("blocks") > _CROWDED_BLOCKS)
+    if crowded.isEmpty():
+        return verified(placed)
+
+    apart = {"home": F.xxhash64("home", "pivot"), "is_clique": F.col("pivot").isNotNull()}
+    homes = stage(homes.join(_cliques(docs, crowded, similarity), "key", "left").withColumns(apart))
+    members = homes.where("is_clique")
+    totals = members.groupBy("pivot").agg(*named(total="sum(copies)"))
+    counted = lookup_join(members, totals, ["pivot"], spread_by="key")
+    within = counted.selectExpr("key", "pivot", "total - copies")
+    return verified(_in_blocks(homes, block_texts)).union(within)
+
+
+def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """For each ``doc`` with a link: ``n_links``, ``class_size``, and the ``first`` document of its class."""
     signed = _signed(docs, similarity)
     texts = _distinct_texts(signed)
-    tiles = _tiles(docs, texts, block_texts)
-    found = stage(_verify(tiles, similarity, summary, "a binary, b binary, links bigint"))
+    found = stage(_link_summaries(docs, texts, similarity, block_texts))
     links = found.groupBy(F.col("a").alias("key")).agg(*named(links="sum(links)"))
     components = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "key")
 

@@ -2,11 +2,13 @@
 
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from channelwise.llm import jaccard_join
 from channelwise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from channelwise.llm.minhash import Similarity
 from tests.llm.support import ODD_ROWS, documents, prose, replaced
@@ -81,6 +83,15 @@ def test_exactly_one_row_of_each_class_stays(results):
     assert set(kept) <= set(ROWS)
 
 
+def test_a_mass_of_close_copies_is_counted_in_linear_work(spark):
+    page = prose("page", 200)
+    rows = [*((n, f"{page} visit{n}") for n in range(600)), (600, replaced(page, 30, 90, 150))]
+    with mock.patch.object(jaccard_join, "_verify", wraps=jaccard_join._verify) as verify:
+        classes = similarity_classes(documents(spark, rows), block_texts=20)
+    assert classes.drop("doc_id", "text").distinct().collect() == [(0, 601, 600)]
+    assert sum(call.args[0].count() for call in verify.mock_calls) < 3 * len(rows)
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.999), (0.8, 0.9), (0.5, 0.99)])
 def test_banding_reaches_its_recall_at_the_threshold(threshold, recall):
     similarity, pairs = Similarity(1, threshold, recall), 3000
