@@ -133,6 +133,10 @@ class Store(Tables):
         files.create_json(self.spark, self._commit_file(self.version + 1), commit)
         self.version += 1
 
+    def split_of(self, name: str) -> str | None:
+        """How a table is split, for another that is to be split alike."""
+        return self._tables[name].split
+
     def folders_in_use(self) -> list[str]:
         """The folders behind the current tables. A retention job may expire the tables' other subfolders."""
         parts = (part for table in self._tables.values() for part in table.parts + table.change_sets)

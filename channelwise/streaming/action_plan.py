@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from channelwise.functions.tax_ids import normalize_tax_id
 from channelwise.model.business import BusinessModel
 from channelwise.model.changes import register_fingerprint
 from channelwise.model.dimensions import with_seller
@@ -43,24 +44,26 @@ def start_action_plan(
         return recommend_action(users.withColumn("funnel_state", state))
 
     def planned(store: Store, users: DataFrame) -> DataFrame:
-        bought = store[LAST_PURCHASE].select("customer_id", "last_channel_date")
         register = model.customers.select("customer_id", "tax_id", "customer_blocked")
-        customers = register.join(bought, "customer_id")
-        served = with_owners(customers, model.assignments, model.rules)
+        listed = checkpoint(rows_with_keys(register, users.select(normalize_tax_id("cnpj").alias("tax_id"))))
+        codes = listed.select("customer_id")
+        bought = store.lookup(LAST_PURCHASE, codes).select("customer_id", "last_channel_date")
+        assignments = rows_with_keys(model.assignments, codes)
+        served = with_owners(listed.join(bought, "customer_id"), assignments, model.rules)
         owned = pick_owner(match_customers(conform_users(users.select(user_columns), model.rules), served))
         return advised(with_seller(owned, model.sellers.select("seller_id", "supervisor_id")))
 
     def fill(store: Store) -> None:
         fill_last_purchases(store, model)
         nobody = small_table(store.spark, [], f"{exports.schema.toDDL()}, user_no string")
-        store.replace(PLAN, planned(store, store.get(PLAN, nobody)))
+        store.replace(PLAN, planned(store, store.get(PLAN, nobody)), store.split_of(LAST_PURCHASE))
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         n_changes, newest = batch.selectExpr("count(change_id)", "string(max(exported_on))").first()
         if n_changes:
             changes = batch.where("change_id IS NOT NULL").select(feed.columns)
             updated = update_last_purchases(store, model, changes)
-            affected = rows_with_keys(store[PLAN], updated.select("customer_id")).drop("last_channel_date")
+            affected = store.lookup(PLAN, updated.select("customer_id")).drop("last_channel_date")
             dated = lookup_join(affected, updated.select("customer_id", "last_channel_date"), ["customer_id"])
             store.upsert(PLAN, advised(dated), "user_no")
 
@@ -68,8 +71,10 @@ def start_action_plan(
         if newest and newest >= current:
             user_no = F.concat_ws("-", F.lit(store.version), F.monotonically_increasing_id())
             users = checkpoint(batch.where(F.col("exported_on") == newest).withColumn("user_no", user_no))
-            write = store.append if newest == current else store.replace
-            write(PLAN, planned(store, users))
+            if newest == current:
+                store.append(PLAN, planned(store, users))
+            else:
+                store.replace(PLAN, planned(store, users), store.split_of(LAST_PURCHASE))
             store.progress["exported_on"] = newest
 
     basis = register_fingerprint(model.customers) + repr(model.rules)
