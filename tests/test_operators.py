@@ -63,7 +63,7 @@ def test_lookup_spreads_a_hot_key_that_starts_in_one_partition(wide_spark):
 
 
 def test_pair_join_is_exact_and_balanced_when_a_key_is_hot_on_both_sides(wide_spark):
-    left = wide_spark.range(0, 600, 1, 1).selectExpr("id", "if(id % 3 = 0, -1, id) AS k")
+    left = wide_spark.range(0, 600, 1, 3).selectExpr("id", "if(id < 200, -1, id) AS k")
     right = left.withColumnRenamed("id", "other_id")
     joined = pair_join(left, right, ["k"])
     assert_same_rows(joined.collect(), left.join(right, "k").collect())
