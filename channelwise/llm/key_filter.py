@@ -7,19 +7,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many rows of two longs, whatever the number of keys, so it is safe to
-# broadcast. Beyond some ten million keys it lets more rows through, which costs time but changes no result.
-FILTER_WORDS = 1 << 20
+# The filter has a 64-bit word per key, within these bounds. At most that is 256 MB, so it is safe to
+# broadcast. Beyond some hundred million keys it lets more rows through, which costs time but no result.
+MIN_WORDS = 1 << 16
+MAX_WORDS = 1 << 25
 
 BITS_PER_KEY = 4
 
+# A row of the table holds 16 words.
+_ROW_BITS = 4
+
 
 class KeyFilter:
-    """Splits rows into those whose key may be among the given ones, and those whose key is surely not."""
+    """Splits rows into those whose key may be in a column of a stored table, and those whose key is not."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        word, bits = _place(F.col(key))
-        self._table = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        self._words = min(max(1 << rows.count().bit_length(), MIN_WORDS), MAX_WORDS)
+        placed = rows.select(*self._place(F.col(key))).toDF("row", "word", "bits")
+        words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(1 << _ROW_BITS))
+        self._table = placed.groupBy("row").agg(F.expr(f"array({words})").alias("words"))
 
     def possible(self, rows: DataFrame, key: Column) -> DataFrame:
         """All rows with one of the keys, and a few others."""
@@ -30,18 +36,18 @@ class KeyFilter:
         return self._probe(rows, key, "left_anti")
 
     def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        word, bits = _place(key)
+        row, word, bits = self._place(key)
         table = F.broadcast(self._table)
-        return rows.join(table, (table["word"] == word) & (table["bits"].bitwiseAND(bits) == bits), how)
-
+        return rows.join(table, (table["row"] == row) & (table["words"][word].bitwiseAND(bits) == bits), how)
 
-def _place(key: Column) -> tuple[Column, Column]:
-    """The 64-bit word that holds a key, and the key's bits in it."""
-    hashed = F.xxhash64(key)
+    def _place(self, key: Column) -> tuple[Column, Column, Column]:
+        """The row and the word in it that hold a key, and the key's bits in that word."""
+        hashed = F.xxhash64(key)
 
-    def bit(number: int) -> Column:
-        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        def field(shift: int, values: int) -> Column:
+            return F.shiftright(hashed, shift).bitwiseAND(values - 1).cast("int")
 
-    word = F.shiftright(hashed, 6 * BITS_PER_KEY).bitwiseAND(FILTER_WORDS - 1)
-    return word, reduce(lambda bits, more: bits.bitwiseOR(more), map(bit, range(BITS_PER_KEY)))
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, field(6 * number, 64)) for number in range(BITS_PER_KEY))
+        row = field(6 * BITS_PER_KEY + _ROW_BITS, self._words >> _ROW_BITS)
+        return row, field(6 * BITS_PER_KEY, 1 << _ROW_BITS), reduce(lambda a, b: a.bitwiseOR(b), bits)
