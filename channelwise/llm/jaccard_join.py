@@ -1,8 +1,7 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Exact copies collapse into one text, which gets a bucket for each band of its signature.
-2. A text that shares any bucket is placed in one *block* of bounded size, beside the other texts whose
-   largest bucket is the same.
+2. A text that shares any bucket is placed in one *block* of bounded size, beside the texts near it.
 3. Two blocks with a bucket in common, or a block and itself, make a *tile*. A task verifies a tile on the
    full n-gram sets, by a matrix product.
 
@@ -40,6 +39,7 @@ BLOCK_BYTES = 2 << 20
 # In a group of more blocks than this, looking for a clique costs less than the tiles that it can spare.
 _CROWDED_BLOCKS = 4
 
+_STEPS_TO_HOME = 2
 _SLICE_WORDS = 1 << 16
 
 
@@ -118,9 +118,16 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _homes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text's ``home``: its largest bucket. Any homes give the same links."""
-    largest = named(home="max(struct(members, bucket))", centrality="sum(members)")
-    homes = candidates.groupBy("key").agg(*largest)
+    """Each text's ``home``: the largest bucket within a few steps through shared buckets.
+
+    Any homes give the same links. These keep a loose group of near copies together, whose many small blocks
+    would otherwise all be each other's partners.
+    """
+    homes = candidates.groupBy("key").agg(*named(home="max(struct(members, bucket))"))
+    for _ in range(_STEPS_TO_HOME):
+        offers = candidates.join(homes, "key").groupBy("bucket").agg(*named(home="max(home)"))
+        offered = lookup_join(candidates, offers, ["bucket"], "inner", spread_by="key")
+        homes = offered.groupBy("key").agg(*named(home="max(home)", centrality="sum(members)"))
     columns = named(home="home.bucket", is_clique="false")
     described = homes.join(texts, "key")
     return stage(described.select("key", "first.doc_id", "copies", "size", "centrality", *columns))
