@@ -93,7 +93,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """A row per verified hit: ``doc``, ``item_id``, and the document's words ``[start, end)`` around it.
 
-    The corpus' seeds are tested against a fixed-size filter of the benchmark's as they are made, so only
+    The corpus' seeds are tested against a bounded filter of the benchmark's as they are made, so only
     likely hits are stored and shuffled.
     """
 
