@@ -27,6 +27,9 @@ _STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "nullVal
 # A line of whole fields, and then a quoted one that it does not close.
 _OPEN_LINE = r"""\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z"""
 
+# A line that ends a quoted field which an earlier line began.
+_CLOSING_LINE = r"""\A(?:[^"]++|"")*+"(?:,|\z)"""
+
 
 class UnclosedQuote(ValueError):
     """A file ends within a quoted field."""
@@ -46,12 +49,15 @@ def write_csv(rows: DataFrame, folder: str, split_by: Sequence[str] = (), lossle
 def records_span_lines(spark: SparkSession, path: str) -> bool:
     """Whether any quoted field holds a line break, from one split pass. An unclosed quote raises."""
     lines = spark.read.option("recursiveFileLookup", True).text(path).where(F.col("value").contains('"'))
-    files = lines.groupBy(F.col("_metadata.file_name")).agg(
-        F.bool_or(F.col("value").rlike(_OPEN_LINE)).alias("spans"),
-        (F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1).alias("unclosed"),
+    unbalanced = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").rlike(_OPEN_LINE).alias("opens"),
+        F.col("value").rlike(_CLOSING_LINE).alias("closes"),
     )
-    first_unclosed = "min(if(unclosed, file_name, NULL))"
-    spanning, unclosed = files.where("spans").selectExpr("count(*)", first_unclosed).first()
+    closed = F.expr("count(*) % 2 = 0 AND max_by(closes, place) AS closed")
+    files = unbalanced.groupBy("file_path").agg(F.bool_or("opens").alias("spans"), closed).where("spans")
+    spanning, unclosed = files.selectExpr("count(*)", "min(if(closed, NULL, file_path))").first()
     if unclosed:
         raise UnclosedQuote(f"{unclosed}: a quote is never closed")
     return spanning > 0

@@ -41,7 +41,8 @@ def loaded(spark, tmp_path_factory):
         ("12,,1,1,EDI,5,100,V", "MALFORMED"),
         ("12,2025-02-30 10:00:00,1,1,EDI,5,100,V,", "MALFORMED"),
         ('12,,1,1,"EDI,5,100,V,', "MOVNFS.csv: a quote is never closed"),
-        ('12,,1,1,"EDI,5,100,V,\n13,,1,1,"EDI,5,100,V,', "Unescaped quote"),
+        ('12,,1,1,"EDI,5,100,V,\n13,,1,1,"EDI,5,100,V,', "MOVNFS.csv: a quote is never closed"),
+        ('12,,1,1,"ED"I,5,100,V,', "Unescaped quote"),
         ("12,,,1,EDI,5,100,V,", "movnfs.cod_cliente: 1 rows break not_null"),
         ("12,,1,1,EDI,5,100,VV,", "movnfs.tip_saida: 1 rows break width"),
         ("12,,1,1,EDI,NaN,100,V,", "movnfs.vlr_totalnota: 1 rows break range"),
