@@ -111,7 +111,7 @@ class _BlockReader(HTMLParser):
         self._landmarks = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS or tag in FURNITURE:
+        if self._ends_block(tag):
             self._end_block()
             self._close("p")
         if tag == "a" or tag in END_OPTIONAL and self._stack and self._stack[-1].tag == tag:
@@ -127,7 +127,7 @@ class _BlockReader(HTMLParser):
             self._landmarks += tag in ("h1", "main") and not in_page_header
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS or tag in FURNITURE:
+        if self._ends_block(tag):
             self._end_block()
         self._close(tag)
 
@@ -150,6 +150,10 @@ class _BlockReader(HTMLParser):
         while self._stack:
             self._close(self._stack[-1].tag)
 
+    def _ends_block(self, tag: str) -> bool:
+        outside_text = self._open_parts[_HIDDEN] and any(map(self._open_tags.get, NOT_TEXT))
+        return (tag in BLOCKS or tag in FURNITURE) and not outside_text
+
     def _part_of(self, tag: str, attrs: dict[str, str]) -> str | None:
         if tag in NOT_TEXT or "hidden" in attrs or "style" in attrs and _INVISIBLE.search(attrs["style"]):
             return _HIDDEN

@@ -52,6 +52,7 @@ KEYWORDS = "cheap pills casino bonus " * 8
             id="unnamed comments",
         ),
         pytest.param(f"<p>{ONE}</p>{MENU}<article>Also read</article>", ONE, id="a teaser"),
+        pytest.param("<main><p>a<noscript><div>no</div></noscript>b", "ab", id="blocks that are no text"),
         pytest.param(MENU, "", id="nothing but links"),
     ],
 )
