@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 Tool = TypeVar("Tool")
 
+# A batch is held outside the heap by both the JVM and Python, and Spark's default size is eight times this.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
     """A function for tasks that returns ``build()``, built once in each Python worker.
@@ -69,8 +73,15 @@ def slices(array: pa.Array, limit: int) -> Iterator[pa.Array]:
     return (array[first:last] for first, last in bounded_runs(flat_view(array)[1], limit))
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int) -> Column:
-    """Apply a function from array to array to a column without nulls, a slice at a time."""
+def map_slices(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int
+) -> Column:
+    """Apply a function from array to array to a column without nulls, a slice at a time.
+
+    A session that has not chosen a size for its Arrow batches is given a small one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:

@@ -36,6 +36,8 @@ _TO_BYTE = {letter: byte for byte, letter in _TO_LETTER.items()}
 _NORMAL, _UNKNOWN, _CONTROL = 1, 2, 3
 _BPE = 2
 
+_CACHE_BYTES = 20 << 20
+
 
 def encode_documents(
     docs: DataFrame, ranks_file: str, packed: bool = False, decode: bool = False
@@ -59,15 +61,18 @@ def encode_documents(
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     result = f"token_ids {ids_type(packed)}, n_tokens bigint" + (", decoded binary" if decode else "")
-    return with_fields(docs, map_slices(encode, or_empty("text"), result, SLICE_BYTES))
+    return with_fields(docs, map_slices(docs.sparkSession, encode, or_empty("text"), result, SLICE_BYTES))
 
 
 def decode_documents(rows: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``decoded``, the bytes of the list ``token_ids``. Nulls decode to nothing; an unknown id fails."""
     codec = per_worker(rows.sparkSession, partial(Codec, read_ranks(ranks_file)))
     ids = F.coalesce(F.array_compact("token_ids"), F.array().cast("array<int>"))
-    decoded = map_slices(lambda lists: codec().decode(*flat_view(lists)), ids, "binary", SLICE_BYTES // 4)
-    return rows.withColumn("decoded", decoded)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        return codec().decode(*flat_view(lists))
+
+    return rows.withColumn("decoded", map_slices(rows.sparkSession, decode, ids, "binary", SLICE_BYTES // 4))
 
 
 def read_ranks(ranks_file: str) -> list[bytes]:
@@ -104,7 +109,7 @@ class Codec:
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self._bytes = pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces], pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self.encode = WordCache(self._encode_words).encode
+        self.encode = WordCache(self._encode_words, _CACHE_BYTES).encode
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of the ids between each two bounds."""

@@ -24,6 +24,8 @@ from channelwise.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 
+_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -49,7 +51,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html, rules) for html in htmls.to_pylist()], pa.string())
 
-    return pages.withColumn("text", map_slices(extract, or_empty("html"), "string", 1 << 20))
+    texts = map_slices(pages.sparkSession, extract, or_empty("html"), "string", _SLICE_BYTES)
+    return pages.withColumn("text", texts)
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

@@ -95,7 +95,8 @@ def similar_pairs(
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row that has a word, with the ``key`` of its text and that text's ``buckets``."""
-    buckets = map_slices(similarity.band_hashes, _word_hashes(), "array<bigint>", _SLICE_WORDS)
+    spark = docs.sparkSession
+    buckets = map_slices(spark, similarity.band_hashes, _word_hashes(), "array<bigint>", _SLICE_WORDS)
     columns = named(doc=document_key(), key=digest("text"), size="octet_length(text)", buckets=buckets)
     return stage(docs.where(F.col("text").rlike(WORD)).select(F.col("doc_id").cast("long"), *columns))
 

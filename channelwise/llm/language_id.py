@@ -121,7 +121,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1))], ["lang_pred", "score"])
 
     result = "lang_pred string, score double"
-    return with_fields(docs, map_slices(predict, _padded("text"), result, _SLICE_BYTES))
+    return with_fields(docs, map_slices(docs.sparkSession, predict, _padded("text"), result, _SLICE_BYTES))
 
 
 def _padded(column: str) -> Column:

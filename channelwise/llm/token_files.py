@@ -52,6 +52,8 @@ _READ_DOCUMENTS = 1 << 13
 _HEADER = "<8sBq"
 _MAGIC = b"EFTOKEN1"
 
+_CACHE_BYTES = 56 << 20
+
 
 class _Encoded(NamedTuple):
     """Some consecutive documents: their own ids, all their token ids, and how many of those each has."""
@@ -223,4 +225,4 @@ def _word_encoder(definition: str) -> WordCache:
         for some in batched(words, 256):
             yield from (word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-    return WordCache(encode_words)
+    return WordCache(encode_words, _CACHE_BYTES)

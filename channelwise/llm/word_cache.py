@@ -15,9 +15,6 @@ from channelwise.llm.batches import binary_array, flat_view, list_array
 # Texts are tokenized in slices of this many bytes.
 SLICE_BYTES = 2 << 20
 
-# Beyond this size the cache drops its later half; frequent words tend to have come early.
-CACHE_BYTES = 56 << 20
-
 # Every white-space character beyond ASCII has one of these as its last byte but one in UTF-8.
 _MAYBE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -41,10 +38,13 @@ def ids_array(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
 
 
 class WordCache:
-    """Encodes texts word by word, asking the tokenizer only for words that it has not seen lately."""
+    """Encodes texts word by word, asking the tokenizer only for words that it has not seen lately.
+
+    Beyond ``max_bytes`` the cache drops its later half, as frequent words tend to have come early.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int) -> None:
+        self._encode_words, self._max_bytes = encode_words, max_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ class WordCache:
 
     def _admit(self, words: pa.Array) -> np.ndarray:
         """The place in the cache of each of some distinct words, once the missing ones are added."""
-        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._words, self._ids = (cached[: len(cached) // 2] for cached in (self._words, self._ids))
         asked_at = pc.index_in(self._words, words)
         places = np.full(len(words), -1)

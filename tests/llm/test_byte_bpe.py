@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from channelwise.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_documents, encode_documents, read_ranks
 from channelwise.llm.queries import BYTE_RANKS
-from channelwise.llm.word_cache import tokenizer_file
-from tests.llm.support import ODD_ROWS, documents
+from channelwise.llm.word_cache import WordCache, tokenizer_file
+from tests.llm.support import ODD_ROWS, documents, prose
 
 TRICKY = [
     *" \n\t\r\x00\x1c\x85\xa0    　▁﻿�'.,!?:;1٣éßя日😀",
@@ -51,6 +51,12 @@ def test_a_token_that_no_merge_reaches_and_a_gap_in_the_ranks(tmp_path):
         Codec([b"a", b"b"])
 
 
+def test_a_cache_that_keeps_overflowing_gives_the_same_ids():
+    cache = WordCache(lambda words: (list(word.encode()) for word in words), max_bytes=200)
+    for seed in (0, 1, 0, 2):
+        assert bytes(cache.encode(pa.array([prose(seed, 40)]))[0].tolist()) == prose(seed, 40).encode()
+
+
 def test_whole_documents_make_the_round_trip(spark):
     ranks_file = tokenizer_file(BYTE_RANKS)
     rows = [*ODD_ROWS, (1, "".join(Random(0).choices("abc", k=20_000)))]
