@@ -26,6 +26,7 @@ from channelwise.functions.columns import named, spare_name
 from channelwise.llm.batches import map_slices
 from channelwise.llm.columns import WORD, digest, words_of
 from channelwise.llm.findings import document_key, with_findings, with_text
+from channelwise.llm.key_filter import KeyFilter
 from channelwise.llm.minhash import Similarity, lowest_connected
 from channelwise.operators.components import connected_components
 from channelwise.operators.joins import lookup_join
@@ -115,7 +116,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """Each text's ``key`` with every ``bucket`` that it shares, and how many ``members`` that has."""
     entries = texts.select("key", F.explode("buckets").alias("bucket"))
     shared = stage(entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1"))
-    return stage(lookup_join(entries, shared, ["bucket"], "inner", spread_by="key"))
+    likely = stage(KeyFilter(shared, "bucket").possible(entries, F.col("bucket")))
+    return stage(lookup_join(likely, shared, ["bucket"], "inner", spread_by="key"))
 
 
 def _homes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
