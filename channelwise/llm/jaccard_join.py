@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from channelwise.functions.columns import named, spare_name
 from channelwise.llm.batches import map_slices
-from channelwise.llm.columns import WORD, digest, words_of
+from channelwise.llm.columns import WORD, digest, or_empty, words_of
 from channelwise.llm.findings import document_key, with_findings, with_text
 from channelwise.llm.key_filter import KeyFilter
 from channelwise.llm.minhash import Similarity, lowest_connected
 from channelwise.operators.components import connected_components
-from channelwise.operators.joins import lookup_join
+from channelwise.operators.joins import append_all, lookup_join
 from channelwise.session import shuffle_partitions
 from channelwise.sources.scratch import stage
 
@@ -66,12 +66,17 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Exactly one row of each class of ``similarity_classes``, unchanged: one with the lowest ``doc_id``."""
-    first = spare_name(docs, "first")
-    members = _members(docs, similarity, block_texts)
-    marked = with_findings(docs, members, lambda found: {first: found["first_doc"]})
-    firsts = marked.where(F.col(first) == document_key()).dropDuplicates([first])
-    return marked.where(F.col(first).isNull()).unionByName(firsts).drop(first)
+    """Exactly one row of each class of ``similarity_classes``, unchanged: one with the lowest ``doc_id``.
+
+    Rows without a word all stay. Of the others, only those that may have to go are shuffled, once, and
+    repeated rows collapse before that.
+    """
+    members = _members(docs, similarity, block_texts).withColumn("goes", F.expr("doc <> first_doc"))
+    surplus = stage(members.where("goes OR n_rows > 1").select("doc", "goes"))
+    known, key, worded = KeyFilter(surplus, "doc"), spare_name(docs, "doc"), docs.where(_has_word())
+    doubtful = known.possible(worded, document_key()).withColumn(key, document_key()).dropDuplicates([key])
+    spared = doubtful.join(surplus.where("goes").select(F.col("doc").alias(key)), key, "left_anti")
+    return append_all([known.impossible(worded, document_key()), spared.drop(key), docs.where(~_has_word())])
 
 
 def similar_pairs(
@@ -99,7 +104,11 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark = docs.sparkSession
     buckets = map_slices(spark, similarity.band_hashes, _word_hashes(), "array<bigint>", _SLICE_WORDS)
     columns = named(doc=document_key(), key=digest("text"), size="octet_length(text)", buckets=buckets)
-    return stage(docs.where(F.col("text").rlike(WORD)).select(F.col("doc_id").cast("long"), *columns))
+    return stage(docs.where(_has_word()).select(F.col("doc_id").cast("long"), *columns))
+
+
+def _has_word() -> Column:
+    return or_empty("text").rlike(WORD)
 
 
 def _word_hashes() -> Column:
@@ -220,7 +229,7 @@ def _link_summaries(docs: DataFrame, texts: DataFrame, similarity: Similarity, b
 
 
 def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For each ``doc`` with a link: ``n_links``, ``class_size``, and the ``first`` document of its class."""
+    """Per linked ``doc``: ``n_rows``, ``n_links``, ``class_size`` and the ``first`` document of its class."""
     signed = _signed(docs, similarity)
     texts = _distinct_texts(signed)
     found = stage(_link_summaries(docs, texts, similarity, block_texts))
@@ -234,4 +243,4 @@ def _members(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
     classed = stage(lookup_join(linked.drop("first"), classes, ["component"], spread_by="key"))
     members = lookup_join(signed.select("doc", "key"), classed, ["key"], "inner", spread_by="doc")
     first = named(first_id="first.doc_id", first_doc="first.doc")
-    return members.select("doc", "n_links", "class_size", *first).distinct()
+    return members.groupBy("doc", "n_links", "class_size", *first).agg(*named(n_rows="count(*)"))

@@ -10,6 +10,7 @@ import pytest
 
 from channelwise.llm import jaccard_join
 from channelwise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from channelwise.llm.key_filter import KeyFilter
 from channelwise.llm.minhash import Similarity
 from tests.llm.support import ODD_ROWS, documents, prose, replaced
 from tests.support import assert_same_rows, in_background, lowest_reachable
@@ -106,3 +107,12 @@ def test_banding_reaches_its_recall_at_the_threshold(threshold, recall):
 def test_a_recall_out_of_reach_is_refused():
     with pytest.raises(ValueError, match="cannot reach"):
         Similarity(threshold=0.01, max_hashes=16)
+
+
+def test_false_alarms_of_the_key_filter_drop_no_row(spark, monkeypatch):
+    monkeypatch.setattr(KeyFilter, "possible", lambda self, rows, key: rows)
+    monkeypatch.setattr(KeyFilter, "impossible", lambda self, rows, key: rows.limit(0))
+    text = " ".join(f"word{number}" for number in range(100))
+    staying = [(1, text), (4, "alone"), (None, "unnamed"), *[(5, None), (6, " ")] * 2]
+    going = [(1, text), (2, text), (3, f"{text} more"), (None, text), (None, "unnamed")]
+    assert_same_rows(drop_near_duplicates(documents(spark, going + staying)).collect(), staying)
