incremental_refresh: reuse what a run already knows instead of rescanning

Symptom: Every refresh went over all stored invoices and the whole change feed several times, however small its batch.
Evidence: Three runs over 3.2 million invoices scanned them 13 times and the feed 17 times. The latest issue time and the fact's number ranges each had their own pass, the batch was filtered from the feed for each use, and the lookup read 11 columns to use 3.
Fix: Take the batch from the feed once, take the latest issue time from the accepted changes or from the first build's hot-key pass, split the fact like the invoices, and leave the unused replaced invoice out of the lookup. The invoices are still scanned when no change reaches the old latest time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 835 s, shuffle 3.52 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 4.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4461 -> 3349 s, shuffle 58.13 -> 32.65 GB, spill 0.69 -> 1.61 GB, read 55.64 -> 33.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 864 -> 1100 MB; with hot keys, at 1 GB of input CPU 935 -> 771 s, shuffle 3.47 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 4.85 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from channelwise.functions.dates import local_time, months_before
 from channelwise.model.accounts import date_array
 from channelwise.model.business import BusinessModel
-from channelwise.model.changes import INVOICE_KEY, register_fingerprint
+from channelwise.model.changes import INVOICE_COLUMNS, INVOICE_KEY, register_fingerprint
 from channelwise.model.dimensions import conform_customers
 from channelwise.operators.joins import overlay, rows_with_keys
 from channelwise.plans.star_refresh import STAMP, refresh_stamp
-from channelwise.plans.stored_invoices import INVOICES, accept_changes, number_ranges, standing_invoices
+from channelwise.plans.stored_invoices import INVOICES, accept_changes, standing_invoices
 from channelwise.rules import DEFAULT_RULES, Rules
 from channelwise.sources.scratch import checkpoint
 from channelwise.sources.store import Store
@@ -59,16 +59,19 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
     if run_date == last_run and not new_days:
         return store
 
-    standing_invoices(store, tables[INVOICES])
-    changed = accept_changes(store, _delivered_on(delivered, new_days)).drop("replaced")
-    invoices, register = store[INVOICES], tables["cadcli"]
+    if not last_run:
+        standing_invoices(store, tables[INVOICES])
+    # The upsert goes over its batch several times, and each time would scan the whole feed.
+    batch = checkpoint(_delivered_on(delivered, new_days).select("change_id", *INVOICE_COLUMNS))
+    changed = accept_changes(store, batch, with_replaced=False)
+    invoices, register = store[INVOICES].select(INVOICE_COLUMNS), tables["cadcli"]
     old_anchor = store.progress.get("anchor") and datetime.fromisoformat(store.progress["anchor"])
-    anchor = _latest_issue_time(invoices, likely_from=old_anchor)
+    anchor = old_anchor and _latest_issue_time(invoices, changed, old_anchor)
     fingerprint = register_fingerprint(conform_customers(register))
     register_changed = fingerprint != store.progress.get("register")
 
-    def fact_of(rows: DataFrame) -> DataFrame:
-        return BusinessModel({"movnfs": rows, "cadcli": register}, rules, anchor).fact_sales
+    def model_of(rows: DataFrame) -> BusinessModel:
+        return BusinessModel({"movnfs": rows, "cadcli": register}, rules, anchor)
 
     if old_anchor and anchor and store.progress["rules"] == repr(rules):
         starts = [months_before(local_time(moment), rules.window_months) for moment in (old_anchor, anchor)]
@@ -78,10 +81,13 @@ def refresh_sales(tables: Tables, target: str, run_date: date, rules: Rules = DE
             revisited = overlay(revisited, of_changed_customers, INVOICE_KEY)
         touched = checkpoint(overlay(revisited, changed, INVOICE_KEY))
         numbers = touched.selectExpr(f"{INVOICE_KEY} AS invoice_id")
-        verdicts = numbers.join(fact_of(touched), "invoice_id", "left")
+        verdicts = numbers.join(model_of(touched).fact_sales, "invoice_id", "left")
         store.upsert(FACT, verdicts, "invoice_id", removed="issue_date IS NULL")
     else:
-        store.replace(FACT, fact_of(invoices), number_ranges(invoices, "invoice_id"))
+        # Given no anchor, the model finds it in the pass that looks for the fact's hot customers.
+        model = model_of(invoices)
+        store.replace(FACT, model.fact_sales, store.split_of(INVOICES).replace(INVOICE_KEY, "invoice_id"))
+        anchor = model.as_of
 
     if register_changed:
         store.replace(_CUSTOMERS, register.select("cod_cli", "cgc_cpf"))
@@ -116,10 +122,9 @@ def _differing_customers(known: DataFrame, register: DataFrame) -> DataFrame:
     return checkpoint(entries.where("count = 1").selectExpr("cod_cli AS cod_cliente"))
 
 
-def _latest_issue_time(invoices: DataFrame, likely_from: datetime | None) -> datetime | None:
-    """The anchor. It nearly always moves forward, and looking there first skips almost every file."""
-    if likely_from:
-        recent = invoices.where(F.col("dat_emissao") >= local_time(likely_from))
-        if found := _latest_issue_time(recent, None):
-            return found
+def _latest_issue_time(invoices: DataFrame, changed: DataFrame, old_anchor: datetime) -> datetime | None:
+    """The new anchor. No unchanged invoice is later than the old one, so a change that reaches it decides."""
+    latest_change = changed.selectExpr("max(dat_emissao)").first()[0]
+    if latest_change and latest_change >= old_anchor:
+        return latest_change
     return invoices.selectExpr("max(dat_emissao)").first()[0]

@@ -22,11 +22,11 @@ LEAST_RANGE_WIDTH = 100_000
 _PARTITIONS = 4096
 
 
-def number_ranges(invoices: DataFrame, column: str = INVOICE_KEY) -> str:
-    """A ``split`` of a stored table by the invoice numbers in its column, in ranges of a fitting width."""
+def number_ranges(invoices: DataFrame) -> str:
+    """A ``split`` of the stored invoices by their numbers, in ranges of a fitting width."""
     span = f"max({INVOICE_KEY}) div {OPENING_RANGES} - min({INVOICE_KEY}) div {OPENING_RANGES}"
     width = max(invoices.selectExpr(span).first()[0] or 0, LEAST_RANGE_WIDTH)
-    return f"pmod({column} div {width}, {_PARTITIONS})"
+    return f"pmod({INVOICE_KEY} div {width}, {_PARTITIONS})"
 
 
 def standing_invoices(store: Store, opening: DataFrame) -> DataFrame:
@@ -36,8 +36,14 @@ def standing_invoices(store: Store, opening: DataFrame) -> DataFrame:
     return store[INVOICES]
 
 
-def accept_changes(store: Store, changes: DataFrame) -> DataFrame:
-    """Upsert a batch, and return its versions that now stand, each with the invoice that it ``replaced``."""
-    accepted = checkpoint(newer_versions(changes, store.lookup(INVOICES, changes.select(INVOICE_KEY))))
+def accept_changes(store: Store, changes: DataFrame, with_replaced: bool = True) -> DataFrame:
+    """Upsert a batch, and return its versions that now stand.
+
+    Args:
+        with_replaced: give each the invoice that it ``replaced``. Without it, only three columns of the
+            stored invoices are read.
+    """
+    newer = newer_versions(changes, store.lookup(INVOICES, changes.select(INVOICE_KEY)))
+    accepted = checkpoint(newer if with_replaced else newer.drop("replaced"))
     store.upsert(INVOICES, accepted.drop("replaced"), INVOICE_KEY)
     return accepted

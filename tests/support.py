@@ -74,6 +74,17 @@ def assert_matches_sql(result, folder, statement):
     assert_same_rows(result.select(columns).collect(), expected.fetchall())
 
 
+def counted(rows, tally):
+    """The same rows, each of which adds one to the accumulator whenever it is read."""
+
+    def count(batches):
+        for batch in batches:
+            tally.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @contextmanager
 def in_background(jobs):
     """Start named jobs a few at a time and give their futures; small Spark jobs mostly wait on each other."""

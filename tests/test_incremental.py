@@ -11,8 +11,11 @@ from channelwise.plans.invoice_merge import FACT, merge_invoice_feed, refresh_sa
 from channelwise.plans.star_refresh import STAMP
 from channelwise.plans.stored_invoices import INVOICES
 from channelwise.queries.updates import INTEGRATION_HISTORY_MERGE_SQL, INVOICE_FEED_MERGE_SQL
+from channelwise.sources.store import Store
+from channelwise.sources.tables import ParquetTables
 from tests.awkward_tables import ANCHOR, EXPORT_DATES
-from tests.support import assert_matches_sql, assert_same_rows, stopping_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, counted, stopping_before_commit, write_tables
+from tests.worked_example import TABLES, at
 
 
 def test_feed_batches_may_overlap_and_come_newest_first(awkward_model, awkward_dir, tmp_path):
@@ -75,6 +78,56 @@ def test_new_rules_reach_the_invoices_that_did_not_change(awkward_model, tmp_pat
     assert_same_rows(store[FACT].collect(), rebuilt.fact_sales.collect())
 
 
+def daily_feed(spark, folder, changes, invoices=TABLES["movnfs"]):
+    """The worked example with one change a day from 1 July on, each an invoice number and its issue time."""
+    feed = [
+        (day, *[datetime(2026, 7, day)] * 2, number, issued_at, 1, 1, "EDI", 5.0, 100, "V", None)
+        for day, (number, issued_at) in enumerate(changes, start=1)
+    ]
+    rows = {"movnfs": invoices, "cadcli": TABLES["cadcli"], "movnfs_feed": feed}
+    tables = ParquetTables(spark, write_tables(folder, rows))
+    return {name: tables[name] for name in rows}
+
+
+def test_a_refresh_scans_the_feed_and_the_invoices_only_as_needed(spark, tmp_path, monkeypatch):
+    changes = [(12, at("2026-07-01 09:00")), (13, at("2026-07-02 09:00"))]
+    tables, read = daily_feed(spark, tmp_path, changes), Store._read
+    feed_rows, invoice_rows = (spark.sparkContext.accumulator(0) for _ in range(2))
+    tables["movnfs_feed"] = counted(tables["movnfs_feed"], feed_rows)
+
+    def read_counted(store, schema, parts):
+        rows = read(store, schema, parts)
+        return counted(rows, invoice_rows) if rows.columns[-1] == "merge_result" else rows
+
+    monkeypatch.setattr(Store, "_read", read_counted)
+    for day, invoice_scans in ((1, 3), (2, 2)):
+        feed_rows.value = invoice_rows.value = 0
+        refresh_sales(tables, str(tmp_path / "store"), date(2026, 7, day))
+        assert feed_rows.value == 2 * len(changes)
+        assert invoice_rows.value == invoice_scans * len(TABLES["movnfs"])
+
+
+@pytest.mark.parametrize("number", [1, None], ids=["repeated number", "no number"])
+def test_the_anchor_follows_an_invoice_that_is_redated_and_undated(spark, tmp_path, number):
+    times = [at("2026-07-05 09:00"), at("2026-07-09 09:00"), at("2026-07-02 09:00"), None]
+    tables = daily_feed(spark, tmp_path, [(number, time) for time in times], TABLES["movnfs"] * 2)
+    latest_other = at("2026-06-10 10:00" if number else "2026-06-30 18:00")
+    # Nothing is delivered on the fifth day.
+    for day, anchor in enumerate([*times[:3], latest_other, latest_other], start=1):
+        store = refresh_sales(tables, str(tmp_path / "store"), date(2026, 7, day))
+        assert store.progress["anchor"] == anchor.isoformat()
+        assert store[FACT].where("invoice_id = 6").isEmpty() == (day <= 3)
+
+
+def test_a_refresh_may_start_from_no_invoices_and_lose_its_only_date(spark, tmp_path):
+    times = [None, at("2026-07-02 09:00"), None]
+    tables = daily_feed(spark, tmp_path, [(1, time) for time in times], invoices=[])
+    for day, anchor in enumerate(times, start=1):
+        store = refresh_sales(tables, str(tmp_path / "store"), date(2026, 7, day))
+        assert store.progress["anchor"] == (anchor and anchor.isoformat())
+        assert store[FACT].count() == (1 if anchor else 0)
+
+
 def test_exports_merged_one_by_one_give_the_whole_history(awkward_model, awkward_dir, tmp_path):
     history, target = awkward_model.tables["portal_history"], str(tmp_path)
     for day in EXPORT_DATES:
