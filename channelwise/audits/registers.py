@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -104,20 +105,38 @@ def load_check_report(tables: Tables) -> DataFrame:
     )
 
 
-def column_profile(tables: Tables) -> DataFrame:
+def column_profile(tables: Tables, keys_checked: bool = False) -> DataFrame:
     """For every ERP column: its rows, nulls, exact distinct values and, for text, its characters.
 
-    Empty text counts as null. The cells of each type share one aggregation by value, so every column is
-    read once.
+    Empty text counts as null. A table's columns of one type share a scan, and all cells of a type one
+    aggregation by value. With one scan for all types, a task would hold the values of every column at once.
+
+    Args:
+        keys_checked: no primary key repeats, as a reload has made sure. A key of one column is then not
+            shuffled again to count its distinct values.
     """
-    columns = [(name, field.name, field.type) for name, table in ERP_TABLES.items() for field in table.fields]
+    columns = [
+        (name, field.name, "bigint" if field.type == "int" else field.type)
+        for name, table in ERP_TABLES.items()
+        for field in table.fields
+    ]
+
+    def is_unique(table: str, column: str) -> bool:
+        return keys_checked and ERP_TABLES[table].key == (column,)
+
+    def value_of(table: str, column: str, data_type: str) -> str:
+        value = f"nullif({column}, '')" if data_type == "string" else f"CAST({column} AS {data_type})"
+        # Of a unique column, it only matters which cells are filled.
+        return f"if({value} IS NULL, NULL, CAST(1 AS {data_type}))" if is_unique(table, column) else value
 
     def profile(data_type: str) -> DataFrame:
-        value = "nullif({}, '') AS value" if data_type == "string" else "{} AS value"
+        by_table = defaultdict(list)
+        for number, (table, column, column_type) in enumerate(columns):
+            if column_type == data_type:
+                by_table[table].append(f"{number}, {value_of(table, column, data_type)}")
         cells = append_all(
-            tables[table].selectExpr(f"{number} AS column_no", value.format(column))
-            for number, (table, column, column_type) in enumerate(columns)
-            if column_type == data_type
+            tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)")
+            for table, pairs in by_table.items()
         )
         figures = named(
             row_count="sum(count)",
@@ -130,12 +149,18 @@ def column_profile(tables: Tables) -> DataFrame:
     found = append_all(map(profile, dict.fromkeys(data_type for _, _, data_type in columns)))
     declared = small_table(
         found.sparkSession,
-        [(number, *column) for number, column in enumerate(columns)],
-        "column_no int, table_name string, column_name string, data_type string",
+        [
+            (number, table, column, data_type, is_unique(table, column))
+            for number, (table, column, data_type) in enumerate(columns)
+        ],
+        "column_no int, table_name string, column_name string, data_type string, is_unique boolean",
     )
     complete = declared.join(found, "column_no", "left").fillna(0)
-    text_chars = F.expr("if(data_type = 'string', text_chars, NULL)")
-    return complete.withColumn("text_chars", text_chars).drop("column_no", "data_type")
+    shown = {
+        "distinct_count": F.expr("if(is_unique, row_count - null_count, distinct_count)"),
+        "text_chars": F.expr("if(data_type = 'string', text_chars, NULL)"),
+    }
+    return complete.withColumns(shown).drop("column_no", "data_type", "is_unique")
 
 
 def tax_id_check_audit(customers: DataFrame) -> DataFrame:

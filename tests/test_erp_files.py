@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from channelwise.audits.registers import column_profile
 from channelwise.plans.dump_load import QUARANTINE, line_outcomes, load_dump
 from channelwise.plans.erp_reload import LoadRefused, reload_erp
 from channelwise.sources.erp_csv import export_erp, read_exported_invoices, write_erp_table
@@ -12,7 +13,13 @@ from channelwise.sources.erp_dump import read_dump_lines
 from channelwise.sources.schemas import ERP_TABLES
 from channelwise.sources.store import Store
 from channelwise.sources.tables import ParquetTables
-from tests.support import assert_same_rows, read_csv_files, stopping_before_commit, write_erp_files
+from tests.support import (
+    assert_same_rows,
+    read_csv_files,
+    stopping_before_commit,
+    write_erp_files,
+    write_tables,
+)
 from tests.worked_example import TABLES
 
 
@@ -58,6 +65,27 @@ def test_one_bad_row_refuses_the_whole_reload(spark, loaded, tmp_path, line, com
     assert Store(spark, loaded)["cadgrp"].collect() == TABLES["cadgrp"]
 
 
+def profile_by_hand(tables):
+    for name, table in ERP_TABLES.items():
+        for place, field in enumerate(table.fields):
+            filled = [row[place] for row in tables[name] if row[place] not in (None, "")]
+            chars = sum(map(len, filled)) if field.type == "string" else None
+            rows = len(tables[name])
+            yield name, field.name, rows, rows - len(filled), len(set(filled)), chars
+
+
+def test_the_profile_of_reloaded_tables_may_rely_on_their_checked_keys(spark, loaded):
+    profile = column_profile(Store(spark, loaded), keys_checked=True)
+    assert_same_rows(profile.collect(), profile_by_hand(TABLES))
+
+
+def test_the_profile_of_unchecked_tables_counts_repeated_and_missing_keys(spark, tmp_path):
+    groups = [(1, ""), (1, None), (None, "é "), (None, "É")]
+    tables = TABLES | {"cadgrp": groups, "cadsup": [], "movnfs": [*TABLES["movnfs"] * 2, (None,) * 9]}
+    profile = column_profile(ParquetTables(spark, write_tables(tmp_path, tables)))
+    assert_same_rows(profile.collect(), profile_by_hand(tables))
+
+
 def test_files_from_elsewhere_keep_quoted_line_breaks_and_empty_text(spark, tmp_path):
     source = write_erp_files(tmp_path / "files", TABLES)
     (tmp_path / "files" / "CADGRP.csv").write_text('CODE,NAME\n1,"A\n2,B"\n3,"C\n\n""D"""\n4,""\n')

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from channelwise.audits.registers import column_profile
 from channelwise.operators.near_match import near_pairs
 from channelwise.queries import period_reports, sales_reports, star_tables
 from channelwise.queries.listing import ready_made_queries
@@ -57,6 +58,12 @@ def test_top_customers_are_limited_before_the_shuffle(spark, example_dir):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 
 
+def test_the_column_profile_scans_the_invoices_once_per_type(verbose_spark, example_dir):
+    lines = plan_lines(column_profile(ParquetTables(verbose_spark, example_dir)))
+    scanned = [line for line in lines if "FileScan" in line and "movnfs" in line]
+    assert len(scanned) == len(("integers", "amounts", "times", "texts"))
+
+
 def test_name_blocks_are_never_broadcast(spark):
     names = small_table(spark, [("ALFA",), ("ALPHA",)], "text string")
     assert not any("Broadcast" in line for line in plan_lines(near_pairs(names, names)))
