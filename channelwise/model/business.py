@@ -36,6 +36,8 @@ class BusinessModel:
         self.rules = rules
         self._as_of = as_of
         self._latest: datetime | None = None
+        self._hot_customers: set[int] | None = None
+        self._known_activity: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> BusinessModel:
@@ -58,6 +60,15 @@ class BusinessModel:
             movnfs=self.tables["movnfs"].where(F.col("dat_emissao").cast("date") <= until),
         )
 
+    def survey_movements(self) -> None:
+        """For a register too large to broadcast, find the anchor and the hot customers in one pass."""
+        if self._hot_customers is None and not is_small(self.customers.select("customer_id", "tax_id")):
+            self._hot_customers, self._latest = survey_keys(self.movements, ["customer_id"], "max(issued_at)")
+
+    def reuse_activity(self, activity: DataFrame) -> None:
+        """Have the opportunities built on an ``activity`` already computed, which spares them a pass."""
+        self._known_activity = activity
+
     def publish_views(self) -> None:
         """Make the five business views available to SQL by name.
 
@@ -147,16 +158,16 @@ class BusinessModel:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        """The sales fact. For a register too large to broadcast, one pass finds anchor and hot customers."""
-        hot = None
-        if not is_small(self.customers.select("customer_id", "tax_id")):
-            hot, self._latest = survey_keys(self.movements, ["customer_id"], "max(issued_at)")
-        return sales.fact_sales(replace(self.sales, hot_customers=hot), self.rules)
+        """The sales fact."""
+        self.survey_movements()
+        return sales.fact_sales(replace(self.sales, hot_customers=self._hot_customers), self.rules)
 
     @cached_property
     def fact_opportunities(self) -> DataFrame:
         """The opportunities fact."""
-        bought = purchases.customer_activity(self.valid_sales)
+        bought = self._known_activity
+        if bought is None:
+            bought = purchases.customer_activity(self.valid_sales)
         return opportunities.fact_opportunities(
             self.users, self.dim_customer, self.assignments, self.dim_seller, bought, self.rules
         )

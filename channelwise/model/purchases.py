@@ -65,9 +65,13 @@ def last_purchase(
     )
 
 
-def customer_activity(movements: DataFrame) -> DataFrame:
-    """Per customer code with a dated movement: when it last moved, last bought and last used the channel."""
-    return movements.where("issued_at IS NOT NULL").groupBy("customer_id").agg(*named(**ACTIVITY))
+def customer_activity(movements: DataFrame, **further: str | Column) -> DataFrame:
+    """Per customer code with a dated movement: when it last moved, last bought and last used the channel.
+
+    Args:
+        further: more named aggregates over the dated movements, to compute in the same pass.
+    """
+    return movements.where("issued_at IS NOT NULL").groupBy("customer_id").agg(*named(**ACTIVITY, **further))
 
 
 def channel_adoption(sales: DataFrame) -> DataFrame:

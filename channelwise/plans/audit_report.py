@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelwise import labels
@@ -12,23 +13,44 @@ from channelwise.audits import modelled, movements, registers
 from channelwise.functions.columns import named
 from channelwise.functions.dates import months_before
 from channelwise.model.business import BusinessModel
-from channelwise.model.purchases import ACTIVITY, purchase_situation
+from channelwise.model.purchases import customer_activity, purchase_situation
 from channelwise.model.sales import layout_name
 from channelwise.operators.joins import append_all
+from channelwise.operators.subtotals import rows_of
 from channelwise.reports.measures import TOTALS
 from channelwise.reports.periods import rolling_year, summarize_years
-from channelwise.sources.scratch import checkpoint_all
+from channelwise.sources.scratch import checkpoint, checkpoint_all
 from channelwise.sources.store import Store
 
 REPORT = "audit_report"
 
+# The rolling years of the sales fact, and what one sale adds to each of its year's figures.
+_PERIODS = {"this_year": labels.CURRENT_YEAR, "last_year": labels.PREVIOUS_YEAR}
+_FIGURES = {**TOTALS, "no_layout": "int(lacks_layout)"}
 
-def audit_figures(model: BusinessModel) -> DataFrame:
-    """Every figure of every block as ``block``, ``item``, ``metric`` and ``value``."""
-    type_counts, periods = checkpoint_all(movements.movement_type_counts(model.movements), _per_period(model))
-    activity = periods.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in ACTIVITY))
-    situations = purchase_situation(model.customers, activity, model.anchor, model.rules)
-    sold = periods.where("period IS NOT NULL").join(model.customers, "customer_id", "left_semi")
+
+class MovementTotals(NamedTuple):
+    """All that the audit needs of the movements. ``per_customer`` includes the model's ``activity``."""
+
+    per_type: DataFrame
+    per_customer: DataFrame
+
+
+def movement_totals(model: BusinessModel) -> MovementTotals:
+    """Sum up the movements by type and by customer, once for all that use them."""
+    per_type = movements.movement_type_counts(model.movements)
+    return MovementTotals(*checkpoint_all(per_type, _per_period(model)))
+
+
+def audit_figures(model: BusinessModel, totals: MovementTotals | None = None) -> DataFrame:
+    """Every figure of every block as ``block``, ``item``, ``metric`` and ``value``.
+
+    Args:
+        totals: the model's ``movement_totals``, if they are already computed.
+    """
+    type_counts, activity = totals or movement_totals(model)
+    situations = checkpoint(_situations(model, activity))
+    sold = _sold_per_period(situations)
     yearly = summarize_years(sold)
     gaps = modelled.count_labelled_gaps(model.dim_customer, model.dim_seller, sold)
     fact_rows = sold.selectExpr("'fact_sales'", "coalesce(sum(invoices), 0)")
@@ -48,10 +70,12 @@ def audit_figures(model: BusinessModel) -> DataFrame:
     )
 
 
-def write_audit_report(model: BusinessModel, target: str, measured_on: date) -> DataFrame:
+def write_audit_report(
+    model: BusinessModel, target: str, measured_on: date, totals: MovementTotals | None = None
+) -> DataFrame:
     """Run all blocks against one anchor and store the report with that anchor and the measurement date."""
     stamps = {"measured_on": F.lit(measured_on), "anchor": model.anchor}
-    figures = audit_figures(model).withColumns(stamps)
+    figures = audit_figures(model, totals).withColumns(stamps)
     store = Store(figures.sparkSession, target)
     report = store.replace(REPORT, figures.hint("rebalance"))
     store.commit(measured_on=measured_on.isoformat())
@@ -59,17 +83,33 @@ def write_audit_report(model: BusinessModel, target: str, measured_on: date) ->
 
 
 def _per_period(model: BusinessModel) -> DataFrame:
-    """All that five blocks need of each customer's dated movements; ``period`` is null outside the fact."""
+    """One row per customer code with its activity, and a column for each period and figure of its sales."""
     window_start = months_before(model.anchor, model.rules.window_months)
     in_fact = F.col("is_sale") & (F.col("issued_at") >= window_start)
-    period = F.when(in_fact, rolling_year(model.anchor)).alias("period")
-    figures = named(
-        **ACTIVITY,
-        **{name: f"sum({part}) FILTER (WHERE period IS NOT NULL)" for name, part in TOTALS.items()},
-        no_layout=F.count_if(layout_name() == labels.NO_LAYOUT),
+    in_period = {year: in_fact & (rolling_year(model.anchor) == label) for year, label in _PERIODS.items()}
+    marked = model.movements.select("*", *named(**in_period, lacks_layout=layout_name() == labels.NO_LAYOUT))
+    sums = {
+        f"{year}_{name}": f"sum({part}) FILTER (WHERE {year})"
+        for year in _PERIODS
+        for name, part in _FIGURES.items()
+    }
+    return customer_activity(marked, **sums)
+
+
+def _situations(model: BusinessModel, per_customer: DataFrame) -> DataFrame:
+    """Each entry of the register with its situation and totals; ``entry`` numbers those that share a code."""
+    situations = purchase_situation(model.customers, per_customer, model.anchor, model.rules)
+    entry = F.row_number().over(Window.partitionBy("customer_id").orderBy("customer_id"))
+    return situations.select(*per_customer.columns, "customer_status", "situation", entry.alias("entry"))
+
+
+def _sold_per_period(situations: DataFrame) -> DataFrame:
+    """The figures of each registered code and ``period`` with sales. A repeated code's sales count once."""
+    periods = (
+        {"period": F.lit(label), **{name: f"{year}_{name}" for name in _FIGURES}}
+        for year, label in _PERIODS.items()
     )
-    dated = model.movements.where("issued_at IS NOT NULL").select("*", period)
-    return dated.groupBy("customer_id", "period").agg(*figures)
+    return situations.where("entry = 1").select(rows_of(*periods)).where("invoices > 0")
 
 
 def _block(number: int, figures: DataFrame, item: str | None = None) -> DataFrame:

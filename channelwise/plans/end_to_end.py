@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from channelwise.model.business import BusinessModel
-from channelwise.plans.audit_report import write_audit_report
+from channelwise.plans.audit_report import movement_totals, write_audit_report
 from channelwise.plans.erp_reload import reload_erp
 from channelwise.plans.plan_export import export_action_plan
 from channelwise.plans.portal_exchange import load_portal_files
@@ -63,9 +63,12 @@ def run_from_files(
 
 def _build_and_audit(sources: Store, output: str, loaded_at: datetime, rules: Rules) -> None:
     spark, model = sources.spark, BusinessModel(sources, rules)
+    model.survey_movements()
     log.info("the star and the audit both count back from %s", model.as_of)
+    totals = movement_totals(model)
+    model.reuse_activity(totals.per_customer)
     side_by_side(
         spark,
         lambda: refresh_star(spark, model, f"{output}/star", loaded_at),
-        lambda: write_audit_report(model, f"{output}/audit", loaded_at.date()),
+        lambda: write_audit_report(model, f"{output}/audit", loaded_at.date(), totals),
     )

@@ -6,9 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from channelwise import BusinessModel
 from channelwise.cli import main
 from channelwise.model.sales import Sales
 from channelwise.model.star import STAR_TABLES, Slicer, slice_fact
+from channelwise.plans.audit_report import audit_figures, movement_totals
+from channelwise.plans.end_to_end import run_from_files
 from channelwise.plans.report_pages import page_index, write_report_pages
 from channelwise.plans.star_refresh import STAMP, refresh_star
 from channelwise.reports import funnel
@@ -16,7 +19,15 @@ from channelwise.reports.measures import MEASURES, sales_kpis
 from channelwise.sources.catalog import RULES_SETTING
 from channelwise.sources.schemas import PORTAL_HEADERS
 from channelwise.sources.store import Store
-from tests.support import read_csv_files, stopping_before_commit, workbook_bytes, write_erp_files
+from tests.support import (
+    assert_same_rows,
+    counted,
+    read_csv_files,
+    stopping_before_commit,
+    workbook_bytes,
+    write_erp_files,
+    write_tables,
+)
 from tests.worked_example import TABLES
 
 
@@ -95,6 +106,42 @@ def test_the_audit_records_its_date_and_anchor(spark, output):
     assert stamps == {(date(2026, 7, 1), datetime(2026, 6, 30, 18))}
 
 
+def test_the_star_and_the_audit_share_their_passes_over_the_invoices(shuffling_spark, tmp_path, monkeypatch):
+    invoice_rows, read = shuffling_spark.sparkContext.accumulator(0), Store.__getitem__
+
+    def read_counted(store, name):
+        return counted(read(store, name), invoice_rows) if name == "movnfs" else read(store, name)
+
+    monkeypatch.setattr(Store, "__getitem__", read_counted)
+    erp, portal = write_erp_files(tmp_path / "erp", TABLES), tmp_path / "portal"
+    portal.mkdir()
+    users = [list(PORTAL_HEADERS.values()), *TABLES["portal_export"]]
+    (portal / "users.xlsx").write_bytes(workbook_bytes({"Relatorio": users}))
+    run_from_files(shuffling_spark, erp, str(portal), str(tmp_path / "out"), datetime(2026, 7, 1))
+    passes = ("load rules", "row count", "anchor and hot keys", "per type", "per customer", "sales fact")
+    assert invoice_rows.value == len(passes) * len(TABLES["movnfs"])
+
+
+def test_opportunities_built_on_the_audits_totals_are_the_same(spark, awkward_model, awkward_dir):
+    model = BusinessModel.read(spark, awkward_dir)
+    model.reuse_activity(movement_totals(model).per_customer)
+    assert not any("movnfs" in path for path in model.fact_opportunities.inputFiles())
+    assert_same_rows(model.fact_opportunities.collect(), awkward_model.fact_opportunities.collect())
+
+
+def test_the_audit_counts_sales_once_for_a_repeated_code_and_never_for_none(shuffling_spark, tmp_path):
+    customers = [*TABLES["cadcli"] * 2, (None, *TABLES["cadcli"][0][1:])]
+    invoices = [*TABLES["movnfs"], (12, datetime(2026, 6, 1), None, 1, None, 9.0, 100, "V", None)]
+    folder = write_tables(tmp_path, TABLES | {"cadcli": customers, "movnfs": invoices})
+    report = audit_figures(BusinessModel.read(shuffling_spark, folder)).collect()
+    figures = {row[:3]: row.value for row in report}
+    assert (figures[1, "fact_sales", "rows"], figures[7, "all", "no_layout"]) == (5, 1)
+    assert sorted(row.value for row in report if row.metric == "revenue") == [100, Decimal("340.01")]
+    assert sorted(row.value for row in report if row.metric == "channel_buyers") == [1, 2]
+    assert figures[3, "all", "customers"] == 6
+    assert [figures[4, "all", situation] for situation in ("active", "lapsed", "never_bought")] == [4, 2, 5]
+
+
 def test_queries_and_sql_run_on_the_loaded_sources(spark, output, tmp_path, capsys):
     main(["query", f"{output}/sources", "adoption_funnel", "--save", str(tmp_path / "funnel")])
     stages = sorted(spark.read.parquet(str(tmp_path / "funnel")).collect())
